@@ -1,0 +1,129 @@
+"""Replaying many small, untrusted SQL scripts that are stored as rows of a table.
+
+Such scripts build toy tables and use transactions, and must not reach the cluster's catalog.
+Spark deals the authors out to tasks and sorts their scripts; each author then gets a private
+in-memory SQLite database that cannot touch files or run without end.
+"""
+
+import json
+import re
+import sqlite3
+import sys
+from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
+from itertools import count, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Tasks receive this module's code with their work, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REPORT_COLUMNS = "statements_run int, result string, error string"
+
+# A script that exceeds one of these fails with an error in its report.
+MAX_STEPS = 50_000_000
+MAX_RESULT_BYTES = 1 << 20
+MAX_MEMORY_BYTES = 256 << 20
+
+_STEPS_PER_CHECK = 10_000
+_REPORTS_PER_BATCH = 256
+_NO_STATEMENT = re.compile(r"(?:[\s;]|--[^\n]*|/\*.*?\*/)*+", re.DOTALL)
+
+
+def replay_scripts(
+    scripts: DataFrame, author: str, name: str, body: str, setup_sql: str = ""
+) -> DataFrame:
+    """Run each author's scripts in ``name`` order, in a fresh database made by ``setup_sql``.
+
+    In place of ``body`` every row gets ``statements_run`` and either its first ``error`` or the
+    ``result`` of its last query as JSON. What a script leaves uncommitted is rolled back.
+    An author's scripts build on each other and so share a task, which streams through them.
+    """
+    schema = StructType([*scripts.drop(body).schema, *StructType.fromDDL(REPORT_COLUMNS)])
+    replay = partial(
+        _replay_batches,
+        author=author,
+        body=body,
+        setup_sql=setup_sql,
+        schema=to_arrow_schema(schema),
+    )
+    return scripts.repartition(author).sortWithinPartitions(author, name).mapInArrow(replay, schema)
+
+
+def _replay_batches(
+    batches: Iterator[pa.RecordBatch], author: str, body: str, setup_sql: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def replay_all() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, own_scripts in groupby(rows, itemgetter(author)):
+            with closing(_fresh_database(setup_sql)) as database:
+                for row in own_scripts:
+                    yield row | _run_script(database, row[body] or "")
+
+    reports = replay_all()
+    while chunk := list(islice(reports, _REPORTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
+def _fresh_database(setup_sql: str) -> sqlite3.Connection:
+    database = sqlite3.connect(":memory:", isolation_level=None)
+    database.execute(f"PRAGMA hard_heap_limit = {MAX_MEMORY_BYTES}")
+    database.execute("PRAGMA temp_store = MEMORY")
+    database.execute("PRAGMA foreign_keys = ON")
+    database.executescript(setup_sql)
+    database.setlimit(sqlite3.SQLITE_LIMIT_ATTACHED, 0)
+    database.set_authorizer(_authorize)
+    return database
+
+
+def _authorize(action: int, *_) -> int:
+    leaves_sandbox = action in (sqlite3.SQLITE_ATTACH, sqlite3.SQLITE_PRAGMA)
+    return sqlite3.SQLITE_DENY if leaves_sandbox else sqlite3.SQLITE_OK
+
+
+def _run_script(database: sqlite3.Connection, script: str) -> dict:
+    checks = count(1)
+    database.set_progress_handler(
+        lambda: next(checks) * _STEPS_PER_CHECK > MAX_STEPS, _STEPS_PER_CHECK
+    )
+    report = {"statements_run": 0, "result": None, "error": None}
+    try:
+        for statement in _statements(script):
+            cursor = database.execute(statement)
+            if cursor.description:
+                report["result"] = _as_json(cursor)
+            report["statements_run"] += 1
+    except (sqlite3.Error, ValueError, MemoryError) as error:
+        report |= {"result": None, "error": str(error) or "out of memory"}
+    database.set_progress_handler(None, 0)
+    database.rollback()
+    return report
+
+
+def _statements(script: str) -> Iterator[str]:
+    """Cut a script at the semicolons where SQLite finds a statement complete."""
+    pending = ""
+    for piece in script.removeprefix("﻿").split(";"):
+        pending += piece + ";"
+        if sqlite3.complete_statement(pending):
+            if not _NO_STATEMENT.fullmatch(pending):
+                yield pending
+            pending = ""
+    if not _NO_STATEMENT.fullmatch(pending):
+        yield pending.removesuffix(";")
+
+
+def _as_json(cursor: sqlite3.Cursor) -> str:
+    rows, size = [], 0
+    for row in cursor:
+        rows.append(json.dumps(row, ensure_ascii=False, separators=(",", ":"), default=bytes.hex))
+        size += len(rows[-1])
+        if size > MAX_RESULT_BYTES:
+            raise ValueError("result too large")
+    return f"[{','.join(rows)}]"
