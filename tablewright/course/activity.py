@@ -192,7 +192,7 @@ GROUP BY exercise_id
 def timeout_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each learner's statement time limits as periods of validity."""
     periods = timelines.validity_periods(
-        load(spark, data_dir, "timeout_changes"),
+        load(spark, data_dir, "timeout_changes").where("learner_id IS NOT NULL"),
         ["learner_id"],
         time="set_at",
         change_id="setting_id",
