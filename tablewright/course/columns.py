@@ -173,7 +173,8 @@ SELECT file_id, regexp_matches(file_path, '\.[sS][qQ][lL]$') AS is_sql,
        regexp_matches(lowered, 'select[ \t\r\n]+\*') AS selects_all,
        regexp_matches(lowered, 'delete[ \t\r\n]+from[ \t\r\n]+[a-z0-9_.]+[ \t\r\n]*(;|$)')
            AS unguarded_delete
-FROM (SELECT *, translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+FROM (SELECT *, translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                    AS lowered
       FROM script_files)
 """
 
@@ -263,7 +264,8 @@ FROM db_sessions
 
 def local_session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's start on its learner's clock, in UTC if their zone is unknown or junk."""
-    zones = load(spark, data_dir, "learners").where(times.is_zone_name(spark, F.col("time_zone")))
+    learners = load(spark, data_dir, "learners", "learner_id", "time_zone")
+    zones = learners.where(times.is_zone_name(spark, F.col("time_zone")))
     sessions = load(spark, data_dir, "db_sessions")
     opened, local = F.col("opened_at"), F.col("local_at")
     offset = numbers.quotient(times.micros_between(opened, local), F.lit(60_000_000))

@@ -26,35 +26,43 @@ def publish_gradebook(
     output = output_folder(spark, output_dir)
     store = TableStore(spark, output)
 
-    checked = stage(_with_first_problem(gradebook, learners, exercises))
-    valid = checked.rows.where(F.col("problem").isNull())
-    latest = [desc("graded_at"), desc("grade_id")]
-    accepted = first_per_group(valid, ["learner_id", "exercise_id"], latest).drop("problem")
-    rejected = checked.rows.join(accepted, "grade_id", "left_anti").select(
-        *gradebook.columns, F.coalesce("problem", F.lit("superseded")).alias("outcome")
+    rejected = stage(_rejections(gradebook, learners, exercises))
+    store.publish(
+        Replace("grades", gradebook.join(rejected.rows, "grade_id", "left_anti")),
+        Replace("grades_quarantine", gradebook.join(rejected.rows, "grade_id")),
     )
-    store.publish(Replace("grades", accepted), Replace("grades_quarantine", rejected))
-    checked.discard()
+    rejected.discard()
 
     export = CsvExport(spark, output / "report")
     export.write(_report(store, exercises))
     return export.read()
 
 
-def _with_first_problem(gradebook: DataFrame, learners: DataFrame, exercises: DataFrame) -> DataFrame:
-    rows = salted_join(
-        gradebook,
-        learners.select("learner_id", F.lit(True).alias("has_learner")),
-        ["learner_id"],
-        "left",
-        identity=["grade_id"],
-    ).join(exercises.select("exercise_id", F.lit(True).alias("has_exercise")), "exercise_id", "left")
+def _rejections(gradebook: DataFrame, learners: DataFrame, exercises: DataFrame) -> DataFrame:
+    """The ``grade_id`` and ``outcome`` of each grade that breaks a constraint.
+
+    Only the few columns that the checks need are shuffled.
+    """
+    known_learners = learners.select("learner_id", F.lit(True).alias("has_learner"))
+    known_exercises = exercises.select("exercise_id", F.lit(True).alias("has_exercise"))
     problem = (
         F.when(F.col("has_learner").isNull(), "no_learner")
         .when(F.col("has_exercise").isNull(), "no_exercise")
         .when(F.col("points").isNull() | ~F.col("points").between(0, 100), "bad_points")
     )
-    return rows.select(*gradebook.columns, problem.alias("problem"))
+    checked = (
+        salted_join(gradebook, known_learners, ["learner_id"], "left", identity=["grade_id"])
+        .join(known_exercises, "exercise_id", "left")
+        .withColumn("problem", problem)
+    )
+    accepted = first_per_group(
+        checked.where("problem IS NULL"),
+        ["learner_id", "exercise_id"],
+        [desc("graded_at"), desc("grade_id")],
+    )
+    return checked.join(accepted, "grade_id", "left_anti").select(
+        "grade_id", F.coalesce("problem", F.lit("superseded")).alias("outcome")
+    )
 
 
 def _report(store: TableStore, exercises: DataFrame) -> DataFrame:

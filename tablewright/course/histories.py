@@ -43,7 +43,9 @@ def statement_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
             "previous_id",
             "gap_us",
             "next_tag",
-            *[F.col(f"{end}.statement_id").alias(f"{end}_id") for end in ("first", "third", "last")],
+            F.col("first.statement_id").alias("first_id"),
+            F.col("third.statement_id").alias("third_id"),
+            F.col("last.statement_id").alias("last_id"),
         )
     )
 
@@ -117,6 +119,71 @@ WINDOW w AS (PARTITION BY learner_id ORDER BY started_at RANGE INTERVAL 1 HOUR P
 """
 
 
+def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction block in the log, from its ``BEGIN`` to its end, and how it turned out.
+
+    ``outcome`` is 'committed', 'rolled_back', 'aborted' for a commit that an error turned into
+    a rollback, or 'open'. A ``BEGIN`` that fails, or comes inside a block, opens none.
+    """
+    tag = F.col("command_tag")
+    ends = tag.isin("COMMIT", "ROLLBACK").eqNullSafe(True)
+    begins = (tag == "BEGIN") & F.col("error_code").isNull()
+    log = statements(spark, data_dir, "session_id", "started_at", "command_tag", "error_code")
+    in_order = [asc("started_at"), asc("statement_id")]
+    sessions = ordered_groups(log.where("session_id IS NOT NULL"), ["session_id"], in_order)
+    counted = sessions.with_running(
+        row_no=row_count(),
+        ends=total(ends.cast("int")),
+        errors=total(F.col("error_code").isNotNull().cast("int")),
+    )
+
+    def at_begin(name: str) -> Column:
+        return F.min_by(name, F.when(begins, F.col("row_no")))
+
+    # Every end closes a stretch of the session; the block is that stretch from its first BEGIN.
+    failed = F.max("errors") - at_begin("errors")
+    outcome = (
+        F.when(F.bool_or(tag == "ROLLBACK"), "rolled_back")
+        .when(~F.bool_or(ends), "open")
+        .when(failed > 0, "aborted")
+        .otherwise("committed")
+    )
+    return (
+        counted.rows()
+        .groupBy("session_id", (F.col("ends") - ends.cast("int")).alias("stretch"))
+        .agg(
+            at_begin("statement_id").alias("begin_id"),
+            at_begin("started_at").alias("began_at"),
+            (F.max("row_no") - at_begin("row_no") + 1).alias("statements"),
+            failed.alias("failed"),
+            outcome.alias("outcome"),
+        )
+        .where("begin_id IS NOT NULL")
+        .drop("stretch")
+    )
+
+
+TRANSACTIONS_SQL = """
+WITH stretches AS (
+    SELECT *, count(*) FILTER (command_tag IN ('COMMIT', 'ROLLBACK')) OVER (
+                  PARTITION BY session_id ORDER BY started_at, statement_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stretch
+    FROM (SELECT DISTINCT * FROM statement_log WHERE session_id IS NOT NULL)
+), blocks AS (
+    FROM stretches
+    QUALIFY bool_or(command_tag = 'BEGIN' AND error_code IS NULL) OVER (
+                PARTITION BY session_id, stretch ORDER BY started_at, statement_id)
+)
+SELECT session_id, first(statement_id ORDER BY started_at, statement_id) AS begin_id,
+       min(started_at) AS began_at, count(*) AS statements, count(error_code) AS failed,
+       CASE last(command_tag ORDER BY started_at, statement_id)
+            WHEN 'ROLLBACK' THEN 'rolled_back'
+            WHEN 'COMMIT' THEN if(failed > 0, 'aborted', 'committed') ELSE 'open' END AS outcome
+FROM blocks
+GROUP BY session_id, stretch
+"""
+
+
 def recent_form(spark: SparkSession, data_dir: str, grading_days: int = 3) -> DataFrame:
     """For each grade, the learner's mean points over their last few days with grades."""
     grades = (

@@ -12,6 +12,7 @@ from tablewright.operators.constraints import (
     broken_rules,
     key_violations,
     missing_parents,
+    overlapping_ranges,
 )
 from tablewright.operators.profile import profile_columns
 
@@ -129,6 +130,22 @@ GROUP BY ALL
 """
 
 
+def clashing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered blocks that share an address with another block."""
+    blocks = load(spark, data_dir, "net_blocks")
+    return overlapping_ranges(blocks, "first_addr", "last_addr", "block_id")
+
+
+CLASHING_BLOCKS_SQL = """
+SELECT *
+FROM net_blocks a
+WHERE first_addr <= last_addr AND EXISTS (
+    FROM net_blocks b
+    WHERE b.block_id <> a.block_id AND b.first_addr <= b.last_addr
+      AND b.first_addr <= a.last_addr AND a.first_addr <= b.last_addr)
+"""
+
+
 def log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and commonest value of the log's main columns."""
     return profile_columns(load(spark, data_dir, "statement_log"), PROFILED_COLUMNS)

@@ -10,7 +10,7 @@ from tablewright.functions.times import epoch_micros, from_epoch_micros
 from tablewright.operators import joins
 from tablewright.operators.ordering import asc, desc
 from tablewright.operators.ranges import overlapping_pairs, range_join
-from tablewright.operators.skew import find_hot_keys, salted_join
+from tablewright.operators.skew import find_hot_keys, hot_keys_for_join, salted_join
 from tablewright.operators.top import first_per_group, top_per_group
 
 
@@ -30,13 +30,10 @@ def load_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
         ("db_sessions", "session_id", "client_app"),
         ("learners", "learner_id", "cohort"),
     ):
+        labels = load(spark, data_dir, table, key, label)
+        hot = hot_keys_for_join(log, labels, [key], ["statement_id"])
         totals = salted_join(
-            totals,
-            load(spark, data_dir, table, key, label),
-            [key],
-            "inner",
-            identity=["session_id", "learner_id"],
-            hot=find_hot_keys(log, [key], ["statement_id"]),
+            totals, labels, [key], "inner", identity=["session_id", "learner_id"], hot=hot
         )
     return totals.groupBy("cohort", "course", "client_app").agg(
         F.sum("statements").alias("statements"), F.sum("total_us").alias("total_us")
@@ -56,7 +53,8 @@ GROUP BY ALL
 def reconcile_hand_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-ins beside grades per learner and exercise, with what is unmatched on either side."""
     pair = ["learner_id", "exercise_id"]
-    files = load(spark, data_dir, "script_files").groupBy(pair).agg(F.count("*").alias("file_count"))
+    scripts = load(spark, data_dir, "script_files")
+    files = scripts.groupBy(pair).agg(F.count("*").alias("file_count"))
     grades = (
         load(spark, data_dir, "gradebook")
         .groupBy(pair)
@@ -85,7 +83,8 @@ FULL JOIN (SELECT learner_id, exercise_id, count(*) AS grades, max(points) AS be
 
 def assign_exercises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exercise for every active learner, with the days they have for it."""
-    active = load(spark, data_dir, "learners").where("is_active").select("learner_id", "enrolled_on")
+    learners = load(spark, data_dir, "learners")
+    active = learners.where("is_active").select("learner_id", "enrolled_on")
     exercises = load(spark, data_dir, "exercises", "exercise_id", "opens_at", "due_at")
     starts_on = F.greatest("enrolled_on", F.col("opens_at").cast("date"))
     return joins.pair_with_each(active, exercises).select(
@@ -107,7 +106,7 @@ WHERE is_active
 def troubled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of active learners in which at least one statement failed."""
     sessions = load(spark, data_dir, "db_sessions")
-    active = load(spark, data_dir, "learners").where("is_active")
+    active = load(spark, data_dir, "learners").where("is_active").select("learner_id")
     failures = load(spark, data_dir, "statement_log").where("error_code IS NOT NULL")
     return (
         salted_join(sessions, active, ["learner_id"], "left_semi", identity=["session_id"])
@@ -194,7 +193,8 @@ FROM db_sessions LEFT JOIN net_blocks ON client_addr BETWEEN first_addr AND last
 def slowest_statements(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each learner with their slowest statements: a lateral top-N, trimmed before the join."""
     timed = statements(spark, data_dir, "learner_id", "duration_us").dropna()
-    slowest = top_per_group(timed, ["learner_id"], [desc("duration_us"), asc("statement_id")], count)
+    order = [desc("duration_us"), asc("statement_id")]
+    slowest = top_per_group(timed, ["learner_id"], order, count)
     return (
         load(spark, data_dir, "learners")
         .join(slowest, "learner_id", "left")

@@ -52,7 +52,7 @@ def predict_durations(
 
     folder = output_folder(spark, output_dir).new_folder("statement_duration_")
     model.save(folder / "model.json")
-    scored = with_predicted_duration(log.where(~is_training), LinearModel.load(folder / "model.json"))
+    scored = with_predicted_duration(log.where(~is_training), model)
     _report(folder, scored, label, F.ln("predicted_us"), training.measures["mean"])
     return scored.select("statement_id", "duration_us", "predicted_us")
 
@@ -76,16 +76,19 @@ def predict_passes(
     inputs = ["grade_id", "exercise_id", "passed", "graded_at", "attempts", "test_scores"]
     difficulties = load(spark, data_dir, "exercises", "exercise_id", "difficulty")
     grades = load(spark, data_dir, "gradebook", *inputs).join(difficulties, "exercise_id", "left")
-    is_training = F.col("passed").isNotNull() & (F.col("graded_at") < moment(since)).eqNullSafe(True)
+    is_early = (F.col("graded_at") < moment(since)).eqNullSafe(True)
+    is_training = F.col("passed").isNotNull() & is_early
     label = F.col("passed").cast("double")
     training = stage(grades.where(is_training), mean=F.avg(label))
 
-    model = fit_log_odds(training.rows, _pass_features(), label) if training.count else LinearModel()
+    model = LinearModel()
+    if training.count:
+        model = fit_log_odds(training.rows, _pass_features(), label)
     training.discard()
 
     folder = output_folder(spark, output_dir).new_folder("pass_chance_")
     model.save(folder / "model.json")
-    scored = with_pass_chance(grades.where(~is_training), LinearModel.load(folder / "model.json"))
+    scored = with_pass_chance(grades.where(~is_training), model)
     _report(folder, scored, label, F.col("pass_chance"), training.measures["mean"])
     return scored.select("grade_id", "passed", "pass_chance")
 

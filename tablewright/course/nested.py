@@ -44,9 +44,10 @@ FROM (SELECT grade_id, test_scores AS s FROM gradebook)
 
 def scores_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row per automatic test; a grade without tests keeps one row of nulls."""
+    tests = F.posexplode_outer("test_scores").alias("test_no", "score")
     return (
         load(spark, data_dir, "gradebook")
-        .select("grade_id", "exercise_id", F.posexplode_outer("test_scores").alias("test_no", "score"))
+        .select("grade_id", "exercise_id", tests)
         .withColumn("test_no", F.col("test_no") + 1)
     )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.tables import load, statements
+from tablewright.course.tables import load
 from tablewright.operators.ordering import asc, desc
-from tablewright.operators.top import first_per_group, page, top_with_ties
+from tablewright.operators.top import first_per_group, page_of_distinct, top_with_ties
 from tablewright.operators.windows import tile, with_ranks
 
 
@@ -39,9 +39,9 @@ def largest_results(
     spark: SparkSession, data_dir: str, offset: int = 200, size: int = 100
 ) -> DataFrame:
     """One page of the statements that returned or changed the most rows."""
-    log = statements(spark, data_dir, "rows_out", "started_at")
+    log = load(spark, data_dir, "statement_log", "statement_id", "rows_out", "started_at")
     order = [desc("rows_out"), asc("started_at"), asc("statement_id")]
-    return page(log, order, offset, size).select("row_no", *log.columns)
+    return page_of_distinct(log, order, offset, size).select("row_no", *log.columns)
 
 
 LARGEST_RESULTS_SQL = """

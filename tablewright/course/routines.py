@@ -10,8 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.sql_jobs import open_database
-from tablewright.course.tables import SQL_DIR, load
+from tablewright.course.tables import SQL_DIR, load, open_database
 from tablewright.functions.numbers import weighted_mean_without_worst
 from tablewright.plans.queries import named_tables
 
@@ -112,8 +111,9 @@ def curved_grades(
 ) -> DataFrame:
     """The working table that the procedure ``curve_grades`` leaves for each target mean."""
     database = open_database(spark, "curves", output_dir)
+    tables = {"gradebook": load(spark, data_dir, "gradebook")}
     results = []
-    with database.as_current(), named_tables(spark, {"gradebook": load(spark, data_dir, "gradebook")}):
+    with database.as_current(), named_tables(spark, tables):
         for target in target_means:
             table = f"curved_to_{target}"
             spark.sql(routine("curve_grades"), args={"target_mean": target, "working_table": table})

@@ -1,13 +1,10 @@
 """The course's work in SQL text: ad hoc queries, saved scripts, databases and views."""
 
-import uuid
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.course.rankings import latest_scripts
-from tablewright.course.tables import SQL_DIR, load, output_folder
+from tablewright.course.tables import SQL_DIR, load, open_database, open_store, output_folder
 from tablewright.functions.times import moment
 from tablewright.plans.queries import query_folder
 from tablewright.plans.sandbox import replay_scripts
@@ -15,14 +12,6 @@ from tablewright.plans.scripts import run_scripts
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
-from tablewright.storage.store import TableStore
-
-
-def open_database(spark: SparkSession, name: str, output_dir: str | None) -> Database:
-    """The job's database. Its name carries its location, so one session can hold several."""
-    folder = output_folder(spark, output_dir)
-    suffix = uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex[:12]
-    return Database(spark, f"{name}_{suffix}", folder)
 
 
 def connection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +87,17 @@ def database_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ("learners", "gradebook", "statement_log")
     location = str(output_folder(spark, None))
 
-    def observe(phase: str, database: Database) -> list[tuple]:
-        present = [
-            database.read(table).select(F.lit(table).alias("name"))
+    def observe(phase: str, database: Database) -> list[Column]:
+        counts = {table: database.read(table).count() for table in tables if table in database}
+        return [
+            F.struct(
+                F.lit(phase).alias("phase"),
+                F.lit(table).alias("table_name"),
+                F.lit(table in counts).alias("present"),
+                F.lit(counts.get(table)).cast("bigint").alias("stored_rows"),
+            )
             for table in tables
-            if table in database
         ]
-        counts = {table: 0 for table in tables if table in database}
-        if present:
-            counts |= dict(reduce(DataFrame.union, present).groupBy("name").count().collect())
-        return [(phase, table, table in counts, counts.get(table)) for table in tables]
 
     database = open_database(spark, "practice", location)
     database.save({table: load(spark, data_dir, table) for table in tables})
@@ -115,9 +105,7 @@ def database_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     observed += observe("reopened", Database(spark.newSession(), database.name, location))
     database.reset()
     observed += observe("reset", database)
-    return spark.createDataFrame(
-        observed, "phase string, table_name string, present boolean, stored_rows bigint"
-    )
+    return spark.range(1).select(F.inline(F.array(*observed)))
 
 
 DATABASE_LIFECYCLE_SQL = """
@@ -155,10 +143,7 @@ WHERE status = 'appealed'
 
 _DAILY_LOAD_VIEW = """
 SELECT log_date, command_tag, count(*) AS statements, sum(duration_us) AS total_us
-FROM (
-    SELECT DISTINCT statement_id, CAST(started_at AS DATE) AS log_date, command_tag, duration_us
-    FROM timings
-)
+FROM (SELECT DISTINCT statement_id, log_date, command_tag, duration_us FROM timings)
 GROUP BY ALL
 """
 
@@ -167,14 +152,15 @@ def daily_load_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, built_at: str = "2024-04-01"
 ) -> DataFrame:
     """A stored daily summary, 'stale' after the log grew past ``built_at`` and 'fresh' again."""
-    store = TableStore(spark, output_folder(spark, output_dir))
-    columns = ["statement_id", "started_at", "logged_at", "command_tag", "duration_us"]
-    timings = load(spark, data_dir, "statement_log", *columns)
+    store = open_store(spark, data_dir, output_dir)
+    timings = load(spark, data_dir, "statement_log").selectExpr(
+        "statement_id", "logged_at", "command_tag", "duration_us", "date(started_at) AS log_date"
+    )
     early = F.col("logged_at") < moment(built_at)
 
-    store.replace("timings", timings.where(early))
-    create_materialized_view(store, "daily_load", _DAILY_LOAD_VIEW)
-    store.append("timings", timings.where(~early))
+    store.replace("timings", timings.where(early), "log_date")
+    create_materialized_view(store, "daily_load", _DAILY_LOAD_VIEW, daily_over="timings")
+    store.append("timings", timings.where(~early), "log_date")
     stale = store.read("daily_load").select(F.lit("stale").alias("phase"), "*")
     refresh_materialized_view(store, "daily_load")
     return stale.union(store.read("daily_load").select(F.lit("fresh"), "*"))

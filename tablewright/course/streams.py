@@ -1,8 +1,9 @@
 """Tables that follow the statement log and the grade changes as they arrive.
 
-Each job builds its table by feeding the stored feed through a stream, in several deliveries
-with a restart after each. To keep following a live landing folder, give the same sink to
-``tablewright.streaming.landing.drain``.
+By default a job backfills its table: the stored feed is delivered to the stream in several
+parts, with a restart after each. With ``live=True`` the feed's own folder is the landing folder
+and nothing is copied. Each call then takes in the files that are new since the last call with
+the same ``output_dir``.
 """
 
 from datetime import timedelta
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from tablewright.course.maintenance import changed_values, is_valid_change
 from tablewright.course.tables import load, open_store
 from tablewright.operators.slicing import highest, row_count, total
+from tablewright.sources.parquet import table_path
 from tablewright.storage.store import TableStore
 from tablewright.streaming.change_feed import ChangeFeed
-from tablewright.streaming.events import Ingest, SlidingTotals, Spells
-from tablewright.streaming.landing import backfill
+from tablewright.streaming.events import Ingest, SlidingTotals, Spells, Summary
+from tablewright.streaming.landing import backfill, drain
+
+ARRIVAL_TIMES = {"statement_log": "logged_at", "grade_changes": "received_at"}
 
 
 def log_sink(store: TableStore) -> Ingest:
@@ -25,10 +29,12 @@ def log_sink(store: TableStore) -> Ingest:
     return Ingest(store, "statements", key="statement_id", time="started_at", is_bad=is_bad)
 
 
-def ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """Store every statement exactly once; list them with their ``destination``."""
     store = open_store(spark, data_dir, output_dir)
-    backfill(load(spark, data_dir, "statement_log"), "logged_at", log_sink(store))
+    _feed(log_sink(store), data_dir, "statement_log", live)
     main = store.read("statements").withColumn("destination", F.lit("main"))
     refused = store.read("statements_quarantine").withColumn("destination", F.lit("quarantine"))
     return main.unionByName(refused).select(
@@ -60,11 +66,13 @@ def error_window_sink(store: TableStore) -> SlidingTotals:
     )
 
 
-def error_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def error_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """The rate of failing statements over sliding one-hour windows."""
     store = open_store(spark, data_dir, output_dir)
     columns = ["statement_id", "started_at", "logged_at", "error_code", "duration_us"]
-    backfill(load(spark, data_dir, "statement_log", *columns), "logged_at", error_window_sink(store))
+    _feed(error_window_sink(store), data_dir, "statement_log", live, *columns)
     error_rate = (F.col("failed") / F.col("statements")).alias("error_rate")
     return store.read("error_windows").select(
         "window_start", "window_end", "statements", "failed", error_rate, "max_us"
@@ -94,11 +102,13 @@ def work_spell_sink(store: TableStore) -> Spells:
     )
 
 
-def work_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def work_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """Each learner's spells of work, which late statements can extend or join."""
     store = open_store(spark, data_dir, output_dir)
     columns = ["statement_id", "learner_id", "started_at", "logged_at", "error_code"]
-    backfill(load(spark, data_dir, "statement_log", *columns), "logged_at", work_spell_sink(store))
+    _feed(work_spell_sink(store), data_dir, "statement_log", live, *columns)
     return store.read("work_spells").drop("last_date")
 
 
@@ -131,12 +141,14 @@ def grade_feed(store: TableStore) -> ChangeFeed:
     )
 
 
-def current_grades(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def current_grades(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """The gradebook after all changes, in whatever order they arrived."""
     feed = grade_feed(open_store(spark, data_dir, output_dir))
     if feed.table not in feed.store:
         feed.start_from(load(spark, data_dir, "gradebook"))
-    backfill(load(spark, data_dir, "grade_changes"), "received_at", feed)
+    _feed(feed, data_dir, "grade_changes", live)
     return feed.read()
 
 
@@ -152,5 +164,17 @@ SELECT grade_id, learner_id, exercise_id, points, status, changed_at FROM latest
 """
 
 
+def _feed(
+    sink: Ingest | Summary | ChangeFeed, data_dir: str, feed: str, live: bool, *columns: str
+) -> None:
+    spark = sink.store.spark
+    rows = load(spark, data_dir, feed, *columns)
+    if live:
+        progress = f"{sink.store.location}/_progress/{sink.table}"
+        drain(spark, table_path(data_dir, feed), rows.schema, sink, progress)
+    else:
+        backfill(rows, ARRIVAL_TIMES[feed], sink)
+
+
 def _failures() -> Column:
     return F.col("error_code").isNotNull().cast("int")

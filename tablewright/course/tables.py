@@ -1,5 +1,6 @@
 """The course's input tables, and the places where its jobs keep SQL and put results."""
 
+import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.schemas import require_schema
 from tablewright.sources.parquet import table_path
+from tablewright.storage.database import Database
 from tablewright.storage.files import SharedPath
 from tablewright.storage.scratch import work_folder
 from tablewright.storage.store import Replace, TableStore
@@ -74,12 +76,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
     return SharedPath(spark, output_dir) if output_dir else work_folder(spark, "course")
 
 
+def open_database(spark: SparkSession, name: str, output_dir: str | None) -> Database:
+    """The job's database. Its name carries its location, so one session can hold several."""
+    folder = output_folder(spark, output_dir)
+    suffix = uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex[:12]
+    return Database(spark, f"{name}_{suffix}", folder)
+
+
 def open_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str
 ) -> TableStore:
     """The job's store. Those of ``tables`` that it lacks start as copies of the input."""
     store = TableStore(spark, output_folder(spark, output_dir))
-    missing = [Replace(table, load(spark, data_dir, table)) for table in tables if table not in store]
+    missing = [table for table in tables if table not in store]
     if missing:
-        store.publish(*missing)
+        store.publish(*[Replace(table, load(spark, data_dir, table)) for table in missing])
     return store

@@ -30,8 +30,8 @@ def weighted_mean_without_worst(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean after dropping the lowest value, if it is not the only one.
 
     Null values and weights that are not positive do not count. Of equally low values the
-    heaviest goes. It is built from sums and a minimum, so it works under any grouping or
-    window and combines before the shuffle.
+    heaviest goes. It is built from sums and a minimum, so it works under any grouping and
+    combines before the shuffle.
     """
     usable = value.isNotNull() & (weight > 0)
     worst = F.min(F.when(usable, F.struct(value.alias("value"), (-weight).alias("removal"))))

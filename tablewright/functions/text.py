@@ -31,14 +31,17 @@ def unicode_upper(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Make each run of spaces, tabs and no-break spaces one space, and none at the ends."""
-    return F.trim(F.regexp_replace(text, r"[ \t ]+", " "))
+    return F.trim(F.regexp_replace(text, r"[ \t\xa0]+", " "))
 
 
 def sql_shape(sql: Column) -> Column:
-    """SQL text without its literals, comments, case and layout, so that like statements match."""
-    without_strings = F.regexp_replace(sql, r"(?:'[^']*+')++", "?")
-    without_comments = F.regexp_replace(without_strings, r"--[^\n]*+", "")
-    without_numbers = F.regexp_replace(ascii_lower(without_comments), r"(?<![a-z_0-9])[0-9]++", "?")
-    on_one_line = F.regexp_replace(without_numbers, rf"{BLANK}++", " ")
-    without_lists = F.regexp_replace(on_one_line, r"\?(?:(?:\.|, ?)\?)++", "?")
-    return F.btrim(without_lists, F.lit(" ;"))
+    """SQL text without its literals, comments, case and layout, so that like statements match.
+
+    Each pattern opens with a plain character, which lets the matcher skip ahead quickly.
+    """
+    shape = F.regexp_replace(sql, r"'[^']*+'(?:'[^']*+')*+", "?")
+    shape = ascii_lower(F.regexp_replace(shape, r"--[^\n]*+", ""))
+    shape = F.regexp_replace(shape, r"[0-9](?<![a-z_0-9][0-9])[0-9]*+", "?")
+    shape = F.regexp_replace(shape, rf"{BLANK}++", " ")
+    shape = F.regexp_replace(shape, r"\?(?:(?:\.|, ?)\?)++", "?")
+    return F.btrim(shape, F.lit(" ;"))

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import asc
+from tablewright.operators.skew import find_hot_keys
 from tablewright.operators.slicing import SLICE, ordered_groups, total
+from tablewright.storage.scratch import stage
 
 
 def exact_percentiles(
@@ -23,9 +25,10 @@ def exact_percentiles(
     values are counted, and a running count tells which positions each one covers. Groups
     without a non-null value give no row.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    histogram = stage(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count())
+    hot = find_hot_keys(histogram.rows, keys, [value], known_count=histogram.count)
     covered = (
-        ordered_groups(histogram, keys, [asc(value)])
+        ordered_groups(histogram.rows, keys, [asc(value)], hot)
         .with_running(_through=total(F.col("count")))
         .with_totals(_size=total(F.col("count")))
         .rows()

@@ -6,7 +6,7 @@ Spark's versions count copies the same way, but then write all copies of a row f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.skew import min_slice_rows
+from tablewright.operators.skew import min_slice_rows, spread
 
 IN_LEFT, IN_RIGHT = "in_left", "in_right"
 
@@ -27,7 +27,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     counted = rows.withColumn("_times", times).where(F.col("_times") > 0)
     batches = counted.withColumn("_left", F.explode(F.sequence("_times", F.lit(1), -batch)))
     return (
-        batches.repartition(*rows.columns, "_left")
+        spread(batches, [*rows.columns, "_left"])
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", batch))))
         .select(rows.columns)
     )

@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import without_known_keys
 from tablewright.operators.ordering import Order
 from tablewright.operators.slicing import ordered_table, row_count
-from tablewright.schemas import SchemaError, require_columns
+from tablewright.schemas import SchemaError, require_columns, require_schema
 from tablewright.storage.scratch import stage
 
 
@@ -34,8 +35,9 @@ def rows_to_insert(
     require_columns(table, [*rows.columns, *defaults])
     if skip_existing:
         rows = rows.join(table.select(*skip_existing), list(skip_existing), "left_anti")
-    omitted = {name: F.lit(defaults.get(name)) for name in table.columns if name not in rows.columns}
-    return _typed_like(table, rows.withColumns(omitted))
+    omitted = [name for name in table.columns if name not in rows.columns]
+    complete = rows.withColumns({name: F.lit(defaults.get(name)) for name in omitted})
+    return complete.select([F.col(field.name).cast(field.dataType) for field in table.schema])
 
 
 def update(table: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -66,24 +68,51 @@ def merge(
     their values and are null in inserted rows. Two source rows for one key are refused.
     """
     require_columns(table, [*keys, *assignments])
-    repeated = source.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").first()
+    deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
+    incoming = stage(
+        source.select(
+            *[F.col(key).cast(table.schema[key].dataType) for key in keys],
+            deletes.alias("_deletes"),
+            *[value.alias(f"_new_{name}") for name, value in assignments.items()],
+        )
+    )
+    keys = list(keys)
+    repeated = incoming.rows.dropna(subset=keys).groupBy(keys).count().where("count > 1").first()
     if repeated:
         raise AmbiguousMergeError(f"the source of a merge repeats a key: {repeated.asDict()}")
 
-    deletes = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-    incoming = source.select(
-        *[F.col(key).cast(table.schema[key].dataType) for key in keys],
-        deletes.alias("_deletes"),
-        *[value.alias(f"_new_{name}") for name, value in assignments.items()],
-    )
-    matched = table.withColumn("_existed", F.lit(True)).join(incoming, list(keys), "full")
+    # Unlike a full join, a left join lets Spark broadcast a small source and not move the table.
     has_source = F.col("_deletes").isNotNull()
-    outcome = (
-        F.when(F.col("_existed").isNull(), "inserted").when(has_source, "updated").otherwise("kept")
+    existing = table.join(incoming.rows, keys, "left").withColumn(
+        "outcome", F.when(has_source, "updated").otherwise("kept")
+    )
+    new = without_known_keys(incoming.rows, table, keys, incoming.count)
+    both = existing.unionByName(
+        new.withColumn("outcome", F.lit("inserted")), allowMissingColumns=True
+    )
+    new_values = {name: F.col(f"_new_{name}") for name in assignments}
+    merged = update(delete(both, F.col("_deletes")), has_source, new_values)
+    return merged.select(*table.columns, "outcome")
+
+
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The unique keys whose row was 'added', 'removed' or 'changed' between two table states.
+
+    Returns the keys, that ``difference`` and, for changed rows, their ``changed_columns``.
+    """
+    require_schema(after.schema, before.schema, "the later state")
+    values = [name for name in before.columns if name not in keys]
+    old, new = F.col("_old"), F.col("_new")
+    paired = before.select(*keys, F.struct(*values).alias("_old")).join(
+        after.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
+    )
+    difference = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    changed = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in values])
+    return paired.where(~old.eqNullSafe(new)).select(
+        *keys,
+        difference.alias("difference"),
+        F.when(difference == "changed", changed).alias("changed_columns"),
     )
-    remaining = delete(matched, F.col("_deletes"))
-    merged = update(remaining, has_source, {name: F.col(f"_new_{name}") for name in assignments})
-    return merged.select(*table.columns, outcome.alias("outcome"))
 
 
 def alter(
@@ -112,7 +141,3 @@ def with_identity(rows: DataFrame, name: str, order: Order, start: int = 1) -> D
     staged = stage(rows)
     numbered = ordered_table(staged.rows, order, staged.count).with_running(**{name: row_count()})
     return numbered.rows().withColumn(name, F.col(name) + (start - 1))
-
-
-def _typed_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])

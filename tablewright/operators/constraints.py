@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from graphlib import TopologicalSorter
 from operator import or_
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewright.operators.ordering import asc
 from tablewright.operators.skew import salted_join
+from tablewright.operators.slicing import highest, ordered_table
+from tablewright.storage.scratch import stage
 
 DELETED, UPDATED = "_deleted", "_updated"
 
@@ -62,6 +65,28 @@ def key_violations(
     )
 
 
+def overlapping_ranges(rows: DataFrame, first: str, last: str, row_id: str) -> DataFrame:
+    """The rows that break an exclusion constraint: their closed range meets another row's.
+
+    In order of their starts, a range meets an earlier one exactly if the furthest end so far
+    reaches it, and a later one if it reaches the next start. So no pairs are formed. Ranges
+    that are reversed or lack an end contain nothing and pass.
+    """
+    ranges = rows.where(F.col(first) <= F.col(last))
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"_end_before": F.lag(last).over(window), "_next_start": F.lead(first).over(window)}
+
+    return (
+        ordered_table(ranges, [asc(first), asc(row_id)], ranges.count())
+        .with_neighbours(neighbours, preceding=1, following=1)
+        .with_running(_furthest=highest(F.col("_end_before")))
+        .rows()
+        .where((F.col("_furthest") >= F.col(first)) | (F.col("_next_start") <= F.col(last)))
+        .select(rows.columns)
+    )
+
+
 def missing_parents(
     tables: Mapping[str, DataFrame], reference: ForeignKey, row_id: str
 ) -> DataFrame:
@@ -93,33 +118,35 @@ def mark_cascade(
     cascading = [reference for reference in references if reference.on_delete == "cascade"]
     parents = {name: {r.parent for r in cascading if r.table == name} for name in tables}
     marked: dict[str, DataFrame] = {}
+
+    @cache
+    def deleted_keys(parent: str, column: str) -> DataFrame:
+        return stage(marked[parent].where(DELETED).select(column)).rows
+
+    def flag_orphans(children: DataFrame, reference: ForeignKey) -> DataFrame:
+        gone = deleted_keys(reference.parent, reference.parent_column).toDF(reference.column)
+        flags = gone.withColumn("_orphaned", F.lit(True))
+        joined = salted_join(children, flags, gone.columns, "left", identity=children.columns[:1])
+        return joined.select(*children.columns, "_orphaned")
+
+    orphaned = F.col("_orphaned").isNotNull()
     for name in TopologicalSorter(parents).static_order():
         rows = tables[name].withColumns(
             {DELETED: conditions.get(name, F.lit(False)).eqNullSafe(True), UPDATED: F.lit(False)}
         )
         for reference in cascading:
             if reference.table == name:
-                rows = _flag_orphaned(rows, marked[reference.parent], reference)
-                rows = rows.withColumn(DELETED, F.col(DELETED) | F.col("_orphaned"))
-        marked[name] = rows.drop("_orphaned")
+                flagged = flag_orphans(rows, reference)
+                rows = flagged.withColumn(DELETED, F.col(DELETED) | orphaned).drop("_orphaned")
+        marked[name] = rows
 
     result = dict(marked)
     for reference in references:
         if reference.on_delete == "set null":
-            rows = _flag_orphaned(result[reference.table], marked[reference.parent], reference)
             nulled = {
-                reference.column: F.when(~F.col("_orphaned"), F.col(reference.column)),
-                UPDATED: F.col(UPDATED) | F.col("_orphaned"),
+                reference.column: F.when(~orphaned, F.col(reference.column)),
+                UPDATED: F.col(UPDATED) | orphaned,
             }
-            result[reference.table] = rows.withColumns(nulled).drop("_orphaned")
+            flagged = flag_orphans(result[reference.table], reference)
+            result[reference.table] = flagged.withColumns(nulled).drop("_orphaned")
     return result
-
-
-def _flag_orphaned(children: DataFrame, parents: DataFrame, reference: ForeignKey) -> DataFrame:
-    """Set ``_orphaned`` to whether a child's parent is marked as deleted."""
-    children = children.drop("_orphaned")
-    gone = parents.where(DELETED).select(
-        F.col(reference.parent_column).alias(reference.column), F.lit(True).alias("_orphaned")
-    )
-    joined = salted_join(children, gone, [reference.column], "left", identity=children.columns[:1])
-    return joined.select(*children.columns, F.col("_orphaned").isNotNull().alias("_orphaned"))

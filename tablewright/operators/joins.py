@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import asc
-from tablewright.operators.skew import salted_join
+from tablewright.operators.skew import salted_join, spread, will_be_broadcast
 from tablewright.operators.slicing import highest, ordered_groups
 
 # The most rows of a lookup table that ``pair_with_each`` hands to one task.
 MAX_PAIRED_ROWS = 10_000
 
+# The most keys that ``without_known_keys`` broadcasts.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def asof_join(
     left: DataFrame,
@@ -57,6 +60,21 @@ def not_exists(rows: DataFrame, others: DataFrame, key: str, identity: Sequence[
     return salted_join(rows, others.select(key).distinct(), [key], "left_anti", identity=identity)
 
 
+def without_known_keys(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], count: int
+) -> DataFrame:
+    """Anti-join a batch of ``count`` rows, with unique keys, to a table of any size.
+
+    Spark can only broadcast the right side of an anti-join, so it would shuffle all keys of a
+    large table for the smallest batch. A batch that is small enough picks out its keys instead.
+    """
+    known = known.select(*keys)
+    if count <= MAX_BROADCAST_KEYS and not will_be_broadcast(known):
+        wanted = F.broadcast(rows.select(*keys))
+        known = F.broadcast(known.join(wanted, list(keys), "left_semi").distinct())
+    return rows.join(known, list(keys), "left_anti").select(rows.columns)
+
+
 def absence_is_certain(key: str, others: DataFrame) -> Column:
     """Narrows ``not_exists`` to ``NOT IN``, where a null on either side might be a match.
 
@@ -100,15 +118,16 @@ def compare_with_group(
 def pair_with_each(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Repeat every row once for each row of ``lookup``, with the columns of both.
 
-    ``lookup`` is counted first. A small one travels as a single array, without a shuffle.
+    ``lookup`` is counted first. A small one travels to the rows as a single array.
     A larger one is dealt into blocks that meet the rows in an equi-join.
     """
     blocks = ceil(lookup.count() / MAX_PAIRED_ROWS)
+    entries = F.collect_list(F.struct(*lookup.columns)).alias("_entries")
     if blocks <= 1:
-        entries = lookup.agg(F.collect_list(F.struct("*"))).scalar()
-        return rows.withColumn("_entries", entries).select(*rows.columns, F.inline("_entries"))
+        supplied = spread(rows, rows.columns).withColumn("_entries", lookup.agg(entries).scalar())
+        return supplied.select(*rows.columns, F.inline("_entries"))
     dealt = lookup.withColumn("_block", F.pmod(F.hash(*lookup.columns), F.lit(blocks)))
-    packed = dealt.groupBy("_block").agg(F.collect_list(F.struct(*lookup.columns)).alias("_entries"))
+    packed = dealt.groupBy("_block").agg(entries)
     repeated = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     joined = salted_join(repeated, packed, ["_block"], "inner", identity=rows.columns)
     return joined.select(*rows.columns, F.inline("_entries"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.skew import salted_join
+from tablewright.operators.skew import salted_join, spread, will_be_broadcast
 
 # Cells grow eightfold from one grid to the next, so 64-bit values need at most 22 grids.
 GRID_STEP_BITS = 3
@@ -42,6 +42,9 @@ def range_join(
     )
     grids = sorted(bits for (bits,) in graded.select("_bits").distinct().collect())
     filed = graded.withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
+    if will_be_broadcast(filed):
+        # Without the join's shuffle, the points of a crowded period would stay in one task.
+        points = spread(points, identity)
     probes = (
         points.dropna(subset=[*keys, point])
         .withColumn("_bits", F.explode(F.lit(grids).cast("array<int>")))

@@ -5,10 +5,12 @@ cannot drop repeated rows, so it never ends on a cycle. These operators double t
 each pass instead. Every pass is written to shared storage.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.skew import find_hot_keys, salted_join
+from tablewright.operators.skew import HotKeys, min_slice_rows, salted_join
 from tablewright.storage.scratch import Staged, stage
 
 
@@ -82,14 +84,12 @@ def connected_groups(links: DataFrame, source: str, target: str) -> DataFrame:
         F.greatest(source, target).alias("high"), F.least(source, target).alias("low")
     )
     state = stage(edges.distinct())
-    measures = {"moved": F.count_if("moved")}
-    moved = state.count
-    while moved:
-        moved = 0
-        for step in (_large_star, _small_star):
-            rehung = step(state).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-            state = _advance(state, rehung, measures)
-            moved += state.measures["moved"]
+    steps = cycle((_large_star, _small_star))
+    quiet_steps = 0
+    while state.count and quiet_steps < 2:
+        rehung = next(steps)(state).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        state = _advance(state, rehung, {"moved": F.bool_or("moved")})
+        quiet_steps = 0 if state.measures["moved"] else quiet_steps + 1
 
     nodes = links.select(F.explode(F.array(source, target)).alias("node")).dropna()
     members = (
@@ -130,7 +130,7 @@ def _join_staged(
     state: Staged, left: DataFrame, right: DataFrame, key: str, identity: str, how: str = "inner"
 ) -> DataFrame:
     """A salted join in which no key of ``left`` can be hotter than ``state`` is large."""
-    hot = find_hot_keys(left, [key], [identity], known_count=state.count)
+    hot = HotKeys() if state.count <= min_slice_rows(left.sparkSession) else None
     return salted_join(left, right, [key], how, identity=[identity], hot=hot)
 
 

@@ -53,6 +53,7 @@ def fit_log_odds(rows: DataFrame, features: Mapping[str, Column], label: Column)
 
 def _fit(estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
     vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
-    fitted = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+    examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    fitted = estimator.fit(examples)
     weights = [round(float(weight), WEIGHT_DIGITS) for weight in fitted.coefficients.toArray()]
     return LinearModel(round(fitted.intercept, WEIGHT_DIGITS), dict(zip(features, weights)))

@@ -47,8 +47,15 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def slice_budget(spark: SparkSession) -> int:
     """How many slices keep all of the session's shuffle partitions busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * partitions)
+    return min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark))
+
+
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows out to all shuffle partitions, ahead of work that outweighs their size.
+
+    Adaptive execution goes by bytes and would merge the partitions of a plain ``repartition``.
+    """
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *by)
 
 
 def sample_by_hash(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
@@ -89,6 +96,19 @@ def find_hot_keys(
     return HotKeys(hot, slice_rows, ceil(max(sizes.values(), default=1) / slice_rows))
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within its limit for broadcast joins."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def hot_keys_for_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], identity: Sequence[str]
+) -> HotKeys:
+    """The hot keys of ``left``. None matter, and none are sought, if ``right`` is broadcast."""
+    return HotKeys() if will_be_broadcast(right) else find_hot_keys(left, on, identity)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -103,15 +123,14 @@ def salted_join(
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
     which an aggregated ``right`` does not. Here the left rows of a hot key are dealt out by
-    ``identity`` and only that key's right rows are copied. Whether to broadcast stays with
-    Spark, which goes by the size of ``right``.
+    ``identity`` and only that key's right rows are copied.
 
     The ``on`` columns need the same names and types on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the right side")
     if hot is None:
-        hot = find_hot_keys(left, on, identity)
+        hot = hot_keys_for_join(left, right, on, identity)
     keys = list(on)
     if hot:
         if left.select(keys).dtypes != right.select(keys).dtypes:
@@ -125,3 +144,7 @@ def salted_join(
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(SALT, *renamed.values())
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from tablewright.operators.ordering import Order, asc, compare, reverse, sort_co
 # Numbers the slices of a hot group in their order; null in all other groups.
 SLICE = "_slice"
 
+_MIN_TABLE_SLICES = 16
 _KEY_HASH = "_key_hash"
 _BORROWED = "_borrowed"
 _JSON_MICROSECONDS = {
@@ -62,10 +62,11 @@ class OrderedGroups:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Order
+    in_hot_group: Column | None = None
 
     @property
     def is_sliced(self) -> bool:
-        return SLICE in self.sliced_rows.columns
+        return self.in_hot_group is not None
 
     @property
     def slice_keys(self) -> list[str]:
@@ -85,7 +86,8 @@ class OrderedGroups:
             Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         )
         local = {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
-        return self._with_carry(folds, local, earlier_slices, lambda fold: fold.combine)
+        completed = {name: fold.combine(_carry(name), F.col(name)) for name, fold in folds.items()}
+        return self._with_carry(folds, local, earlier_slices, completed)
 
     def with_totals(self, **folds: Fold) -> OrderedGroups:
         """Add each fold over the whole group to every row."""
@@ -93,7 +95,8 @@ class OrderedGroups:
             Window.unboundedPreceding, Window.unboundedFollowing
         )
         local = {name: fold.aggregate(fold.value).over(whole) for name, fold in folds.items()}
-        return self._with_carry(folds, local, Window.partitionBy(*self.keys), lambda _: F.coalesce)
+        completed = {name: F.coalesce(_carry(name), name) for name in folds}
+        return self._with_carry(folds, local, Window.partitionBy(*self.keys), completed)
 
     def with_neighbours(
         self,
@@ -117,16 +120,16 @@ class OrderedGroups:
         return Window.partitionBy(*self.slice_keys).orderBy(*sort_columns(order))
 
     def _hot_rows(self) -> DataFrame:
-        return self.sliced_rows.where(F.col(SLICE).isNotNull())
+        return self.sliced_rows.where(self.in_hot_group)
 
     def _with_carry(
         self,
         folds: Mapping[str, Fold],
         local: dict[str, Column],
         other_slices: WindowSpec,
-        combiner: Callable[[Fold], Callable[[Column, Column], Column]],
+        completed: dict[str, Column],
     ) -> OrderedGroups:
-        """Add the ``local`` results, completed with the folds over ``other_slices``."""
+        """Add the ``local`` results, then ``completed`` with the folds over ``other_slices``."""
         rows = self.sliced_rows.withColumns(local)
         if not self.is_sliced:
             return replace(self, sliced_rows=rows)
@@ -140,11 +143,7 @@ class OrderedGroups:
                 for name, fold in folds.items()
             ],
         )
-        same_slice = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in self.slice_keys]
-        completed = {
-            name: combiner(fold)(F.col(f"_carry_{name}"), F.col(name))
-            for name, fold in folds.items()
-        }
+        same_slice = [F.col(key).eqNullSafe(_carry(key)) for key in self.slice_keys]
         # One carry row per slice: the number of cuts and hot keys bounds the broadcast.
         joined = rows.join(F.broadcast(carry), same_slice, "left")
         return replace(self, sliced_rows=joined.withColumns(completed).drop(*carry.columns))
@@ -161,13 +160,11 @@ class OrderedGroups:
             .where(F.col("_from_end") <= reach)
         )
         across = Window.partitionBy(*self.keys).orderBy(*sort_columns(order))
+        before = F.collect_list(F.struct(*fields)).over(across.rowsBetween(-reach, -1))
+        opens_slice = F.lag(SLICE).over(across) != F.col(SLICE)
         return (
-            tails.select(
-                SLICE,
-                F.lag(SLICE).over(across).alias("previous_slice"),
-                F.collect_list(F.struct(*fields)).over(across.rowsBetween(-reach, -1)).alias("rows"),
-            )
-            .where(F.col("previous_slice") != F.col(SLICE))
+            tails.select(SLICE, before.alias("rows"), opens_slice.alias("opens_slice"))
+            .where("opens_slice")
             .select(SLICE, F.inline("rows"))
         )
 
@@ -181,17 +178,23 @@ def ordered_groups(
     """
     if hot is None:
         hot = skew.find_hot_keys(rows, keys, sort_names(order))
-    if hot:
-        number = _slice_number(rows.where(hot.contain(keys)), keys, order, hot.slice_rows)
-        rows = rows.withColumn(SLICE, F.when(hot.contain(keys), number))
-    return OrderedGroups(rows, keys, order)
+    if not hot:
+        return OrderedGroups(rows, keys, order)
+    is_hot = hot.contain(keys)
+    number = _slice_number(rows.where(is_hot), keys, order, hot.slice_rows)
+    return OrderedGroups(rows.withColumn(SLICE, F.when(is_hot, number)), keys, order, is_hot)
 
 
 def ordered_table(rows: DataFrame, order: Order, count: int) -> OrderedGroups:
     """Order a table of ``count`` rows as a single group, which is always sliced."""
-    slice_rows = max(1, ceil(count / skew.slice_budget(rows.sparkSession)))
-    number = _slice_number(rows, [], order, slice_rows)
-    return OrderedGroups(rows.withColumn(SLICE, number), [], order)
+    spark = rows.sparkSession
+    slices = min(count // skew.min_slice_rows(spark), skew.slice_budget(spark))
+    number = _slice_number(rows, [], order, slice_rows=count // max(slices, _MIN_TABLE_SLICES) + 1)
+    return OrderedGroups(rows.withColumn(SLICE, number), [], order, F.lit(True))
+
+
+def _carry(name: str) -> Column:
+    return F.col(f"_carry_{name}")
 
 
 def _slice_number(rows: DataFrame, keys: Sequence[str], order: Order, slice_rows: int) -> Column:

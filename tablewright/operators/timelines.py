@@ -1,9 +1,9 @@
 """Gaps, islands and overlaps in time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.times import floor_time
@@ -80,15 +80,18 @@ def validity_periods(
         F.max_by(value, change_id).alias(value)
     )
 
-    def starts_period(window) -> Mapping[str, Column]:
+    def starts_period(window: WindowSpec) -> dict[str, Column]:
         is_first = F.lag("valid_from").over(window).isNull()
         return {"_starts": is_first | ~F.lag(value).over(window).eqNullSafe(F.col(value))}
 
+    def end_of_period(window: WindowSpec) -> dict[str, Column]:
+        return {"valid_to": F.lead("valid_from").over(window)}
+
     return (
         ordered_groups(settled, keys, [asc("valid_from")], hot)
         .with_neighbours(starts_period, preceding=1)
         .where(F.col("_starts"))
-        .with_neighbours(lambda window: {"valid_to": F.lead("valid_from").over(window)}, following=1)
+        .with_neighbours(end_of_period, following=1)
         .with_running(version_no=row_count())
         .rows()
         .select(*keys, "version_no", value, "valid_from", "valid_to")

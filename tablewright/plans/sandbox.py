@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.operators.skew import spread
+
 # Tasks receive this module's code with their work, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -53,7 +55,7 @@ def replay_scripts(
         setup_sql=setup_sql,
         schema=to_arrow_schema(schema),
     )
-    return scripts.repartition(author).sortWithinPartitions(author, name).mapInArrow(replay, schema)
+    return spread(scripts, [author]).sortWithinPartitions(author, name).mapInArrow(replay, schema)
 
 
 def _replay_batches(
@@ -109,7 +111,7 @@ def _run_script(database: sqlite3.Connection, script: str) -> dict:
 def _statements(script: str) -> Iterator[str]:
     """Cut a script at the semicolons where SQLite finds a statement complete."""
     pending = ""
-    for piece in script.removeprefix("﻿").split(";"):
+    for piece in script.removeprefix("\ufeff").split(";"):
         pending += piece + ";"
         if sqlite3.complete_statement(pending):
             if not _NO_STATEMENT.fullmatch(pending):

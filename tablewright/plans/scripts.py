@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,6 +26,7 @@ _STATEMENT = re.compile(
 _SESSION_STATE = re.compile(
     r"(?:SET|RESET|USE|DECLARE|CREATE\s+(?:OR\s+REPLACE\s+)?(?:GLOBAL\s+)?TEMP(?:ORARY)?)\b", re.I
 )
+_WITHOUT_OR_REPLACE = re.compile(r"\A(CREATE|DECLARE)(?!\s+OR\b)", re.I)
 
 
 class ScriptError(RuntimeError):
@@ -124,10 +125,7 @@ def _execute(spark: SparkSession, statement: Statement, keep_result: bool) -> Da
 
 
 def _restore_session_state(spark: SparkSession, statement: Statement) -> None:
-    """Repeat a finished statement that only affects the session, unless its object is there."""
+    """Repeat a finished statement that only affects the session, replacing what it once made."""
     if _SESSION_STATE.match(statement.sql):
-        try:
-            spark.sql(statement.sql)
-        except PySparkException as error:
-            if "ALREADY_EXISTS" not in (error.getCondition() or ""):
-                raise ScriptError(statement.script, f"cannot resume past it: {error}") from error
+        repeatable = _WITHOUT_OR_REPLACE.sub(r"\1 OR REPLACE", statement.sql)
+        _execute(spark, replace(statement, sql=repeatable), keep_result=False)

@@ -1,21 +1,43 @@
 """Materialized views: stored query results that change only when refreshed."""
 
-from tablewright.plans.queries import query_store
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.plans.queries import query_store, query_tables
 from tablewright.storage.store import Replace, TableStore
 
 
-def create_materialized_view(store: TableStore, name: str, sql: str) -> None:
-    """Store the result of a query over the store's tables as ``name``, and keep the query."""
-    store.publish(Replace(name, query_store(store, sql)), notes={_definition(name): sql})
+def create_materialized_view(
+    store: TableStore, name: str, sql: str, daily_over: str | None = None
+) -> None:
+    """Store the result of a query over the store's tables as ``name``, and keep the query.
+
+    ``daily_over`` names a day-partitioned table if the query reads no other, treats each of its
+    days alone and returns the day column. A refresh then recomputes only the days that changed.
+    """
+    _publish(store, name, query_store(store, sql), {"sql": sql, "daily_over": daily_over})
 
 
 def refresh_materialized_view(store: TableStore, name: str) -> None:
-    """Recompute a view. Readers see the old rows until the new ones are complete."""
-    sql = store.note(_definition(name))
-    if sql is None:
+    """Bring a view up to date. Readers see the old rows until the new ones are complete."""
+    view = store.note(f"view {name}")
+    if view is None:
         raise LookupError(f"{name!r} is not a materialized view in {store.location}")
-    create_materialized_view(store, name, sql)
+    base = view["daily_over"]
+    if not base:
+        _publish(store, name, query_store(store, view["sql"]), view)
+        return
+    days = store.changed_days(base, view["base_state"])
+    if days:
+        day = F.col(store.day_column(base))
+        is_outdated = F.coalesce(day.isin(days - {None}), F.lit(False))
+        if None in days:
+            is_outdated |= day.isNull()
+        recomputed = query_tables(store.spark, {base: store.read(base, days)}, view["sql"])
+        _publish(store, name, store.read(name).where(~is_outdated).unionByName(recomputed), view)
 
 
-def _definition(name: str) -> str:
-    return f"{name}.definition"
+def _publish(store: TableStore, name: str, rows: DataFrame, view: dict) -> None:
+    if view["daily_over"]:
+        view = view | {"base_state": store.state(view["daily_over"])}
+    store.publish(Replace(name, rows), notes={f"view {name}": view})

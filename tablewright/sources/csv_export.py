@@ -1,10 +1,9 @@
 """CSV exports that load back without any loss.
 
 Null is an empty field and the empty string is ``""``, so no text can be mistaken for null.
+Only an export of one column writes a marker for null, because readers skip empty lines.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,6 +17,8 @@ _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this makes the reader drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -47,7 +48,8 @@ class CsvExport:
         The files it replaces are removed if this object wrote them, and otherwise left behind.
         """
         folder = self.location.new_folder("export_")
-        writer = rows.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
+        null = _null_marker(folder) if len(rows.columns) == 1 else ""
+        writer = rows.write.options(**_FORMAT, nullValue=null, maxRecordsPerFile=ROWS_PER_FILE)
         writer.mode("append").csv(str(folder))
         self._journal.commit({"folder": folder.name, "schema": rows.schema.jsonValue()})
         if self._own_folder:
@@ -56,9 +58,14 @@ class CsvExport:
 
     def read(self) -> DataFrame:
         """Load the current export under the schema it was written with."""
-        folder = str(self.folder)
+        folder = self.folder
         schema = StructType.fromJson(self._journal.record["schema"])
         # Spark reads an unquoted empty field as ``nullValue`` and then nulls all equal texts.
         # A marker that no text has keeps ``""`` an empty string.
-        reader = self.location.spark.read.options(**_FORMAT, nullValue=uuid.uuid4().hex)
-        return reader.csv(folder, schema, multiLine=True, mode="FAILFAST")
+        reader = folder.spark.read.options(**_FORMAT, nullValue=_null_marker(folder))
+        return reader.csv(str(folder), schema, multiLine=True, mode="FAILFAST")
+
+
+def _null_marker(folder: SharedPath) -> str:
+    """A text that the exported rows cannot hold, as the folder's random name is newer."""
+    return f"null_in_{folder.name}"

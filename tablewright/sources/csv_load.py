@@ -17,6 +17,7 @@ from tablewright.functions.text import matches_whole
 from tablewright.operators.changes import with_identity
 from tablewright.operators.ordering import asc
 from tablewright.schemas import SchemaError
+from tablewright.storage.scratch import stage
 from tablewright.storage.store import Replace, TableStore
 
 LOADED, MALFORMED, BAD_VALUE = "loaded", "malformed", "bad_value"
@@ -49,7 +50,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType, required: Sequence[str]
     well_formed = matches_whole(line, ",".join([_FIELD] * len(schema)))
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     texts = {
-        f"_text_{name}": _unquote(F.get("_fields", index)) for index, name in enumerate(schema.names)
+        f"_text_{name}": _unquote(F.get("_fields", index))
+        for index, name in enumerate(schema.names)
     }
     values = {field.name: _convert(F.col(f"_text_{field.name}"), field) for field in schema}
     checks = [
@@ -79,12 +81,13 @@ def load_lines(
     required: Sequence[str] = (),
 ) -> None:
     """Publish the lines that fit as ``table`` and the others as ``<table>_quarantine``."""
-    parsed = parse_lines(lines, schema, required)
+    parsed = stage(parse_lines(lines, schema, required))
     fits = F.col("outcome") == LOADED
     store.publish(
-        Replace(table, parsed.where(fits).select("line_id", *schema.names)),
-        Replace(f"{table}_quarantine", parsed.where(~fits).select(*lines.columns, "outcome")),
+        Replace(table, parsed.rows.where(fits).select("line_id", *schema.names)),
+        Replace(f"{table}_quarantine", parsed.rows.where(~fits).select(*lines.columns, "outcome")),
     )
+    parsed.discard()
 
 
 def _unquote(field: Column) -> Column:

@@ -22,6 +22,9 @@ SETTINGS_PREFIX = "spark.tablewright.jdbc."
 EMBEDDED_URL = "jdbc:derby:memory:tablewright;create=true"
 DEFAULT_CONNECTIONS = 8
 
+_BUCKETS_PER_SLICE = 16
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -57,26 +60,24 @@ def read_table(
 ) -> DataFrame:
     """Read every row once, in about ``slices`` parallel ranges of the integer ``split_on``.
 
-    A value of ``split_on`` that holds more than one slice's share of the rows, null included,
-    is read in several ranges of the integer ``key``. The table must not change meanwhile.
+    The ranges hold about equally many rows. A value that outweighs a whole slice, null
+    included, is read in several ranges of the integer ``key``. The slices are separate
+    transactions, so the table must not change meanwhile.
     """
     with _connect(spark, connection) as database:
-        split, spread = database.quote(split_on), database.quote(key)
-        [(count, low, high)] = database.integers(
-            f"SELECT COUNT(*), MIN({split}), MAX({split}) FROM {table}"
-        )
+        split = database.quote(split_on)
+        [(count,)] = database.integers(f"SELECT COUNT(*) FROM {table}")
         share = count // slices + 1
-        heavy = database.integers(
-            f"SELECT {split}, COUNT(*), MIN({spread}), MAX({spread}) FROM {table} "
-            f"GROUP BY {split} HAVING COUNT(*) > {share}"
-        )
-    predicates, elsewhere = [], ""
-    for value, rows, first, last in heavy:
-        has_value = f"{split} IS NULL" if value is None else f"{split} = {value}"
-        parts = _ranges(spread, first, last, rows // share + 1)
-        predicates += [f"{has_value} AND ({part})" for part in parts]
-        elsewhere += f" AND CASE WHEN {has_value} THEN 1 ELSE 0 END = 0"
-    predicates += [f"({part}){elsewhere}" for part in _ranges(split, low, high, slices)]
+        heavy = [
+            f"{split} IS NULL" if value is None else f"{split} = {value}"
+            for (value,) in database.integers(
+                f"SELECT {split} FROM {table} GROUP BY {split} HAVING COUNT(*) > {share}"
+            )
+        ]
+        light = f"CASE WHEN {' OR '.join(heavy)} THEN 0 ELSE 1 END = 1" if heavy else "1 = 1"
+        predicates = _ranges(database, table, light, split, share)
+        for has_value in heavy:
+            predicates += _ranges(database, table, has_value, database.quote(key), share)
     options = connection.properties | {"preferTimestampNTZ": "true", "fetchsize": "10000"}
     return spark.read.jdbc(connection.url, table, predicates=predicates, properties=options)
 
@@ -104,13 +105,8 @@ def write_table(
     for name in (table, staging):
         rows.limit(0).write.jdbc(connection.url, name, "append", options)
     try:
-        sent = Observation()
-        counted = rows.repartition(connections).observe(sent, F.count("*").alias("rows"))
-        counted.write.jdbc(connection.url, staging, "append", options)
+        _fill_exactly_once(rows.repartition(connections), connection, staging, options)
         with _connect(rows.sparkSession, connection) as database:
-            [(staged,)] = database.integers(f"SELECT COUNT(*) FROM {staging}")
-            if staged != sent.get["rows"]:
-                raise RuntimeError(f"a retried task wrote twice; {table} is unchanged, write again")
             columns = ", ".join(map(database.quote, rows.columns))
             clear = [f"DELETE FROM {table}"] if mode == "replace" else []
             copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
@@ -120,14 +116,47 @@ def write_table(
             database.commit([f"DROP TABLE {staging}"])
 
 
-def _ranges(column: str, low: int | None, high: int | None, parts: int) -> list[str]:
-    """Conditions of which every value meets exactly one, also null or one out of bounds."""
-    steps = range(1, parts) if low is not None else []
-    cuts = sorted({low + (high - low + 1) * step // parts for step in steps})
+def _fill_exactly_once(rows: DataFrame, connection: Connection, table: str, options: dict) -> None:
+    """Fill an empty table, starting over if a task was lost after its commit and ran again."""
+    for _ in range(_WRITE_ATTEMPTS):
+        sent = Observation()
+        rows.observe(sent, F.count("*").alias("rows")).write.jdbc(
+            connection.url, table, "append", options
+        )
+        with _connect(rows.sparkSession, connection) as database:
+            if database.integers(f"SELECT COUNT(*) FROM {table}") == [(sent.get["rows"],)]:
+                return
+            database.commit([f"DELETE FROM {table}"])
+    raise RuntimeError(f"tasks wrote rows twice in each of {_WRITE_ATTEMPTS} attempts")
+
+
+def _ranges(database: _Control, table: str, within: str, column: str, share: int) -> list[str]:
+    """Conditions that cut the rows ``within`` a condition into ranges of about ``share`` rows.
+
+    The outer ranges are open and the first takes the nulls, so every row meets exactly one.
+    """
+    rows = f"FROM {table} WHERE {within} AND {column} IS NOT NULL"
+    [(count, low, high)] = database.integers(
+        f"SELECT COUNT(*), MIN({column}), MAX({column}) {rows}"
+    )
+    cuts = []
+    if count > share:
+        width = (high - low) // (_BUCKETS_PER_SLICE * count // share) + 1
+        histogram = database.integers(
+            f"SELECT MIN(v), COUNT(*) FROM (SELECT {column} AS v, FLOOR({column} / {width}) AS b "
+            f"{rows}) buckets GROUP BY b ORDER BY b"
+        )
+        filled = 0
+        for first_value, size in histogram:
+            if filled >= share:
+                cuts.append(first_value)
+                filled = 0
+            filled += size
     if not cuts:
-        return ["1 = 1"]
+        return [within]
     inner = [f"{column} >= {first} AND {column} < {end}" for first, end in pairwise(cuts)]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+    ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+    return [f"{within} AND ({condition})" for condition in ranges]
 
 
 class _Control:

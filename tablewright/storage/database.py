@@ -4,12 +4,13 @@ import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.parallel import run_together
-from tablewright.schemas import plain_name
+from tablewright.schemas import plain_name, require_schema
 from tablewright.storage.files import SharedPath
 from tablewright.storage.journal import Journal
 
@@ -33,7 +34,12 @@ class Database:
         self._journal = Journal(self.location / "catalog")
         if not spark.catalog.databaseExists(self.name):
             self._create()
-            self._declare_recorded()
+            try:
+                self._declare_recorded()
+            except BaseException:
+                # A half-declared database would later be recorded as if it were complete.
+                spark.sql(f"DROP DATABASE {self.name} CASCADE")
+                raise
         elif not self._run_folder().startswith(f"{self.location}/{RUN_PREFIX}"):
             raise ValueError(f"the catalog has another database called {self.name}")
 
@@ -52,6 +58,22 @@ class Database:
         run_together(self.spark, writes)
         self.record()
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Give an unpartitioned Parquet table new rows, which may derive from the old ones.
+
+        This is how ``update``, ``delete`` and ``merge`` reach a table that SQL created. The
+        table points to the new files only when they are complete.
+        """
+        details = self._details(table)
+        is_plain = not details.get("partition_columns") and not details.get("num_buckets")
+        if details.get("provider", "").lower() != "parquet" or not is_plain:
+            raise ValueError(f"{table} is not a Parquet table without partitions or buckets")
+        require_schema(rows.schema, self.read(table).schema, table)
+        folder = str(SharedPath(self.spark, self._run_folder()).new_folder("state_"))
+        rows.write.mode("append").parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_literal(folder)}")
+        self.record()
+
     def link(self, table: str, path: str) -> None:
         """Show outside Parquet files under a name. As a view, no statement can alter them."""
         quoted = path.replace("`", "``")
@@ -102,20 +124,25 @@ class Database:
         return f"{self.name}.`{table.replace('`', '``')}`"
 
     def _run_folder(self) -> str:
-        return str(SharedPath(self.spark, self.spark.catalog.getDatabase(self.name).locationUri))
+        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        return str(SharedPath(self.spark, location))
 
     def _create(self) -> None:
         folder = str(self.location.new_folder(RUN_PREFIX))
         self._run_folders.add(folder)
-        self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {_string_literal(folder)}")
+        self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {_literal(folder)}")
+
+    def _details(self, table: str) -> dict:
+        [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)} AS JSON").collect()
+        return json.loads(text)
 
     def _definition(self, name: str) -> dict:
         """The statements that declare a table or view over what is already stored."""
         table = self._qualified(name)
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+        details = self._details(name)
         create = self.spark.sql(f"SHOW CREATE TABLE {table}").collect()[0][0]
         if details["type"] == "MANAGED":
-            create += f"LOCATION {_string_literal(details['location'])}"
+            create += f"LOCATION {_literal(details['location'])}"
         repair = [f"REPAIR TABLE {table}"] if details.get("partition_columns") else []
         return {"is_view": details["type"] == "VIEW", "statements": [create, *repair]}
 
@@ -144,5 +171,5 @@ class Database:
         return True
 
 
-def _string_literal(text: str) -> str:
+def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,37 +1,28 @@
 """Loading a day-partitioned table in increments that may overlap and come late."""
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 
+from tablewright.operators.joins import without_known_keys
 from tablewright.storage.store import TableStore
 
 
-def days_of(rows: DataFrame, day_column: str) -> set[date]:
-    """The dates that occur in a column; the calendar bounds their number."""
-    return {day for (day,) in rows.select(day_column).distinct().collect()}
-
-
 def unseen_rows(
-    store: TableStore, tables: Sequence[str], rows: DataFrame, key: str, day_column: str
+    store: TableStore, table: str, rows: DataFrame, key: str, day_column: str
 ) -> DataFrame:
-    """One copy of each row whose key is in none of ``tables``.
+    """One copy of each row whose key ``table`` lacks.
 
     Rows with equal keys must be identical. Copies then share their date, so only the key
     column of the increment's own dates is read, however far apart the copies arrive.
     """
-    unseen = rows.distinct()
-    existing = [table for table in tables if table in store]
-    if existing:
-        days = days_of(rows, day_column)
-        for table in existing:
-            unseen = unseen.join(store.read(table, days).select(key), key, "left_anti")
-    return unseen.select(rows.columns)
+    if table not in store:
+        return rows.distinct()
+    rows_by_day = dict(rows.groupBy(day_column).count().collect())
+    stored = store.read(table, days=rows_by_day)
+    return without_known_keys(rows.distinct(), stored, [key], sum(rows_by_day.values()))
 
 
 def load_increment(
     store: TableStore, table: str, rows: DataFrame, key: str, day_column: str
 ) -> None:
     """Append the rows that the table lacks. No stored file is rewritten."""
-    store.append(table, unseen_rows(store, [table], rows, key, day_column), day_column)
+    store.append(table, unseen_rows(store, table, rows, key, day_column), day_column)

@@ -70,6 +70,17 @@ class TableStore:
         """The dates for which a partitioned table has rows."""
         return {_day_of(folder) for folder in self._entry(table)["folders"]}
 
+    def day_column(self, table: str) -> str | None:
+        return self._entry(table)["day_column"]
+
+    def state(self, table: str) -> list[str]:
+        """Identifies a table's present contents. It can be kept in a note for ``changed_days``."""
+        return list(self._entry(table)["folders"])
+
+    def changed_days(self, table: str, earlier_state: list[str]) -> set[date | None]:
+        """The dates on which a partitioned table has gained or lost files since then."""
+        return {_day_of(folder) for folder in set(self.state(table)) ^ set(earlier_state)}
+
     def read(self, table: str, days: Collection[date] | None = None) -> DataFrame:
         """A table's rows. With ``days``, other partitions are not even listed."""
         entry = self._entry(table)
@@ -92,15 +103,11 @@ class TableStore:
         """Write every change, then make them and ``notes`` visible in one step."""
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a table can take only one change at a time")
-        kept = [self._kept_folders(change) for change in changes]
+        kept = [self._what_stays(change) for change in changes]
         written = run_together(self.spark, [partial(self._write, change) for change in changes])
         changed = {
-            change.table: {
-                "schema": change.rows.schema.jsonValue(),
-                "day_column": change.day_column,
-                "folders": old + new,
-            }
-            for change, old, new in zip(changes, kept, written)
+            change.table: entry | {"folders": entry["folders"] + folders}
+            for change, entry, folders in zip(changes, kept, written)
         }
         all_notes = self._journal.record.get("notes", {}) | (notes or {})
         self._journal.commit({"tables": self._tables | changed, "notes": all_notes})
@@ -143,17 +150,18 @@ class TableStore:
             raise LookupError(f"no table {table!r} in {self.location}; it has {self.names()}")
         return self._tables[table]
 
-    def _kept_folders(self, change: Append | Replace) -> list[str]:
-        """The folders that outlast a change, after checking that its rows fit beside them."""
+    def _what_stays(self, change: Append | Replace) -> dict:
+        """The table's entry without the folders that a change replaces, if its rows fit there."""
+        schema = change.rows.schema
         if change.table not in self or (isinstance(change, Replace) and change.days is None):
-            return []
+            return {"schema": schema.jsonValue(), "day_column": change.day_column, "folders": []}
         entry = self._entry(change.table)
-        require_schema(change.rows.schema, StructType.fromJson(entry["schema"]), change.table)
+        require_schema(schema, StructType.fromJson(entry["schema"]), change.table)
         if change.day_column != entry["day_column"]:
             raise SchemaError(f"{change.table} is partitioned by {entry['day_column']}")
         if isinstance(change, Append):
-            return entry["folders"]
-        return [folder for folder in entry["folders"] if _day_of(folder) not in change.days]
+            return entry
+        return entry | {"folders": [f for f in entry["folders"] if _day_of(f) not in change.days]}
 
     def _write(self, change: Append | Replace) -> list[str]:
         rows, day_column = change.rows, change.day_column

@@ -57,7 +57,8 @@ class ChangeFeed:
         rejected = batch.where(~valid).distinct()
         if quarantine in self.store:
             rejected = rejected.subtract(self.store.read(quarantine))
-        self.store.publish(Append(self._pending, self._latest(accepted)), Append(quarantine, rejected))
+        latest = self._latest(accepted)
+        self.store.publish(Append(self._pending, latest), Append(quarantine, rejected))
         self._fold_if_due()
         self.store.compact(self._pending)
         self.store.compact(quarantine)

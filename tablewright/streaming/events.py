@@ -3,13 +3,14 @@
 A watermark would drop late rows, and without one Spark's state store grows for ever. These
 sinks keep the keys they have seen in day-partitioned tables instead, and a batch consults only
 its own days. Keys and results are published in one step, so replaying a batch changes nothing.
-Rows with equal keys must be identical, and neither key nor time may be null.
+Events with an equal ``key`` must be identical, and neither it nor their ``time`` may be null.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.times import floor_time
 from tablewright.operators.slicing import Fold
 from tablewright.operators.timelines import merge_spells
+from tablewright.parallel import run_together
 from tablewright.storage.increments import unseen_rows
 from tablewright.storage.scratch import stage
 from tablewright.storage.store import Append, Replace, TableStore
@@ -25,53 +27,56 @@ DAY = "event_date"
 
 
 @dataclass
-class EventSink(ABC):
-    """Applies every event, identified by ``key`` and dated by ``time``, exactly once."""
+class Ingest:
+    """Stores each event in ``table``, or in ``<table>_quarantine`` if ``is_bad`` is true."""
 
     store: TableStore
     table: str
     key: str
     time: str
+    is_bad: Column
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn(DAY, F.col(self.time).cast("date"))
-        unseen = unseen_rows(self.store, self.key_tables(), dated, self.key, DAY)
-        fresh = stage(unseen, first_day=F.min(DAY))
-        if fresh.count or self.table not in self.store:
-            self.store.publish(*self.changes(fresh.rows, fresh.measures["first_day"]))
-            for table in self.key_tables():
-                self.store.compact(table)
-        fresh.discard()
-
-    def key_tables(self) -> list[str]:
-        """The tables that between them hold every key applied so far."""
-        return [f"{self.table}_seen"]
-
-    def remember(self, events: DataFrame) -> Append:
-        return Append(f"{self.table}_seen", events.select(self.key, DAY), DAY)
+        bad = self.is_bad.eqNullSafe(True)
+        routes = {self.table: dated.where(~bad), f"{self.table}_quarantine": dated.where(bad)}
+        searches = [partial(self._unseen, table, events) for table, events in routes.items()]
+        self.store.publish(*run_together(self.store.spark, searches))
+        for table in routes:
+            self.store.compact(table)
 
-    @abstractmethod
-    def changes(self, events: DataFrame, first_day: date) -> list[Append | Replace]:
-        """What to publish for new ``events``, none of which is older than ``first_day``."""
+    def _unseen(self, table: str, events: DataFrame) -> Append:
+        return Append(table, unseen_rows(self.store, table, events, self.key, DAY), DAY)
 
 
 @dataclass
-class Ingest(EventSink):
-    """Stores each event in ``table``, or in ``<table>_quarantine`` if ``is_bad`` is true."""
+class Summary(ABC):
+    """Folds every event into ``table`` once; ``<table>_seen`` lists the keys folded so far."""
 
-    is_bad: Column
+    store: TableStore
+    table: str
+    key: str
+    time: str
 
-    def key_tables(self) -> list[str]:
-        return [self.table, f"{self.table}_quarantine"]
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen = f"{self.table}_seen"
+        dated = batch.withColumn(DAY, F.col(self.time).cast("date"))
+        new = stage(unseen_rows(self.store, seen, dated, self.key, DAY), first_day=F.min(DAY))
+        if new.count or self.table not in self.store:
+            self.store.publish(
+                Append(seen, new.rows.select(self.key, DAY), DAY),
+                self.updated(new.rows, new.measures["first_day"]),
+            )
+            self.store.compact(seen)
+        new.discard()
 
-    def changes(self, events: DataFrame, first_day: date) -> list[Append]:
-        main, quarantine = self.key_tables()
-        bad = self.is_bad.eqNullSafe(True)
-        return [Append(main, events.where(~bad), DAY), Append(quarantine, events.where(bad), DAY)]
+    @abstractmethod
+    def updated(self, events: DataFrame, first_day: date) -> Replace:
+        """The change to ``table`` for new ``events``, none of them before ``first_day``."""
 
 
 @dataclass
-class SlidingTotals(EventSink):
+class SlidingTotals(Summary):
     """Keeps ``totals`` for the windows of ``length`` that start at every ``slide``.
 
     Events are totalled per slide before they fan out to their windows. The table has one row
@@ -86,7 +91,7 @@ class SlidingTotals(EventSink):
         if self.length % self.slide:
             raise ValueError("the length of a window must be a whole number of slides")
 
-    def changes(self, events: DataFrame, first_day: date) -> list[Append | Replace]:
+    def updated(self, events: DataFrame, first_day: date) -> Replace:
         slides = events.groupBy(floor_time(F.col(self.time), self.slide).alias("slide")).agg(
             *[fold.aggregate(fold.value).alias(name) for name, fold in self.totals.items()]
         )
@@ -103,11 +108,11 @@ class SlidingTotals(EventSink):
         merged = windows.groupBy("window_start", "window_end").agg(
             *[fold.aggregate(F.col(name)).alias(name) for name, fold in self.totals.items()]
         )
-        return [self.remember(events), Replace(self.table, merged)]
+        return Replace(self.table, merged)
 
 
 @dataclass
-class Spells(EventSink):
+class Spells(Summary):
     """Keeps the runs of each group's events that no pause longer than ``max_gap`` divides.
 
     Spells are partitioned by the day they end. Those that ended before a batch's earliest
@@ -118,7 +123,7 @@ class Spells(EventSink):
     max_gap: timedelta
     sums: Mapping[str, Column]
 
-    def changes(self, events: DataFrame, first_day: date) -> list[Append | Replace]:
+    def updated(self, events: DataFrame, first_day: date) -> Replace:
         spells = events.dropna(subset=list(self.group_by)).select(
             *self.group_by,
             F.col(self.time).alias("first_at"),
@@ -132,4 +137,4 @@ class Spells(EventSink):
             spells = spells.unionByName(self.store.read(self.table, reopened).drop("last_date"))
         merged = merge_spells(spells, self.group_by, self.max_gap, list(self.sums))
         dated = merged.withColumn("last_date", F.col("last_at").cast("date"))
-        return [self.remember(events), Replace(self.table, dated, "last_date", reopened)]
+        return Replace(self.table, dated, "last_date", reopened)

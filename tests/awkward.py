@@ -36,9 +36,9 @@ DELAYS = [
     for minutes in (0, 0, 15, 30, 60, 90, 1440, 2880)
     for microseconds in (0, 0, 1, -1)
 ]
-NAMES = ["", " ", "Ana  \tQuo ", " Ёж Тан", "émile 🦉", 'Say "hi"\\', "a\nb", "x" * 40_000]
+NAMES = ["", " ", "Ana \xa0\tQuo ", "\xa0Ёж", "e\u0301mile 🦉", 'Say "hi"\\', "a\nb", "x" * 40_000]
 EMAILS = ["", "A@Example.test ", " a@example.test", "a@b@c", "@", "É@x.test", "é@x.test", "none"]
-ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu", "europe/berlin", "+03:00", "", "EST"]
+ZONES = ["Europe/Berlin", "America/New_York", "Asia/Kathmandu", "asia/tokyo", "+03:00", "", "EST"]
 REMARKS = ["", " ", "\\N", '"', '""', "a,b", "a\r\nb", "a\nb", "\r", "end\\", "#x", " ё ", "null"]
 TYPED_VALUES = (
     "7| +7 |-0|007|2147483648|-2147483648|1e2|3,5|.5|5.|NaN|2.675|-0.005|9999999999.994|"
@@ -70,7 +70,8 @@ DETAILS = [
     '{"plan":{"workers":2.0,"node":"a","node":null},"relations":"[1]","Cached":true}',
     '{"plan":{"workers":2147483648},"relations":{"0":"a"},"cached":true,"cached":false}',
     '{"plan":"{}","relations":[],"settings":"{\\"a\\":1}"}',
-    '{"settings":{"a.b":"x \\"y\\" -1","A":1,"A":-2.5,"n":null,"":"","o":{"z": [1, true],"a":"2"}}}',
+    '{"settings":{"a.b":"x \\"y\\" -1","A":1,"A":-2.5,"n":null,"":""}}',
+    '{"settings":{"o":{"z": [1, true],"a":"2"}}}',
     '{"settings":{"old":1},"s\\u0065ttings":{"ё":false}}',
     '{"settings":{"old":1},"settings":[{"a":1}]}',
 ]

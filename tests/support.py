@@ -59,6 +59,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
         )
 
 
+def local_path(location: object) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as output:
         rows.explain("formatted")

@@ -1,0 +1,76 @@
+"""Handed-in scripts run in order, isolated from each other and from the machine."""
+
+import pytest
+
+from tablewright.course.sql_jobs import replay_hand_ins
+from tablewright.plans.sandbox import replay_scripts
+from tests.support import assert_rows, duck, frame, settings
+
+ENDLESS = "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n) "
+
+
+def replay(spark, scripts, setup_sql=""):
+    rows = frame(spark, "author int, name string, body string", scripts)
+    return replay_scripts(rows, "author", "name", "body", setup_sql)
+
+
+def test_scripts_see_only_their_authors_earlier_committed_work(spark):
+    scripts = [
+        (1, "d", "SELECT *, 7 / 2 FROM t -- done"),
+        (1, "a", "\ufeff-- a; b\nCREATE TABLE t (x PRIMARY KEY); INSERT INTO t VALUES ('ё;');"),
+        (1, "b", "BEGIN; INSERT INTO t VALUES ('never committed');"),
+        (1, "c", "SELECT 1; INSERT INTO t VALUES ('ё;'); DROP TABLE t"),
+        (2, "a", "SELECT * FROM t"),
+        (2, "b", None),
+        (2, "c", "DELETE FROM given; SELECT * FROM given"),
+        (3, "a", "SELECT * FROM given"),
+    ]
+    one_task_and_tiny_batches = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with settings(spark, one_task_and_tiny_batches):
+        assert_rows(
+            replay(spark, scripts, "CREATE TABLE given AS SELECT 5, NULL"),
+            [
+                (1, "a", 2, None, None),
+                (1, "b", 2, None, None),
+                (1, "c", 1, None, "UNIQUE constraint failed: t.x"),
+                (1, "d", 1, '[["ё;",3]]', None),
+                (2, "a", 0, None, "no such table: t"),
+                (2, "b", 0, None, None),
+                (2, "c", 2, "[]", None),
+                (3, "a", 1, "[[5,null]]", None),
+            ],
+        )
+
+
+# These hostile scripts are made up for the test.
+@pytest.mark.parametrize(
+    "body",
+    [
+        "ATTACH '{folder}/leak.db' AS leak",
+        "VACUUM INTO '{folder}/leak.db'",
+        "PRAGMA temp_store_directory = '{folder}'",
+        "SELECT load_extension('{folder}/x')",
+        "SELECT length(randomblob(900000000))",
+        "SELECT '\0'",
+        "SELECT 'unclosed; SELECT 1",
+        ENDLESS + "SELECT count(*) FROM n",
+        ENDLESS + "SELECT i FROM n",
+    ],
+)
+def test_a_hostile_script_fails_alone(spark, tmp_path, body):
+    scripts = [(1, "a", body.format(folder=tmp_path)), (1, "b", "SELECT 1")]
+    hostile, following = replay(spark, scripts).orderBy("name").collect()
+    assert hostile.error and following.result == "[[1]]"
+    assert not list(tmp_path.iterdir())
+
+
+def test_every_latest_sql_hand_in_gets_one_report(spark, medium_dir):
+    latest = duck(medium_dir).sql("""
+        SELECT DISTINCT ON (learner_id, file_path) file_id FROM script_files
+        WHERE learner_id IS NOT NULL AND file_path ILIKE '%.sql'
+        ORDER BY pushed_at DESC, file_id DESC
+    """)
+    assert_rows(replay_hand_ins(spark, medium_dir).select("file_id"), latest.fetchall())
