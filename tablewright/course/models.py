@@ -5,6 +5,7 @@ Each run leaves a folder ``<model>_<id>`` in ``output_dir`` with ``model.json``,
 """
 
 import json
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tablewright.operators.regression import LinearModel, fit_line, fit_log_odds
 from tablewright.storage.files import SharedPath
 from tablewright.storage.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 # Rarer commands than this many share the intercept in place of a weight of their own.
 MAX_COMMAND_WEIGHTS = 64
 COMMAND_PREFIX = "command="
@@ -142,4 +145,6 @@ def _report(
         F.avg((estimate - truth) ** 2).alias("mean_squared_error"),
         F.avg((F.lit(baseline) - truth) ** 2).alias("baseline_mean_squared_error"),
     )
-    (folder / "report.json").create(json.dumps(errors.first().asDict(), indent=1))
+    report = errors.first().asDict()
+    (folder / "report.json").create(json.dumps(report, indent=1))
+    logger.info("saved a model in %s: %s", folder, report)

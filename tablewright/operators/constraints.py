@@ -112,8 +112,8 @@ def mark_cascade(
     """Delete by ``conditions`` per table and follow the foreign keys.
 
     Returns every table with its references nulled where needed and the flags ``DELETED`` and
-    ``UPDATED``. References that were null or unknown before cause nothing. A table's first
-    column must identify its rows, and cascading keys must not form a cycle.
+    ``UPDATED``. References that were null or unknown before cause nothing. Cascading keys must
+    not form a cycle.
     """
     cascading = [reference for reference in references if reference.on_delete == "cascade"]
     parents = {name: {r.parent for r in cascading if r.table == name} for name in tables}
@@ -126,7 +126,7 @@ def mark_cascade(
     def flag_orphans(children: DataFrame, reference: ForeignKey) -> DataFrame:
         gone = deleted_keys(reference.parent, reference.parent_column).toDF(reference.column)
         flags = gone.withColumn("_orphaned", F.lit(True))
-        joined = salted_join(children, flags, gone.columns, "left", identity=children.columns[:1])
+        joined = salted_join(children, flags, gone.columns, "left")
         return joined.select(*children.columns, "_orphaned")
 
     orphaned = F.col("_orphaned").isNotNull()

@@ -73,17 +73,17 @@ def find_hot_keys(
 ) -> HotKeys:
     """Estimate which values of ``keys`` hold more than one slice of ``rows``.
 
-    ``identity`` tells the rows of one key apart. A ``known_count`` of rows that fits a single
-    slice saves the sampling job.
+    ``identity`` tells the rows of one key apart; leave it empty if they may be identical copies.
+    A ``known_count`` of rows that fits a single slice saves the sampling job.
     """
     spark = rows.sparkSession
     least, budget = min_slice_rows(spark), slice_budget(spark)
     if known_count is not None and known_count <= least:
         return HotKeys()
     rate = min(1.0, SAMPLED_ROWS_PER_SLICE / least)
+    sample = sample_by_hash(rows, [*keys, *identity], rate) if identity else rows.sample(rate, 0)
     heaviest = (
-        sample_by_hash(rows, [*keys, *identity], rate)
-        .select(key_hash(keys).alias("hash"))
+        sample.select(key_hash(keys).alias("hash"))
         .rollup("hash")
         .count()
         .orderBy(F.desc("count"), "hash")
@@ -115,7 +115,7 @@ def salted_join(
     on: Sequence[str],
     how: str,
     *,
-    identity: Sequence[str],
+    identity: Sequence[str] = (),
     null_safe: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -123,7 +123,8 @@ def salted_join(
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
     which an aggregated ``right`` does not. Here the left rows of a hot key are dealt out by
-    ``identity`` and only that key's right rows are copied.
+    ``identity`` and only that key's right rows are copied. Rows without an ``identity`` are
+    dealt out by their input partition, which unlike a random salt is the same in a retried task.
 
     The ``on`` columns need the same names and types on both sides.
     """
@@ -136,7 +137,8 @@ def salted_join(
         if left.select(keys).dtypes != right.select(keys).dtypes:
             raise TypeError(f"the join keys {keys} differ in type between the two sides")
         salts = F.when(hot.contain(on), hot.most_slices).otherwise(1)
-        left = left.withColumn(SALT, F.pmod(F.hash(*identity), salts))
+        lot = F.hash(*identity) if identity else F.spark_partition_id()
+        left = left.withColumn(SALT, F.pmod(lot, salts))
         right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(SALT)
     if not null_safe:

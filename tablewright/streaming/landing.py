@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.times import epoch_micros
+from tablewright.functions.times import epoch_micros, from_epoch_micros
 from tablewright.parallel import run_together
 from tablewright.storage.scratch import work_folder
 
@@ -37,15 +37,16 @@ def backfill(rows: DataFrame, arrived_at: str, sink: Sink, deliveries: int = 3)
     landed in a work folder, the stream restarts from its saved progress and drains it.
     """
     spark = rows.sparkSession
-    arrival = epoch_micros(F.col(arrived_at))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
+    arrival = F.col(arrived_at)
+    span = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival)))
+    first, last = span.toDF("first", "last").fillna(0).first()
     width = (last - first) // deliveries + 1
     folder = work_folder(spark, "backfill")
     parcels = [folder.new_folder("delivery_") for _ in range(deliveries)]
 
     def pack(number: int) -> None:
-        start = first + number * width
-        part = rows.where(arrival.between(start, start + width - 1))
+        start, end = (from_epoch_micros(F.lit(first + n * width)) for n in (number, number + 1))
+        part = rows.where((arrival >= start) & (arrival < end))
         part.write.mode("append").parquet(str(parcels[number]))
 
     run_together(spark, [partial(pack, number) for number in range(deliveries)])

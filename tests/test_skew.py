@@ -62,6 +62,12 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         assert largest_share(salted_join(skewed, sizes, ["key"], "inner", identity=["id"])) < 0.13
 
 
+def test_a_salted_join_spreads_identical_copies(spark, skewed):
+    copies = skewed.repartition(16, "id").select("key")
+    with settings(spark, NO_RUNTIME_HELP):
+        assert largest_share(salted_join(copies, copies.distinct(), ["key"], "inner")) < 0.13
+
+
 def test_the_copies_of_a_common_row_are_written_by_many_tasks(spark, skewed):
     rows = skewed.select("key")
     with settings(spark, NO_RUNTIME_HELP):
