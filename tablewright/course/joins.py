@@ -10,8 +10,9 @@ from tablewright.functions.times import epoch_micros, from_epoch_micros
 from tablewright.operators import joins
 from tablewright.operators.ordering import asc, desc
 from tablewright.operators.ranges import overlapping_pairs, range_join
-from tablewright.operators.skew import find_hot_keys, hot_keys_for_join, salted_join
+from tablewright.operators.skew import hot_keys_for_join, many_to_many_join, salted_join
 from tablewright.operators.top import first_per_group, top_per_group
+from tablewright.storage.scratch import stage
 
 
 def load_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,16 +171,20 @@ def locate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         point="client_addr",
         first="first_addr",
         last="last_addr",
-        identity=address,
-    ).withColumn("width", F.col("last_addr").cast("decimal(20,0)") - F.col("first_addr"))
-    narrowest = first_per_group(located, address, [asc("width"), asc("block_id")]).select(
-        "client_addr", F.col("block_id").alias("narrowest_id")
+        point_id="client_addr",
+        range_id="block_id",
+    )
+    width = (F.col("last_addr").cast("decimal(20,0)") - F.col("first_addr")).alias("width")
+    matches = stage(located.select("client_addr", "block_id", "site", width)).rows
+    narrowest = first_per_group(matches, address, [asc("width"), asc("block_id")])
+    wider = matches.join(narrowest, ["client_addr", "block_id"], "left_anti")
+
+    in_narrowest = salted_join(sessions, narrowest, address, "left", identity=["session_id"])
+    in_wider = many_to_many_join(sessions, wider, address, ["session_id"], ["block_id"])
+    found = F.when(F.col("block_id").isNotNull(), True)
+    return in_narrowest.select("session_id", "block_id", "site", found.alias("narrowest")).union(
+        in_wider.select("session_id", "block_id", "site", F.lit(False))
     )
-    hot = find_hot_keys(sessions, address, ["session_id"])
-    for found in (narrowest, located):
-        sessions = salted_join(sessions, found, address, "left", identity=["session_id"], hot=hot)
-    is_narrowest = F.col("block_id") == F.col("narrowest_id")
-    return sessions.select("session_id", "block_id", "site", is_narrowest.alias("narrowest"))
 
 
 LOCATE_SESSIONS_SQL = """

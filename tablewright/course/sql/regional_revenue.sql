@@ -5,7 +5,7 @@ WITH yearly AS (
         o_custkey,
         year(o_orderdate) AS order_year,
         count(*) AS order_count,
-        sum(try_cast(o_totalprice AS DECIMAL(28, 2))) AS revenue
+        sum(try_cast(o_totalprice AS DECIMAL(38, 2))) AS revenue
     FROM orders
     WHERE o_orderdate >= make_timestamp_ntz(:first_year, 1, 1, 0, 0, 0)
         AND o_orderdate < make_timestamp_ntz(:last_year + 1, 1, 1, 0, 0, 0)

@@ -1,11 +1,12 @@
 """Ordered aggregates and subtotals that do not hold a whole group in one task."""
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import quotient
 from tablewright.operators.ordering import asc
 from tablewright.operators.skew import find_hot_keys
 from tablewright.operators.slicing import SLICE, ordered_groups, total
@@ -39,12 +40,16 @@ def exact_percentiles(
 
     results = [F.sum("count").alias("count")]
     for name, share in continuous.items():
-        position = 1 + _exact(share) * (F.col("_size") - 1)
-        below = value_at(F.floor(position)).cast("double")
-        above = value_at(F.ceil(position)).cast("double")
-        results.append((below + F.max(position % 1).cast("double") * (above - below)).alias(name))
+        numerator, denominator = _ratio(share)
+        offset = (F.col("_size") - 1) * numerator
+        position, remainder = 1 + quotient(offset, F.lit(denominator)), F.max(offset % denominator)
+        below, above = value_at(position).cast("double"), value_at(position + 1).cast("double")
+        between = below + remainder / denominator * (above - below)
+        results.append(F.when(remainder > 0, between).otherwise(below).alias(name))
     for name, share in discrete.items():
-        results.append(value_at(_exact(share) * F.col("_size")).alias(name))
+        numerator, denominator = _ratio(share)
+        position = quotient(F.col("_size") * numerator + denominator - 1, F.lit(denominator))
+        results.append(value_at(position).alias(name))
     return covered.groupBy(*keys).agg(*results)
 
 
@@ -116,11 +121,11 @@ def subtotals(
     )
 
 
-def _exact(share: float) -> Column:
-    """A share as a decimal, so that 0.99 of 100 rows is exactly position 99."""
+def _ratio(share: float) -> tuple[int, int]:
+    """A share as whole numbers, so that 0.99 of 100 rows is exactly position 99."""
     if not 0 <= share <= 1:
         raise ValueError(f"a percentile must lie from 0 to 1, not at {share}")
-    return F.lit(Decimal(str(share)))
+    return Fraction(share).limit_denominator().as_integer_ratio()
 
 
 def _join_or_null(texts: Column, separator: str) -> Column:

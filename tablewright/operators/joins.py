@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import asc
-from tablewright.operators.skew import salted_join, spread, will_be_broadcast
+from tablewright.operators.skew import is_small, salted_join, spread
 from tablewright.operators.slicing import highest, ordered_groups
 
 # The most rows of a lookup table that ``pair_with_each`` hands to one task.
@@ -69,7 +69,7 @@ def without_known_keys(
     large table for the smallest batch. A batch that is small enough picks out its keys instead.
     """
     known = known.select(*keys)
-    if count <= MAX_BROADCAST_KEYS and not will_be_broadcast(known):
+    if count <= MAX_BROADCAST_KEYS and not is_small(known):
         wanted = F.broadcast(rows.select(*keys))
         known = F.broadcast(known.join(wanted, list(keys), "left_semi").distinct())
     return rows.join(known, list(keys), "left_anti").select(rows.columns)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.skew import salted_join, spread, will_be_broadcast
+from tablewright.operators.skew import many_to_many_join
 
 # Cells grow eightfold from one grid to the next, so 64-bit values need at most 22 grids.
 GRID_STEP_BITS = 3
@@ -25,13 +25,14 @@ def range_join(
     point: str,
     first: str,
     last: str,
-    identity: Sequence[str],
+    point_id: str,
+    range_id: str,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with every range that contains it and has equal ``keys``.
 
     Points and ends are integers, and both ends are included. Nulls and reversed ranges match
-    nothing. ``identity`` tells the rows of ``points`` apart.
+    nothing. The two id columns serve to share a crowded cell among tasks.
     """
     length = F.col(last).cast("decimal(20,0)") - F.col(first) + 1
     fitting = F.ceil(F.log2(length) / GRID_STEP_BITS) * GRID_STEP_BITS
@@ -42,16 +43,13 @@ def range_join(
     )
     grids = sorted(bits for (bits,) in graded.select("_bits").distinct().collect())
     filed = graded.withColumn("_cell", F.explode(F.sequence(_cell(first), _cell(last))))
-    if will_be_broadcast(filed):
-        # Without the join's shuffle, the points of a crowded period would stay in one task.
-        points = spread(points, identity)
     probes = (
         points.dropna(subset=[*keys, point])
         .withColumn("_bits", F.explode(F.lit(grids).cast("array<int>")))
         .withColumn("_cell", _cell(point))
     )
     return (
-        salted_join(probes, filed, [*keys, "_bits", "_cell"], "inner", identity=identity)
+        many_to_many_join(probes, filed, [*keys, "_bits", "_cell"], [point_id], [range_id])
         .where(F.col(point).between(F.col(first), F.col(last)))
         .drop("_bits", "_cell")
     )
@@ -82,7 +80,8 @@ def overlapping_pairs(
         point="later_start",
         first="earlier_start",
         last="earlier_last",
-        identity=["later_id"],
+        point_id="later_id",
+        range_id="earlier_id",
         keys=keys,
     )
     return pairs.where("earlier_start < later_start OR earlier_id < later_id").select(

@@ -7,12 +7,15 @@ each pass instead. Every pass is written to shared storage.
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.skew import HotKeys, min_slice_rows, salted_join
 from tablewright.storage.scratch import Staged, stage
 
+# A closure doubles its reach while sources have at most this many longest paths on average.
+NARROW_FRONTIER = 8
+
 
 def follow_chains(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` from every unique ``node`` to the end of its chain.
@@ -54,22 +57,27 @@ def transitive_closure(links: DataFrame, source: str, target: str) -> DataFrame:
     """Every pair joined by a directed path, with the ``hops`` of the shortest one.
 
     A shortest path longer than ``reach`` begins with a shortest path of exactly ``reach``
-    hops, so only those are extended.
+    hops, so only those are extended. Where sources have many of them, their extensions overlap
+    heavily, so the pass advances by less than ``reach`` to keep the join near the result's size.
     """
+
+    def frontier_size(reach: int) -> dict[str, Column]:
+        owner = F.when(F.col("hops") == reach, F.col("source"))
+        return {"paths": F.count(owner), "sources": F.approx_count_distinct(owner)}
+
     direct = links.select(source, target).dropna().distinct().toDF("source", "target")
-    measures = {"longest": F.max("hops")}
-    state, reach = stage(direct.withColumn("hops", F.lit(1)), **measures), 1
-    while state.measures["longest"] == reach:
-        frontier = state.rows.where(F.col("hops") == reach).select(
-            "source", F.col("target").alias("via")
-        )
-        onward = state.rows.withColumnRenamed("source", "via")
+    state, reach = stage(direct.withColumn("hops", F.lit(1)), **frontier_size(1)), 1
+    while state.measures["paths"]:
+        affordable = reach * NARROW_FRONTIER * state.measures["sources"] // state.measures["paths"]
+        stride = max(1, min(reach, affordable))
+        frontier = state.rows.where(F.col("hops") == reach).selectExpr("source", "target AS via")
+        onward = state.rows.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
         longer = _join_staged(state, frontier, onward, "via", "source").select(
             "source", "target", F.col("hops") + reach
         )
         paths = state.rows.union(longer).groupBy("source", "target")
-        state = _advance(state, paths.agg(F.min("hops").alias("hops")), measures)
-        reach *= 2
+        reach += stride
+        state = _advance(state, paths.agg(F.min("hops").alias("hops")), frontier_size(reach))
     return state.rows.toDF(source, target, "hops")
 
 

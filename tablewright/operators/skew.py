@@ -18,7 +18,7 @@ MAX_SLICES = 16_384
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
 
-SALT = "_salt"
+_SALT, _RIGHT_SALT = "_salt", "_second_salt"
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def find_hot_keys(
     return HotKeys(hot, slice_rows, ceil(max(sizes.values(), default=1) / slice_rows))
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within its limit for broadcast joins."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -106,7 +106,7 @@ def hot_keys_for_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], identity: Sequence[str]
 ) -> HotKeys:
     """The hot keys of ``left``. None matter, and none are sought, if ``right`` is broadcast."""
-    return HotKeys() if will_be_broadcast(right) else find_hot_keys(left, on, identity)
+    return HotKeys() if is_small(right) else find_hot_keys(left, on, identity)
 
 
 def salted_join(
@@ -134,18 +134,53 @@ def salted_join(
         hot = hot_keys_for_join(left, right, on, identity)
     keys = list(on)
     if hot:
-        if left.select(keys).dtypes != right.select(keys).dtypes:
-            raise TypeError(f"the join keys {keys} differ in type between the two sides")
-        salts = F.when(hot.contain(on), hot.most_slices).otherwise(1)
-        lot = F.hash(*identity) if identity else F.spark_partition_id()
-        left = left.withColumn(SALT, F.pmod(lot, salts))
-        right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append(SALT)
+        left, right = _salt(left, right, on, hot, identity, _SALT)
+        keys.append(_SALT)
     if not null_safe:
-        return left.join(right, keys, how).drop(SALT)
+        return left.join(right, keys, how).drop(_SALT)
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(SALT, *renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
+
+
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_identity: Sequence[str],
+    right_identity: Sequence[str],
+) -> DataFrame:
+    """Inner join whose output stays spread when a key is hot on either side, or on both."""
+    if is_small(right):
+        return spread(left, left_identity).join(right, list(on))
+    keys = list(on)
+    hot_left = find_hot_keys(left, on, left_identity)
+    if hot_right := find_hot_keys(right, on, right_identity):
+        right, left = _salt(right, left, on, hot_right, right_identity, _RIGHT_SALT)
+        keys.append(_RIGHT_SALT)
+    if hot_left:
+        left, right = _salt(left, right, on, hot_left, left_identity, _SALT)
+        keys.append(_SALT)
+    return left.join(right, keys).drop(_SALT, _RIGHT_SALT)
+
+
+def _salt(
+    dealt: DataFrame,
+    copied: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys,
+    identity: Sequence[str],
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each ``dealt`` row of a hot key one salt, and each ``copied`` row all of them."""
+    if dealt.select(*on).dtypes != copied.select(*on).dtypes:
+        raise TypeError(f"the join keys {list(on)} differ in type between the two sides")
+    salts = F.when(hot.contain(on), hot.most_slices).otherwise(1)
+    lot = F.hash(*identity) if identity else F.spark_partition_id()
+    return (
+        dealt.withColumn(name, F.pmod(lot, salts)),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

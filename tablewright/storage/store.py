@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tablewright.operators.skew import is_small, spread
 from tablewright.parallel import run_together
 from tablewright.schemas import SchemaError, plain_name, require_schema
 from tablewright.storage.files import OwnFolder, SharedPath
@@ -172,12 +173,20 @@ class TableStore:
         if not day_column:
             rows.write.mode("append").parquet(str(folder))
             return [folder.name]
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        balanced = rows.hint("rebalance", F.col(day_column))
-        balanced.write.mode("append").partitionBy(day_column).parquet(str(folder))
+        _by_day(rows, day_column).write.mode("append").partitionBy(day_column).parquet(str(folder))
         return [f"{folder.name}/{name}" for name in folder.names() if "=" in name]
 
 
+def _by_day(rows: DataFrame, day_column: str) -> DataFrame:
+    """Lay rows out so that a quiet day becomes one file and a busy day is shared by many tasks.
+
+    A small write spends its time opening files, so its days are not merged into one task.
+    """
+    if is_small(rows):
+        return spread(rows, [day_column])
+    return rows.hint("rebalance", F.col(day_column))
+
+
 def _day_of(folder: str) -> date | None:
     value = folder.rsplit("=", 1)[1]
     return None if value == NULL_PARTITION else date.fromisoformat(value)

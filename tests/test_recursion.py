@@ -45,6 +45,12 @@ def test_closure_of_a_long_cycle(spark, passes):
     assert len(passes) <= 9
 
 
+def test_closure_of_wide_layers(spark):
+    pairs = [(a, b, b // 30 - a // 30) for a in range(210) for b in range(210)]
+    links = frame(spark, LINKS, [(a, b) for a, b, layers_apart in pairs if layers_apart == 1])
+    assert_rows(recursion.transitive_closure(links, "a", "b"), [p for p in pairs if p[2] > 0])
+
+
 def test_a_long_path_is_one_group(spark, passes):
     groups = recursion.connected_groups(frame(spark, LINKS, zip(PATH, PATH[1:])), "a", "b")
     assert_rows(groups, [(node, min(PATH), len(PATH)) for node in PATH])

@@ -12,7 +12,12 @@ from tablewright.operators import joins, top
 from tablewright.operators.bags import except_all, intersect_all
 from tablewright.operators.ordering import SortKey, asc, desc, sort_columns
 from tablewright.operators.ranges import range_join
-from tablewright.operators.skew import find_hot_keys, hot_keys_for_join, salted_join
+from tablewright.operators.skew import (
+    find_hot_keys,
+    hot_keys_for_join,
+    many_to_many_join,
+    salted_join,
+)
 from tablewright.operators.slicing import SLICE, highest, lowest, ordered_groups, total
 from tablewright.operators.windows import tile
 from tests.support import assert_rows, frame, plan_of, settings
@@ -111,6 +116,13 @@ def test_salted_joins_equal_sparks_own(spark, tiny_slices, rows, how):
     assert_rows(salted, left.join(right, "k", how).collect())
 
 
+@given(grouped_rows, grouped_rows)
+def test_joins_salted_on_both_sides_equal_sparks_own(spark, tiny_slices, first, second):
+    left, right = numbered(spark, first), numbered(spark, second).selectExpr("k", "id AS other")
+    salted = many_to_many_join(left, right, ["k"], ["id"], ["other"])
+    assert_rows(salted, left.join(right, "k").collect())
+
+
 def test_salting_refuses_what_would_go_wrong(spark, tiny_slices):
     left, right = spark.range(20).withColumn("k", F.lit(1)), spark.range(2).toDF("k")
     with pytest.raises(TypeError):
@@ -137,7 +149,8 @@ def test_range_joins_equal_a_nested_loop(spark, points, ranges):
         point="p",
         first="a",
         last="b",
-        identity=["p"],
+        point_id="p",
+        range_id="a",
     )
     triples = [(p, a, b) for p in points for a, b in ranges if None not in (p, a, b)]
     assert_rows(joined, [(p, a, b) for p, a, b in triples if a <= p <= b])
