@@ -12,6 +12,7 @@ from tablewright.plans.scripts import run_scripts
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
+from tablewright.storage.store import Replace
 
 
 def connection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def daily_load_refresh(
     )
     early = F.col("logged_at") < moment(built_at)
 
-    store.replace("timings", timings.where(early), "log_date")
+    store.publish(Replace("timings", timings.where(early), "log_date"))
     create_materialized_view(store, "daily_load", _DAILY_LOAD_VIEW, daily_over="timings")
     store.append("timings", timings.where(~early), "log_date")
     stale = store.read("daily_load").select(F.lit("stale").alias("phase"), "*")

@@ -53,20 +53,30 @@ def expand_members(rows: DataFrame, text: str, member_name: str) -> DataFrame:
     """Add one ``key`` and ``value`` row per member of the object ``member_name`` in ``text``.
 
     Strings are unescaped and other values keep their JSON text without white space. A variant
-    would sort members and respell numbers, so it only vouches for the document here.
+    sorts nested members and respells fractions, so the rare documents with either are read again.
     """
-    parsed = with_json_object(rows, text, "_document")
-    kind = F.schema_of_variant(member(F.col("_document"), f'$["{member_name}"]'))
+    members = F.try_variant_get("_document", f'$["{member_name}"]', "map<string,string>")
+    nests = F.exists(F.map_values("_members"), lambda value: value.contains("{"))
+    was_altered = F.col("_members").isNotNull() & (F.col(text).rlike("[0-9][.eE]|-0") | nests)
+    entries = F.when(was_altered, _members_as_written(F.col(text), member_name)).otherwise(
+        F.map_entries("_members")
+    )
+    parsed = with_json_object(rows, text, "_document").withColumn("_members", members)
+    return parsed.select(*rows.columns, F.inline(entries))
+
+
+def _members_as_written(text: Column, member_name: str) -> Column:
+    """The last entry for each key of an object in a valid document, spelled as it is there."""
+
+    def keep_last(kept: Column, entry: Column) -> Column:
+        value = F.regexp_replace(entry["value"], f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+        others = F.filter(kept, lambda other: other["key"] != entry["key"])
+        return F.array_append(others, entry.withField("value", value))
+
     marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     inner = F.from_json(marked, f"`{member_name}` string")[member_name]
-    entries = F.map_entries(F.from_json(inner, "map<string,string>"))
-    last_of_each = F.aggregate(
-        F.when(kind.startswith("OBJECT"), entries),
-        F.array().cast("array<struct<key:string,value:string>>"),
-        lambda kept, new: F.array_append(F.filter(kept, lambda old: old.key != new.key), new),
-    )
-    unmarked = F.regexp_replace("value", f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
-    return parsed.select(*rows.columns, F.inline(last_of_each)).withColumn("value", unmarked)
+    nothing = F.array().cast("array<struct<key:string,value:string>>")
+    return F.aggregate(F.map_entries(F.from_json(inner, "map<string,string>")), nothing, keep_last)
 
 
 def _typed(document: Column, path: str, kind: str, sql_type: str) -> Column:

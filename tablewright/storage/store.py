@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tablewright.operators.skew import is_small, spread
+from tablewright.operators.skew import is_small
 from tablewright.parallel import run_together
 from tablewright.schemas import SchemaError, plain_name, require_schema
 from tablewright.storage.files import OwnFolder, SharedPath
@@ -183,7 +183,7 @@ def _by_day(rows: DataFrame, day_column: str) -> DataFrame:
     A small write spends its time opening files, so its days are not merged into one task.
     """
     if is_small(rows):
-        return spread(rows, [day_column])
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
     return rows.hint("rebalance", F.col(day_column))
 
 

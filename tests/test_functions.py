@@ -58,7 +58,8 @@ def test_very_long_texts_do_not_overflow_the_matcher(spark):
     statement = "IN (" + "1, " * 100_000 + "'a'" * 100_000 + ")"
     assert applied(spark, text.sql_shape, statement) == ["in (?)"]
     long_text = '\\"a' * 100_000
-    assert_rows(members(spark, json.dumps({"m": {"k": long_text}})), [(0, "k", long_text)])
+    document = json.dumps({"m": {"k": long_text}, "fraction": 0.5})
+    assert_rows(members(spark, document), [(0, "k", long_text)])
 
 
 def test_case_changes_follow_unicode_or_ascii_as_named(spark):
