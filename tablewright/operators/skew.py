@@ -33,11 +33,13 @@ class HotKeys:
         return bool(self.hashes)
 
     def contain(self, keys: Sequence[str]) -> Column:
-        return key_hash(keys).isin(*self.hashes)
+        """Whether a row's key is hot. As SQL text, a long list reaches the JVM in one call."""
+        columns = ", ".join(f"`{key}`" for key in keys)
+        return F.expr(f"xxhash64({columns or 0}) IN ({', '.join(map(str, self.hashes))})")
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return F.xxhash64(*keys or [F.lit(0)])
 
 
 def min_slice_rows(spark: SparkSession) -> int:

@@ -86,18 +86,21 @@ def write_table(
     rows: DataFrame,
     connection: Connection,
     table: str,
-    mode: Literal["replace", "append"],
+    mode: Literal["replace", "append", "upsert"],
     column_types: str | None = None,
+    keys: Sequence[str] = (),
     connections: int = DEFAULT_CONNECTIONS,
 ) -> None:
     """Replace or extend a table's contents, creating it with ``column_types`` if needed.
 
+    An 'upsert' replaces only the rows whose ``keys`` occur in ``rows``.
+
     Spark commits every task separately, so a failed or retried task would leave a partial or
     doubled table. Tasks therefore fill a staging table, and after its rows have been counted,
     one transaction moves them over.
     """
-    if mode not in ("replace", "append"):
-        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    if mode not in (("upsert",) if keys else ("replace", "append")):
+        raise ValueError("mode must be 'replace' or 'append' without keys, or 'upsert' with keys")
     options = connection.properties | {"batchsize": "10000"}
     if column_types:
         options["createTableColumnTypes"] = column_types
@@ -108,7 +111,13 @@ def write_table(
         _fill_exactly_once(rows.repartition(connections), connection, staging, options)
         with _connect(rows.sparkSession, connection) as database:
             columns = ", ".join(map(database.quote, rows.columns))
-            clear = [f"DELETE FROM {table}"] if mode == "replace" else []
+            match = " AND ".join(f"s.{key} = {table}.{key}" for key in map(database.quote, keys))
+            is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
+            clear = {
+                "append": [],
+                "replace": [f"DELETE FROM {table}"],
+                "upsert": [f"DELETE FROM {table} WHERE {is_staged}"],
+            }[mode]
             copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
             database.commit([*clear, copy])
     finally:

@@ -56,6 +56,16 @@ def test_replacing_and_appending_are_all_or_nothing(spark, connection, table):
     assert tables.where(F.lower("TABLENAME").startswith(table)).count() == 1
 
 
+def test_an_upsert_replaces_only_rows_with_the_same_key(spark, connection, table):
+    for rows in ([(1, "kept"), (2, "old")], [(2, "new"), (3, None)]):
+        written = frame(spark, "id bigint, name string", rows)
+        jdbc.write_table(written, connection, table, "upsert", keys=["id"])
+    read = jdbc.read_table(spark, connection, table, "id", "id")
+    assert_rows(read, [(1, "kept"), (2, "new"), (3, None)])
+    with pytest.raises(ValueError):
+        jdbc.write_table(written, connection, table, "upsert")
+
+
 def test_credentials_come_from_settings_and_are_never_shown(spark, table):
     # These credentials are made up for the test.
     given = {"url": "jdbc:derby:memory:hidden;create=true", "user": "app", "password": "hidden-too"}
