@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Marks a number that travels through ``from_json`` as a string, so that it keeps its spelling.
 _NUMBER_MARK = "tablewright-number-5f0c9e7b:"
+_RESPELLED_NUMBER = r"[0-9](?:[.eE]|[0-9]{18})|-0"
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
@@ -53,11 +54,11 @@ def expand_members(rows: DataFrame, text: str, member_name: str) -> DataFrame:
     """Add one ``key`` and ``value`` row per member of the object ``member_name`` in ``text``.
 
     Strings are unescaped and other values keep their JSON text without white space. A variant
-    sorts nested members and respells fractions, so the rare documents with either are read again.
+    sorts nested members and respells some numbers, so documents with either are read again.
     """
     members = F.try_variant_get("_document", f'$["{member_name}"]', "map<string,string>")
     nests = F.exists(F.map_values("_members"), lambda value: value.contains("{"))
-    was_altered = F.col("_members").isNotNull() & (F.col(text).rlike("[0-9][.eE]|-0") | nests)
+    was_altered = F.col("_members").isNotNull() & (F.col(text).rlike(_RESPELLED_NUMBER) | nests)
     entries = F.when(was_altered, _members_as_written(F.col(text), member_name)).otherwise(
         F.map_entries("_members")
     )

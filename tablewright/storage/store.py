@@ -2,16 +2,17 @@
 
 Spark cannot overwrite files that the same job reads, and a failed overwrite loses the old rows.
 So every change is written to a new folder, and takes effect when one journal entry lists the
-folders that make up each table.
+paths that make up each table.
 """
 
+import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -21,8 +22,9 @@ from tablewright.schemas import SchemaError, plain_name, require_schema
 from tablewright.storage.files import OwnFolder, SharedPath
 from tablewright.storage.journal import Journal
 
-# The folder name Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A table's paths look like write_id=w<random>[/<day column>=<date>][/<file>].
+_WRITE_PREFIX = "write_id=w"
+_DAY_IN_PATH = re.compile(r"/[^/]+=(\d{4}-\d\d-\d\d)")
 
 
 @dataclass(frozen=True)
@@ -67,29 +69,25 @@ class TableStore:
         """A value that was published together with some tables."""
         return self._journal.record.get("notes", {}).get(name, default)
 
-    def days(self, table: str) -> set[date | None]:
-        """The dates for which a partitioned table has rows."""
-        return {_day_of(folder) for folder in self._entry(table)["folders"]}
-
     def day_column(self, table: str) -> str | None:
         return self._entry(table)["day_column"]
 
+    def days(self, table: str) -> set[date | None]:
+        """The dates for which a partitioned table has rows."""
+        return {_day_of(path) for path in self.state(table)}
+
     def state(self, table: str) -> list[str]:
         """Identifies a table's present contents. It can be kept in a note for ``changed_days``."""
-        return list(self._entry(table)["folders"])
+        return list(self._entry(table)["paths"])
 
     def changed_days(self, table: str, earlier_state: list[str]) -> set[date | None]:
         """The dates on which a partitioned table has gained or lost files since then."""
-        return {_day_of(folder) for folder in set(self.state(table)) ^ set(earlier_state)}
+        return {_day_of(path) for path in set(self.state(table)) ^ set(earlier_state)}
 
     def read(self, table: str, days: Collection[date] | None = None) -> DataFrame:
         """A table's rows. With ``days``, other partitions are not even listed."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        root = f"{self.location}/{table}"
-        folders = [f for f in entry["folders"] if days is None or _day_of(f) in days]
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*[f"{root}/{folder}" for folder in folders]).select(schema.names)
+        paths = [path for path in self.state(table) if days is None or _day_of(path) in days]
+        return self._read(table, paths)
 
     def replace(self, table: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Publish ``rows``, which may derive from the table itself, and return them as stored."""
@@ -100,36 +98,47 @@ class TableStore:
         """Add ``rows`` to a table without rewriting what it holds."""
         self.publish(Append(table, rows, day_column))
 
+    def rewrite(
+        self, table: str, condition: Column, change: Callable[[DataFrame, Column], DataFrame]
+    ) -> None:
+        """Apply an update or delete of the rows that meet ``condition``.
+
+        Only the files that hold such a row are passed through ``change`` and written anew.
+        """
+        matches = self.read(table).where(condition).select("_metadata.file_path").distinct()
+        files = {path[path.rindex(_WRITE_PREFIX) :] for (path,) in matches.collect()}
+        if files:
+            rows = change(self._read(table, sorted(files)), condition)
+            successors = Append(table, rows, self.day_column(table))
+            entry = self._what_stays(successors)
+            paths = self._paths_without(table, files) + self._write(successors)
+            self._commit({table: entry | {"paths": paths}})
+
     def publish(self, *changes: Append | Replace, notes: dict | None = None) -> None:
         """Write every change, then make them and ``notes`` visible in one step."""
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a table can take only one change at a time")
         kept = [self._what_stays(change) for change in changes]
         written = run_together(self.spark, [partial(self._write, change) for change in changes])
-        changed = {
-            change.table: entry | {"folders": entry["folders"] + folders}
-            for change, entry, folders in zip(changes, kept, written)
+        entries = {
+            change.table: entry | {"paths": entry["paths"] + paths}
+            for change, entry, paths in zip(changes, kept, written)
         }
-        all_notes = self._journal.record.get("notes", {}) | (notes or {})
-        self._journal.commit({"tables": self._tables | changed, "notes": all_notes})
+        self._commit(entries, notes)
 
     def compact(self, table: str, max_writes: int = 32) -> None:
         """Rewrite each day, or an unpartitioned table, that is spread over too many writes."""
-        entry = self._entry(table)
-        if not entry["day_column"]:
-            if len(entry["folders"]) > max_writes:
-                self.replace(table, self.read(table))
-            return
-        writes = Counter(_day_of(folder) for folder in entry["folders"])
+        pieces = {(_day_of(path), _write_of(path)) for path in self.state(table)}
+        writes = Counter(day for day, _ in pieces)
         days = {day for day, count in writes.items() if count > max_writes}
         if days:
-            self.publish(Replace(table, self.read(table, days), entry["day_column"], days))
+            self.publish(Replace(table, self.read(table, days), self.day_column(table), days))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced states and failed writes, from this run or any earlier one."""
         unused = []
         for table in self.names():
-            used = {folder.split("/")[0] for folder in self._entry(table)["folders"]}
+            used = {_write_of(path) for path in self.state(table)}
             root = self.location / table
             unused += [f"{root}/{name}" for name in root.names() if name not in used]
         return unused
@@ -151,24 +160,23 @@ class TableStore:
             raise LookupError(f"no table {table!r} in {self.location}; it has {self.names()}")
         return self._tables[table]
 
-    def _what_stays(self, change: Append | Replace) -> dict:
-        """The table's entry without the folders that a change replaces, if its rows fit there."""
-        schema = change.rows.schema
-        if change.table not in self or (isinstance(change, Replace) and change.days is None):
-            return {"schema": schema.jsonValue(), "day_column": change.day_column, "folders": []}
-        entry = self._entry(change.table)
-        require_schema(schema, StructType.fromJson(entry["schema"]), change.table)
-        if change.day_column != entry["day_column"]:
-            raise SchemaError(f"{change.table} is partitioned by {entry['day_column']}")
-        if isinstance(change, Append):
-            return entry
-        return entry | {"folders": [f for f in entry["folders"] if _day_of(f) not in change.days]}
+    def _commit(self, entries: dict, notes: dict | None = None) -> None:
+        all_notes = self._journal.record.get("notes", {}) | (notes or {})
+        self._journal.commit({"tables": self._tables | entries, "notes": all_notes})
+
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        root = f"{self.location}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{path}" for path in paths]).select(schema.names)
 
     def _write(self, change: Append | Replace) -> list[str]:
         rows, day_column = change.rows, change.day_column
         if day_column and rows.schema[day_column].dataType != DateType():
             raise SchemaError(f"{change.table}: {day_column} must be a date")
-        folder = (self.location / plain_name(change.table)).new_folder("write_id=w")
+        if "write_id" in map(str.lower, rows.columns):
+            raise SchemaError(f"{change.table}: the column name write_id is reserved")
+        folder = (self.location / plain_name(change.table)).new_folder(_WRITE_PREFIX)
         self._own_folders.append(folder)
         if not day_column:
             rows.write.mode("append").parquet(str(folder))
@@ -176,6 +184,31 @@ class TableStore:
         _by_day(rows, day_column).write.mode("append").partitionBy(day_column).parquet(str(folder))
         return [f"{folder.name}/{name}" for name in folder.names() if "=" in name]
 
+    def _what_stays(self, change: Append | Replace) -> dict:
+        """The table's entry without the paths that a change replaces, if its rows fit there."""
+        schema = change.rows.schema
+        if change.table not in self or (isinstance(change, Replace) and change.days is None):
+            return {"schema": schema.jsonValue(), "day_column": change.day_column, "paths": []}
+        entry = self._entry(change.table)
+        require_schema(schema, StructType.fromJson(entry["schema"]), change.table)
+        if change.day_column != entry["day_column"]:
+            raise SchemaError(f"{change.table} is partitioned by {entry['day_column']}")
+        if isinstance(change, Append):
+            return entry
+        return entry | {"paths": [p for p in entry["paths"] if _day_of(p) not in change.days]}
+
+    def _paths_without(self, table: str, files: set[str]) -> list[str]:
+        """The table's paths, in which a folder that loses files gives way to its other files."""
+        thinned = {file.rsplit("/", 1)[0] for file in files}
+        paths = []
+        for path in self.state(table):
+            if path in thinned:
+                names = (self.location / table / path).names()
+                paths += [f"{path}/{name}" for name in names if name.endswith(".parquet")]
+            else:
+                paths.append(path)
+        return [path for path in paths if path not in files]
+
 
 def _by_day(rows: DataFrame, day_column: str) -> DataFrame:
     """Lay rows out so that a quiet day becomes one file and a busy day is shared by many tasks.
@@ -187,6 +220,10 @@ def _by_day(rows: DataFrame, day_column: str) -> DataFrame:
     return rows.hint("rebalance", F.col(day_column))
 
 
-def _day_of(folder: str) -> date | None:
-    value = folder.rsplit("=", 1)[1]
-    return None if value == NULL_PARTITION else date.fromisoformat(value)
+def _write_of(path: str) -> str:
+    return path.split("/")[0]
+
+
+def _day_of(path: str) -> date | None:
+    found = _DAY_IN_PATH.search(path)
+    return date.fromisoformat(found[1]) if found else None

@@ -42,8 +42,9 @@ def test_expanded_members_equal_pythons_reading(spark, objects):
 
 
 def test_numbers_keep_their_spelling(spark):
-    found = members(spark, '{"m": {"a": 1.50, "b": [ -0, 1E+2 ]}}')
-    assert_rows(found, [(0, "a", "1.50"), (0, "b", "[-0,1E+2]")])
+    huge = json.dumps({"m": {"c": 9**50}})
+    found = members(spark, '{"m": {"a": 1.50, "b": [ -0, 1E+2 ]}}', huge)
+    assert_rows(found, [(0, "a", "1.50"), (0, "b", "[-0,1E+2]"), (1, "c", str(9**50))])
 
 
 def test_only_strict_json_is_an_object(spark):

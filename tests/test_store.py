@@ -1,12 +1,14 @@
 """Published tables change all at once or not at all."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tablewright.operators.changes import delete, update
 from tablewright.plans.queries import query_store
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.schemas import SchemaError
@@ -103,6 +105,35 @@ def test_replacing_some_days_keeps_the_others(spark, store):
     assert store.days("t") == {MONDAY, TUESDAY}
 
 
+@pytest.mark.parametrize("day_column", [None, "day"])
+def test_a_delete_rewrites_only_files_with_matching_rows(spark, tmp_path, day_column):
+    store = TableStore(spark, tmp_path / "with space")
+    day = F.date_add(F.lit(MONDAY), F.expr("int(id DIV 10)"))
+    store.replace("t", spark.range(40, numPartitions=4).withColumn("day", day), day_column)
+    first_files = set(store.read("t").inputFiles())
+    for condition in ("id = 5", "id BETWEEN 10 AND 19", "id = 6", "id = 99"):
+        store.rewrite("t", F.expr(condition), delete)
+    assert len(first_files & set(store.read("t").inputFiles())) == 2
+    store.vacuum()
+    remaining = set(range(40)) - {5, 6, *range(10, 20)}
+    assert_rows(reopened(store).read("t").select("id"), zip(remaining))
+
+
+def test_a_failed_update_leaves_the_old_rows(spark, store):
+    store.replace("t", spark.range(3))
+    with pytest.raises(PySparkException):
+        store.rewrite("t", F.lit(True), partial(update, assignments={"id": F.expr("1 DIV id")}))
+    assert_rows(reopened(store).read("t"), [(0,), (1,), (2,)])
+
+
+def test_compaction_of_an_unpartitioned_table_keeps_its_rows(spark, store):
+    for _ in range(3):
+        store.append("t", spark.range(1))
+    store.compact("t", max_writes=2)
+    assert len(store.state("t")) == 1
+    assert_rows(store.read("t"), [(0,)] * 3)
+
+
 def test_compaction_rewrites_only_fragmented_days(spark, store):
     store.append("t", frame(spark, DATED, [(1, MONDAY), (2, TUESDAY)]), "day")
     store.append("t", frame(spark, DATED, [(3, TUESDAY)]), "day")
