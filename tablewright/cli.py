@@ -5,7 +5,8 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,12 +24,17 @@ from tablewright.storage.store import TableStore
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A mistake in SQL or in the input ends it with a message and status 1."""
     arguments = _parser().parse_args(argv)
+    # PySpark would log each such mistake a second time, with its whole JVM stack.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         result = arguments.run(arguments)
-    except (AnalysisException, FileNotFoundError, SchemaError, ScriptError) as error:
+        if result is not None:
+            _deliver(result, arguments)
+    except (PySparkException, FileNotFoundError, SchemaError, ScriptError) as error:
         raise SystemExit(f"error: {error}") from error
-    if result is None:
-        return
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.csv:
         export = CsvExport(_session(), arguments.csv)
         export.write(result)
@@ -63,7 +69,11 @@ def _load_csv(arguments: argparse.Namespace) -> DataFrame:
 
 
 def _job(arguments: argparse.Namespace) -> DataFrame:
-    return jobs()[arguments.name](_session(), arguments.data_dir, **dict(arguments.parameter))
+    job, given = jobs()[arguments.name], dict(arguments.parameter)
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if not set(given) <= set(accepted):
+        raise SystemExit(f"error: the parameters of {arguments.name} are {accepted}")
+    return job(_session(), arguments.data_dir, **given)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

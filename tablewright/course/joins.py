@@ -9,7 +9,7 @@ from tablewright.course.tables import load, statements
 from tablewright.functions.times import epoch_micros, from_epoch_micros
 from tablewright.operators import joins
 from tablewright.operators.ordering import asc, desc
-from tablewright.operators.ranges import overlapping_pairs, range_join
+from tablewright.operators.ranges import Period, overlapping_pairs, range_join
 from tablewright.operators.skew import hot_keys_for_join, many_to_many_join, salted_join
 from tablewright.operators.top import first_per_group, top_per_group
 from tablewright.storage.scratch import stage
@@ -248,9 +248,7 @@ def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = load(spark, data_dir, "db_sessions").withColumns(
         {"opened": epoch_micros(F.col("opened_at")), "closed": epoch_micros(F.col("closed_at"))}
     )
-    pairs = overlapping_pairs(
-        sessions, ["learner_id"], identity="session_id", start="opened", end="closed"
-    )
+    pairs = overlapping_pairs(sessions, Period("session_id", "opened", "closed"), ["learner_id"])
     return pairs.select(
         "first_id",
         "second_id",

@@ -55,9 +55,10 @@ def predict_durations(
 
     folder = output_folder(spark, output_dir).new_folder("statement_duration_")
     model.save(folder / "model.json")
-    scored = with_predicted_duration(log.where(~is_training), model)
+    predicted = with_predicted_duration(log.where(~is_training), model)
+    scored = stage(predicted.select("statement_id", "duration_us", "predicted_us")).rows
     _report(folder, scored, label, F.ln("predicted_us"), training.measures["mean"])
-    return scored.select("statement_id", "duration_us", "predicted_us")
+    return scored
 
 
 def with_predicted_duration(rows: DataFrame, model: LinearModel) -> DataFrame:

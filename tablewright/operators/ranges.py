@@ -7,6 +7,7 @@ cell of every grid that is in use.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ GRID_STEP_BITS = 3
 MAX_CELL_BITS = 63
 
 
+class Period(NamedTuple):
+    """The columns of a half-open period of integers, from ``start`` up to ``end``."""
+
+    identity: str
+    start: str
+    end: str
+
+
 def range_join(
     points: DataFrame,
     ranges: DataFrame,
@@ -55,43 +64,61 @@ def range_join(
     )
 
 
-def overlapping_pairs(
-    periods: DataFrame, keys: Sequence[str], *, identity: str, start: str, end: str
+def overlap_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_period: Period,
+    right_period: Period,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Each pair of half-open integer periods with equal ``keys`` that overlap, once.
+    """Pair the rows of two tables whose periods overlap and whose ``keys`` are equal.
 
-    Two periods overlap exactly when the later one starts inside the earlier one, which is a
-    range join. Returns the keys, ``first_id`` below ``second_id``, ``overlap_start`` and
-    ``overlap_end``.
+    Two periods overlap exactly when one starts inside the other, which is a range join.
     """
-    lasting = periods.where(F.col(start) < F.col(end))
-    earlier, later = (
-        lasting.select(
-            *keys,
-            F.col(identity).alias(f"{side}_id"),
-            F.col(start).alias(f"{side}_start"),
-            (F.col(end) - 1).alias(f"{side}_last"),
-        )
-        for side in ("earlier", "later")
+    right_later = _starting_inside(right, right_period, left, left_period, keys)
+    left_later = _starting_inside(left, left_period, right, right_period, keys).where(
+        F.col(left_period.start) > F.col(right_period.start)
     )
-    pairs = range_join(
-        later,
-        earlier,
-        point="later_start",
-        first="earlier_start",
-        last="earlier_last",
-        point_id="later_id",
-        range_id="earlier_id",
-        keys=keys,
+    return left_later.unionByName(right_later)
+
+
+def overlapping_pairs(rows: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
+    """Each pair of rows of one table whose periods overlap and whose ``keys`` are equal, once.
+
+    Returns the keys, ``first_id`` below ``second_id``, ``overlap_start`` and ``overlap_end``.
+    """
+    periods = rows.select(*keys, *period)
+    earlier = Period("earlier_id", "earlier_start", "earlier_end")
+    later = Period("later_id", "later_start", "later_end")
+    pairs = _starting_inside(
+        periods.toDF(*keys, *later), later, periods.toDF(*keys, *earlier), earlier, keys
     )
     return pairs.where("earlier_start < later_start OR earlier_id < later_id").select(
         *keys,
         F.least("earlier_id", "later_id").alias("first_id"),
         F.greatest("earlier_id", "later_id").alias("second_id"),
         F.col("later_start").alias("overlap_start"),
-        (F.least("earlier_last", "later_last") + 1).alias("overlap_end"),
+        F.least("earlier_end", "later_end").alias("overlap_end"),
     )
 
 
+def _starting_inside(
+    inner: DataFrame, inner_period: Period, outer: DataFrame, outer_period: Period, keys: Sequence
+) -> DataFrame:
+    """Pair each non-empty ``inner`` period with the ``outer`` ones that contain its start."""
+    points = inner.where(F.col(inner_period.start) < F.col(inner_period.end))
+    ranges = outer.withColumn("_last", F.try_subtract(outer_period.end, F.lit(1)))
+    return range_join(
+        points,
+        ranges,
+        point=inner_period.start,
+        first=outer_period.start,
+        last="_last",
+        point_id=inner_period.identity,
+        range_id=outer_period.identity,
+        keys=keys,
+    ).drop("_last")
+
+
 def _cell(value: str) -> Column:
     return F.call_function("shiftright", F.col(value).cast("bigint"), F.col("_bits"))

@@ -9,6 +9,7 @@ import json
 import re
 import sqlite3
 import sys
+import time
 from collections.abc import Iterator
 from contextlib import closing
 from functools import partial
@@ -30,9 +31,13 @@ REPORT_COLUMNS = "statements_run int, result string, error string"
 
 # A script that exceeds one of these fails with an error in its report.
 MAX_STEPS = 50_000_000
+MAX_SECONDS = 60
 MAX_RESULT_BYTES = 1 << 20
 MAX_MEMORY_BYTES = 256 << 20
 
+# Database servers only warn about a second BEGIN or a COMMIT or ROLLBACK without one.
+_HARMLESS_ERRORS = ("no transaction is active", "cannot start a transaction within a transaction")
+
 _STEPS_PER_CHECK = 10_000
 _REPORTS_PER_BATCH = 256
 _NO_STATEMENT = re.compile(r"(?:[\s;]|--[^\n]*|/\*.*?\*/)*+", re.DOTALL)
@@ -80,6 +85,7 @@ def _fresh_database(setup_sql: str) -> sqlite3.Connection:
     database.execute("PRAGMA foreign_keys = ON")
     database.executescript(setup_sql)
     database.setlimit(sqlite3.SQLITE_LIMIT_ATTACHED, 0)
+    database.setlimit(sqlite3.SQLITE_LIMIT_LENGTH, MAX_RESULT_BYTES)
     database.set_authorizer(_authorize)
     return database
 
@@ -90,16 +96,14 @@ def _authorize(action: int, *_) -> int:
 
 
 def _run_script(database: sqlite3.Connection, script: str) -> dict:
-    checks = count(1)
+    steps, deadline = count(step=_STEPS_PER_CHECK), time.monotonic() + MAX_SECONDS
     database.set_progress_handler(
-        lambda: next(checks) * _STEPS_PER_CHECK > MAX_STEPS, _STEPS_PER_CHECK
+        lambda: next(steps) >= MAX_STEPS or time.monotonic() > deadline, _STEPS_PER_CHECK
     )
     report = {"statements_run": 0, "result": None, "error": None}
     try:
         for statement in _statements(script):
-            cursor = database.execute(statement)
-            if cursor.description:
-                report["result"] = _as_json(cursor)
+            report["result"] = _run_statement(database, statement) or report["result"]
             report["statements_run"] += 1
     except (sqlite3.Error, ValueError, MemoryError) as error:
         report |= {"result": None, "error": str(error) or "out of memory"}
@@ -108,6 +112,17 @@ def _run_script(database: sqlite3.Connection, script: str) -> dict:
     return report
 
 
+def _run_statement(database: sqlite3.Connection, statement: str) -> str | None:
+    """The rows of a query as JSON; nothing for any other statement."""
+    try:
+        cursor = database.execute(statement)
+    except sqlite3.OperationalError as error:
+        if str(error).endswith(_HARMLESS_ERRORS):
+            return None
+        raise
+    return _as_json(cursor) if cursor.description else None
+
+
 def _statements(script: str) -> Iterator[str]:
     """Cut a script at the semicolons where SQLite finds a statement complete."""
     pending = ""

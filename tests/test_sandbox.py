@@ -24,6 +24,7 @@ def test_scripts_see_only_their_authors_earlier_committed_work(spark):
         (2, "b", None),
         (2, "c", "DELETE FROM given; SELECT * FROM given"),
         (3, "a", "SELECT * FROM given"),
+        (3, "b", "COMMIT; BEGIN; BEGIN; SELECT 1; ROLLBACK; ROLLBACK"),
     ]
     one_task_and_tiny_batches = {
         "spark.sql.shuffle.partitions": "1",
@@ -41,6 +42,7 @@ def test_scripts_see_only_their_authors_earlier_committed_work(spark):
                 (2, "b", 0, None, None),
                 (2, "c", 2, "[]", None),
                 (3, "a", 1, "[[5,null]]", None),
+                (3, "b", 6, "[[1]]", None),
             ],
         )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import joins, top
 from tablewright.operators.bags import except_all, intersect_all
 from tablewright.operators.ordering import SortKey, asc, desc, sort_columns
-from tablewright.operators.ranges import range_join
+from tablewright.operators.ranges import Period, overlap_join, range_join
 from tablewright.operators.skew import (
     find_hot_keys,
     hot_keys_for_join,
@@ -156,6 +156,14 @@ def test_range_joins_equal_a_nested_loop(spark, points, ranges):
     assert_rows(joined, [(p, a, b) for p, a, b in triples if a <= p <= b])
 
 
+@given(grouped_rows, grouped_rows)
+def test_overlap_joins_equal_a_nested_loop(spark, first, second):
+    left, right = numbered(spark, first), numbered(spark, second).toDF("id2", "k", "o2", "v2")
+    joined = overlap_join(left, right, Period("id", "o", "v"), Period("id2", "o2", "v2"), ["k"])
+    native = left.join(right, "k").where("o < v AND o2 < v2 AND o < v2 AND o2 < v")
+    assert_rows(joined, native.collect())
+
+
 @given(grouped_rows, st.sampled_from([operator.lt, operator.le, operator.gt, operator.ge]))
 def test_all_and_any_follow_three_valued_logic(spark, rows, test):
     expected = []
