@@ -265,7 +265,7 @@ FROM db_sessions
 def local_session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's start on its learner's clock, in UTC if their zone is unknown or junk."""
     learners = load(spark, data_dir, "learners", "learner_id", "time_zone")
-    zones = learners.where(times.is_zone_name(spark, F.col("time_zone")))
+    zones = learners.where(times.is_zone_name(spark, "time_zone"))
     sessions = load(spark, data_dir, "db_sessions")
     opened, local = F.col("opened_at"), F.col("local_at")
     offset = numbers.quotient(times.micros_between(opened, local), F.lit(60_000_000))

@@ -134,7 +134,8 @@ def grade_feed(store: TableStore) -> ChangeFeed:
         store,
         "current_grades",
         key="grade_id",
-        version=["changed_at", "change_id"],
+        time="changed_at",
+        change_id="change_id",
         values=changed_values(),
         is_delete=F.col("op") == "delete",
         is_valid=is_valid_change(),

@@ -60,11 +60,12 @@ def format_time(time: Column, pattern: str) -> Column:
     return F.to_csv(F.struct(time), {"timestampNTZFormat": pattern, "sep": "\x1f"})
 
 
-def is_zone_name(spark: SparkSession, name: Column) -> Column:
-    """Whether text is exactly an IANA zone name. Spark alone also takes offsets and 'PST'."""
+def is_zone_name(spark: SparkSession, column: str) -> Column:
+    """Whether a column holds exactly an IANA zone name. Spark also takes offsets and 'PST'."""
     in_java = spark._jvm.String.join(",", spark._jvm.java.time.ZoneId.getAvailableZoneIds())
     names = [zone for zone in in_java.split(",") if not zone.startswith("SystemV/")]
-    return name.isin(*names, *ZONES_MISSING_IN_JAVA)
+    listed = ", ".join(f"'{name}'" for name in [*names, *ZONES_MISSING_IN_JAVA])
+    return F.expr(f"`{column}` IN ({listed})")
 
 
 def utc_to_zone(time: Column, zone_name: Column) -> Column:

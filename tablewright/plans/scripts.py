@@ -52,7 +52,8 @@ class Statement:
 def split_statements(script: str) -> list[str]:
     """Cut a script at the semicolons outside quotes and comments; the last one is optional.
 
-    Wrapping the script in ``BEGIN ... END`` instead would make Spark collect every result.
+    Wrapping the script in ``BEGIN ... END`` instead would make Spark collect every result. Such
+    a block in a script counts as one statement and must be the last in its file.
     """
     texts = [(block or plain).strip() for block, plain in _STATEMENT.findall(script)]
     return [text for text in texts if text]
@@ -92,6 +93,7 @@ def run_scripts(
     inputs = mentioned(paths, "\n".join(statement.sql for statement in statements))
     for name in inputs:
         database.link(name, paths[name])
+    database.record()
     with database.as_current(), without_temporary_views(spark, inputs):
         for statement in statements[: len(finished)]:
             _restore_session_state(spark, statement)
@@ -99,7 +101,11 @@ def run_scripts(
             is_last = statement is statements[-1]
             result = _execute(spark, statement, keep_result=is_last)
             finished = [*finished, statement.receipt]
-            database.record({note: {"finished": finished, "complete": is_last}})
+            names = set(database.names())
+            database.record(
+                notes={note: {"finished": finished, "complete": is_last}},
+                unchanged=() if is_last else names - set(mentioned(names, statement.sql)),
+            )
     return result
 
 

@@ -7,7 +7,7 @@ Only an export of one column writes a marker for null, because readers skip empt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.storage.files import OwnFolder, SharedPath
+from tablewright.storage.files import Location, OwnFolder, SharedPath
 from tablewright.storage.journal import Journal
 
 # A file with line breaks inside fields is read by a single task, so files are kept moderate.
@@ -30,7 +30,7 @@ _FORMAT = {
 class CsvExport:
     """A location whose current export is one complete folder of CSV files with headers."""
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.location = SharedPath(spark, location)
         self._journal = Journal(self.location / "_published")
         self._own_folder: OwnFolder | None = None

@@ -1,7 +1,7 @@
 """A named Spark SQL database that lasts from run to run without a metastore."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.parallel import run_together
 from tablewright.schemas import plain_name, require_schema
-from tablewright.storage.files import SharedPath
+from tablewright.storage.files import Location, SharedPath
 from tablewright.storage.journal import Journal
 
 RUN_PREFIX = "run_"
@@ -27,7 +27,7 @@ class Database:
 
     _run_folders: set[str] = set()
 
-    def __init__(self, spark: SparkSession, name: str, location: object):
+    def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self.name = plain_name(name).lower()
         self.location = SharedPath(spark, location) / self.name
@@ -46,6 +46,11 @@ class Database:
     def __contains__(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
+    def names(self) -> list[str]:
+        """The database's tables and views."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
+        return sorted(row.tableName for row in listed if not row.isTemporary)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
@@ -95,16 +100,16 @@ class Database:
         """A value that was recorded together with the definitions."""
         return self._journal.record.get("notes", {}).get(name, default)
 
-    def record(self, notes: dict | None = None) -> None:
-        """Make the present tables and views, and ``notes``, known to later runs."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect()
-        names = [row.tableName for row in listed if not row.isTemporary]
-        self._journal.commit(
-            {
-                "objects": {name: self._definition(name) for name in names},
-                "notes": self._journal.record.get("notes", {}) | (notes or {}),
-            }
-        )
+    def record(self, notes: dict | None = None, unchanged: Collection[str] = ()) -> None:
+        """Make the present tables and views, and ``notes``, known to later runs.
+
+        Definitions that the caller knows to be ``unchanged`` are not looked up again.
+        """
+        recorded = self._journal.record.get("objects", {})
+        kept = {name: recorded[name] for name in unchanged if name in recorded}
+        objects = {name: kept.get(name) or self._definition(name) for name in self.names()}
+        all_notes = self._journal.record.get("notes", {}) | (notes or {})
+        self._journal.commit({"objects": objects, "notes": all_notes})
 
     def reset(self) -> list[str]:
         """Drop every table, view and note, and remove the files that this run wrote.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder on HDFS, an object store or a local disk. It cannot delete anything."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -60,6 +61,9 @@ class SharedPath:
         return folder
 
 
+Location = str | os.PathLike | SharedPath
+
+
 class OwnFolder(SharedPath):
     """A folder made by ``new_folder`` in this run: the only kind the library moves or removes."""
 

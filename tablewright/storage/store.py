@@ -19,7 +19,7 @@ from pyspark.sql.types import DateType, StructType
 from tablewright.operators.skew import is_small
 from tablewright.parallel import run_together
 from tablewright.schemas import SchemaError, plain_name, require_schema
-from tablewright.storage.files import OwnFolder, SharedPath
+from tablewright.storage.files import Location, OwnFolder, SharedPath
 from tablewright.storage.journal import Journal
 
 # A table's paths look like write_id=w<random>[/<day column>=<date>][/<file>].
@@ -53,7 +53,7 @@ class TableStore:
     was taken from.
     """
 
-    def __init__(self, spark: SparkSession, location: object):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.location = SharedPath(spark, location)
         self._journal = Journal(self.location / "_published")

@@ -1,6 +1,6 @@
 """Keeping a table current from changes that arrive late, repeated and out of order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ FOLD_SHARE = 0.2
 
 @dataclass
 class ChangeFeed:
-    """A sink under which each ``key`` follows its change with the highest ``version``.
+    """A sink under which each ``key`` follows its last change by ``time``, then ``change_id``.
 
     Rewriting a large table for every batch would cost far more than the batch. Changes are
     appended to ``<table>_pending``, which ``read`` lays over the table, and folded in only when
@@ -29,7 +29,8 @@ class ChangeFeed:
     store: TableStore
     table: str
     key: str
-    version: Sequence[str]
+    time: str
+    change_id: str
     values: Mapping[str, Column]
     is_delete: Column
     is_valid: Column
@@ -50,13 +51,13 @@ class ChangeFeed:
         accepted = batch.where(valid).select(
             self.key,
             *[value.alias(name) for name, value in self.values.items()],
-            F.struct(*self.version).alias(_VERSION),
+            F.struct(self.time, self.change_id).alias(_VERSION),
             self.is_delete.alias(_DELETED),
         )
         quarantine = f"{self.table}_quarantine"
         rejected = batch.where(~valid).distinct()
         if quarantine in self.store:
-            rejected = rejected.subtract(self.store.read(quarantine))
+            rejected = rejected.join(self.store.read(quarantine), self.change_id, "left_anti")
         latest = self._latest(accepted)
         self.store.publish(Append(self._pending, latest), Append(quarantine, rejected))
         self._fold_if_due()

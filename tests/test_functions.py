@@ -72,7 +72,7 @@ def test_case_changes_follow_unicode_or_ascii_as_named(spark):
 def test_every_iana_zone_and_nothing_else_is_accepted(spark):
     def converted(name):
         noon = times.moment("2024-01-15 12:00:00")
-        return F.when(times.is_zone_name(spark, name), times.utc_to_zone(noon, name))
+        return F.when(times.is_zone_name(spark, "v"), times.utc_to_zone(noon, name))
 
     names = sorted(zoneinfo.available_timezones() - {"localtime"})
     noon = datetime.fromisoformat("2024-01-15 12:00Z")

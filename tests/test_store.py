@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -169,6 +170,14 @@ def test_staged_rows_lie_in_the_shared_folder_until_discarded(spark):
     assert not folder.exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    session = Mock(conf={"spark.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path: Path):
     store = TableStore(spark, tmp_path / "it's 100% mine")
     store.replace("t", frame(spark, DATED, [(1, MONDAY)]), "day")
