@@ -52,6 +52,11 @@ def slice_budget(spark: SparkSession) -> int:
     return min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark))
 
 
+def slice_size(spark: SparkSession, total_rows: float) -> int:
+    """The number of rows that one task should get of a table of this size."""
+    return max(min_slice_rows(spark), ceil(total_rows / slice_budget(spark)))
+
+
 def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of work that outweighs their size.
 
@@ -92,8 +97,7 @@ def find_hot_keys(
         .limit(budget + 1)
     )
     sizes = {row["hash"]: row["count"] / rate for row in heaviest.collect()}
-    total = sizes.pop(None, 0)
-    slice_rows = max(least, ceil(total / budget))
+    slice_rows = slice_size(spark, total_rows=sizes.pop(None, 0))
     hot = tuple(hashed for hashed, size in sizes.items() if size > slice_rows)
     return HotKeys(hot, slice_rows, ceil(max(sizes.values(), default=1) / slice_rows))
 

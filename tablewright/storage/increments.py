@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame
 
 from tablewright.operators.joins import without_known_keys
-from tablewright.storage.store import TableStore
+from tablewright.storage.store import Append, TableStore
 
 
-def unseen_rows(
+def unseen_part(
     store: TableStore, table: str, rows: DataFrame, key: str, day_column: str
-) -> DataFrame:
-    """One copy of each row whose key ``table`` lacks.
+) -> Append:
+    """The change that appends one copy of each row whose key ``table`` lacks.
 
     Rows with equal keys must be identical. Copies then share their date, so only the key
     column of the increment's own dates is read, however far apart the copies arrive.
     """
-    if table not in store:
-        return rows.distinct()
     rows_by_day = dict(rows.groupBy(day_column).count().collect())
-    stored = store.read(table, days=rows_by_day)
-    return without_known_keys(rows.distinct(), stored, [key], sum(rows_by_day.values()))
+    unseen = rows.distinct()
+    if table in store:
+        stored = store.read(table, days=rows_by_day)
+        unseen = without_known_keys(unseen, stored, [key], sum(rows_by_day.values()))
+    return Append(table, unseen, day_column, rows_by_day)
 
 
 def load_increment(
     store: TableStore, table: str, rows: DataFrame, key: str, day_column: str
 ) -> None:
     """Append the rows that the table lacks. No stored file is rewritten."""
-    store.append(table, unseen_rows(store, table, rows, key, day_column), day_column)
+    store.publish(unseen_part(store, table, rows, key, day_column))

@@ -7,8 +7,8 @@ paths that make up each table.
 
 import re
 from collections import Counter
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tablewright.operators.skew import is_small
+from tablewright.operators.skew import is_small, slice_size
 from tablewright.parallel import run_together
 from tablewright.schemas import SchemaError, plain_name, require_schema
 from tablewright.storage.files import Location, OwnFolder, SharedPath
@@ -29,11 +29,15 @@ _DAY_IN_PATH = re.compile(r"/[^/]+=(\d{4}-\d\d-\d\d)")
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table, creating it if needed. ``day_column`` partitions it by a date."""
+    """Add rows to a table, creating it if needed. ``day_column`` partitions it by a date.
+
+    ``rows_by_day``, if roughly known, lets the busiest days be written by several tasks each.
+    """
 
     table: str
     rows: DataFrame
     day_column: str | None = None
+    rows_by_day: Mapping[date, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -181,7 +185,8 @@ class TableStore:
         if not day_column:
             rows.write.mode("append").parquet(str(folder))
             return [folder.name]
-        _by_day(rows, day_column).write.mode("append").partitionBy(day_column).parquet(str(folder))
+        laid_out = _by_day(rows, day_column, getattr(change, "rows_by_day", {}))
+        laid_out.write.mode("append").partitionBy(day_column).parquet(str(folder))
         return [f"{folder.name}/{name}" for name in folder.names() if "=" in name]
 
     def _what_stays(self, change: Append | Replace) -> dict:
@@ -210,14 +215,23 @@ class TableStore:
         return [path for path in paths if path not in files]
 
 
-def _by_day(rows: DataFrame, day_column: str) -> DataFrame:
+def _by_day(rows: DataFrame, day_column: str, rows_by_day: Mapping[date, int]) -> DataFrame:
     """Lay rows out so that a quiet day becomes one file and a busy day is shared by many tasks.
 
+    Rebalancing splits any day by its bytes; days known to be busy are dealt out beforehand.
     A small write spends its time opening files, so its days are not merged into one task.
     """
+    spark, day = rows.sparkSession, F.col(day_column)
+    per_task = slice_size(spark, sum(rows_by_day.values()))
+    tasks = {busy: size // per_task for busy, size in rows_by_day.items() if size >= 2 * per_task}
+    tasks.pop(None, None)
+    if tasks:
+        lookup = F.map_from_arrays(F.lit(list(tasks)), F.lit(list(tasks.values())))
+        lot = F.pmod(F.spark_partition_id(), F.try_element_at(lookup, day))
+        return rows.withColumn("_lot", lot).hint("rebalance", day, F.col("_lot")).drop("_lot")
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, day_column)
-    return rows.hint("rebalance", F.col(day_column))
+        return rows.repartition(spark.sparkContext.defaultParallelism, day)
+    return rows.hint("rebalance", day)
 
 
 def _write_of(path: str) -> str:

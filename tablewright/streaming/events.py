@@ -8,7 +8,7 @@ Events with an equal ``key`` must be identical, and neither it nor their ``time`
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -19,9 +19,9 @@ from tablewright.functions.times import floor_time
 from tablewright.operators.slicing import Fold
 from tablewright.operators.timelines import merge_spells
 from tablewright.parallel import run_together
-from tablewright.storage.increments import unseen_rows
+from tablewright.storage.increments import unseen_part
 from tablewright.storage.scratch import stage
-from tablewright.storage.store import Append, Replace, TableStore
+from tablewright.storage.store import Replace, TableStore
 
 DAY = "event_date"
 
@@ -40,14 +40,14 @@ class Ingest:
         dated = batch.withColumn(DAY, F.col(self.time).cast("date"))
         bad = self.is_bad.eqNullSafe(True)
         routes = {self.table: dated.where(~bad), f"{self.table}_quarantine": dated.where(bad)}
-        searches = [partial(self._unseen, table, events) for table, events in routes.items()]
+        searches = [
+            partial(unseen_part, self.store, table, events, self.key, DAY)
+            for table, events in routes.items()
+        ]
         self.store.publish(*run_together(self.store.spark, searches))
         for table in routes:
             self.store.compact(table)
 
-    def _unseen(self, table: str, events: DataFrame) -> Append:
-        return Append(table, unseen_rows(self.store, table, events, self.key, DAY), DAY)
-
 
 @dataclass
 class Summary(ABC):
@@ -61,10 +61,11 @@ class Summary(ABC):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         seen = f"{self.table}_seen"
         dated = batch.withColumn(DAY, F.col(self.time).cast("date"))
-        new = stage(unseen_rows(self.store, seen, dated, self.key, DAY), first_day=F.min(DAY))
+        unseen = unseen_part(self.store, seen, dated, self.key, DAY)
+        new = stage(unseen.rows, first_day=F.min(DAY))
         if new.count or self.table not in self.store:
             self.store.publish(
-                Append(seen, new.rows.select(self.key, DAY), DAY),
+                replace(unseen, rows=new.rows.select(self.key, DAY)),
                 self.updated(new.rows, new.measures["first_day"]),
             )
             self.store.compact(seen)

@@ -17,7 +17,7 @@ from tablewright.storage.increments import load_increment
 from tablewright.storage.journal import ConcurrentWriteError
 from tablewright.storage.scratch import shared_folder, stage
 from tablewright.storage.store import Append, Replace, TableStore
-from tests.support import assert_rows, frame, local_path
+from tests.support import assert_rows, frame, local_path, settings
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 DATED = "id int, day date"
@@ -92,6 +92,15 @@ def test_increments_add_late_rows_once_and_leave_stored_files_alone(spark, store
     assert_rows(store.read("t"), [(1, MONDAY), (2, TUESDAY), (3, TUESDAY), (4, None)])
 
 
+def test_a_busy_day_is_written_by_several_tasks(spark, store):
+    day = F.when(F.col("id") > 10, MONDAY).otherwise(TUESDAY)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_increment(store, "t", spark.range(400_000).withColumn("day", day), "id", "day")
+    assert len(store.read("t", [MONDAY]).inputFiles()) > 2
+    assert len(store.read("t", [TUESDAY]).inputFiles()) == 1
+    assert store.read("t").count() == 400_000
+
+
 def test_a_query_for_one_day_opens_no_other_days_files(spark, store):
     store.replace("t", frame(spark, DATED, [(1, MONDAY), (2, TUESDAY)]), "day")
     [other_file] = store.read("t", [TUESDAY]).inputFiles()
