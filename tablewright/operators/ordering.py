@@ -47,16 +47,11 @@ def reverse(order: Order) -> Order:
 
 def compare(order: Order, first: Column, second: Column) -> Column:
     """-1, 0 or 1 as the struct ``first`` sorts before, with or after the struct ``second``."""
-    verdicts = []
-    for key in order:
+    verdict = F.lit(0)
+    for key in reversed(order):
         a, b = first[key.name], second[key.name]
-        if_lower = 1 if key.descending else -1
-        if_null = 1 if key.nulls_last else -1
-        verdicts.append(
-            F.when(a.eqNullSafe(b), None)
-            .when(a < b, if_lower)
-            .when(a.isNull(), if_null)
-            .when(b.isNull(), -if_null)
-            .otherwise(-if_lower)
-        )
-    return F.coalesce(*verdicts, F.lit(0))
+        by_value = a > b if key.descending else a < b
+        by_null = b.isNull() if key.nulls_last else a.isNull()
+        is_before = F.coalesce(by_value, by_null)
+        verdict = F.when(a.eqNullSafe(b), verdict).when(is_before, -1).otherwise(1)
+    return verdict

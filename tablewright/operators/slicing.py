@@ -170,18 +170,24 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, hot: skew.HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    hot: skew.HotKeys | None = None,
+    sample_by: Sequence[str] = (),
 ) -> OrderedGroups:
     """Group and order ``rows``, slicing the groups that are ``hot`` (sampled if not given).
 
     ``order`` must tell the rows of a group apart, since tied rows cannot be separated.
+    Rows are sampled by it too, unless ``sample_by`` names columns that are nearer to the scan.
     """
+    identity = sample_by or sort_names(order)
     if hot is None:
-        hot = skew.find_hot_keys(rows, keys, sort_names(order))
+        hot = skew.find_hot_keys(rows, keys, identity)
     if not hot:
         return OrderedGroups(rows, keys, order)
     is_hot = hot.contain(keys)
-    number = _slice_number(rows.where(is_hot), keys, order, hot.slice_rows)
+    number = _slice_number(rows.where(is_hot), keys, order, identity, hot.slice_rows)
     return OrderedGroups(rows.withColumn(SLICE, F.when(is_hot, number)), keys, order, is_hot)
 
 
@@ -189,7 +195,8 @@ def ordered_table(rows: DataFrame, order: Order, count: int) -> OrderedGroups:
     """Order a table of ``count`` rows as a single group, which is always sliced."""
     spark = rows.sparkSession
     slices = min(count // skew.min_slice_rows(spark), skew.slice_budget(spark))
-    number = _slice_number(rows, [], order, slice_rows=count // max(slices, _MIN_TABLE_SLICES) + 1)
+    slice_rows = count // max(slices, _MIN_TABLE_SLICES) + 1
+    number = _slice_number(rows, [], order, sort_names(order), slice_rows)
     return OrderedGroups(rows.withColumn(SLICE, number), [], order, F.lit(True))
 
 
@@ -197,27 +204,32 @@ def _carry(name: str) -> Column:
     return F.col(f"_carry_{name}")
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Order, slice_rows: int) -> Column:
+def _slice_number(
+    rows: DataFrame, keys: Sequence[str], order: Order, identity: Sequence[str], slice_rows: int
+) -> Column:
     """Pick a cut about every ``slice_rows`` rows; give a row the number of cuts up to it."""
     rate = min(1.0, skew.SAMPLED_ROWS_PER_SLICE / slice_rows)
-    full_order = [asc(_KEY_HASH), *order]
-    position = F.struct(skew.key_hash(keys).alias(_KEY_HASH), *sort_names(order))
-    sample = skew.sample_by_hash(rows, [*keys, *sort_names(order)], rate)
-    positions = sample.select(position.alias("position")).select("position.*").distinct()
+    position = [skew.key_hash(keys).alias(_KEY_HASH), *sort_names(order)]
+    sample = skew.sample_by_hash(rows, [*keys, *identity], rate).select(position).distinct()
     place = F.row_number().over(Window.partitionBy(_KEY_HASH).orderBy(*sort_columns(order)))
-    chosen = positions.select(
+    chosen = sample.select(
         _KEY_HASH,
         place.alias("place"),
-        F.to_json(F.struct(*positions.columns), _JSON_MICROSECONDS).alias("cut"),
+        F.to_json(F.struct(*sample.columns), _JSON_MICROSECONDS).alias("cut"),
     ).where(F.col("place") % round(rate * slice_rows) == 0)
     texts = [row.cut for row in sorted(chosen.collect())]
     # One JSON text folds into a single literal; a literal per value would be slow to plan.
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(positions.schema))
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema))
+    return _cuts_up_to(F.struct(*position), cuts, len(texts), [asc(_KEY_HASH), *order])
+
+
+def _cuts_up_to(position: Column, cuts: Column, count: int, order: Order) -> Column:
+    """Binary search: how many of ``count`` sorted ``cuts`` lie at or before ``position``."""
 
     def advance(passed: Column, stride: Column) -> Column:
         ahead = passed + stride
-        reached = compare(full_order, F.get(cuts, ahead - 1), position) <= 0
-        return F.when((ahead <= len(texts)) & reached, ahead).otherwise(passed)
+        reached = compare(order, F.get(cuts, ahead - 1), position) <= 0
+        return F.when((ahead <= count) & reached, ahead).otherwise(passed)
 
-    strides = [2**power for power in reversed(range(max(1, len(texts).bit_length())))]
+    strides = [2**power for power in reversed(range(max(1, count.bit_length())))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)

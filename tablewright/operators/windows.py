@@ -109,13 +109,17 @@ def _sweep(
 
     Each row reads the sum after all changes of its instant, so simultaneous rows agree.
     """
-    steps = F.expr(
-        f"stack(3, 0, {expiry}L, -1, 1, 0L, 1, 2, 0L, 0) AS (_phase, _delay, _sign)"
-    )
-    events = timed.select("*", steps).withColumn("_at", F.col("_at") + F.col("_delay"))
+
+    def event(phase: int, delay: int, sign: int) -> Column:
+        at = (F.col("_at") + delay).alias("_event_at")
+        return F.struct(at, F.lit(phase).alias("_phase"), F.lit(sign).alias("_sign"))
+
+    expires, enters, reads = event(0, expiry, -1), event(1, 0, 1), event(2, 0, 0)
+    events = timed.select("*", F.inline(F.array(expires, enters, reads)))
+    order = [asc("_event_at"), asc("_phase"), asc(identity)]
     running = {f"_sum_{name}": total(F.col(name) * F.col("_sign")) for name in names}
     return (
-        ordered_groups(events, keys, [asc("_at"), asc("_phase"), asc(identity)], hot)
+        ordered_groups(events, keys, order, hot, sample_by=[identity])
         .with_running(**running)
         .rows()
         .where(F.col("_sign") == 0)
