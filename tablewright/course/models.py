@@ -50,7 +50,9 @@ def predict_durations(
     if training.count:
         counts = training.rows.dropna(subset=["command_tag"]).groupBy("command_tag").count()
         commonest = counts.orderBy(F.desc("count"), "command_tag").take(MAX_COMMAND_WEIGHTS)
-        model = fit_line(training.rows, _duration_features(row[0] for row in commonest), label)
+        features = _duration_features(row.command_tag for row in commonest)
+        summable = {name: _on_grid(value) for name, value in features.items()}
+        model = fit_line(training.rows, summable, _on_grid(label))
     training.discard()
 
     folder = output_folder(spark, output_dir).new_folder("statement_duration_")
@@ -133,6 +135,11 @@ def _with_missing_flags(features: dict[str, Column]) -> dict[str, Column]:
     return filled | {f"no_{name}": value.isNull() for name, value in features.items()}
 
 
+def _on_grid(value: Column) -> Column:
+    """Round to 1/256. Sums of such products are exact, so the fit ignores the order of rows."""
+    return F.rint(value.cast("double") * 256) / 256
+
+
 def _bounded_exp(score: Column) -> Column:
     return F.exp(F.when(F.abs(score) > MAX_LOG, F.signum(score) * MAX_LOG).otherwise(score))
 

@@ -1,3 +1,7 @@
+-- The shared default account is a hot key in the view's join. Spark would leave it in one task
+-- to reuse the join's partitioning for the distinct count.
+SET spark.sql.adaptive.forceOptimizeSkewedJoin = true;
+
 SELECT
     cohort,
     CAST(started_at AS DATE) AS log_date,

@@ -12,7 +12,7 @@ from tablewright.plans.scripts import run_scripts
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
-from tablewright.storage.store import Replace
+from tablewright.storage.increments import load_increment
 
 
 def connection_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ WHERE status = 'appealed'
 
 _DAILY_LOAD_VIEW = """
 SELECT log_date, command_tag, count(*) AS statements, sum(duration_us) AS total_us
-FROM (SELECT DISTINCT statement_id, log_date, command_tag, duration_us FROM timings)
+FROM timings
 GROUP BY ALL
 """
 
@@ -159,9 +159,9 @@ def daily_load_refresh(
     )
     early = F.col("logged_at") < moment(built_at)
 
-    store.publish(Replace("timings", timings.where(early), "log_date"))
+    load_increment(store, "timings", timings.where(early), "statement_id", "log_date")
     create_materialized_view(store, "daily_load", _DAILY_LOAD_VIEW, daily_over="timings")
-    store.append("timings", timings.where(~early), "log_date")
+    load_increment(store, "timings", timings.where(~early), "statement_id", "log_date")
     stale = store.read("daily_load").select(F.lit("stale").alias("phase"), "*")
     refresh_materialized_view(store, "daily_load")
     return stale.union(store.read("daily_load").select(F.lit("fresh"), "*"))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.queries import mentioned, without_temporary_views
+from tablewright.session import settings_restored
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
 from tablewright.storage.files import SharedPath
@@ -80,6 +81,7 @@ def run_scripts(
     The tables of ``data_dir`` can be read by name. The first error stops the job with a
     ``ScriptError``. Progress is recorded in the database after every statement, and the next
     run continues at the failed one. After a complete run, or with ``restart``, it starts over.
+    Settings that the scripts ``SET`` hold until the run ends.
     """
     spark = database.spark
     folder = SharedPath(spark, script_dir)
@@ -94,7 +96,7 @@ def run_scripts(
     for name in inputs:
         database.link(name, paths[name])
     database.record()
-    with database.as_current(), without_temporary_views(spark, inputs):
+    with database.as_current(), without_temporary_views(spark, inputs), settings_restored(spark):
         for statement in statements[: len(finished)]:
             _restore_session_state(spark, statement)
         for statement in statements[len(finished) :]:

@@ -1,5 +1,8 @@
 """Spark sessions with the settings this library runs best under."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -24,6 +27,20 @@ def build_session(app_name: str = "tablewright", settings: dict | None = None) -
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def settings_restored(spark: SparkSession) -> Iterator[None]:
+    """Undo, at the end of a ``with`` block, all changes that it made to the session's settings."""
+    before = spark.conf.getAll
+    try:
+        yield
+    finally:
+        for name in {name for name, _ in before.items() ^ spark.conf.getAll.items()}:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process and see its memory and disk."""
     master = spark.conf.get("spark.master")

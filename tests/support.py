@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.session import settings_restored
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -72,17 +74,10 @@ def plan_of(rows: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: dict):
     """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+    with settings_restored(spark):
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def _rows(table: pa.Table) -> list[tuple]:

@@ -11,7 +11,7 @@ from tablewright.course.tables import SCHEMAS
 from tablewright.operators.regression import LinearModel
 from tablewright.storage.files import SharedPath
 from tests.awkward import awkward_tables, write_tables
-from tests.support import duck, frame
+from tests.support import duck, frame, settings
 
 EARLY, LATE = datetime(2024, 3, 1), datetime(2024, 4, 15)
 JOBS = [models.predict_durations, models.predict_passes]
@@ -78,6 +78,14 @@ def test_scored_rows_do_not_change_the_model(spark, awkward_dir, tmp_path, job):
     assert saved(tmp_path / "first", "model") == saved(tmp_path / "second", "model")
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_reruns_agree_whatever_the_partitioning(spark, large_dir, tmp_path, job):
+    for partitions in ("3", "8"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            job(spark, large_dir, str(tmp_path / partitions))
+    assert saved(tmp_path / "3", "model") == saved(tmp_path / "8", "model")
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_without_training_rows_predictions_are_null(spark, tmp_path, job):
     [row] = job(spark, write_tables(tmp_path, dated_rows(LATE))).collect()

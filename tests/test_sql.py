@@ -96,6 +96,13 @@ def test_scripts_run_in_name_order_and_can_run_again(database, save_scripts):
         assert_rows(run_scripts(database, folder), [("да; нет", 5)])
 
 
+def test_settings_of_a_job_end_with_it(spark, database, save_scripts):
+    script = "SET TIME ZONE 'Asia/Tokyo'; SET course.term = spring; SELECT current_timezone()"
+    before = spark.conf.getAll
+    assert_rows(run_scripts(database, save_scripts(a=script)), [("Asia/Tokyo",)])
+    assert spark.conf.getAll == before
+
+
 def test_a_resumed_job_continues_at_the_failed_statement(database, save_scripts):
     second = "INSERT INTO t VALUES (100); INSERT INTO t SELECT 6 DIV id FROM range({}, 4, 1, 4)"
     folder = save_scripts(
