@@ -1,3 +1,5 @@
+"""Entry point for ``python -m tablewright`` and ``spark-submit``."""
+
 from tablewright.cli import main
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.session import name_lock
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.store import TableStore
 
@@ -45,7 +46,7 @@ def mentioned(names: Iterable[str], sql: str) -> list[str]:
 @contextmanager
 def named_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
     """Offer DataFrames as temporary views for the length of a ``with`` block."""
-    with without_temporary_views(spark, tables):
+    with name_lock(spark), without_temporary_views(spark, tables):
         try:
             for name, rows in tables.items():
                 rows.createOrReplaceTempView(name)

@@ -1,7 +1,9 @@
 """Spark sessions with the settings this library runs best under."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_name_locks: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "tablewright", settings: dict | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``.
@@ -27,6 +31,11 @@ def build_session(app_name: str = "tablewright", settings: dict | None = None) -
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def name_lock(spark: SparkSession) -> AbstractContextManager:
+    """Held while a job changes what unqualified names mean for all threads of a session."""
+    return _name_locks.setdefault(spark, RLock())
+
+
 @contextmanager
 def settings_restored(spark: SparkSession) -> Iterator[None]:
     """Undo, at the end of a ``with`` block, all changes that it made to the session's settings."""

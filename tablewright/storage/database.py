@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.parallel import run_together
 from tablewright.schemas import plain_name, require_schema
+from tablewright.session import name_lock
 from tablewright.storage.files import Location, SharedPath
 from tablewright.storage.journal import Journal
 
@@ -89,12 +90,13 @@ class Database:
     @contextmanager
     def as_current(self) -> Iterator[None]:
         """Resolve unqualified names in this database for the length of a ``with`` block."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.name)
-        try:
-            yield
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with name_lock(self.spark):
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.name)
+            try:
+                yield
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
 
     def note(self, name: str, default: object = None) -> object:
         """A value that was recorded together with the definitions."""

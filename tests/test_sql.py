@@ -3,6 +3,7 @@
 import subprocess
 import sys
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 import tablewright
 from tablewright.operators.changes import delete
-from tablewright.plans.queries import named_tables, query_folder
+from tablewright.parallel import run_together
+from tablewright.plans.queries import named_tables, query_folder, query_tables
 from tablewright.plans.scripts import ScriptError, run_scripts, split_statements
 from tablewright.storage.database import Database
 from tests.support import assert_rows, frame
@@ -87,6 +89,14 @@ def test_the_sessions_own_views_neither_interfere_nor_get_lost(
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_threads_may_use_one_name_for_different_tables(spark):
+    def count_rows(size: int) -> int:
+        return query_tables(spark, {"t": spark.range(size)}, "FROM t").count()
+
+    sizes = list(range(16))
+    assert run_together(spark, [partial(count_rows, size) for size in sizes]) == sizes
+
+
 def test_scripts_run_in_name_order_and_can_run_again(database, save_scripts):
     folder = save_scripts(
         b="INSERT INTO t VALUES ('да; нет');\r\nSELECT word, 2+3 FROM t -- конец",
