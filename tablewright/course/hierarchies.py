@@ -1,6 +1,7 @@
 """Following mentors between learners, and dependencies between database objects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.course.tables import load
 from tablewright.operators.recursion import connected_groups, follow_chains, transitive_closure
@@ -43,6 +44,39 @@ FROM paths
 """
 
 
+def restore_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An order in which to create the objects: by ascending ``closure_size``.
+
+    That is the number of objects an object needs, itself included, so whatever it needs comes
+    earlier. Only objects that need each other tie; they share their lowest id as ``cycle_id``
+    and must be created together.
+    """
+    links = load(spark, data_dir, "object_deps")
+    needs = transitive_closure(links, "object_id", "needs_id").drop("hops")
+    needed_back = needs.selectExpr("needs_id AS object_id", "object_id AS needs_id", "true AS back")
+    objects = links.select(F.explode(F.array("object_id", "needs_id")).alias("object_id")).dropna()
+    return (
+        needs.join(needed_back, needs.columns, "left")
+        .unionByName(objects, allowMissingColumns=True)
+        .groupBy("object_id")
+        .agg(
+            (F.count_if(F.col("needs_id") != F.col("object_id")) + 1).alias("closure_size"),
+            F.min(F.when(F.col("back"), F.col("needs_id"))).alias("cycle_id"),
+        )
+    )
+
+
+RESTORE_ORDER_SQL = f"""
+WITH needs AS ({DEPENDENCY_CLOSURE_SQL})
+SELECT object_id,
+       (SELECT count(*) + 1 FROM needs n
+        WHERE n.object_id = o.object_id AND n.needs_id <> o.object_id) AS closure_size,
+       (SELECT min(a.needs_id) FROM needs a JOIN needs b ON b.object_id = a.needs_id
+        WHERE a.object_id = o.object_id AND b.needs_id = o.object_id) AS cycle_id
+FROM (SELECT object_id FROM object_deps UNION SELECT needs_id FROM needs) o
+"""
+
+
 def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of linked objects that must be dumped or moved together."""
     groups = connected_groups(load(spark, data_dir, "object_deps"), "object_id", "needs_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import asc
-from tablewright.operators.skew import salted_join
+from tablewright.operators.skew import hot_keys_for_join, salted_join
 from tablewright.operators.slicing import highest, ordered_table
 from tablewright.storage.scratch import stage
 
@@ -126,7 +126,8 @@ def mark_cascade(
     def flag_orphans(children: DataFrame, reference: ForeignKey) -> DataFrame:
         gone = deleted_keys(reference.parent, reference.parent_column).toDF(reference.column)
         flags = gone.withColumn("_orphaned", F.lit(True))
-        joined = salted_join(children, flags, gone.columns, "left")
+        hot = hot_keys_for_join(tables[reference.table], flags, gone.columns, identity=())
+        joined = salted_join(children, flags, gone.columns, "left", hot=hot)
         return joined.select(*children.columns, "_orphaned")
 
     orphaned = F.col("_orphaned").isNotNull()

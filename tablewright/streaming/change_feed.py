@@ -20,10 +20,11 @@ FOLD_SHARE = 0.2
 class ChangeFeed:
     """A sink under which each ``key`` follows its last change by ``time``, then ``change_id``.
 
-    Rewriting a large table for every batch would cost far more than the batch. Changes are
-    appended to ``<table>_pending``, which ``read`` lays over the table, and folded in only when
-    enough have gathered. Rows keep their version and deletes leave a marker, so an older change
-    never wins. Changes that are not ``is_valid`` go to ``<table>_quarantine``, once each.
+    Rewriting a large table for every batch would cost far more than the batch. So the table is
+    stored as ``<table>_settled`` and ``<table>_pending``, which ``read`` combines. Changes are
+    appended to the second and folded into the first when enough have gathered. Rows keep their
+    version and deletes leave a marker, so neither an older nor a repeated change has any effect.
+    Changes that are not ``is_valid`` go to ``<table>_quarantine``, once each.
     """
 
     store: TableStore
@@ -36,8 +37,9 @@ class ChangeFeed:
     is_valid: Column
 
     def start_from(self, rows: DataFrame) -> None:
-        """Create the table. Any change outranks these rows."""
-        self.store.replace(self.table, rows.select(self.key, *self.values))
+        """Create the table unless it exists. Any change outranks these rows."""
+        if self._settled not in self.store:
+            self.store.replace(self._settled, rows.select(self.key, *self.values))
 
     def read(self) -> DataFrame:
         """The table with every change so far applied."""
@@ -64,6 +66,10 @@ class ChangeFeed:
         self.store.compact(self._pending)
         self.store.compact(quarantine)
 
+    @property
+    def _settled(self) -> str:
+        return f"{self.table}_settled"
+
     @property
     def _pending(self) -> str:
         return f"{self.table}_pending"
@@ -73,7 +79,7 @@ class ChangeFeed:
 
     def _with_pending(self) -> DataFrame:
         """The latest version of every key. Only rows with a pending change are compared."""
-        stored = self.store.read(self.table)
+        stored = self.store.read(self._settled)
         if self._pending not in self.store:
             return stored
         pending = self.store.read(self._pending)
@@ -84,7 +90,8 @@ class ChangeFeed:
 
     def _fold_if_due(self) -> None:
         pending = self.store.read(self._pending)
-        if pending.count() > FOLD_SHARE * self.store.read(self.table).count():
+        if pending.count() > FOLD_SHARE * self.store.read(self._settled).count():
             self.store.publish(
-                Replace(self.table, self._with_pending()), Replace(self._pending, pending.limit(0))
+                Replace(self._settled, self._with_pending()),
+                Replace(self._pending, pending.limit(0)),
             )

@@ -1,4 +1,4 @@
-"""Corners of the column functions on which DuckDB cannot be the judge."""
+"""Corners of the column functions that a comparison with DuckDB does not cover."""
 
 import json
 import zoneinfo
