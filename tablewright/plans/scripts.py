@@ -25,9 +25,10 @@ _STATEMENT = re.compile(
 
 # Statements whose effect ends with the session, so a resumed run has to repeat them.
 _SESSION_STATE = re.compile(
-    r"(?:SET|RESET|USE|DECLARE|CREATE\s+(?:OR\s+REPLACE\s+)?(?:GLOBAL\s+)?TEMP(?:ORARY)?)\b", re.I
+    r"(?:SET|RESET|USE|DECLARE|CREATE\s+(?:OR\s+REPLACE\s+)?(?:GLOBAL|TEMP|TEMPORARY|FUNCTION))\b",
+    re.I,
 )
-_WITHOUT_OR_REPLACE = re.compile(r"\A(CREATE|DECLARE)(?!\s+OR\b)", re.I)
+_NOT_REPEATABLE = re.compile(r"\A(CREATE|DECLARE)(?!\s+OR\b|[\w\s]*?\sIF\s+NOT\s+EXISTS\b)", re.I)
 
 
 class ScriptError(RuntimeError):
@@ -135,5 +136,5 @@ def _execute(spark: SparkSession, statement: Statement, keep_result: bool) -> Da
 def _restore_session_state(spark: SparkSession, statement: Statement) -> None:
     """Repeat a finished statement that only affects the session, replacing what it once made."""
     if _SESSION_STATE.match(statement.sql):
-        repeatable = _WITHOUT_OR_REPLACE.sub(r"\1 OR REPLACE", statement.sql)
+        repeatable = _NOT_REPEATABLE.sub(r"\1 OR REPLACE", statement.sql)
         _execute(spark, replace(statement, sql=repeatable), keep_result=False)

@@ -1,6 +1,7 @@
 """A named Spark SQL database that lasts from run to run without a metastore."""
 
 import json
+import logging
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -15,6 +16,8 @@ from tablewright.session import name_lock
 from tablewright.storage.files import Location, SharedPath
 from tablewright.storage.journal import Journal
 
+logger = logging.getLogger(__name__)
+
 RUN_PREFIX = "run_"
 
 
@@ -156,14 +159,15 @@ class Database:
     def _declare_recorded(self) -> None:
         """Declare the tables, then each view as soon as everything it reads exists.
 
-        A view whose table was dropped can never be declared and is left out.
+        A view that no longer fits its tables, or needs a function, is left out with a warning.
         """
-        pending = list(self._journal.record.get("objects", {}).values())
-        pending.sort(key=lambda definition: definition["is_view"])
+        objects = self._journal.record.get("objects", {})
+        pending = sorted(objects, key=lambda name: objects[name]["is_view"])
         with self.as_current():
             while pending:
-                waiting = [definition for definition in pending if not self._declare(definition)]
-                if len(waiting) == len(pending):
+                waiting = [name for name in pending if not self._declare(objects[name])]
+                if waiting == pending:
+                    logger.warning("%s: could not restore the views %s", self.name, waiting)
                     break
                 pending = waiting
 

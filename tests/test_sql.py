@@ -200,7 +200,8 @@ def test_another_process_resumes_with_tables_views_and_variables(database, save_
             CREATE VIEW z_inner AS SELECT n FROM t;
             CREATE VIEW a_outer AS SELECT sum(n) AS total FROM z_inner;
             DECLARE extra INT DEFAULT 20;
-            CREATE TEMPORARY VIEW one AS SELECT 1 AS n;
+            CREATE FUNCTION IF NOT EXISTS less(x INT) RETURNS INT RETURN x - 1;
+            CREATE TEMPORARY VIEW one AS SELECT less(2) AS n;
         """,
         b="INSERT INTO missing VALUES (300, 2)",
         c="SELECT total + extra + (FROM one) FROM a_outer",
