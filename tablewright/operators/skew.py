@@ -15,6 +15,7 @@ DEFAULT_SLICE_ROWS = 50_000
 
 # A table is cut into at most this many slices, which bounds every list of hot keys or cuts.
 MAX_SLICES = 16_384
+MIN_SLICES = 32
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
 
@@ -23,7 +24,7 @@ _SALT, _RIGHT_SALT = "_salt", "_second_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys with more than ``slice_rows`` rows; false when there are none."""
+    """Hashes of the keys to cut into slices of ``slice_rows``; false when there are none."""
 
     hashes: tuple[int, ...] = ()
     slice_rows: int = 0
@@ -49,7 +50,8 @@ def min_slice_rows(spark: SparkSession) -> int:
 
 def slice_budget(spark: SparkSession) -> int:
     """How many slices keep all of the session's shuffle partitions busy."""
-    return min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark))
+    wanted = SLICES_PER_SHUFFLE_PARTITION * _shuffle_partitions(spark)
+    return max(MIN_SLICES, min(wanted, MAX_SLICES))
 
 
 def slice_size(spark: SparkSession, total_rows: float) -> int:
@@ -78,7 +80,9 @@ def find_hot_keys(
     identity: Sequence[str],
     known_count: int | None = None,
 ) -> HotKeys:
-    """Estimate which values of ``keys`` hold more than one slice of ``rows``.
+    """Estimate which values of ``keys`` outweigh both a slice and an average shuffle partition.
+
+    A lighter key at most doubles the work of its task, which costs less than splitting it.
 
     ``identity`` tells the rows of one key apart; leave it empty if they may be identical copies.
     A ``known_count`` of rows that fits a single slice saves the sampling job.
@@ -97,8 +101,10 @@ def find_hot_keys(
         .limit(budget + 1)
     )
     sizes = {row["hash"]: row["count"] / rate for row in heaviest.collect()}
-    slice_rows = slice_size(spark, total_rows=sizes.pop(None, 0))
-    hot = tuple(hashed for hashed, size in sizes.items() if size > slice_rows)
+    total = sizes.pop(None, 0)
+    slice_rows = slice_size(spark, total)
+    tolerated = max(slice_rows, total * SLICES_PER_SHUFFLE_PARTITION / budget)
+    hot = tuple(hashed for hashed, size in sizes.items() if size > tolerated)
     return HotKeys(hot, slice_rows, ceil(max(sizes.values(), default=1) / slice_rows))
 
 
