@@ -20,7 +20,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     return (
         rows.withColumn("_sealed", F.when(opens_object, F.try_parse_json(sealed)))
         .withColumn(name, F.when(is_whole, member(F.col("_sealed"), "$[0]")))

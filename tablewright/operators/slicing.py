@@ -192,7 +192,11 @@ def ordered_groups(
 
 
 def ordered_table(rows: DataFrame, order: Order, count: int) -> OrderedGroups:
-    """Order a table of ``count`` rows as a single group, which is always sliced."""
+    """Order a table of ``count`` rows as a single group, which is always sliced.
+
+    Spark still warns of windows without a partition. Those see only the sample and a few rows
+    per slice.
+    """
     spark = rows.sparkSession
     slices = min(count // skew.min_slice_rows(spark), skew.slice_budget(spark))
     slice_rows = count // max(slices, _MIN_TABLE_SLICES) + 1
