@@ -93,9 +93,13 @@ def revealing_terms(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) ->
     )
 
 
+def _folded(text: Column) -> Column:
+    """Lower case with one form of sigma, the only letter that depends on its neighbours."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _terms(text: Column) -> Column:
-    spellings = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
-    return F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
+    return F.regexp_extract_all(_folded(text), F.lit(TERM), 0)
 
 
 def _forms(text: Column, policy: PrivacyPolicy) -> Column:
@@ -104,7 +108,7 @@ def _forms(text: Column, policy: PrivacyPolicy) -> Column:
     def with_generalisations(terms: Column) -> Column:
         return F.array_union(terms, F.transform(terms, lambda term: policy.generalise(term)))
 
-    return F.explode(let(_terms(text), with_generalisations)).alias("form")
+    return F.explode(let(F.array_distinct(_terms(text)), with_generalisations)).alias("form")
 
 
 def _mentions(texts: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -200,7 +204,7 @@ def _spans(text: Column, replacements: Column, policy: PrivacyPolicy) -> Column:
         return sortable(found, found["kind"], F.format_string("[%s]", F.upper(found["kind"])))
 
     def term(word: Column) -> Column:
-        replacement = F.try_element_at(replacements, F.lower(word["value"]))
+        replacement = F.try_element_at(replacements, _folded(word["value"]))
         return F.when(replacement.isNotNull(), sortable(word, F.lit(TERM_KIND), replacement))
 
     def without_inner_terms(spans: Column) -> Column:
