@@ -1,11 +1,9 @@
 """Running small Python functions over Arrow batches with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,56 +44,8 @@ def map_bytes(rows: DataFrame, column: str, setup: Setup, fields: str) -> DataFr
         for batch in small_batches(batches):
             function = function or setup()
             results = [function(value or b"") for value in batch[column].to_pylist()]
-            yield _side_by_side(batch.drop_columns([column]), to_batch(results, added))
+            kept, new = batch.drop_columns([column]), to_batch(results, added)
+            yield pa.record_batch(kept.columns + new.columns, kept.schema.names + added.names)
 
     schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(fields)])
     return rows.withColumn(column, F.col(column).cast("binary")).mapInArrow(compute, schema)
-
-
-def scatter(rows: DataFrame, carried: Column, items: Column, name: str) -> DataFrame:
-    """One row for each of ``items``; the first of each run holds the struct ``carried``.
-
-    An empty array leaves one row with a null item. Broadcast joins keep runs together and in
-    order, so ``gather`` can undo this without a shuffle.
-    """
-    items = F.coalesce(items, F.array())
-    return rows.select(F.inline(F.arrays_zip(F.array(carried), items)).alias("carried", name))
-
-
-def gather(runs: DataFrame, part: Column, setup: Setup, fields: str) -> DataFrame:
-    """For each run of ``scatter``, its carried columns and ``fields`` of its joined parts."""
-    added = arrow_schema(fields)
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = None
-        for carried, values in _finished_runs(batches):
-            function = function or setup()
-            results = to_batch([function(value) for value in values], added)
-            yield _side_by_side(pa.RecordBatch.from_struct_array(carried), results)
-
-    schema = StructType([*runs.schema["carried"].dataType, *StructType.fromDDL(fields)])
-    return runs.select("carried", part.cast("binary").alias("part")).mapInArrow(compute, schema)
-
-
-def _finished_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    """The runs that end in each batch. The last one stays open until another begins."""
-    open_run, open_parts = [], []
-    for batch in batches:
-        carried, parts = batch["carried"], batch["part"].cast(pa.large_binary())
-        _, offsets, data = parts.buffers()
-        starts = np.flatnonzero(carried.is_valid())
-        cuts = np.frombuffer(offsets, np.int64)[parts.offset + np.r_[0, starts, len(parts)]]
-        rest, *begun = [data[a:b].to_pybytes() for a, b in pairwise(cuts.tolist())]
-        open_parts.append(rest)
-        if begun:
-            heads = carried.take(starts)
-            values = [b"".join(open_parts)] * len(open_run) + begun[:-1]
-            yield pa.concat_arrays([*open_run, heads[:-1]]), values
-            open_run, open_parts = [heads[-1:]], begun[-1:]
-    if open_run:
-        yield open_run[0], [b"".join(open_parts)]
-
-
-def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-    names = left.schema.names + right.schema.names
-    return pa.RecordBatch.from_arrays(left.columns + right.columns, names)

@@ -1,25 +1,34 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-A corpus repeats its words many times over, so Spark splits and counts them, the tokenizer
-sees each once, and joins put the ids back in the words' places. The commonest words, as many as
-fit a fixed budget, are joined by broadcast. That takes every hot key and nearly all occurrences
-out of the shuffle join that serves the rest.
+A corpus repeats its words many times over, so Spark splits and counts them, the tokenizer sees
+each once, and joins put the ids back in the words' places. The commonest words, as many as fit a
+fixed budget, are joined by broadcast. That takes every hot key and nearly all occurrences out of
+the shuffle join that serves the rest.
+
+The broadcast joins, of words and of pieces, probe their table with a whole document at a time.
+Exploding documents to a row per token and regrouping them costs more than all other work together.
 """
 
+import re
 from collections.abc import Iterator
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.llm.batches import gather, map_bytes, scatter, small_batches, tuples
+from tablewright.llm.batches import map_bytes, small_batches, tuples
 from tablewright.llm.rows import materialise, row_key
 from tablewright.llm.tokenizer import SharedTokenizer
 
 # Words end at ASCII white space, and between an ASCII letter and a full stop or comma.
-WORD = r"[^\s.,]++(?:(?<=[A-Za-z])|\S*+)|\S++"
+WORD = r"\S[^\s.,]*+(?:(?<![A-Za-z])[.,][^\s.,]*+)*+"
+_STOP, _COMMA = re.compile(rb"\.(?<=[A-Za-z].)"), re.compile(rb",(?<=[A-Za-z].)")
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD = 128
@@ -38,39 +47,40 @@ def encode(
     if not tokenizer.encoder().works_by_word:
         raise ValueError("this tokenizer does not encode words independently of each other")
     id_type = np.dtype(tokenizer.encoder().id_type)
-    texts = docs.select(row_key(docs).alias("key"), "text")
+    texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
     table = materialise(word_table(texts, tokenizer))
     is_common = _frequency_class() >= _lowest_common_class(table.rows, max_broadcast_bytes)
-    common = F.broadcast(materialise(table.rows.where(is_common).select("word", "ids")).rows)
+    entries = table.rows.where(is_common).select(F.col("word").cast("binary"), "ids").toArrow()
+    common = docs.sparkSession.sparkContext.broadcast(dict(tuples(entries.to_batches())))
     rare = materialise(_rare_ids(texts, common, table.rows.where(~is_common)))
     table.discard()
-    drafts = _drafts(texts, common, id_type)
-    return _filled(drafts.join(rare.rows, "key", "left"), id_type)
+    return _filled(_drafts(texts, common, id_type).join(rare.rows, "key", "left"), id_type)
 
 
-def decode(encoded: DataFrame, tokenizer: SharedTokenizer, keep_ids: bool = True) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Add the text ``decoded`` from the array ``ids``, special tokens included, to every row.
 
     Null and empty arrays decode to the empty text; null and unknown ids are skipped. Other
-    columns pass through, but an older ``decoded`` is replaced. Without ``keep_ids`` the array is
-    left out of the result.
+    columns pass through, but an older ``decoded`` is replaced.
     """
-    vocabulary = tokenizer.encoder().tokenizer.get_vocab()
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": list(vocabulary.values()), "piece": [f"{p} " for p in vocabulary]})
-    )
+    by_id = {token_id: piece for piece, token_id in tokenizer.encoder().vocabulary.items()}
+    # The vocabulary file bounds this table. Its last row, a null, stands for all unknown ids.
+    table = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 2)], pa.string())
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+    decoder = tokenizer.encoder().tokenizer.decoder
 
-    def setup():
-        decoder = tokenizer.encoder().tokenizer.decoder
-        if decoder is None:
-            return lambda spaced: (spaced[:-1],)
-        return lambda spaced: (decoder.decode(spaced.decode().split(" ")[:-1]),)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = _join_pieces(batch["row"].field("ids"), pieces.value)
+            if decoder is None:
+                texts = pc.binary_join(found, " ")
+            else:
+                texts = pa.array(map(decoder.decode, found.to_pylist()), pa.string())
+            yield batch.append_column("decoded", texts)
 
-    row = F.col("row").dropFields("decoded", *([] if keep_ids else ["ids"]))
-    ids = scatter(encoded.select(F.struct("*").alias("row")), row, F.col("row.ids"), "id")
-    # The vocabulary file bounds the broadcast.
-    spelled = ids.join(F.broadcast(pieces), "id", "left")
-    return gather(spelled, F.col("piece"), setup, "decoded string")
+    rows = encoded.drop("decoded").select(F.struct("*").alias("row"))
+    schema = StructType([*rows.schema]).add("decoded", "string")
+    return rows.mapInArrow(spell, schema).select("row.*", "decoded")
 
 
 def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -80,12 +90,14 @@ def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
         encoder = tokenizer.encoder()
         return lambda word: (encoder.encode_word(word),)
 
-    counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), 0))
+    counts = docs.select(words.alias("word")).groupBy("word").count()
     return map_bytes(counts.withColumn("spelling", F.col("word")), "spelling", setup, "ids binary")
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
+def _split(text: bytes) -> list[bytes]:
+    """The matches of ``WORD``, found several times faster than by the pattern."""
+    return _COMMA.sub(b" ,", _STOP.sub(b" .", text)).split()
 
 
 def _frequency_class() -> Column:
@@ -106,28 +118,32 @@ def _lowest_common_class(table: DataFrame, budget: int) -> float:
     return lowest
 
 
-def _rare_ids(texts: DataFrame, common: DataFrame, rare_words: DataFrame) -> DataFrame:
+def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
     """For each ``key`` with rare words, the ``rare`` words' ids in order of position."""
+
+    def setup():
+        is_common = common.value.__contains__
+        return lambda text: (list(filterfalse(is_common, _split(text))),)
+
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return (
-        texts.select("key", F.posexplode(_words()).alias("position", "word"))
-        .join(common, "word", "left_anti")
+        map_bytes(texts, "text", setup, "words array<string>")
+        .select("key", F.posexplode("words").alias("position", "word"))
         .join(rare_words, "word")
         .groupBy("key")
         .agg(by_position["ids"].alias("rare"))
     )
 
 
-def _drafts(texts: DataFrame, common: DataFrame, id_type: np.dtype) -> DataFrame:
+def _drafts(texts: DataFrame, common: Broadcast, id_type: np.dtype) -> DataFrame:
     """Each text's ids with a gap for every rare word, compressed for the shuffle."""
 
     def setup():
-        compressor = zstandard.ZstdCompressor(level=1)
-        return lambda packed: (compressor.compress(packed),)
+        compress, ids_of = zstandard.ZstdCompressor(level=1).compress, common.value.get
+        gaps = repeat(b"\xff" * id_type.itemsize)
+        return lambda text: (compress(b"".join(map(ids_of, _split(text), gaps))),)
 
-    gap = F.when(F.col("word").isNotNull(), F.lit(b"\xff" * id_type.itemsize))
-    words = scatter(texts, F.struct("key"), _words(), "word")
-    return gather(words.join(common, "word", "left"), F.coalesce("ids", gap), setup, "draft binary")
+    return map_bytes(texts, "text", setup, "draft binary")
 
 
 def _filled(drafts: DataFrame, id_type: np.dtype) -> DataFrame:
@@ -151,3 +167,13 @@ def _fill_gaps(draft: np.ndarray, fillers: list[bytes]) -> np.ndarray:
     ids = np.repeat(draft.astype(np.int32), widths)
     ids[np.repeat(is_gap, widths)] = np.frombuffer(b"".join(fillers), draft.dtype)
     return ids
+
+
+def _join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.ListArray:
+    """Inner join, in order, of each list of ids with a table whose row numbers are the ids."""
+    probes = ids.flatten().fill_null(-1).to_numpy()
+    found = pieces.take(np.where((probes >= 0) & (probes < len(pieces)), probes, len(pieces) - 1))
+    offsets = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
+    if found.null_count:
+        offsets, found = np.r_[0, np.cumsum(found.is_valid())][offsets], found.drop_null()
+    return pa.ListArray.from_arrays(offsets, found)

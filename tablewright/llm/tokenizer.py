@@ -23,8 +23,9 @@ class WordEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.vocabulary = tokenizer.get_vocab()
         # The type's highest value stays free to mark a gap.
-        self.id_type = "H" if max(tokenizer.get_vocab().values()) < 0xFFFF else "I"
+        self.id_type = "H" if max(self.vocabulary.values()) < 0xFFFF else "I"
         self._cache = _WordCache(self)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         by_word = b"".join(self._cache[word] for word in _PROBE.encode().split())

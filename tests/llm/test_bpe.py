@@ -62,8 +62,7 @@ def test_decoding_odd_arrays_without_a_shuffle(spark, shared):
         for n, ids in enumerate(arrays)
     ]
     assert_same(decoded.select("n", "ids", "piece", "decoded").collect(), expected)
-    assert "BroadcastHashJoin" in plan_of(decoded)
-    assert "partitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
 
 
 def test_empty_table(spark, shared):
