@@ -12,17 +12,21 @@ No step lists the pairs of a bucket.
    component are compared with all the others, two blocks to a task.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewright.llm.batches import map_bytes
+from tablewright.llm.batches import map_bytes, tuples
 from tablewright.llm.minhash import CirculantMinHash, Similarity, link_labels, shingle_set
 from tablewright.llm.rows import discard, materialise, probably_in, row_key
 from tablewright.operators.recursion import connected_groups
-from tablewright.operators.skew import salted_join
+from tablewright.operators.skew import salted_join, spread
 from tablewright.storage.scratch import Staged
 
 # A block holds about this many shingles, and at most about this many nodes.
@@ -217,18 +221,21 @@ def _links(
 ) -> DataFrame:
     """Send members to their ``tiles``, and hang each on the lowest node it connects with there."""
 
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        sets = [shingle_set(text.as_py(), similarity.shingle_words) for text in tile["text"]]
-        nodes = tile["node"].to_numpy()
-        lowest = nodes[link_labels(sets, similarity.percent)]
-        return pa.table({"node": nodes[lowest != nodes], "component": lowest[lowest != nodes]})
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(tuples(batches), itemgetter(0, 1)):
+            sets = {node: shingle_set(text, similarity.shingle_words) for _, _, node, text in tile}
+            nodes = np.array(list(sets))
+            lowest = nodes[link_labels(list(sets.values()), similarity.percent)]
+            if (is_linked := lowest != nodes).any():
+                yield pa.record_batch({"node": nodes[is_linked], "component": lowest[is_linked]})
 
+    dealt = members.join(texts, "node").select(
+        "leader", F.explode(tiles).alias("tile"), "node", F.col("text").cast("binary")
+    )
     return (
-        members.join(texts, "node")
-        .select("leader", F.explode(tiles).alias("tile"), "node", F.col("text").cast("binary"))
-        .groupBy("leader", "tile")
-        .applyInArrow(verify, "node bigint, component bigint")
+        spread(dealt, ["leader", "tile"])
+        .sortWithinPartitions("leader", "tile", "node")
+        .mapInArrow(verify, "node bigint, component bigint")
     )
 
 
