@@ -45,9 +45,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``ids``, ``n_tokens`` and ``decoded`` text; null has no tokens."""
-    tokenizer = word_tokenizer(spark)
-    encoded = bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("ids").cast("bigint"))
-    return bpe.decode(encoded, tokenizer)
+    encoded = bpe.encode_and_decode(docs, word_tokenizer(spark))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ Exploding documents to a row per token and regrouping them costs more than all o
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import filterfalse, repeat
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD = 128
 _IDS = pa.list_(pa.int32())
 
+_BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def encode(
     docs: DataFrame, tokenizer: SharedTokenizer, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -44,17 +46,8 @@ def encode(
     padding. Null and blank texts have none. Rows with null or repeated ids are encoded each from
     its own text. Other columns are ignored. A tokenizer that encodes white space is refused.
     """
-    if not tokenizer.encoder().works_by_word:
-        raise ValueError("this tokenizer does not encode words independently of each other")
-    id_type = np.dtype(tokenizer.encoder().id_type)
-    texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
-    table = materialise(word_table(texts, tokenizer))
-    is_common = _frequency_class() >= _lowest_common_class(table.rows, max_broadcast_bytes)
-    entries = table.rows.where(is_common).select(F.col("word").cast("binary"), "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(dict(tuples(entries.to_batches())))
-    rare = materialise(_rare_ids(texts, common, table.rows.where(~is_common)))
-    table.discard()
-    return _filled(_drafts(texts, common, id_type).join(rare.rows, "key", "left"), id_type)
+    drafts = _drafts_with_rare_ids(docs, tokenizer, max_broadcast_bytes)
+    return drafts.mapInArrow(_filler(tokenizer), _encoded_schema(docs)).select("row.*")
 
 
 def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -63,26 +56,21 @@ def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     Null and empty arrays decode to the empty text; null and unknown ids are skipped. Other
     columns pass through, but an older ``decoded`` is replaced.
     """
-    by_id = {token_id: piece for piece, token_id in tokenizer.encoder().vocabulary.items()}
-    # The vocabulary file bounds this table. Its last row, a null, stands for all unknown ids.
-    table = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 2)], pa.string())
-    pieces = encoded.sparkSession.sparkContext.broadcast(table)
-    decoder = tokenizer.encoder().tokenizer.decoder
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = _join_pieces(batch["row"].field("ids"), pieces.value)
-            if decoder is None:
-                texts = pc.binary_join(found, " ")
-            else:
-                texts = pa.array(map(decoder.decode, found.to_pylist()), pa.string())
-            yield batch.append_column("decoded", texts)
-
     rows = encoded.drop("decoded").select(F.struct("*").alias("row"))
     schema = StructType([*rows.schema]).add("decoded", "string")
+    spell = _speller(encoded.sparkSession, tokenizer)
     return rows.mapInArrow(spell, schema).select("row.*", "decoded")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """``decode`` after ``encode``, with one Python process for each task instead of two."""
+    drafts = _drafts_with_rare_ids(docs, tokenizer, MAX_BROADCAST_BYTES)
+    fill, spell = _filler(tokenizer), _speller(docs.sparkSession, tokenizer)
+    schema = _encoded_schema(docs).add("decoded", "string")
+    both = drafts.mapInArrow(lambda batches: spell(fill(batches)), schema)
+    return both.select("row.*", "decoded")
+
+
 def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """Each distinct ``word`` in the ``text`` of ``docs``, its ``count`` and its packed ``ids``."""
 
@@ -95,6 +83,24 @@ def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     return map_bytes(counts.withColumn("spelling", F.col("word")), "spelling", setup, "ids binary")
 
 
+def _drafts_with_rare_ids(docs: DataFrame, tokenizer: SharedTokenizer, budget: int) -> DataFrame:
+    if not tokenizer.encoder().works_by_word:
+        raise ValueError("this tokenizer does not encode words independently of each other")
+    texts = docs.select(row_key(docs).alias("key"), F.make_valid_utf8("text").alias("text"))
+    table = materialise(word_table(texts, tokenizer))
+    is_common = _frequency_class() >= _lowest_common_class(table.rows, budget)
+    entries = table.rows.where(is_common).select(F.col("word").cast("binary"), "ids").toArrow()
+    common = docs.sparkSession.sparkContext.broadcast(dict(tuples(entries.to_batches())))
+    drafts = _drafts(texts, common, np.dtype(tokenizer.encoder().id_type))
+    if entries.num_rows < table.count:
+        rare = materialise(_rare_ids(texts, common, table.rows.where(~is_common)))
+        drafts = drafts.join(rare.rows, "key", "left")
+    else:
+        drafts = drafts.withColumn("rare", F.lit(None).cast("array<binary>"))
+    table.discard()
+    return drafts.select("key.doc_id", "draft", "rare")
+
+
 def _split(text: bytes) -> list[bytes]:
     """The matches of ``WORD``, found several times faster than by the pattern."""
     return _COMMA.sub(b" ,", _STOP.sub(b" .", text)).split()
@@ -146,7 +152,15 @@ def _drafts(texts: DataFrame, common: Broadcast, id_type: np.dtype) -> DataFrame
     return map_bytes(texts, "text", setup, "draft binary")
 
 
-def _filled(drafts: DataFrame, id_type: np.dtype) -> DataFrame:
+def _encoded_schema(docs: DataFrame) -> StructType:
+    id_type = docs.select("doc_id").dtypes[0][1]
+    return StructType.fromDDL(f"row struct<doc_id: {id_type}, ids: array<int>>")
+
+
+def _filler(tokenizer: SharedTokenizer) -> _BatchStep:
+    """The step from drafts and their rare ids to a ``row`` of ``doc_id`` and ``ids``."""
+    id_type = np.dtype(tokenizer.encoder().id_type)
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor()
         for batch in small_batches(batches):
@@ -154,10 +168,30 @@ def _filled(drafts: DataFrame, id_type: np.dtype) -> DataFrame:
                 _fill_gaps(np.frombuffer(decompressor.decompress(draft), id_type), rare or [])
                 for draft, rare in tuples([batch.select(["draft", "rare"])])
             ]
-            yield pa.record_batch([batch["doc_id"], pa.array(ids, _IDS)], ["doc_id", "ids"])
+            columns = [batch["doc_id"], pa.array(ids, _IDS)]
+            yield pa.record_batch({"row": pa.StructArray.from_arrays(columns, ["doc_id", "ids"])})
+
+    return fill
+
+
+def _speller(spark: SparkSession, tokenizer: SharedTokenizer) -> _BatchStep:
+    """The step that adds ``decoded`` beside a ``row`` with ``ids``."""
+    library = tokenizer.encoder().tokenizer
+    by_id = {token_id: piece for piece, token_id in library.get_vocab().items()}
+    # The vocabulary file bounds this table. Its last row, a null, stands for all unknown ids.
+    table = pa.array([by_id.get(token_id) for token_id in range(max(by_id) + 2)], pa.string())
+    pieces, decoder = spark.sparkContext.broadcast(table), library.decoder
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = _join_pieces(batch["row"].field("ids"), pieces.value)
+            if decoder is None:
+                texts = pc.binary_join(found, " ")
+            else:
+                texts = pa.array(map(decoder.decode, found.to_pylist()), pa.string())
+            yield batch.append_column("decoded", texts)
 
-    rows = drafts.select("key.doc_id", "draft", "rare")
-    return rows.mapInArrow(fill, f"doc_id {rows.dtypes[0][1]}, ids array<int>")
+    return spell
 
 
 def _fill_gaps(draft: np.ndarray, fillers: list[bytes]) -> np.ndarray:

@@ -125,14 +125,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    tokenizer = word_tokenizer(spark)
+    docs = read_table(spark, data_dir, "documents")
     # The JSON writer prints numbers without making a string of each.
     spaced = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(spaced, 256)}
-    )
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.encode_and_decode(docs, word_tokenizer(spark)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(spaced, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
