@@ -1,8 +1,11 @@
 """Running small Python functions over Arrow batches with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -10,6 +13,8 @@ from pyspark.sql.types import StructType
 
 # Only this many texts of a batch exist as Python objects at a time.
 ROWS_AT_ONCE = 512
+# Vectorised steps take about this much text at a time.
+BYTES_AT_ONCE = 6 << 20
 
 # Called once in each task. The function it returns turns bytes into a tuple of field values.
 Setup = Callable[[], Callable[[bytes], tuple]]
@@ -21,6 +26,15 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
+def sized_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Slices with at most ``BYTES_AT_ONCE`` of a binary column, apart from their first row."""
+    for batch in batches:
+        stretches = np.cumsum(pc.binary_length(batch[column]).fill_null(0)) // BYTES_AT_ONCE
+        starts = np.flatnonzero(np.diff(stretches, prepend=-1))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in small_batches(batches):
         yield from zip(*[column.to_pylist() for column in batch.columns])

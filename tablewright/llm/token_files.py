@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import arrow_schema, to_batch, tuples
+from tablewright.llm.batches import arrow_schema, sized_batches, to_batch, tuples
 from tablewright.llm.dac import WORD, Codes
 from tablewright.llm.expressions import or_empty
 from tablewright.llm.rows import materialise
@@ -87,8 +87,12 @@ def write_token_files(
     ending = array(id_type, [end_id]).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder().encode_text
-        encoded = ((doc_id, encode(text) + ending) for doc_id, text in tuples(batches))
+        encode = tokenizer.encoder().encode_texts
+        encoded = (
+            (doc_id, ids + ending)
+            for batch in sized_batches(batches, "text")
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()))
+        )
         for number in count():
             if (tokens := _next_file(encoded, id_type, tokens_per_file)) is None:
                 return

@@ -1,12 +1,16 @@
 """Sharing a vocabulary file of the ``tokenizers`` library with tasks, and encoding by word."""
 
+import re
 from array import array
+from collections.abc import Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tablewright.llm.words import in_place_of, split_words
 from tablewright.storage.files import Location, SharedPath
 
 # Bounds on the words that one worker process remembers.
@@ -15,6 +19,9 @@ MAX_CACHED_WORD_BYTES = 64
 
 _PROBE = "Words  don't\tmerge,\nacross. CAFÉ spaces (or 12.5%)!. Do they?\r\n"
 
+# Latin and Cyrillic letters: none changes its normal form or its case because of the next one.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x500)])))
+
 
 class WordEncoder:
     """Encodes UTF-8 to packed ids: the bytes of an array of the narrowest fitting ``id_type``."""
@@ -26,30 +33,55 @@ class WordEncoder:
         # The type's highest value stays free to mark a gap.
         self.id_type = "H" if max(tokenizer.get_vocab().values()) < 0xFFFF else "I"
         self._cache = _WordCache(self)
+        self._spellings = _letter_spellings(tokenizer)
+        plain_letters = "".join(map(chr, self._spellings))
+        self._is_plain = re.compile(f"[{plain_letters}]+" if plain_letters else "(?!)").fullmatch
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        by_word = b"".join(self._cache[word] for word in _PROBE.encode().split())
+        [by_word] = self._encode_by_word([_PROBE.encode()])
         # Whether a text's ids are those of its words in a row. Not so if spaces are encoded.
         self.works_by_word = by_word == self._encode_whole(_PROBE.encode()) and not any(
             content.isalpha() or set(content) & set(" \t\r\n.,") for content in added
         )
 
     def encode_word(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            # Nothing is left to normalise or split, which is most of the library's work.
-            tokens = self.model.tokenize(word.decode())
-            return array(self.id_type, [token.id for token in tokens]).tobytes()
-        return self._encode_whole(word)
-
-    def encode_text(self, text: bytes) -> bytes:
-        if not self.works_by_word:
-            return self._encode_whole(text)
-        return b"".join(map(self._cache.__getitem__, text.split()))
+        letters = word.decode(errors="replace")
+        if not self._is_plain(letters):
+            return self._encode_whole(word)
+        # Nothing is left to normalise or split, which is most of the library's work.
+        tokens = self.model.tokenize(letters.translate(self._spellings))
+        return array(self.id_type, [token.id for token in tokens]).tobytes()
+
+    def encode_texts(self, texts: Sequence[bytes]) -> list[bytes]:
+        if self.works_by_word:
+            return self._encode_by_word(texts)
+        return list(map(self._encode_whole, texts))
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = split_words(texts)
+        distinct = words.values.dictionary_encode()
+        ids = map(self._cache.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))
+        return in_place_of(words, pa.array(ids, pa.binary()).take(distinct.indices))
 
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return array(self.id_type, encoding.ids).tobytes()
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each letter, if a run of letters is spelled one by one."""
+
+    def pieces(text: str) -> list[str]:
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer:
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return [text]
+
+    unsplit = {letter: found[0] for letter in _LETTERS if len(found := pieces(letter)) == 1}
+    one_by_one = pieces("".join(unsplit)) == ["".join(unsplit.values())]
+    return str.maketrans(unsplit) if one_by_one else {}
+
+
 class _WordCache(dict):
     """Packed ids by word. When full it forgets its newer half, as common words come early."""
 
@@ -57,10 +89,7 @@ class _WordCache(dict):
         self.encode_word = encoder.encode_word
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1] in b".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self.encode_word(word)
+        ids = self.encode_word(word)
         if len(self) >= MAX_CACHED_WORDS:
             for _ in range(len(self) // 2):
                 self.popitem()

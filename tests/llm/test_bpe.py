@@ -1,12 +1,14 @@
 """Encoding by word table and decoding by join give what the tokenizer gives for whole texts."""
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
 
 from tablewright.llm import bpe, queries, tokenizer
 from tablewright.llm.tokenizer import WordEncoder, load_tokenizer
+from tablewright.llm.words import WORD, split_words
 from tests.llm.support import (
     assert_same,
     documents,
@@ -78,11 +80,26 @@ def test_word_cache_stays_bounded_and_right(monkeypatch, whole_text_ids):
     monkeypatch.setattr(tokenizer, "MAX_CACHED_WORDS", 50)
     encoder = WordEncoder(library_tokenizer())
     for text in jumbled(2000):
-        ids = memoryview(encoder.encode_text(text.encode())).cast(encoder.id_type)
-        assert ids.tolist() == whole_text_ids(text)
+        [packed] = encoder.encode_texts([text.encode()])
+        assert memoryview(packed).cast(encoder.id_type).tolist() == whole_text_ids(text)
     assert 0 < len(encoder._cache) <= 50
 
 
+def test_batches_of_texts_are_split_like_single_ones():
+    texts = [b"", *(text.encode() for text in jumbled(3000)), b"a", b".", b""]
+    assert split_words(texts).to_pylist() == [re.findall(WORD.encode(), text) for text in texts]
+    assert split_words([b""]).to_pylist() == [[]]
+
+
+def test_words_of_any_letters_are_encoded_like_the_library(whole_text_ids):
+    encoder, chance = WordEncoder(library_tokenizer()), random.Random(1)
+    letters = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+    for letter in letters * 5:
+        word = "".join([*chance.choices(letters, k=2), letter, *chance.choices(letters, k=2)])
+        packed = encoder.encode_word(word.encode())
+        assert memoryview(packed).cast(encoder.id_type).tolist() == whole_text_ids(word)
+
+
 def test_report_matches_the_library(spark, small_dir, whole_text_ids):
     library, expected = library_tokenizer(), []
     for doc_id, text in stored(small_dir, "documents", "doc_id", "text"):
