@@ -5,13 +5,11 @@ each once, and joins put the ids back in the words' places. The commonest words,
 fixed budget, are joined by broadcast. That takes every hot key and nearly all occurrences out of
 the shuffle join that serves the rest.
 
-The broadcast joins, of words and of pieces, probe their table with a whole document at a time.
+The broadcast joins, of words and of pieces, probe their table with whole documents at a time.
 Exploding documents to a row per token and regrouping them costs more than all other work together.
 """
 
-import re
 from collections.abc import Callable, Iterator
-from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.batches import map_bytes, small_batches, tuples
+from tablewright.llm.batches import map_bytes, sized_batches, small_batches, tuples
+from tablewright.llm.expressions import or_empty
 from tablewright.llm.rows import materialise, row_key
 from tablewright.llm.tokenizer import SharedTokenizer
-
-# Words end at ASCII white space, and between an ASCII letter and a full stop or comma.
-WORD = r"\S[^\s.,]*+(?:(?<![A-Za-z])[.,][^\s.,]*+)*+"
-_STOP, _COMMA = re.compile(rb"\.(?<=[A-Za-z].)"), re.compile(rb",(?<=[A-Za-z].)")
+from tablewright.llm.words import WORD, in_place_of, split_words
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD = 128
@@ -90,7 +86,7 @@ def _drafts_with_rare_ids(docs: DataFrame, tokenizer: SharedTokenizer, budget: i
     table = materialise(word_table(texts, tokenizer))
     is_common = _frequency_class() >= _lowest_common_class(table.rows, budget)
     entries = table.rows.where(is_common).select(F.col("word").cast("binary"), "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast(dict(tuples(entries.to_batches())))
+    common = docs.sparkSession.sparkContext.broadcast(entries.combine_chunks())
     drafts = _drafts(texts, common, np.dtype(tokenizer.encoder().id_type))
     if entries.num_rows < table.count:
         rare = materialise(_rare_ids(texts, common, table.rows.where(~is_common)))
@@ -101,11 +97,6 @@ def _drafts_with_rare_ids(docs: DataFrame, tokenizer: SharedTokenizer, budget: i
     return drafts.select("key.doc_id", "draft", "rare")
 
 
-def _split(text: bytes) -> list[bytes]:
-    """The matches of ``WORD``, found several times faster than by the pattern."""
-    return _COMMA.sub(b" ,", _STOP.sub(b" .", text)).split()
-
-
 def _frequency_class() -> Column:
     """Eight classes for each doubling of a word's count, so at most about 500 in all."""
     return F.floor(8 * F.log2("count"))
@@ -124,16 +115,39 @@ def _lowest_common_class(table: DataFrame, budget: int) -> float:
     return lowest
 
 
+def _join_common(
+    texts: DataFrame,
+    common: Broadcast,
+    summarise: Callable[[pa.ListArray, pa.BinaryArray], pa.Array],
+    field: str,
+) -> DataFrame:
+    """Left-join the words of each text to the common ones, and keep its ``key`` and one ``field``.
+
+    ``summarise`` makes that field from lists of words and their ids, which are null if rare.
+    """
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(field)])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, "text"):
+            words = split_words(batch["text"].to_pylist())
+            ids = common.value["ids"].take(pc.index_in(words.values, common.value["word"]))
+            summary = summarise(words, ids.combine_chunks())
+            yield pa.record_batch([batch["key"], summary], schema.names)
+
+    return texts.withColumn("text", or_empty("text").cast("binary")).mapInArrow(join, schema)
+
+
 def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
     """For each ``key`` with rare words, the ``rare`` words' ids in order of position."""
 
-    def setup():
-        is_common = common.value.__contains__
-        return lambda text: (list(filterfalse(is_common, _split(text))),)
+    def unmatched(words: pa.ListArray, ids: pa.BinaryArray) -> pa.ListArray:
+        places = np.flatnonzero(ids.is_null())
+        found = words.values.take(places).cast(pa.string())
+        return pa.ListArray.from_arrays(np.searchsorted(places, words.offsets), found)
 
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return (
-        map_bytes(texts, "text", setup, "words array<string>")
+        _join_common(texts, common, unmatched, "words array<string>")
         .select("key", F.posexplode("words").alias("position", "word"))
         .join(rare_words, "word")
         .groupBy("key")
@@ -144,12 +158,11 @@ def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> Dat
 def _drafts(texts: DataFrame, common: Broadcast, id_type: np.dtype) -> DataFrame:
     """Each text's ids with a gap for every rare word, compressed for the shuffle."""
 
-    def setup():
-        compress, ids_of = zstandard.ZstdCompressor(level=1).compress, common.value.get
-        gaps = repeat(b"\xff" * id_type.itemsize)
-        return lambda text: (compress(b"".join(map(ids_of, _split(text), gaps))),)
+    def draft(words: pa.ListArray, ids: pa.BinaryArray) -> pa.BinaryArray:
+        with_gaps = in_place_of(words, ids.fill_null(b"\xff" * id_type.itemsize))
+        return pa.array(map(zstandard.ZstdCompressor(level=1).compress, with_gaps), pa.binary())
 
-    return map_bytes(texts, "text", setup, "draft binary")
+    return _join_common(texts, common, draft, "draft binary")
 
 
 def _encoded_schema(docs: DataFrame) -> StructType:
