@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.rankings import latest_scripts
 from tablewright.course.tables import SQL_DIR, load, open_database, open_store, output_folder
 from tablewright.functions.times import moment
 from tablewright.plans.queries import query_folder
-from tablewright.plans.sandbox import replay_scripts
 from tablewright.plans.scripts import run_scripts
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.sources.parquet import table_paths
@@ -174,15 +172,3 @@ FROM (SELECT 'stale' AS phase, * FROM statement_log WHERE logged_at < '2024-04-0
       UNION SELECT 'fresh', * FROM statement_log)
 GROUP BY ALL
 """
-
-
-def replay_hand_ins(spark: SparkSession, data_dir: str, setup_sql: str = "") -> DataFrame:
-    """Run each learner's latest ``.sql`` hand-ins in a fresh database; one report per script.
-
-    The database is empty unless ``setup_sql`` creates the tables that the exercises assume.
-    """
-    scripts = latest_scripts(spark, data_dir).where(
-        F.col("learner_id").isNotNull() & F.col("file_path").ilike("%.sql")
-    )
-    needed = scripts.select("learner_id", "file_path", "file_id", "body")
-    return replay_scripts(needed, "learner_id", "file_path", "body", setup_sql)
