@@ -1,12 +1,12 @@
 """Models that learn from the course's first months and score what came later.
 
-Each run leaves a folder ``<model>_<id>`` in ``output_dir`` with ``model.json``, for
-``LinearModel.load``, and ``report.json``, the error on the scored rows beside a baseline's.
+Each run leaves a folder ``<model>_<id>`` in ``output_dir`` with the model, for
+``ParallelLines.load`` (durations) or ``LinearModel.load`` (passes), and ``report.json``, the error
+on the scored rows beside a baseline's.
 """
 
 import json
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from tablewright.course.tables import load, output_folder, statements
 from tablewright.functions.numbers import finite
 from tablewright.functions.times import moment
-from tablewright.operators.regression import LinearModel, fit_line, fit_log_odds
+from tablewright.operators.regression import (
+    LinearModel,
+    ParallelLines,
+    fit_log_odds,
+    fit_parallel_lines,
+)
 from tablewright.storage.files import SharedPath
 from tablewright.storage.scratch import stage
 
 logger = logging.getLogger(__name__)
 
-# Rarer commands than this many share the intercept in place of a weight of their own.
-MAX_COMMAND_WEIGHTS = 64
-COMMAND_PREFIX = "command="
-
 # A block counter that overflowed stays at this value and says nothing.
 STUCK_COUNTER = 2**31 - 1
 
@@ -36,7 +37,8 @@ def predict_durations(
 ) -> DataFrame:
     """How long each successful statement ``since`` a date should take, learned from the earlier.
 
-    The model is a line through the logarithms of run time, cost and blocks.
+    The model is a line through the logarithms of run time, cost and blocks, with an offset for
+    every command.
     """
     inputs = ["command_tag", "plan_cost", "blocks_hit", "blocks_read"]
     log = statements(spark, data_dir, "started_at", "error_code", "duration_us", *inputs).where(
@@ -46,30 +48,21 @@ def predict_durations(
     label = F.ln("duration_us")
     training = stage(log.where(is_training).select("duration_us", *inputs), mean=F.avg(label))
 
-    model = LinearModel()
-    if training.count:
-        counts = training.rows.dropna(subset=["command_tag"]).groupBy("command_tag").count()
-        commonest = counts.orderBy(F.desc("count"), "command_tag").take(MAX_COMMAND_WEIGHTS)
-        features = _duration_features(row.command_tag for row in commonest)
-        summable = {name: _on_grid(value) for name, value in features.items()}
-        model = fit_line(training.rows, summable, _on_grid(label))
+    model = fit_parallel_lines(training.rows, _duration_features(), label, "command_tag")
     training.discard()
 
     folder = output_folder(spark, output_dir).new_folder("statement_duration_")
-    model.save(folder / "model.json")
+    model.save(folder)
     predicted = with_predicted_duration(log.where(~is_training), model)
     scored = stage(predicted.select("statement_id", "duration_us", "predicted_us")).rows
     _report(folder, scored, label, F.ln("predicted_us"), training.measures["mean"])
     return scored
 
 
-def with_predicted_duration(rows: DataFrame, model: LinearModel) -> DataFrame:
+def with_predicted_duration(rows: DataFrame, model: ParallelLines) -> DataFrame:
     """Add ``predicted_us`` to rows of the statement log."""
-    weighted = [name for name in model.weights if name.startswith(COMMAND_PREFIX)]
-    score = model.score(_duration_features(name.removeprefix(COMMAND_PREFIX) for name in weighted))
-    return rows.withColumn("predicted_us", score).withColumn(
-        "predicted_us", _bounded_exp(F.col("predicted_us"))
-    )
+    scored = model.with_score(rows, _duration_features(), "predicted_us")
+    return scored.withColumn("predicted_us", _bounded_exp(F.col("predicted_us")))
 
 
 def predict_passes(
@@ -106,14 +99,13 @@ def with_pass_chance(rows: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def _duration_features(commands: Iterable[str]) -> dict[str, Column]:
+def _duration_features() -> dict[str, Column]:
     measured = {
         "log_cost": F.log1p(finite(F.col("plan_cost"))),
         "log_hits": F.log1p(F.nullif(F.col("blocks_hit"), F.lit(STUCK_COUNTER))),
         "log_reads": F.log1p("blocks_read"),
     }
-    is_command = {COMMAND_PREFIX + tag: F.col("command_tag").eqNullSafe(tag) for tag in commands}
-    return _with_missing_flags(measured) | is_command
+    return _with_missing_flags(measured)
 
 
 def _pass_features() -> dict[str, Column]:
@@ -135,11 +127,6 @@ def _with_missing_flags(features: dict[str, Column]) -> dict[str, Column]:
     return filled | {f"no_{name}": value.isNull() for name, value in features.items()}
 
 
-def _on_grid(value: Column) -> Column:
-    """Round to 1/256. Sums of such products are exact, so the fit ignores the order of rows."""
-    return F.rint(value.cast("double") * 256) / 256
-
-
 def _bounded_exp(score: Column) -> Column:
     return F.exp(F.when(F.abs(score) > MAX_LOG, F.signum(score) * MAX_LOG).otherwise(score))
 

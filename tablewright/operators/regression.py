@@ -12,7 +12,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.skew import salted_join
 from tablewright.storage.files import SharedPath
+from tablewright.storage.scratch import stage
 
 # A slight ridge penalty keeps the fit defined when features coincide or separate the labels.
 RIDGE = 1e-4
@@ -41,6 +43,58 @@ class LinearModel:
         return cls(**json.loads(path.read_text()))
 
 
+@dataclass(frozen=True)
+class ParallelLines:
+    """One line, and a table with the ``offset`` from it of every category, however many."""
+
+    line: LinearModel
+    offsets: DataFrame
+
+    def with_score(self, rows: DataFrame, features: Mapping[str, Column], name: str) -> DataFrame:
+        """Add the prediction. A category that was never seen lies on the line itself."""
+        category = self.offsets.columns[0]
+        offsets = self.offsets.toDF(category, "_offset")
+        score = self.line.score(features) + F.coalesce("_offset", F.lit(0.0))
+        joined = salted_join(rows, offsets, [category], "left", null_safe=True)
+        return joined.withColumn(name, score).drop("_offset")
+
+    def save(self, folder: SharedPath) -> None:
+        self.offsets.write.parquet(f"{folder}/offsets")
+        self.line.save(folder / "model.json")
+
+    @classmethod
+    def load(cls, folder: SharedPath) -> ParallelLines:
+        offsets = folder.spark.read.parquet(f"{folder}/offsets")
+        return cls(LinearModel.load(folder / "model.json"), offsets)
+
+
+def fit_parallel_lines(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, category: str
+) -> ParallelLines:
+    """Least squares with an intercept for each value of ``category``, null included.
+
+    The slopes are fitted to each row's distance from its category's means, so the categories
+    never become features. Without rows nothing is learned.
+    """
+    values = {name: _on_grid(value) for name, value in {**features, "_label": label}.items()}
+    examples = rows.select(category, *[value.alias(name) for name, value in values.items()])
+    sums = examples.groupBy(category).agg(
+        F.count("*").alias("_rows"), *[F.sum(name).alias(f"_sum_{name}") for name in values]
+    )
+    groups = stage(sums, **{name: F.sum(f"_sum_{name}") / F.sum("_rows") for name in values})
+    means = {name: F.col(f"_sum_{name}") / F.col("_rows") for name in values}
+    line = LinearModel()
+    if groups.count:
+        centred = {name: F.col(name) - _on_grid(means[name]) for name in values}
+        centred_label = centred.pop("_label")
+        joined = salted_join(examples, groups.rows, [category], "inner", null_safe=True)
+        slopes = fit_line(joined, centred, centred_label).weights
+        explained = sum(slope * groups.measures[name] for name, slope in slopes.items())
+        line = LinearModel(round(groups.measures["_label"] - explained, WEIGHT_DIGITS), slopes)
+    offset = means["_label"] - line.score(means)
+    return ParallelLines(line, groups.rows.select(category, offset.alias("offset")))
+
+
 def fit_line(rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
     """Least squares by the normal equations, in a single pass over non-empty ``rows``."""
     return _fit(LinearRegression(solver="normal", regParam=RIDGE), rows, features, label)
@@ -51,6 +105,11 @@ def fit_log_odds(rows: DataFrame, features: Mapping[str, Column], label: Column)
     return _fit(LogisticRegression(family="binomial", regParam=RIDGE), rows, features, label)
 
 
+def _on_grid(value: Column) -> Column:
+    """Round to 1/256. Sums of such products are exact, so the fit ignores the order of rows."""
+    return F.rint(value.cast("double") * 256) / 256
+
+
 def _fit(estimator, rows: DataFrame, features: Mapping[str, Column], label: Column) -> LinearModel:
     vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
     examples = rows.select(vector.alias("features"), label.cast("double").alias("label"))

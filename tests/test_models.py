@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.course import models
 from tablewright.course.tables import SCHEMAS
-from tablewright.operators.regression import LinearModel
+from tablewright.operators.regression import ParallelLines
 from tablewright.storage.files import SharedPath
 from tests.awkward import awkward_tables, write_tables
 from tests.support import duck, frame, settings
@@ -100,8 +100,20 @@ def test_a_single_training_row_is_enough(spark, tmp_path, job, expected):
 
 def test_a_saved_model_scores_new_rows(spark, small_dir, tmp_path):
     models.predict_durations(spark, small_dir, str(tmp_path))
-    model = LinearModel.load(SharedPath(spark, next(tmp_path.glob("*/model.json"))))
+    model = ParallelLines.load(SharedPath(spark, next(tmp_path.glob("statement_duration_*"))))
     new = [{"command_tag": "VACUUM", "plan_cost": cost} for cost in (1.0, 1000.0, 1e308)]
     scored = models.with_predicted_duration(frame(spark, SCHEMAS["statement_log"], new), model)
     cheap, dear, absurd = [row.predicted_us for row in scored.collect()]
     assert 0 < cheap < dear < absurd < float("inf")
+
+
+def test_the_rarest_of_many_commands_gets_its_own_prediction(spark, tmp_path):
+    calls = [(f"COMMAND {n}", 100) for n in range(199)] * 3 + [("RARE", 90_000)]
+    timed = [(EARLY, *call) for call in calls] + [(LATE, "COMMAND 198", 1), (LATE, "RARE", 1)]
+    log = [
+        {"statement_id": n, "started_at": time, "command_tag": tag, "duration_us": duration}
+        for n, (time, tag, duration) in enumerate(timed)
+    ]
+    scored = models.predict_durations(spark, write_tables(tmp_path, {"statement_log": log}))
+    predicted = [row.predicted_us for row in scored.orderBy("statement_id").collect()]
+    assert predicted == pytest.approx([100, 90_000], rel=0.01)
