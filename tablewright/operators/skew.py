@@ -5,7 +5,7 @@ A small sample steers how work is laid out. It never decides what a result conta
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ MAX_SLICES = 16_384
 MIN_SLICES = 32
 SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
+# Tiles of a crowded join key reach tasks by hash, so they are kept smaller than a slice.
+TILES_PER_SLICE = 4
 
 _SALT, _RIGHT_SALT = "_salt", "_second_salt"
 
@@ -146,7 +148,8 @@ def salted_join(
         hot = hot_keys_for_join(left, right, on, identity)
     keys = list(on)
     if hot:
-        left, right = _salt(left, right, on, hot, identity, _SALT)
+        salts = F.when(hot.contain(on), hot.most_slices).otherwise(1)
+        left, right = _salt(left, right, on, salts, identity, _SALT)
         keys.append(_SALT)
     if not null_safe:
         return left.join(right, keys, how).drop(_SALT)
@@ -162,32 +165,73 @@ def many_to_many_join(
     left_identity: Sequence[str],
     right_identity: Sequence[str],
 ) -> DataFrame:
-    """Inner join whose output stays spread when a key is hot on either side, or on both."""
+    """Inner join whose work stays spread when a key has many rows on either side, or many pairs.
+
+    The pairs of such a key are cut into a grid of tiles of its own size and shape.
+    """
     if is_small(right):
         return spread(left, left_identity).join(right, list(on))
-    keys = list(on)
-    hot_left = find_hot_keys(left, on, left_identity)
-    if hot_right := find_hot_keys(right, on, right_identity):
-        right, left = _salt(right, left, on, hot_right, right_identity, _RIGHT_SALT)
-        keys.append(_RIGHT_SALT)
-    if hot_left:
-        left, right = _salt(left, right, on, hot_left, left_identity, _SALT)
-        keys.append(_SALT)
-    return left.join(right, keys).drop(_SALT, _RIGHT_SALT)
+    grids = _crowded_keys(left, right, on, left_identity, right_identity)
+    if not grids:
+        return left.join(right, list(on))
+
+    def salts(side: int) -> Column:
+        by_hash = F.expr(f"map({', '.join(f'{h}L, {grid[side]}' for h, grid in grids.items())})")
+        return F.when(HotKeys(tuple(grids)).contain(on), by_hash[key_hash(on)]).otherwise(1)
+
+    left, right = _salt(left, right, on, salts(0), left_identity, _SALT)
+    right, left = _salt(right, left, on, salts(1), right_identity, _RIGHT_SALT)
+    keys = [*on, _SALT, _RIGHT_SALT]
+    return spread(left, keys).join(spread(right, keys), keys).drop(_SALT, _RIGHT_SALT)
+
+
+def _crowded_keys(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_identity: Sequence[str],
+    right_identity: Sequence[str],
+) -> dict[int, tuple[int, int]]:
+    """Into how many lots to deal either side of each key whose rows and pairs outweigh a slice."""
+    spark = left.sparkSession
+    rate = min(1.0, sqrt(SAMPLED_ROWS_PER_SLICE / min_slice_rows(spark)))
+    left_sample, right_sample = (
+        sample_by_hash(rows, [*on, *identity], rate).select(key_hash(on), F.lit(is_left))
+        for rows, identity, is_left in ((left, left_identity, True), (right, right_identity, False))
+    )
+    lefts, rights = F.count_if("is_left") / rate, F.count_if(~F.col("is_left")) / rate
+    heaviest = (
+        left_sample.union(right_sample)
+        .toDF("hash", "is_left")
+        .groupBy("hash")
+        .agg(lefts.alias("lefts"), rights.alias("rights"))
+        .rollup("hash")
+        .agg(F.expr("sum(lefts * rights + lefts + rights) work"), F.max("lefts"), F.max("rights"))
+        .orderBy(F.desc("work"), "hash")
+        .limit(slice_budget(spark) + 1)
+    )
+    sizes = {hashed: figures for hashed, *figures in heaviest.collect()}
+    per_slice = slice_size(spark, sizes.pop(None, [0])[0])
+    grids = {}
+    for hashed, (work, left_rows, right_rows) in sizes.items():
+        if work > per_slice:
+            tiles = ceil(TILES_PER_SLICE * work / per_slice)
+            left_lots = min(tiles, ceil(sqrt(tiles * (left_rows + 1) / (right_rows + 1))))
+            grids[hashed] = left_lots, ceil(tiles / left_lots)
+    return grids
 
 
 def _salt(
     dealt: DataFrame,
     copied: DataFrame,
     on: Sequence[str],
-    hot: HotKeys,
+    salts: Column,
     identity: Sequence[str],
     name: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each ``dealt`` row of a hot key one salt, and each ``copied`` row all of them."""
+    """Give each ``dealt`` row one of its key's ``salts``, and each ``copied`` row all."""
     if dealt.select(*on).dtypes != copied.select(*on).dtypes:
         raise TypeError(f"the join keys {list(on)} differ in type between the two sides")
-    salts = F.when(hot.contain(on), hot.most_slices).otherwise(1)
     lot = F.hash(*identity) if identity else F.spark_partition_id()
     return (
         dealt.withColumn(name, F.pmod(lot, salts)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import joins, top
 from tablewright.operators.bags import except_all, intersect_all
 from tablewright.operators.ordering import SortKey, asc, desc, sort_columns
-from tablewright.operators.ranges import Period, overlap_join, range_join
+from tablewright.operators.ranges import Period, overlap_join, overlapping_pairs, range_join
 from tablewright.operators.skew import (
     find_hot_keys,
     hot_keys_for_join,
@@ -208,3 +208,13 @@ def test_tiles_equal_ntile(spark, tiles):
     rows = spark.range(1, 20).selectExpr("id AS size", "explode(sequence(1, id)) AS n")
     native = F.ntile(tiles).over(Window.partitionBy("size").orderBy("n"))
     assert_rows(rows.select(tile(F.col("n"), F.col("size"), tiles) == native).distinct(), [(True,)])
+
+
+def test_the_pairs_of_a_few_thousand_rows_are_shared_among_tasks(spark):
+    rows = [(n, 1, n, n + 9000) for n in range(3000)]
+    sessions = frame(spark, "id long, owner long, opened long, closed long", rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = overlapping_pairs(sessions, Period("id", "opened", "closed"), ["owner"])
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_498_500
+    assert max(sizes) <= sum(sizes) / 4
