@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.course.tables import load
-from tablewright.operators.recursion import connected_groups, follow_chains, transitive_closure
+from tablewright.operators.recursion import (
+    connected_groups,
+    follow_chains,
+    topological_levels,
+    transitive_closure,
+)
 
 
 def mentor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +50,35 @@ FROM paths
 
 
 def restore_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An order in which to create the objects: by ascending ``closure_size``.
+    """An order in which to create the objects: by ascending ``level``.
 
-    That is the number of objects an object needs, itself included, so whatever it needs comes
-    earlier. Only objects that need each other tie; they share their lowest id as ``cycle_id``
-    and must be created together.
+    All that an object needs has a lower level, so one level can be created in parallel. The
+    exception are objects that need each other: they share a level, have their lowest id as
+    ``cycle_id`` and must be created together.
     """
-    links = load(spark, data_dir, "object_deps")
-    needs = transitive_closure(links, "object_id", "needs_id").drop("hops")
-    needed_back = needs.selectExpr("needs_id AS object_id", "object_id AS needs_id", "true AS back")
-    objects = links.select(F.explode(F.array("object_id", "needs_id")).alias("object_id")).dropna()
-    return (
-        needs.join(needed_back, needs.columns, "left")
-        .unionByName(objects, allowMissingColumns=True)
-        .groupBy("object_id")
-        .agg(
-            (F.count_if(F.col("needs_id") != F.col("object_id")) + 1).alias("closure_size"),
-            F.min(F.when(F.col("back"), F.col("needs_id"))).alias("cycle_id"),
-        )
-    )
+    levels = topological_levels(load(spark, data_dir, "object_deps"), "object_id", "needs_id")
+    return levels.withColumnRenamed("node", "object_id")
 
 
 RESTORE_ORDER_SQL = f"""
-WITH needs AS ({DEPENDENCY_CLOSURE_SQL})
-SELECT object_id,
-       (SELECT count(*) + 1 FROM needs n
-        WHERE n.object_id = o.object_id AND n.needs_id <> o.object_id) AS closure_size,
-       (SELECT min(a.needs_id) FROM needs a JOIN needs b ON b.object_id = a.needs_id
-        WHERE a.object_id = o.object_id AND b.needs_id = o.object_id) AS cycle_id
-FROM (SELECT object_id FROM object_deps UNION SELECT needs_id FROM needs) o
+WITH RECURSIVE needs AS ({DEPENDENCY_CLOSURE_SQL}), cycles AS (
+    SELECT a.object_id, min(a.needs_id) AS cycle_id
+    FROM needs a JOIN needs b ON b.object_id = a.needs_id AND b.needs_id = a.object_id
+    GROUP BY ALL
+), objects AS (
+    SELECT *, coalesce(cycle_id, object_id) AS stop
+    FROM (SELECT object_id FROM object_deps UNION SELECT needs_id FROM needs)
+    LEFT JOIN cycles USING (object_id)
+), steps AS (
+    SELECT DISTINCT a.stop, b.stop AS needed
+    FROM object_deps d JOIN objects a USING (object_id) JOIN objects b ON b.object_id = d.needs_id
+    WHERE a.stop <> b.stop
+), depths(stop, depth) AS (
+    SELECT stop, 0 FROM objects
+    UNION
+    SELECT s.stop, depth + 1 FROM depths d JOIN steps s ON s.needed = d.stop
+)
+SELECT object_id, max(depth) AS level, cycle_id FROM objects JOIN depths USING (stop) GROUP BY ALL
 """
 
 

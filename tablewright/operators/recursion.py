@@ -5,6 +5,7 @@ cannot drop repeated rows, so it never ends on a cycle. These operators double t
 each pass instead. Every pass is written to shared storage.
 """
 
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from tablewright.storage.scratch import Staged, stage
 # A closure doubles its reach while sources have at most this many longest paths on average.
 NARROW_FRONTIER = 8
 
+LINK = ("source", "target")
+
 
 def follow_chains(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow ``parent`` from every unique ``node`` to the end of its chain.
@@ -59,6 +62,7 @@ def transitive_closure(links: DataFrame, source: str, target: str) -> DataFrame:
     A shortest path longer than ``reach`` begins with a shortest path of exactly ``reach``
     hops, so only those are extended. Where sources have many of them, their extensions overlap
     heavily, so the pass advances by less than ``reach`` to keep the join near the result's size.
+    A pass writes only the pairs that it adds.
     """
 
     def frontier_size(reach: int) -> dict[str, Column]:
@@ -66,19 +70,125 @@ def transitive_closure(links: DataFrame, source: str, target: str) -> DataFrame:
         return {"paths": F.count(owner), "sources": F.approx_count_distinct(owner)}
 
     direct = links.select(source, target).dropna().distinct().toDF("source", "target")
-    state, reach = stage(direct.withColumn("hops", F.lit(1)), **frontier_size(1)), 1
-    while state.measures["paths"]:
-        affordable = reach * NARROW_FRONTIER * state.measures["sources"] // state.measures["paths"]
-        stride = max(1, min(reach, affordable))
-        frontier = state.rows.where(F.col("hops") == reach).selectExpr("source", "target AS via")
-        onward = state.rows.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
-        longer = _join_staged(state, frontier, onward, "via", "source").select(
-            "source", "target", F.col("hops") + reach
+    newest, reach = stage(direct.withColumn("hops", F.lit(1)), **frontier_size(1)), 1
+    known = newest.rows
+    while newest.measures["paths"]:
+        paths, sources = newest.measures["paths"], newest.measures["sources"]
+        stride = max(1, min(reach, reach * NARROW_FRONTIER * sources // paths))
+        frontier = newest.rows.where(F.col("hops") == reach).selectExpr("source", "target AS via")
+        onward = known.where(F.col("hops") <= stride).withColumnRenamed("source", "via")
+        longer = (
+            _join_staged(newest, frontier, onward, "via", "source")
+            .groupBy("source", "target")
+            .agg((F.min("hops") + reach).alias("hops"))
         )
-        paths = state.rows.union(longer).groupBy("source", "target")
         reach += stride
-        state = _advance(state, paths.agg(F.min("hops").alias("hops")), frontier_size(reach))
-    return state.rows.toDF(source, target, "hops")
+        unknown = longer.join(known, ["source", "target"], "left_anti")
+        newest = stage(unknown, **frontier_size(reach))
+        known = known.union(newest.rows)
+    return known.toDF(source, target, "hops")
+
+
+def find_cycles(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Each ``node`` on a cycle, and the lowest id that it reaches and is reached by: ``cycle_id``.
+
+    The nodes of a cycle agree in the lowest id ahead of them and the lowest behind them, so links
+    between nodes that disagree are cut. Where both ids are the same, they name the cycle. What is
+    left starts over. No table is ever larger than twice the nodes or the links.
+    """
+    remaining = stage(_inner_links(links.select(source, target).toDF("source", "target")))
+    members = [links.select(source, target).toDF("node", "cycle_id").limit(0)]
+    while remaining.count:
+        lowest = _lowest_reached(remaining)
+        ahead, behind = F.max_by("lowest", "forward"), F.min_by("lowest", "forward")
+        ends = lowest.rows.groupBy("node").agg(F.array(ahead, behind).alias("ends"))
+        started = _join_staged(remaining, remaining.rows, ends.toDF("source", "ends"), *LINK)
+        both = _join_staged(remaining, started, ends.toDF("target", "others"), *reversed(LINK))
+        uncut = stage(both.where("ends = others").selectExpr(*LINK, "ends"))
+        lowest.discard()
+        closes = F.col("ends")[0] == F.col("ends")[1]
+        members.append(uncut.rows.where(closes).select("source", F.col("ends")[0]))
+        remaining = _advance(remaining, _inner_links(uncut.rows.where(~closes).select(*LINK)), {})
+    remaining.discard()
+    return reduce(DataFrame.union, members).distinct()
+
+
+def topological_levels(links: DataFrame, source: str, target: str) -> DataFrame:
+    """Each ``node`` with its ``cycle_id``, if any, and a ``level`` above all that it links to.
+
+    The level is the length of the longest path from the node, on which a cycle is a single stop.
+    """
+    cycles = stage(find_cycles(links, source, target)).rows
+    steps = links.select(source, target).toDF(*LINK).dropna()
+    for end, other in (LINK, reversed(LINK)):
+        steps = salted_join(steps, cycles.toDF(end, "cycle_id"), [end], "left", identity=[other])
+        steps = steps.withColumn(end, F.coalesce("cycle_id", end)).drop("cycle_id")
+    levels = _longest_paths(stage(steps.where("source != target").distinct()))
+    nodes = links.select(F.explode(F.array(source, target)).alias("node")).dropna().distinct()
+    stops = nodes.join(cycles, "node", "left").withColumn("source", F.coalesce("cycle_id", "node"))
+    return salted_join(stops, levels, ["source"], "left", identity=["node"]).select(
+        "node", F.coalesce("length", F.lit(0)).alias("level"), "cycle_id"
+    )
+
+
+def _inner_links(links: DataFrame) -> DataFrame:
+    """The distinct links with one before and one after them; no others can lie on a cycle."""
+    links = links.dropna().distinct()
+    inner = links
+    for end, other in (LINK, reversed(LINK)):
+        continued = links.select(F.col(other).alias(end)).distinct()
+        inner = salted_join(inner, continued, [end], "left_semi", identity=[other])
+    return inner.select(*LINK)
+
+
+def _lowest_reached(links: Staged) -> Staged:
+    """The ``lowest`` id that each ``node`` reaches, itself included, ``forward`` and backward.
+
+    A node asks its neighbours and also the lowest node it knows, which shortens long chains.
+    """
+    steps = links.rows.selectExpr("true AS forward", "source AS node", "target AS via").union(
+        links.rows.selectExpr("false", "target", "source")
+    )
+    dead_ends = steps.select("forward", "via", "via")
+    nearest = F.min(F.least("node", "via")).alias("lowest")
+    first = steps.union(dead_ends).groupBy("forward", "node").agg(nearest)
+    state = stage(first, moved=F.count("*"))
+    hot = HotKeys() if links.count <= min_slice_rows(steps.sparkSession) else None
+    while state.measures["moved"]:
+        known = state.rows.select("forward", "node", "lowest")
+        shortcuts = known.selectExpr("forward", "node", "lowest AS via", "lowest AS before")
+        asked = steps.unionByName(shortcuts, allowMissingColumns=True)
+        answers = known.withColumnRenamed("node", "via")
+        lowered = (
+            salted_join(asked, answers, ["forward", "via"], "inner", identity=["node"], hot=hot)
+            .groupBy("forward", "node")
+            .agg(F.min("lowest").alias("lowest"), F.min("before").alias("before"))
+        )
+        state = _advance(state, lowered, {"moved": F.count_if(F.col("lowest") < F.col("before"))})
+    return state
+
+
+def _longest_paths(links: Staged) -> DataFrame:
+    """The ``length`` of the longest path from each ``source`` in a graph without cycles.
+
+    A source keeps its longest path so far, and tries that and each of its links in front of the
+    longest path from where they end. Along a chain this doubles the length with every pass.
+    """
+    direct = links.rows.select(*LINK, F.lit(1).alias("length"))
+    longest = F.max_by("target", "length").alias("target"), F.max("length").alias("length")
+    state = stage(direct.groupBy("source").agg(*longest), total=F.sum("length"))
+    total_before = None
+    while state.measures["total"] != total_before:
+        total_before = state.measures["total"]
+        onward = state.rows.toDF("target", "end", "more")
+        paths = _join_staged(links, direct.union(state.rows), onward, "target", "source", "left")
+        extended = paths.selectExpr(
+            "source", "coalesce(end, target) AS target", "length + coalesce(more, 0) AS length"
+        )
+        best = extended.groupBy("source").agg(*longest)
+        state = _advance(state, best, {"total": F.sum("length")})
+    links.discard()
+    return state.rows.drop("target")
 
 
 def connected_groups(links: DataFrame, source: str, target: str) -> DataFrame:

@@ -55,3 +55,17 @@ def test_a_long_path_is_one_group(spark, passes):
     groups = recursion.connected_groups(frame(spark, LINKS, zip(PATH, PATH[1:])), "a", "b")
     assert_rows(groups, [(node, min(PATH), len(PATH)) for node in PATH])
     assert len(passes) <= 20
+
+
+def test_levels_of_chains_diamonds_and_linked_cycles(spark, passes):
+    chain = [(n + 1, n) for n in range(100, 400)]
+    diamond = [(1, 2), (1, 3), (2, 4), (3, 5), (5, 4)]
+    cycles = [(12, 11), (11, 13), (13, 12), (13, 1), (21, 20), (20, 21), (21, 11), (30, 30)]
+    links = [*chain, *diamond, *cycles, (6, 20), (6, 4), (40, None)]
+    expected = [(n, n - 100, None) for n in range(100, 401)]
+    expected += [(4, 0, None), (2, 1, None), (5, 1, None), (3, 2, None), (1, 3, None)]
+    expected += [(11, 4, 11), (12, 4, 11), (13, 4, 11), (20, 5, 20), (21, 5, 20)]
+    expected += [(6, 6, None), (30, 0, 30), (40, 0, None)]
+    assert_rows(recursion.topological_levels(frame(spark, LINKS, links), "a", "b"), expected)
+    assert max(staged.count for staged in passes) <= 2 * len(expected)
+    assert len(passes) <= 45
