@@ -62,11 +62,11 @@ SELECT grade_id, exercise_id, NULL, NULL FROM gradebook WHERE coalesce(len(test_
 
 
 def statement_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed fields from each statement's JSON details, parsed once per statement."""
-    log = statements(spark, data_dir, "details")
+    """Typed fields from each statement's JSON details. Only those fields are shuffled."""
+    log = load(spark, data_dir, "statement_log", "statement_id", "details")
     document = F.col("document")
     has_cached = F.when(document.isNotNull(), documents.member(document, "$.cached").isNotNull())
-    return documents.with_json_object(log, "details", "document").select(
+    fields = documents.with_json_object(log, "details", "document").select(
         "statement_id",
         document.isNotNull().alias("is_object"),
         documents.string_at(document, "$.plan.node").alias("node"),
@@ -76,6 +76,7 @@ def statement_details(spark: SparkSession, data_dir: str) -> DataFrame:
         documents.boolean_at(document, "$.cached").alias("cached"),
         has_cached.alias("has_cached"),
     )
+    return fields.distinct()
 
 
 STATEMENT_DETAILS_SQL = """

@@ -1,4 +1,8 @@
-"""Strict, typed reading of JSON text. Broken documents give null, never an error."""
+"""Strict, typed reading of JSON text. Broken documents give null, never an error.
+
+Spark's parser also takes for broken what exceeds its limits: numbers of more than 1,000 digits,
+about 1,000 levels of nesting, and names of more than 50,000 characters.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tablewright.course import nested
+from tests.awkward import write_tables
 from tests.support import assert_rows, duck
 
 
@@ -49,3 +50,13 @@ def test_statement_details(spark, data_dir):
 def test_transcripts_are_written_as_compactly_as_python_would(spark, data_dir):
     for _, text in nested.transcripts(spark, data_dir).collect():
         assert text == json.dumps(json.loads(text), separators=(",", ":"), ensure_ascii=False)
+
+
+def test_objects_beyond_the_limits_of_sparks_parser_count_as_broken(spark, tmp_path):
+    def objects(size: int) -> list[str]:
+        values = ["9" * size, "[" * size + "]" * size, json.dumps({"n" * 50 * size: 1})]
+        return [f'{{"a": {value}}}' for value in values]
+
+    log = [{"statement_id": n, "details": d} for n, d in enumerate(objects(900) + objects(1100))]
+    found = nested.statement_details(spark, write_tables(tmp_path, {"statement_log": log}))
+    assert_rows(found.select("statement_id", "is_object"), [(n, n < 3) for n in range(6)])
