@@ -1,4 +1,4 @@
-"""Tables that follow the statement log and the grade changes as they arrive.
+"""Tables that follow statements, hand-ins, grades and grade changes as they arrive.
 
 By default a job backfills its table: the stored feed is delivered to the stream in several
 parts, with a restart after each. With ``live=True`` the feed's own folder is the landing folder
@@ -10,17 +10,24 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.course.maintenance import changed_values, is_valid_change
-from tablewright.course.tables import load, open_store
+from tablewright.course.tables import SCHEMAS, load, open_store
 from tablewright.operators.slicing import highest, row_count, total
 from tablewright.sources.parquet import table_path
 from tablewright.storage.store import TableStore
 from tablewright.streaming.change_feed import ChangeFeed
-from tablewright.streaming.events import Ingest, SlidingTotals, Spells, Summary
-from tablewright.streaming.landing import backfill, drain
+from tablewright.streaming.events import DAY, Ingest, SlidingTotals, Spells
+from tablewright.streaming.landing import Feed, Sink, backfill, drain
+from tablewright.streaming.matching import FirstAnswers, Side
 
-ARRIVAL_TIMES = {"statement_log": "logged_at", "grade_changes": "received_at"}
+ARRIVAL_TIMES = {
+    "statement_log": "logged_at",
+    "grade_changes": "received_at",
+    "script_files": "pushed_at",
+    "gradebook": "graded_at",
+}
 
 
 def log_sink(store: TableStore) -> Ingest:
@@ -34,7 +41,7 @@ def ingest_log(
 ) -> DataFrame:
     """Store every statement exactly once; list them with their ``destination``."""
     store = open_store(spark, data_dir, output_dir)
-    _feed(log_sink(store), data_dir, "statement_log", live)
+    _follow(store, "statements", data_dir, live, statement_log=(log_sink(store), []))
     main = store.read("statements").withColumn("destination", F.lit("main"))
     refused = store.read("statements_quarantine").withColumn("destination", F.lit("quarantine"))
     return main.unionByName(refused).select(
@@ -72,7 +79,8 @@ def error_windows(
     """The rate of failing statements over sliding one-hour windows."""
     store = open_store(spark, data_dir, output_dir)
     columns = ["statement_id", "started_at", "logged_at", "error_code", "duration_us"]
-    _feed(error_window_sink(store), data_dir, "statement_log", live, *columns)
+    sink = error_window_sink(store)
+    _follow(store, sink.table, data_dir, live, statement_log=(sink, columns))
     error_rate = (F.col("failed") / F.col("statements")).alias("error_rate")
     return store.read("error_windows").select(
         "window_start", "window_end", "statements", "failed", error_rate, "max_us"
@@ -108,7 +116,8 @@ def work_spells(
     """Each learner's spells of work, which late statements can extend or join."""
     store = open_store(spark, data_dir, output_dir)
     columns = ["statement_id", "learner_id", "started_at", "logged_at", "error_code"]
-    _feed(work_spell_sink(store), data_dir, "statement_log", live, *columns)
+    sink = work_spell_sink(store)
+    _follow(store, sink.table, data_dir, live, statement_log=(sink, columns))
     return store.read("work_spells").drop("last_date")
 
 
@@ -133,6 +142,7 @@ def grade_feed(store: TableStore) -> ChangeFeed:
     return ChangeFeed(
         store,
         "current_grades",
+        change_schema=StructType.fromDDL(SCHEMAS["grade_changes"]),
         key="grade_id",
         time="changed_at",
         change_id="change_id",
@@ -148,7 +158,7 @@ def current_grades(
     """The gradebook after all changes, in whatever order they arrived."""
     feed = grade_feed(open_store(spark, data_dir, output_dir))
     feed.start_from(load(spark, data_dir, "gradebook"))
-    _feed(feed, data_dir, "grade_changes", live)
+    _follow(feed.store, feed.table, data_dir, live, grade_changes=(feed, []))
     return feed.read()
 
 
@@ -164,16 +174,54 @@ SELECT grade_id, learner_id, exercise_id, points, status, changed_at FROM latest
 """
 
 
-def _feed(
-    sink: Ingest | Summary | ChangeFeed, data_dir: str, feed: str, live: bool, *columns: str
+def grading_matcher(store: TableStore) -> FirstAnswers:
+    """Keeps each hand-in with the first grade that followed it within a week."""
+    return FirstAnswers(
+        store,
+        "grading_waits",
+        keys=["learner_id", "exercise_id"],
+        request=Side("file_id", "pushed_at"),
+        answer=Side("grade_id", "graded_at"),
+        max_wait=timedelta(weeks=1),
+    )
+
+
+def grading_waits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+) -> DataFrame:
+    """How long each hand-in waited for a grade; null if none came within a week."""
+    waits = grading_matcher(open_store(spark, data_dir, output_dir))
+    hand_ins = waits.take_requests, [*waits.request, *waits.keys]
+    grades = waits.take_answers, [*waits.answer, *waits.keys]
+    _follow(waits.store, waits.table, data_dir, live, gradebook=grades, script_files=hand_ins)
+    return waits.store.read(waits.table).drop(DAY)
+
+
+GRADING_WAITS_SQL = """
+SELECT file_id, s.learner_id, s.exercise_id, pushed_at, grade_id,
+       epoch_us(graded_at) - epoch_us(pushed_at) AS wait_us
+FROM script_files s
+LEFT JOIN gradebook g ON g.learner_id = s.learner_id AND g.exercise_id = s.exercise_id
+                     AND graded_at BETWEEN pushed_at AND pushed_at + INTERVAL 168 HOUR
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY graded_at, grade_id) = 1
+"""
+
+
+def _follow(
+    store: TableStore, target: str, data_dir: str, live: bool, **inputs: tuple[Sink, list[str]]
 ) -> None:
-    spark = sink.store.spark
-    rows = load(spark, data_dir, feed, *columns)
+    """Stream the listed columns, by default all, of each input table to its sink."""
+    feeds = {
+        table: Feed(load(store.spark, data_dir, table, *columns), ARRIVAL_TIMES[table], sink)
+        for table, (sink, columns) in inputs.items()
+    }
     if live:
-        progress = f"{sink.store.location}/_progress/{sink.table}"
-        drain(spark, table_path(data_dir, feed), rows.schema, sink, progress)
+        for table, feed in feeds.items():
+            progress = f"{store.location}/_progress/{target}/{table}"
+            drain(store.spark, table_path(data_dir, table), feed.rows.schema, feed.sink, progress)
     else:
-        backfill(rows, ARRIVAL_TIMES[feed], sink)
+        backfill(*feeds.values())
+    store.vacuum()
 
 
 def _failures() -> Column:

@@ -7,12 +7,13 @@ Only an export of one column writes a marker for null, because readers skip empt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.storage.files import Location, OwnFolder, SharedPath
+from tablewright.storage.files import Location, SharedPath
 from tablewright.storage.journal import Journal
 
 # A file with line breaks inside fields is read by a single task, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+_PREFIX = "export_"
 _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -33,7 +34,6 @@ class CsvExport:
     def __init__(self, spark: SparkSession, location: Location):
         self.location = SharedPath(spark, location)
         self._journal = Journal(self.location / "_published")
-        self._own_folder: OwnFolder | None = None
 
     @property
     def folder(self) -> SharedPath:
@@ -45,16 +45,22 @@ class CsvExport:
     def write(self, rows: DataFrame) -> None:
         """Replace the export once the new files are complete.
 
-        The files it replaces are removed if this object wrote them, and otherwise left behind.
+        The files it replaces are removed if this process wrote them. Those of an earlier process
+        stay for their owner to remove; ``unused_folders`` lists them.
         """
-        folder = self.location.new_folder("export_")
+        replaced = self.folder.if_own() if self._journal.record else None
+        folder = self.location.new_folder(_PREFIX)
         null = _null_marker(folder) if len(rows.columns) == 1 else ""
         writer = rows.write.options(**_FORMAT, nullValue=null, maxRecordsPerFile=ROWS_PER_FILE)
         writer.mode("append").csv(str(folder))
         self._journal.commit({"folder": folder.name, "schema": rows.schema.jsonValue()})
-        if self._own_folder:
-            self._own_folder.remove()
-        self._own_folder = folder
+        if replaced:
+            replaced.remove()
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and failed exports that are still there."""
+        exports = [name for name in self.location.names() if name.startswith(_PREFIX)]
+        return [f"{self.location}/{name}" for name in exports if name != self.folder.name]
 
     def read(self) -> DataFrame:
         """Load the current export under the schema it was written with."""

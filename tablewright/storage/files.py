@@ -8,6 +8,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: dict[str, OwnFolder] = {}
+
 
 class SharedPath:
     """A file or folder on HDFS, an object store or a local disk. It cannot delete anything."""
@@ -32,6 +34,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -58,8 +63,13 @@ class SharedPath:
         """Make an empty folder inside this one, under a name nobody else has."""
         folder = OwnFolder(self.spark, f"{self}/{prefix}{uuid.uuid4().hex}")
         folder.make_folder()
+        _made_in_this_run[str(folder)] = folder
         return folder
 
+    def if_own(self) -> OwnFolder | None:
+        """This folder as ``new_folder`` returned it, if that happened in the present process."""
+        return _made_in_this_run.get(str(self))
+
 
 Location = str | os.PathLike | SharedPath
 
@@ -69,8 +79,9 @@ class OwnFolder(SharedPath):
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        _made_in_this_run.pop(str(self), None)
 
-    def move_into(self, parent: SharedPath) -> None:
-        parent.make_folder()
-        if not self._system.rename(self._path, (parent / self.name)._path):
-            raise OSError(f"could not move {self} into {parent}")
+    def move(self, source: str, target: str) -> None:
+        """Move something from one place inside this folder to another."""
+        if not self._system.rename((self / source)._path, (self / target)._path):
+            raise OSError(f"could not move {source} to {target} in {self}")

@@ -1,6 +1,10 @@
 """Loading a day-partitioned table in increments that may overlap and come late."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.operators.joins import without_known_keys
 from tablewright.storage.store import Append, TableStore
@@ -27,3 +31,16 @@ def load_increment(
 ) -> None:
     """Append the rows that the table lacks. No stored file is rewritten."""
     store.publish(unseen_part(store, table, rows, key, day_column))
+
+
+def days_of(day: Column) -> Column:
+    """Aggregate: the distinct dates, which the calendar bounds, as one text for ``as_dates``."""
+    return F.array_join(F.collect_set(day).cast("array<string>"), " ")
+
+
+def as_dates(days: str) -> set[date]:
+    return set(map(date.fromisoformat, days.split()))
+
+
+def days_near(days: Iterable[date], before: int, after: int) -> set[date]:
+    return {day + timedelta(offset) for day in days for offset in range(-before, after + 1)}

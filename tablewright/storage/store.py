@@ -64,10 +64,10 @@ class TableStore:
         self._own_folders: list[OwnFolder] = []
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._tables or table in self._views
 
     def names(self) -> list[str]:
-        return sorted(self._tables)
+        return sorted(self._tables | self._views)
 
     def note(self, name: str, default: object = None) -> object:
         """A value that was published together with some tables."""
@@ -89,10 +89,17 @@ class TableStore:
         return {_day_of(path) for path in set(self.state(table)) ^ set(earlier_state)}
 
     def read(self, table: str, days: Collection[date] | None = None) -> DataFrame:
-        """A table's rows. With ``days``, other partitions are not even listed."""
+        """A table's or view's rows. With ``days``, a table's other days are not even listed."""
+        if table in self._views:
+            return self.query(self._views[table])
         paths = [path for path in self.state(table) if days is None or _day_of(path) in days]
         return self._read(table, paths)
 
+    def query(self, sql: str) -> DataFrame:
+        """Run SQL that names the store's tables and views in braces, as in ``FROM {grades}``."""
+        used = {name: self.read(name) for name in self.names() if f"{{{name}}}" in sql}
+        return self.spark.sql(sql, **used)
+
     def replace(self, table: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Publish ``rows``, which may derive from the table itself, and return them as stored."""
         self.publish(Replace(table, rows, day_column))
@@ -118,8 +125,13 @@ class TableStore:
             paths = self._paths_without(table, files) + self._write(successors)
             self._commit({table: entry | {"paths": paths}})
 
-    def publish(self, *changes: Append | Replace, notes: dict | None = None) -> None:
-        """Write every change, then make them and ``notes`` visible in one step."""
+    def publish(
+        self, *changes: Append | Replace, notes: dict | None = None, views: dict | None = None
+    ) -> None:
+        """Write every change, then make them, ``notes`` and ``views`` visible in one step.
+
+        A view is a name for SQL of the kind that ``query`` takes, and is read like a table.
+        """
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a table can take only one change at a time")
         kept = [self._what_stays(change) for change in changes]
@@ -128,7 +140,7 @@ class TableStore:
             change.table: entry | {"paths": entry["paths"] + paths}
             for change, entry, paths in zip(changes, kept, written)
         }
-        self._commit(entries, notes)
+        self._commit(entries, notes, views)
 
     def compact(self, table: str, max_writes: int = 32) -> None:
         """Rewrite each day, or an unpartitioned table, that is spread over too many writes."""
@@ -141,7 +153,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders of replaced states and failed writes, from this run or any earlier one."""
         unused = []
-        for table in self.names():
+        for table in sorted(self._tables):
             used = {_write_of(path) for path in self.state(table)}
             root = self.location / table
             unused += [f"{root}/{name}" for name in root.names() if name not in used]
@@ -159,14 +171,19 @@ class TableStore:
     def _tables(self) -> dict:
         return self._journal.record.get("tables", {})
 
+    @property
+    def _views(self) -> dict:
+        return self._journal.record.get("views", {})
+
     def _entry(self, table: str) -> dict:
-        if table not in self:
-            raise LookupError(f"no table {table!r} in {self.location}; it has {self.names()}")
+        if table not in self._tables:
+            known = sorted(self._tables)
+            raise LookupError(f"no table {table!r} in {self.location}; it has {known}")
         return self._tables[table]
 
-    def _commit(self, entries: dict, notes: dict | None = None) -> None:
-        all_notes = self._journal.record.get("notes", {}) | (notes or {})
-        self._journal.commit({"tables": self._tables | entries, "notes": all_notes})
+    def _commit(self, entries: dict, notes: dict | None = None, views: dict | None = None) -> None:
+        record, added = self._journal.record, {"tables": entries, "notes": notes, "views": views}
+        self._journal.commit({part: record.get(part, {}) | (added[part] or {}) for part in added})
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])

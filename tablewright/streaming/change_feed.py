@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.operators.ordering import desc
 from tablewright.operators.top import first_per_group
@@ -21,14 +22,15 @@ class ChangeFeed:
     """A sink under which each ``key`` follows its last change by ``time``, then ``change_id``.
 
     Rewriting a large table for every batch would cost far more than the batch. So the table is
-    stored as ``<table>_settled`` and ``<table>_pending``, which ``read`` combines. Changes are
-    appended to the second and folded into the first when enough have gathered. Rows keep their
-    version and deletes leave a marker, so neither an older nor a repeated change has any effect.
+    stored as ``<table>_settled`` and ``<table>_pending``, which the view ``table`` combines.
+    Changes are appended to the second and folded into the first when enough have gathered. Rows
+    keep their version and deletes leave a marker, so an older or repeated change has no effect.
     Changes that are not ``is_valid`` go to ``<table>_quarantine``, once each.
     """
 
     store: TableStore
     table: str
+    change_schema: StructType
     key: str
     time: str
     change_id: str
@@ -38,29 +40,29 @@ class ChangeFeed:
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table unless it exists. Any change outranks these rows."""
-        if self._settled not in self.store:
-            self.store.replace(self._settled, rows.select(self.key, *self.values))
+        if self.table in self.store:
+            return
+        change = F.lit(None).cast(self.change_schema).alias("change")
+        nothing = self._versioned(rows.sparkSession.range(0).select(change).select("change.*"))
+        start = nothing.unionByName(rows.select(self.key, *self.values), allowMissingColumns=True)
+        current = f"""
+            SELECT * EXCEPT ({_VERSION}, {_DELETED}) FROM ({self._latest_versions()})
+            WHERE {_DELETED} IS NOT TRUE
+        """
+        parts = Replace(self._settled, start), Replace(self._pending, nothing)
+        self.store.publish(*parts, views={self.table: current})
 
     def read(self) -> DataFrame:
         """The table with every change so far applied."""
-        rows = self._with_pending()
-        if _DELETED in rows.columns:
-            rows = rows.where(~F.col(_DELETED).eqNullSafe(True))
-        return rows.select(self.key, *self.values)
+        return self.store.read(self.table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         valid = self.is_valid.eqNullSafe(True) & F.col(self.key).isNotNull()
-        accepted = batch.where(valid).select(
-            self.key,
-            *[value.alias(name) for name, value in self.values.items()],
-            F.struct(self.time, self.change_id).alias(_VERSION),
-            self.is_delete.alias(_DELETED),
-        )
         quarantine = f"{self.table}_quarantine"
         rejected = batch.where(~valid).distinct()
         if quarantine in self.store:
             rejected = rejected.join(self.store.read(quarantine), self.change_id, "left_anti")
-        latest = self._latest(accepted)
+        latest = first_per_group(self._versioned(batch.where(valid)), [self.key], [desc(_VERSION)])
         self.store.publish(Append(self._pending, latest), Append(quarantine, rejected))
         self._fold_if_due()
         self.store.compact(self._pending)
@@ -74,24 +76,30 @@ class ChangeFeed:
     def _pending(self) -> str:
         return f"{self.table}_pending"
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, [self.key], [desc(_VERSION)])
+    def _versioned(self, changes: DataFrame) -> DataFrame:
+        return changes.select(
+            self.key,
+            *[value.alias(name) for name, value in self.values.items()],
+            F.struct(self.time, self.change_id).alias(_VERSION),
+            self.is_delete.alias(_DELETED),
+        )
 
-    def _with_pending(self) -> DataFrame:
-        """The latest version of every key. Only rows with a pending change are compared."""
-        stored = self.store.read(self._settled)
-        if self._pending not in self.store:
-            return stored
-        pending = self.store.read(self._pending)
-        contested = stored.join(pending, self.key, "left_semi")
-        winners = self._latest(pending.unionByName(contested, allowMissingColumns=True))
-        untouched = stored.join(pending, self.key, "left_anti")
-        return winners.unionByName(untouched, allowMissingColumns=True)
+    def _latest_versions(self) -> str:
+        """SQL for the latest version of every key. Only rows with a pending change are compared."""
+        settled, pending, key = f"{{{self._settled}}}", f"{{{self._pending}}}", f"`{self.key}`"
+        return f"""
+            SELECT * EXCEPT (_place)
+            FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_VERSION} DESC) _place
+                  FROM (SELECT * FROM {pending}
+                        UNION ALL SELECT * FROM {settled} SEMI JOIN {pending} USING ({key})))
+            WHERE _place = 1
+            UNION ALL SELECT * FROM {settled} ANTI JOIN {pending} USING ({key})
+        """
 
     def _fold_if_due(self) -> None:
         pending = self.store.read(self._pending)
         if pending.count() > FOLD_SHARE * self.store.read(self._settled).count():
             self.store.publish(
-                Replace(self._settled, self._with_pending()),
+                Replace(self._settled, self.store.query(self._latest_versions())),
                 Replace(self._pending, pending.limit(0)),
             )

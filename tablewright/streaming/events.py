@@ -19,11 +19,12 @@ from tablewright.functions.times import floor_time
 from tablewright.operators.slicing import Fold
 from tablewright.operators.timelines import merge_spells
 from tablewright.parallel import run_together
-from tablewright.storage.increments import unseen_part
-from tablewright.storage.scratch import stage
-from tablewright.storage.store import Replace, TableStore
+from tablewright.storage.increments import as_dates, days_near, days_of, unseen_part
+from tablewright.storage.scratch import Staged, stage
+from tablewright.storage.store import Append, Replace, TableStore
 
 DAY = "event_date"
+_NEW_EVENTS = "_new_events"
 
 
 @dataclass
@@ -62,18 +63,16 @@ class Summary(ABC):
         seen = f"{self.table}_seen"
         dated = batch.withColumn(DAY, F.col(self.time).cast("date"))
         unseen = unseen_part(self.store, seen, dated, self.key, DAY)
-        new = stage(unseen.rows, first_day=F.min(DAY))
+        new = stage(unseen.rows, days=days_of(F.col(DAY)))
         if new.count or self.table not in self.store:
-            self.store.publish(
-                replace(unseen, rows=new.rows.select(self.key, DAY)),
-                self.updated(new.rows, new.measures["first_day"]),
-            )
+            keys = replace(unseen, rows=new.rows.select(self.key, DAY))
+            self.fold(new.rows, as_dates(new.measures["days"]), keys)
             self.store.compact(seen)
         new.discard()
 
     @abstractmethod
-    def updated(self, events: DataFrame, first_day: date) -> Replace:
-        """The change to ``table`` for new ``events``, none of them before ``first_day``."""
+    def fold(self, events: DataFrame, days: set[date], keys: Append) -> None:
+        """Publish the effect of new ``events``, which fall on ``days``, with their ``keys``."""
 
 
 @dataclass
@@ -92,7 +91,7 @@ class SlidingTotals(Summary):
         if self.length % self.slide:
             raise ValueError("the length of a window must be a whole number of slides")
 
-    def updated(self, events: DataFrame, first_day: date) -> Replace:
+    def fold(self, events: DataFrame, days: set[date], keys: Append) -> None:
         slides = events.groupBy(floor_time(F.col(self.time), self.slide).alias("slide")).agg(
             *[fold.aggregate(fold.value).alias(name) for name, fold in self.totals.items()]
         )
@@ -109,33 +108,57 @@ class SlidingTotals(Summary):
         merged = windows.groupBy("window_start", "window_end").agg(
             *[fold.aggregate(F.col(name)).alias(name) for name, fold in self.totals.items()]
         )
-        return Replace(self.table, merged)
+        self.store.publish(keys, Replace(self.table, merged))
 
 
 @dataclass
 class Spells(Summary):
     """Keeps the runs of each group's events that no pause longer than ``max_gap`` divides.
 
-    Spells are partitioned by the day they end. Those that ended before a batch's earliest
-    event could touch them are neither read nor rewritten. Events without a group are ignored.
+    Spells are partitioned by the day they end. A batch reads only the days on which a spell near
+    its events can end, merges only the spells of its own groups, and rewrites only the days that
+    lose a spell. Events without a group are ignored.
     """
 
     group_by: Sequence[str]
     max_gap: timedelta
     sums: Mapping[str, Column]
 
-    def updated(self, events: DataFrame, first_day: date) -> Replace:
+    def fold(self, events: DataFrame, days: set[date], keys: Append) -> None:
         spells = events.dropna(subset=list(self.group_by)).select(
             *self.group_by,
             F.col(self.time).alias("first_at"),
             F.col(self.time).alias("last_at"),
             *[value.alias(name) for name, value in self.sums.items()],
+            F.lit(1).alias(_NEW_EVENTS),
         )
-        reopened = set()
+        note = f"most days in one of {self.table}"
+        longest, stored = self.store.note(note, 0), None
         if self.table in self.store:
-            reach = self.max_gap + timedelta(days=1)
-            reopened = {day for day in self.store.days(self.table) if first_day - day < reach}
-            spells = spells.unionByName(self.store.read(self.table, reopened).drop("last_date"))
-        merged = merge_spells(spells, self.group_by, self.max_gap, list(self.sums))
-        dated = merged.withColumn("last_date", F.col("last_at").cast("date"))
-        return Replace(self.table, dated, "last_date", reopened)
+            reach = self.max_gap.days + 1
+            nearby = self.store.read(self.table, days_near(days, reach, reach + longest))
+            groups = spells.select(*self.group_by).distinct()
+            stored = nearby.join(groups, groups.columns, "left_semi")
+            spells = spells.unionByName(stored.drop("last_date"), allowMissingColumns=True)
+        first_day, last_day = (F.col(time).cast("date") for time in ("first_at", "last_at"))
+        merged = stage(
+            merge_spells(spells, self.group_by, self.max_gap, [*self.sums, _NEW_EVENTS]),
+            longest=F.max(F.datediff(last_day, first_day)),
+        )
+        notes = {note: max(longest, merged.measures["longest"] or 0)}
+        self.store.publish(keys, self._change(merged, stored), notes=notes)
+        self.store.compact(self.table)
+        merged.discard()
+
+    def _change(self, merged: Staged, stored: DataFrame | None) -> Replace:
+        """Add the spells that hold new events, in place of the stored ones that went into them."""
+        is_new = F.col(_NEW_EVENTS).isNotNull()
+        grown = merged.rows.where(is_new).drop(_NEW_EVENTS)
+        grown = grown.withColumn("last_date", F.col("last_at").cast("date"))
+        if stored is None:
+            return Replace(self.table, grown, "last_date")
+        identity = [*self.group_by, "first_at"]
+        absorbed = stored.join(merged.rows.where(~is_new), identity, "left_anti")
+        days = as_dates(absorbed.agg(days_of(F.col("last_date"))).first()[0])
+        others = self.store.read(self.table, days).join(absorbed, identity, "left_anti")
+        return Replace(self.table, grown.unionByName(others), "last_date", days)

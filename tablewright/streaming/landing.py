@@ -1,14 +1,15 @@
 """Streaming from a landing folder into which Parquet files keep arriving."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.times import epoch_micros, from_epoch_micros
-from tablewright.parallel import run_together
+from tablewright.functions.numbers import quotient
+from tablewright.functions.times import epoch_micros
 from tablewright.storage.scratch import work_folder
 
 # What ``foreachBatch`` calls with each batch and its number.
@@ -17,6 +18,14 @@ Sink = Callable[[DataFrame, int], None]
 MAX_FILES_PER_BATCH = 10_000
 
 
+class Feed(NamedTuple):
+    """Stored ``rows`` for a ``sink``, and the column that tells when each once arrived."""
+
+    rows: DataFrame
+    arrived_at: str
+    sink: Sink
+
+
 def drain(spark: SparkSession, landing: str, schema: StructType, sink: Sink, progress: str) -> None:
     """Give ``sink`` every file that has landed since the saved ``progress``, then stop."""
     stream = spark.readStream.schema(schema).options(
@@ -30,27 +39,33 @@ def drain(spark: SparkSession, landing: str, schema: StructType, sink: Sink, pro
         query.stop()
 
 
-def backfill(rows: DataFrame, arrived_at: str, sink: Sink, deliveries: int = 3) -> None:
-    """Feed a stored table through a stream in the order in which its rows once arrived.
+def backfill(*feeds: Feed, deliveries: int = 3) -> None:
+    """Send stored tables through streams in the order in which their rows once arrived.
 
-    The span of the non-null ``arrived_at`` is cut into ``deliveries``. After each one has
-    landed in a work folder, the stream restarts from its saved progress and drains it.
+    Each feed's span of arrival times is cut into ``deliveries``; rows without a time come first.
+    The feeds take turns: one delivery lands in a work folder, and its stream restarts from its
+    saved progress and drains it.
     """
-    spark = rows.sparkSession
-    arrival = F.col(arrived_at)
-    span = rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival)))
-    first, last = span.toDF("first", "last").fillna(0).first()
-    width = (last - first) // deliveries + 1
-    folder = work_folder(spark, "backfill")
-    parcels = [folder.new_folder("delivery_") for _ in range(deliveries)]
+    for _ in zip_longest(*[_deliver(feed, deliveries) for feed in feeds]):
+        pass
 
-    def pack(number: int) -> None:
-        start, end = (from_epoch_micros(F.lit(first + n * width)) for n in (number, number + 1))
-        part = rows.where((arrival >= start) & (arrival < end))
-        part.write.mode("append").parquet(str(parcels[number]))
 
-    run_together(spark, [partial(pack, number) for number in range(deliveries)])
+def _deliver(feed: Feed, deliveries: int) -> Iterator[None]:
+    """Pack all deliveries in one pass, and pause after each has been drained."""
+    spark, arrival = feed.rows.sparkSession, F.col(feed.arrived_at)
+    span = feed.rows.agg(epoch_micros(F.min(arrival)), epoch_micros(F.max(arrival)))
+    first, last = span.toDF("first", "last").fillna(0).first()
+    number = quotient(epoch_micros(arrival) - first, F.lit((last - first) // deliveries + 1))
+    folder = work_folder(spark, "backfill")
+    numbered = feed.rows.withColumn("delivery_no", F.coalesce(number, F.lit(0)))
+    numbered.write.partitionBy("delivery_no").parquet(f"{folder}/packed")
+    packed = (folder / "packed").names()
+    parcels = [name for n in range(deliveries) if (name := f"delivery_no={n}") in packed]
+    if not parcels:
+        feed.sink(feed.rows, 0)
+    (folder / "landing").make_folder()
     for parcel in parcels:
-        parcel.move_into(folder / "landing")
-        drain(spark, f"{folder}/landing", rows.schema, sink, f"{folder}/progress")
+        folder.move(f"packed/{parcel}", f"landing/{parcel}")
+        drain(spark, f"{folder}/landing", feed.rows.schema, feed.sink, f"{folder}/progress")
+        yield
     folder.remove()

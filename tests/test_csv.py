@@ -9,6 +9,8 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
+from tablewright.course.coursework import publish_gradebook
+from tablewright.course.transfers import export_grades
 from tablewright.schemas import SchemaError
 from tablewright.sources.csv_export import CsvExport
 from tablewright.sources.csv_load import load_lines, parse_lines, read_lines
@@ -79,3 +81,19 @@ def test_every_type_is_loaded_strictly_and_the_rest_quarantined(spark, store):
 def test_nested_types_are_refused(spark):
     with pytest.raises(SchemaError, match="array<int>"):
         parse_lines(frame(spark, "raw_line string", []), StructType.fromDDL("a array<int>"))
+
+
+@pytest.mark.parametrize("job", [export_grades, publish_gradebook])
+def test_running_a_job_again_leaves_one_export(spark, small_dir, tmp_path, job):
+    for _ in range(2):
+        job(spark, small_dir, str(tmp_path))
+    assert len({path.parent for path in tmp_path.rglob("*.csv")}) == 1
+
+
+def test_an_export_of_another_process_is_listed_and_not_removed(spark, tmp_path):
+    (tmp_path / "export_earlier").mkdir()
+    (tmp_path / "_published").mkdir()
+    (tmp_path / "_published" / "000000000001.json").write_text('{"folder": "export_earlier"}')
+    export = CsvExport(spark, tmp_path)
+    export.write(spark.range(1))
+    assert list(map(local_path, export.unused_folders())) == [tmp_path / "export_earlier"]

@@ -1,6 +1,6 @@
 """Sinks give the same tables whatever the batch borders, repeats, crashes and restarts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.course import streams
 from tablewright.course.tables import SCHEMAS
+from tablewright.plans.queries import query_store
 from tablewright.storage.journal import Journal
+from tablewright.storage.store import TableStore
 from tablewright.streaming import change_feed
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows, frame
@@ -81,9 +83,47 @@ def test_an_older_change_never_wins(spark, store, monkeypatch, fold_share):
         rows = [dict(zip(names, row), changed_at=datetime(2024, 1, day)) for row in changes]
         feed(frame(spark, SCHEMAS["grade_changes"], rows), 0)
         assert_rows(feed.read().select("grade_id", "points"), [(2, 90), (3, None)])
+        by_name = "SELECT grade_id, points FROM current_grades"
+        assert_rows(query_store(TableStore(spark, store.location), by_name), [(2, 90), (3, None)])
 
     newer = [(1, 1, "delete", None), (2, 2, "upsert", 90), (3, 3, "erase", None)]
     deliver(9, *newer)
     deliver(5, (4, 1, "upsert", 10), (5, 2, "delete", None))
     deliver(9, *newer)
     assert_rows(store.read("current_grades_quarantine").select("change_id"), [(3,)])
+
+
+def test_a_months_late_statement_leaves_later_days_untouched(spark, store):
+    def deliver(first_id: int, *times: datetime) -> None:
+        numbered = enumerate(times, first_id)
+        rows = [{"statement_id": n, "learner_id": 1, "started_at": at} for n, at in numbered]
+        streams.work_spell_sink(store)(frame(spark, SCHEMAS["statement_log"], rows), 0)
+
+    four_days = [datetime(2024, 1, 1) + timedelta(minutes=30 * n) for n in range(193)]
+    later = [datetime(2024, 1, 6), datetime(2024, 3, 1), datetime(2024, 5, 1)]
+    deliver(0, *four_days, *later)
+    before = store.state("work_spells")
+    deliver(1000, datetime(2024, 1, 1, 0, 10))
+    assert store.changed_days("work_spells", before) == {four_days[-1].date()}
+    spells = store.read("work_spells").select("first_at", "statements")
+    assert_rows(spells, [(four_days[0], 194), *[(time, 1) for time in later]])
+
+
+@pytest.mark.parametrize("order", ["HABH", "ABHA", "BHAB"])
+def test_hand_ins_get_their_first_grade_in_any_order_of_arrival(spark, store, order):
+    start, week, tick = datetime(2024, 3, 9, 23), timedelta(weeks=1), timedelta(microseconds=1)
+    hand_ins = [(1, 1, 1, start), (2, 1, 1, start - tick), (3, 2, 1, start), (4, None, 1, start)]
+    batches = {
+        "A": [(11, 1, 1, start + week), (12, 2, 1, start + tick), (13, None, 1, start)],
+        "B": [(10, 1, 1, start + week), (14, 2, 1, start), (15, 2, 1, start - tick)],
+    }
+    waits, pair = streams.grading_matcher(store), "learner_id long, exercise_id long"
+    for batch in order:
+        if batch == "H":
+            schema = f"file_id long, {pair}, pushed_at timestamp_ntz"
+            waits.take_requests(frame(spark, schema, hand_ins), 0)
+        else:
+            schema = f"grade_id long, {pair}, graded_at timestamp_ntz"
+            waits.take_answers(frame(spark, schema, [*batches[batch], (9, 1, 1, None)]), 0)
+    found = store.read("grading_waits").select("file_id", "grade_id", "wait_us")
+    assert_rows(found, [(1, 10, week // tick), (2, None, None), (3, 14, 0), (4, None, None)])
