@@ -7,13 +7,14 @@ never from data.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import runs_on_one_machine
@@ -57,27 +58,35 @@ def read_table(
     split_on: str,
     key: str,
     slices: int = DEFAULT_CONNECTIONS,
+    since: tuple[str, datetime] | None = None,
 ) -> DataFrame:
     """Read every row once, in about ``slices`` parallel ranges of the integer ``split_on``.
 
     The ranges hold about equally many rows. A value that outweighs a whole slice, null
     included, is read in several ranges of the integer ``key``. The slices are separate
     transactions, so the table must not change meanwhile.
+
+    ``since`` names a timestamp column and a time; earlier rows never leave the database.
     """
     with _connect(spark, connection) as database:
         split = database.quote(split_on)
-        [(count,)] = database.integers(f"SELECT COUNT(*) FROM {table}")
+        wanted = "1 = 1"
+        if since:
+            wanted = f"{database.quote(since[0])} >= CAST('{since[1].isoformat(' ')}' AS TIMESTAMP)"
+        rows = f"FROM {table} WHERE {wanted}"
+        [(count,)] = database.integers(f"SELECT COUNT(*) {rows}")
         share = count // slices + 1
         heavy = [
             f"{split} IS NULL" if value is None else f"{split} = {value}"
             for (value,) in database.integers(
-                f"SELECT {split} FROM {table} GROUP BY {split} HAVING COUNT(*) > {share}"
+                f"SELECT {split} {rows} GROUP BY {split} HAVING COUNT(*) > {share}"
             )
         ]
         light = f"CASE WHEN {' OR '.join(heavy)} THEN 0 ELSE 1 END = 1" if heavy else "1 = 1"
-        predicates = _ranges(database, table, light, split, share)
+        predicates = _ranges(database, table, f"{wanted} AND {light}", split, share)
         for has_value in heavy:
-            predicates += _ranges(database, table, has_value, database.quote(key), share)
+            within = f"{wanted} AND {has_value}"
+            predicates += _ranges(database, table, within, database.quote(key), share)
     options = connection.properties | {"preferTimestampNTZ": "true", "fetchsize": "10000"}
     return spark.read.jdbc(connection.url, table, predicates=predicates, properties=options)
 
@@ -101,25 +110,82 @@ def write_table(
     """
     if mode not in (("upsert",) if keys else ("replace", "append")):
         raise ValueError("mode must be 'replace' or 'append' without keys, or 'upsert' with keys")
-    options = connection.properties | {"batchsize": "10000"}
-    if column_types:
-        options["createTableColumnTypes"] = column_types
-    staging = f"{table}_{uuid.uuid4().hex[:12]}"
-    for name in (table, staging):
-        rows.limit(0).write.jdbc(connection.url, name, "append", options)
-    try:
-        _fill_exactly_once(rows.repartition(connections), connection, staging, options)
+    rows.limit(0).write.jdbc(connection.url, table, "append", _options(connection, column_types))
+    with (
+        _staged(rows.repartition(connections), connection, table, column_types) as staging,
+        _connect(rows.sparkSession, connection) as database,
+    ):
+        columns = ", ".join(map(database.quote, rows.columns))
+        match = " AND ".join(f"s.{key} = {table}.{key}" for key in map(database.quote, keys))
+        is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
+        clear = {
+            "append": [],
+            "replace": [f"DELETE FROM {table}"],
+            "upsert": [f"DELETE FROM {table} WHERE {is_staged}"],
+        }[mode]
+        copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+        database.commit([*clear, copy])
+
+
+def add_unique_key(
+    spark: SparkSession, connection: Connection, table: str, keys: Sequence[str]
+) -> None:
+    """Index a table by ``keys``, so that changes find their rows without a scan."""
+    with _connect(spark, connection) as database:
+        columns = ", ".join(map(database.quote, keys))
+        database.commit([f"CREATE UNIQUE INDEX key_{uuid.uuid4().hex[:12]} ON {table} ({columns})"])
+
+
+def apply_changes(
+    changes: DataFrame,
+    connection: Connection,
+    table: str,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    delete_when: Column,
+    connections: int = DEFAULT_CONNECTIONS,
+) -> None:
+    """Update, insert or delete rows of a table by key, in one ``MERGE``.
+
+    ``values`` and ``delete_when`` are expressions over ``changes``. Other columns keep their
+    values, and rows without a change are not touched. Two changes for one key are refused.
+    """
+    rows = changes.select(
+        *keys,
+        *[value.alias(name) for name, value in values.items()],
+        delete_when.eqNullSafe(True).cast("int").alias("_deletes"),
+    )
+    with _staged(rows.repartition(connections), connection, table) as staging:
+        add_unique_key(rows.sparkSession, connection, staging, keys)
         with _connect(rows.sparkSession, connection) as database:
-            columns = ", ".join(map(database.quote, rows.columns))
-            match = " AND ".join(f"s.{key} = {table}.{key}" for key in map(database.quote, keys))
-            is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {match})"
-            clear = {
-                "append": [],
-                "replace": [f"DELETE FROM {table}"],
-                "upsert": [f"DELETE FROM {table} WHERE {is_staged}"],
-            }[mode]
-            copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-            database.commit([*clear, copy])
+            quoted_keys, assigned = ([*map(database.quote, names)] for names in (keys, values))
+            inserted, deletes = [*quoted_keys, *assigned], database.quote("_deletes")
+            merge = f"""
+                MERGE INTO {table} t USING {staging} s
+                ON {" AND ".join(f"t.{key} = s.{key}" for key in quoted_keys)}
+                WHEN MATCHED AND s.{deletes} = 1 THEN DELETE
+                WHEN MATCHED THEN UPDATE SET {", ".join(f"{name} = s.{name}" for name in assigned)}
+                WHEN NOT MATCHED AND s.{deletes} = 0 THEN INSERT ({", ".join(inserted)})
+                    VALUES ({", ".join(f"s.{name}" for name in inserted)})
+            """
+            database.commit([merge])
+
+
+def _options(connection: Connection, column_types: str | None) -> dict[str, str]:
+    types = {"createTableColumnTypes": column_types} if column_types else {}
+    return connection.properties | {"batchsize": "10000"} | types
+
+
+@contextmanager
+def _staged(
+    rows: DataFrame, connection: Connection, beside: str, column_types: str | None = None
+) -> Iterator[str]:
+    """The name of a table that holds ``rows`` for the length of a ``with`` block."""
+    staging, options = f"{beside}_{uuid.uuid4().hex[:12]}", _options(connection, column_types)
+    rows.limit(0).write.jdbc(connection.url, staging, "append", options)
+    try:
+        _fill_exactly_once(rows, connection, staging, options)
+        yield staging
     finally:
         with _connect(rows.sparkSession, connection) as database:
             database.commit([f"DROP TABLE {staging}"])

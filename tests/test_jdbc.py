@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.sources import jdbc
+from tablewright.sources.jdbc_sync import sync_table
+from tablewright.storage.journal import Journal
 from tests.support import assert_rows, frame, plan_of, settings
 
 
@@ -95,3 +97,43 @@ def test_rows_that_a_retried_task_wrote_twice_arrive_once(spark, connection, tab
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeat)
     jdbc.write_table(spark.range(2), connection, table, "append")
     assert_rows(jdbc.read_table(spark, connection, table, "id", "id"), [(0,), (1,)])
+
+
+def test_changes_apply_by_key_all_or_none_and_keep_other_columns(spark, connection, table):
+    start = [(1, 10, "kept"), (2, 20, "old"), (3, 30, "gone")]
+    stored = frame(spark, "id long, n int, name string", start)
+    jdbc.write_table(stored, connection, table, "append")
+    jdbc.add_unique_key(spark, connection, table, ["n"])
+
+    def apply(*rows: tuple) -> None:
+        changes = frame(spark, "id long, n int, gone boolean", rows)
+        jdbc.apply_changes(changes, connection, table, ["id"], {"n": F.col("n")}, F.col("gone"))
+
+    for refused in ([(3, 0, True), (4, 10, False)], [(2, 21, False), (2, 22, False)]):
+        with pytest.raises(Exception, match="duplicate key"):
+            apply(*refused)
+    assert_rows(jdbc.read_table(spark, connection, table, "id", "id"), start)
+    for _ in range(2):
+        apply((2, None, None), (3, 0, True), (2**62, 40, False), (5, 0, True))
+    expected = [(1, 10, "kept"), (2, None, "old"), (2**62, 40, None)]
+    assert_rows(jdbc.read_table(spark, connection, table, "id", "id"), expected)
+
+
+def test_a_sync_fetches_only_recent_rows_and_survives_a_failure(
+    spark, connection, table, store, monkeypatch
+):
+    old, mark = datetime(2024, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 5)
+
+    def sync(*source: tuple):
+        rows = frame(spark, "id long, name string, at timestamp_ntz", source)
+        jdbc.write_table(rows, connection, table, "replace")
+        return sync_table(store, "copy", connection, table, ["id"], "at").drop("at")
+
+    first = sync((1, "a", old), (2, "b", mark), (3, None, mark)).collect()
+    moved_on = (1, "unfetched", old), (2, None, mark), (3, None, mark), (4, "d", mark)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "commit", lambda *_: 1 / 0)
+        sync(*moved_on)
+    assert_rows(store.read("copy").drop("at"), first)
+    for _ in range(2):
+        assert_rows(sync(*moved_on), [(1, "a", 1), (2, None, 2), (3, None, 1), (4, "d", 2)])
