@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
@@ -18,6 +19,7 @@ from tablewright.session import build_session
 from tablewright.sources.csv_export import CsvExport
 from tablewright.sources.csv_load import load_lines, read_lines
 from tablewright.storage.database import Database
+from tablewright.storage.dumps import DumpError, dump_database, restore_database
 from tablewright.storage.store import TableStore
 
 
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = arguments.run(arguments)
         if result is not None:
             _deliver(result, arguments)
-    except (PySparkException, FileNotFoundError, SchemaError, ScriptError) as error:
+    except (PySparkException, OSError, DumpError, SchemaError, ScriptError) as error:
         raise SystemExit(f"error: {error}") from error
 
 
@@ -39,6 +41,8 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         export = CsvExport(_session(), arguments.csv)
         export.write(result)
         print(export.folder)
+        for folder in export.unused_folders():
+            print(f"no longer used: {folder}", file=sys.stderr)
     else:
         result.show(arguments.show, truncate=80)
 
@@ -50,16 +54,28 @@ def _sql(arguments: argparse.Namespace) -> DataFrame:
     return query_folder(store.spark, arguments.folder, arguments.text, dict(arguments.parameter))
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    return Database(_session(), arguments.database, arguments.location)
+
+
 def _scripts(arguments: argparse.Namespace) -> DataFrame:
-    database = Database(_session(), arguments.database, arguments.location)
+    database = _database(arguments)
     return run_scripts(database, arguments.script_dir, arguments.data_dir, arguments.restart)
 
 
 def _reset(arguments: argparse.Namespace) -> None:
-    for folder in Database(_session(), arguments.database, arguments.location).reset():
+    for folder in _database(arguments).reset():
         print(f"no longer used: {folder}")
 
 
+def _dump(arguments: argparse.Namespace) -> None:
+    dump_database(_database(arguments), arguments.dump_dir)
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    restore_database(_database(arguments), arguments.dump_dir)
+
+
 def _load_csv(arguments: argparse.Namespace) -> DataFrame:
     spark = _session()
     store = TableStore(spark, arguments.store)
@@ -128,6 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     reset = commands.add_parser("reset", parents=[database], help="empty a database")
     reset.set_defaults(run=_reset)
 
+    dump = commands.add_parser("dump", parents=[database], help="back up a database")
+    dump.add_argument("dump_dir")
+    dump.set_defaults(run=_dump)
+
+    restore = commands.add_parser("restore", parents=[database], help="fill a database from a dump")
+    restore.add_argument("dump_dir")
+    restore.set_defaults(run=_restore)
+
     load = commands.add_parser("load-csv", parents=[output], help="load CSV, list refused lines")
     load.add_argument("csv_dir")
     load.add_argument("--store", required=True, help="folder of the table store")

@@ -6,27 +6,24 @@ from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tablewright.plans.queries import mentioned, without_temporary_views
+from tablewright.plans.writes import COMMENT, TEXT, run_write
 from tablewright.session import settings_restored
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
 from tablewright.storage.files import SharedPath
 from tablewright.storage.scratch import checkpoint
 
-_COMMENT = r"--[^\n]*|/\*(?:/\*.*?\*/|.)*?\*/"
-_QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-
 # Skips comments, then takes text up to a semicolon. A BEGIN block takes the rest of its file.
 _STATEMENT = re.compile(
-    rf"(?:\s|;|{_COMMENT})*+(?:(BEGIN\b.*)|((?:{_COMMENT}|{_QUOTED}|[^;])*+))", re.DOTALL | re.I
+    rf"(?:\s|;|{COMMENT})*+(?:(BEGIN\b.*)|((?:{COMMENT}|{TEXT}|`[^`]*`|[^;])*+))", re.DOTALL | re.I
 )
 
 # Statements whose effect ends with the session, so a resumed run has to repeat them.
 _SESSION_STATE = re.compile(
-    r"(?:SET|RESET|USE|DECLARE|CREATE\s+(?:OR\s+REPLACE\s+)?(?:GLOBAL|TEMP|TEMPORARY|FUNCTION))\b",
-    re.I,
+    r"(?:SET|RESET|USE|DECLARE|CREATE\s+(?:OR\s+REPLACE\s+)?(?:GLOBAL|TEMP|TEMPORARY))\b", re.I
 )
 _NOT_REPEATABLE = re.compile(r"\A(CREATE|DECLARE)(?!\s+OR\b|[\w\s]*?\sIF\s+NOT\s+EXISTS\b)", re.I)
 
@@ -61,33 +58,40 @@ def split_statements(script: str) -> list[str]:
     return [text for text in texts if text]
 
 
-def read_statements(folder: SharedPath) -> list[Statement]:
-    """The statements of a folder's UTF-8 ``.sql`` files, in file-name order."""
+def read_statements(path: SharedPath) -> list[Statement]:
+    """The statements of a UTF-8 ``.sql`` file, or of a folder's such files in name order."""
+    scripts = [path] if path.is_file() else [path / name for name in path.names()]
     statements = [
-        Statement(name, number, sql)
-        for name in folder.names()
-        if name.lower().endswith(".sql")
-        for number, sql in enumerate(split_statements((folder / name).read_text()), start=1)
+        Statement(script.name, number, sql)
+        for script in scripts
+        if script.name.lower().endswith(".sql")
+        for number, sql in enumerate(split_statements(script.read_text()), start=1)
     ]
     if not statements:
-        raise FileNotFoundError(f"no SQL statements in {folder}")
+        raise FileNotFoundError(f"no SQL statements in {path}")
     return statements
 
 
 def run_scripts(
-    database: Database, script_dir: str, data_dir: str | None = None, restart: bool = False
+    database: Database,
+    script_dir: str,
+    data_dir: str | None = None,
+    restart: bool = False,
+    job: str | None = None,
 ) -> DataFrame:
-    """Run a folder of scripts in ``database`` and return the last statement's result.
+    """Run a folder of scripts, or one, in ``database`` and return the last statement's result.
 
     The tables of ``data_dir`` can be read by name. The first error stops the job with a
     ``ScriptError``. Progress is recorded in the database after every statement, and the next
     run continues at the failed one. After a complete run, or with ``restart``, it starts over.
-    Settings that the scripts ``SET`` hold until the run ends.
+    Progress belongs to the folder's full path, or to the name ``job`` if the scripts may move.
+    Settings that the scripts ``SET`` hold until the run ends. ``plans.writes`` lists the
+    statements that a script may use beyond Spark's own.
     """
     spark = database.spark
     folder = SharedPath(spark, script_dir)
     statements = read_statements(folder)
-    note = f"progress of {folder.name}"
+    note = f"progress of {job or folder}"
     progress = database.note(note, {"complete": True})
     finished = [] if restart or progress["complete"] else progress["finished"]
     _require_unchanged(finished, statements)
@@ -96,13 +100,15 @@ def run_scripts(
     inputs = mentioned(paths, "\n".join(statement.sql for statement in statements))
     for name in inputs:
         database.link(name, paths[name])
-    database.record()
-    with database.as_current(), without_temporary_views(spark, inputs), settings_restored(spark):
+    if inputs:
+        database.record()
+    own = database.names()
+    with database.as_current(), without_temporary_views(spark, own), settings_restored(spark):
         for statement in statements[: len(finished)]:
-            _restore_session_state(spark, statement)
+            _restore_session_state(database, statement)
         for statement in statements[len(finished) :]:
             is_last = statement is statements[-1]
-            result = _execute(spark, statement, keep_result=is_last)
+            result = _execute(database, statement, keep_result=is_last)
             finished = [*finished, statement.receipt]
             names = set(database.names())
             database.record(
@@ -119,22 +125,24 @@ def _require_unchanged(finished: list[list[str]], statements: list[Statement]) -
             raise ScriptError(receipt[0], "the finished part of the job has changed; restart it")
 
 
-def _execute(spark: SparkSession, statement: Statement, keep_result: bool) -> DataFrame:
+def _execute(database: Database, statement: Statement, keep_result: bool) -> DataFrame:
     """Run a statement to its end, so that a query's errors surface here and not later."""
     try:
-        result = spark.sql(statement.sql)
+        if run_write(database, statement.sql):
+            return database.spark.range(0).drop("id")
+        result = database.spark.sql(statement.sql)
         if result.isLocal():
             return result
         if keep_result:
             return checkpoint(result)
         result.write.format("noop").mode("append").save()
         return result
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, ValueError) as error:
         raise ScriptError(statement.script, f"statement {statement.number}: {error}") from error
 
 
-def _restore_session_state(spark: SparkSession, statement: Statement) -> None:
+def _restore_session_state(database: Database, statement: Statement) -> None:
     """Repeat a finished statement that only affects the session, replacing what it once made."""
     if _SESSION_STATE.match(statement.sql):
         repeatable = _NOT_REPEATABLE.sub(r"\1 OR REPLACE", statement.sql)
-        _execute(spark, replace(statement, sql=repeatable), keep_result=False)
+        _execute(database, replace(statement, sql=repeatable), keep_result=False)

@@ -2,8 +2,10 @@
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Mapping
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,23 +16,27 @@ from tablewright.parallel import run_together
 from tablewright.schemas import plain_name, require_schema
 from tablewright.session import name_lock
 from tablewright.storage.files import Location, SharedPath
+from tablewright.storage.integrity import Constraint, ConstraintError, count_violations
 from tablewright.storage.journal import Journal
 
 logger = logging.getLogger(__name__)
 
 RUN_PREFIX = "run_"
+ROUTINE_HEAD = re.compile(
+    r"\s*CREATE\s+(?:OR\s+REPLACE\s+)?FUNCTION\s+(?P<if_absent>IF\s+NOT\s+EXISTS\s+)?"
+    r"(?:`?\w+`?\.)*`?(?P<name>\w+)",
+    re.IGNORECASE,
+)
 
 
 class Database:
-    """Tables and views that SQL reaches by name, kept until ``reset``.
+    """Tables with their constraints, views and routines, kept by name until ``reset``.
 
     Spark's default catalog forgets everything when the application ends, so the definitions
     are recorded under ``location`` and declared again when the database is opened. Each run
     writes its tables to a folder of its own and sees those of earlier runs as external tables.
     """
 
-    _run_folders: set[str] = set()
-
     def __init__(self, spark: SparkSession, name: str, location: Location):
         self.spark = spark
         self.name = plain_name(name).lower()
@@ -47,8 +53,13 @@ class Database:
         elif not self._run_folder().startswith(f"{self.location}/{RUN_PREFIX}"):
             raise ValueError(f"the catalog has another database called {self.name}")
 
+    def in_new_session(self) -> "Database":
+        """The database as a session opens it that knows only its name and location."""
+        location = str(self.location).removesuffix(f"/{self.name}")
+        return Database(self.spark.newSession(), self.name, location)
+
     def __contains__(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(table))
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def names(self) -> list[str]:
         """The database's tables and views."""
@@ -56,38 +67,97 @@ class Database:
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self._qualified(table))
+        return self.spark.table(self.qualified(table))
+
+    def sql(self, text: str, parameters: Mapping | None = None) -> DataFrame:
+        """A query in which the database's tables, views and routines need no prefix."""
+        with self.as_current():
+            return self.spark.sql(text, args=dict(parameters or {}))
+
+    def qualified(self, name: str) -> str:
+        return f"{self.name}.`{name.replace('`', '``')}`"
+
+    def details(self, table: str) -> dict:
+        """What Spark's catalog knows of a table or view."""
+        [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()
+        return json.loads(text)
+
+    def routines(self) -> dict[str, str]:
+        """The statement that defines each routine."""
+        return dict(self._journal.record.get("routines", {}))
+
+    def define(self, statement: str) -> None:
+        """Run a ``CREATE [OR REPLACE] FUNCTION`` and keep the routine for later runs."""
+        if not (head := ROUTINE_HEAD.match(statement)):
+            raise ValueError("a routine is defined by CREATE [OR REPLACE] FUNCTION")
+        self.sql(statement)
+        new, known = {head["name"].lower(): statement}, self.routines()
+        self._commit(routines=new | known if head["if_absent"] else known | new)
+
+    def constraints(self) -> list[Constraint]:
+        return [Constraint(**fields) for fields in self._journal.record.get("constraints", [])]
+
+    def add_constraint(self, constraint: Constraint) -> None:
+        """Hold ``append``, ``replace`` and scripts to a constraint that the stored rows meet."""
+        declared = self.constraints()
+        if constraint.name in (other.name for other in declared):
+            raise ValueError(f"{self.name} already has a constraint called {constraint.name}")
+        if violations := count_violations([constraint], self.read):
+            raise ConstraintError(constraint.table, violations)
+        self._commit(constraints=list(map(asdict, [*declared, constraint])))
+
+    def drop_constraint(self, table: str, name: str) -> None:
+        kept = [c for c in self.constraints() if (c.table, c.name) != (table, name)]
+        if kept == self.constraints():
+            raise ValueError(f"{table} has no constraint called {name}")
+        self._commit(constraints=list(map(asdict, kept)))
 
     def save(self, tables: Mapping[str, DataFrame]) -> None:
         """Store new tables under the given names, with the columns and types of their rows."""
         writes = [
-            partial(rows.write.format("parquet").saveAsTable, self._qualified(table))
+            partial(rows.write.format("parquet").saveAsTable, self.qualified(table))
             for table, rows in tables.items()
         ]
         run_together(self.spark, writes)
         self.record()
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows, unless that breaks a constraint. They are read again after the check."""
+        stored, name = self.read(table), table.lower()
+        require_schema(rows.schema, stored.schema, table)
+        at_risk = [constraint for constraint in self.constraints() if constraint.table == name]
+        self._require(at_risk, name, stored.unionByName(rows), added=rows)
+        rows.select(stored.columns).write.insertInto(self.qualified(table))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Give an unpartitioned Parquet table new rows, which may derive from the old ones.
 
         This is how ``update``, ``delete`` and ``merge`` reach a table that SQL created. The
-        table points to the new files only when they are complete.
+        table points to the new files only when they are complete and break no constraint, be it
+        the table's own or a foreign key that refers to it.
         """
-        details = self._details(table)
+        details = self.details(table)
         is_plain = not details.get("partition_columns") and not details.get("num_buckets")
         if details.get("provider", "").lower() != "parquet" or not is_plain:
             raise ValueError(f"{table} is not a Parquet table without partitions or buckets")
         require_schema(rows.schema, self.read(table).schema, table)
-        folder = str(SharedPath(self.spark, self._run_folder()).new_folder("state_"))
-        rows.write.mode("append").parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_literal(folder)}")
-        self.record()
+        name = table.lower()
+        at_risk = [c for c in self.constraints() if name in (c.table, c.parent)]
+        folder = SharedPath(self.spark, self._run_folder()).new_folder("state_")
+        try:
+            rows.write.mode("append").parquet(str(folder))
+            self._require(at_risk, name, self.spark.read.schema(rows.schema).parquet(str(folder)))
+        except Exception:
+            folder.remove()
+            raise
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(str(folder))}")
+        self.record(unchanged=set(self.names()) - {name})
 
     def link(self, table: str, path: str) -> None:
         """Show outside Parquet files under a name. As a view, no statement can alter them."""
         quoted = path.replace("`", "``")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(table)} AS SELECT * FROM parquet.`{quoted}`"
+            f"CREATE OR REPLACE VIEW {self.qualified(table)} AS SELECT * FROM parquet.`{quoted}`"
         )
 
     @contextmanager
@@ -105,33 +175,81 @@ class Database:
         """A value that was recorded together with the definitions."""
         return self._journal.record.get("notes", {}).get(name, default)
 
-    def record(self, notes: dict | None = None, unchanged: Collection[str] = ()) -> None:
-        """Make the present tables and views, and ``notes``, known to later runs.
+    def record(
+        self,
+        notes: dict | None = None,
+        unchanged: Collection[str] = (),
+        routines: Mapping[str, str] | None = None,
+        constraints: Sequence[Constraint] = (),
+    ) -> None:
+        """Make the present tables and views known to later runs, in one step with ``notes`` and
+        with further ``routines`` that exist and ``constraints`` that are known to hold.
 
         Definitions that the caller knows to be ``unchanged`` are not looked up again.
         """
         recorded = self._journal.record.get("objects", {})
         kept = {name: recorded[name] for name in unchanged if name in recorded}
         objects = {name: kept.get(name) or self._definition(name) for name in self.names()}
-        all_notes = self._journal.record.get("notes", {}) | (notes or {})
-        self._journal.commit({"objects": objects, "notes": all_notes})
+        routines = {
+            name: statement
+            for name, statement in {**self.routines(), **(routines or {})}.items()
+            if self.spark.catalog.functionExists(self.qualified(name))
+        }
+        declared = [*self.constraints(), *constraints]
+        self._commit(
+            objects=objects,
+            routines=routines,
+            constraints=[asdict(rule) for rule in declared if rule.table in objects],
+            notes=self._journal.record.get("notes", {}) | (notes or {}),
+        )
 
     def reset(self) -> list[str]:
-        """Drop every table, view and note, and remove the files that this run wrote.
+        """Drop all that the database holds, and remove the files that this run wrote.
 
         Files of earlier runs are only detached. Their folders are returned for the owner of
         the storage to remove.
         """
-        if self._run_folder() not in self._run_folders:
+        if not SharedPath(self.spark, self._run_folder()).if_own():
             raise RuntimeError(f"{self.name} is kept by a metastore; use DROP DATABASE there")
+        for routine in self.routines():
+            self.spark.sql(f"DROP FUNCTION IF EXISTS {self.qualified(routine)}")
         self._journal.commit({})
         self.spark.sql(f"DROP DATABASE {self.name} CASCADE")
         earlier = [name for name in self.location.names() if name.startswith(RUN_PREFIX)]
         self._create()
         return [f"{self.location}/{name}" for name in earlier]
 
-    def _qualified(self, table: str) -> str:
-        return f"{self.name}.`{table.replace('`', '``')}`"
+    def declare_in_any_order(self, statements: Mapping[str, str]) -> list[str]:
+        """Create each view or routine as soon as all it needs exists; name those that never fit."""
+        pending = list(statements)
+        while True:
+            waiting = [name for name in pending if not self._fits(statements[name])]
+            if waiting == pending:
+                return waiting
+            pending = waiting
+
+    def _fits(self, statement: str) -> bool:
+        try:
+            self.sql(statement)
+        except AnalysisException:
+            return False
+        return True
+
+    def _commit(self, **parts: object) -> None:
+        self._journal.commit(self._journal.record | parts)
+
+    def _require(
+        self,
+        constraints: Sequence[Constraint],
+        table: str,
+        next_state: DataFrame,
+        added: DataFrame | None = None,
+    ) -> None:
+        def state_of(name: str) -> DataFrame:
+            return next_state if name == table else self.read(name)
+
+        if violations := count_violations(constraints, state_of, added):
+            raise ConstraintError(table, violations)
 
     def _run_folder(self) -> str:
         location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
@@ -139,17 +257,12 @@ class Database:
 
     def _create(self) -> None:
         folder = str(self.location.new_folder(RUN_PREFIX))
-        self._run_folders.add(folder)
         self.spark.sql(f"CREATE DATABASE {self.name} LOCATION {_literal(folder)}")
 
-    def _details(self, table: str) -> dict:
-        [(text,)] = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(table)} AS JSON").collect()
-        return json.loads(text)
-
     def _definition(self, name: str) -> dict:
         """The statements that declare a table or view over what is already stored."""
-        table = self._qualified(name)
-        details = self._details(name)
+        table = self.qualified(name)
+        details = self.details(name)
         create = self.spark.sql(f"SHOW CREATE TABLE {table}").collect()[0][0]
         if details["type"] == "MANAGED":
             create += f"LOCATION {_literal(details['location'])}"
@@ -157,29 +270,16 @@ class Database:
         return {"is_view": details["type"] == "VIEW", "statements": [create, *repair]}
 
     def _declare_recorded(self) -> None:
-        """Declare the tables, then each view as soon as everything it reads exists.
-
-        A view that no longer fits its tables, or needs a function, is left out with a warning.
-        """
-        objects = self._journal.record.get("objects", {})
-        pending = sorted(objects, key=lambda name: objects[name]["is_view"])
-        with self.as_current():
-            while pending:
-                waiting = [name for name in pending if not self._declare(objects[name])]
-                if waiting == pending:
-                    logger.warning("%s: could not restore the views %s", self.name, waiting)
-                    break
-                pending = waiting
-
-    def _declare(self, definition: dict) -> bool:
-        try:
-            for statement in definition["statements"]:
-                self.spark.sql(statement)
-        except AnalysisException:
-            if not definition["is_view"]:
-                raise
-            return False
-        return True
+        """A view or routine that no longer fits its tables is left out with a warning."""
+        dependent = {f"{name}()": statement for name, statement in self.routines().items()}
+        for name, definition in self._journal.record.get("objects", {}).items():
+            if definition["is_view"]:
+                [dependent[name]] = definition["statements"]
+            else:
+                for statement in definition["statements"]:
+                    self.sql(statement)
+        if unfit := self.declare_in_any_order(dependent):
+            logger.warning("%s: could not restore %s", self.name, unfit)
 
 
 def _literal(text: str) -> str:

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders they run on."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import settings as hypothesis_settings
 
 from tablewright.operators.skew import SLICE_ROWS_SETTING
 from tablewright.session import build_session
+from tablewright.storage.database import Database
 from tablewright.storage.store import TableStore
 from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
@@ -63,6 +65,25 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    return Database(spark, f"db_{uuid.uuid4().hex}", tmp_path / "it's kept")
+
+
+@pytest.fixture
+def save_scripts(tmp_path):
+    """Write scripts, given by name without '.sql', and return their folder."""
+
+    def save(**scripts: str) -> str:
+        folder = tmp_path / "scripts"
+        folder.mkdir(exist_ok=True)
+        for name, text in scripts.items():
+            (folder / f"{name}.sql").write_text(text, "utf-8")
+        return str(folder)
+
+    return save
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,8 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain Python."""
 
 import math
+import subprocess
+import sys
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import tablewright
 from tablewright.session import settings_restored
 
 
@@ -61,6 +64,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
         )
 
 
+def run_command(*arguments: str) -> subprocess.CompletedProcess:
+    """Run the command line in a process, and so a Spark catalog, of its own."""
+    command = [sys.executable, "-m", "tablewright", *arguments]
+    root = Path(tablewright.__file__).parents[1]
+    return subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300)
+
+
 def local_path(location: object) -> Path:
     return Path(str(location).removeprefix("file:"))
 

@@ -1,48 +1,17 @@
 """Ad hoc queries, named databases and folders of saved scripts."""
 
-import subprocess
-import sys
-import uuid
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-import tablewright
 from tablewright.operators.changes import delete
 from tablewright.parallel import run_together
 from tablewright.plans.queries import named_tables, query_folder, query_tables
 from tablewright.plans.scripts import ScriptError, run_scripts, split_statements
 from tablewright.storage.database import Database
-from tests.support import assert_rows, frame
-
-
-@pytest.fixture
-def database(spark, tmp_path) -> Database:
-    return Database(spark, f"db_{uuid.uuid4().hex}", tmp_path / "it's kept")
-
-
-@pytest.fixture
-def save_scripts(tmp_path):
-    """Write scripts, given by name without '.sql', and return their folder."""
-
-    def save(**scripts: str) -> str:
-        folder = tmp_path / "scripts"
-        folder.mkdir(exist_ok=True)
-        for name, text in scripts.items():
-            (folder / f"{name}.sql").write_text(text, "utf-8")
-        return str(folder)
-
-    return save
-
-
-def run_command(*arguments: str) -> subprocess.CompletedProcess:
-    """Run the command line in a process, and so a Spark catalog, of its own."""
-    command = [sys.executable, "-m", "tablewright", *arguments]
-    root = Path(tablewright.__file__).parents[1]
-    return subprocess.run(command, cwd=root, capture_output=True, text=True, timeout=300)
+from tests.support import assert_rows, frame, run_command
 
 
 @pytest.mark.parametrize(
@@ -212,3 +181,12 @@ def test_another_process_resumes_with_tables_views_and_variables(database, save_
     where = ["--database", database.name, "--location", str(tmp_path / "it's kept")]
     resumed = run_command("scripts", folder, *where)
     assert "4321" in resumed.stdout, resumed.stderr
+
+
+def test_folders_of_the_same_name_keep_their_own_progress(database, tmp_path):
+    for parent, script in (("a", "SELECT 1; SELEC"), ("b", "SELECT 2; SELECT 3")):
+        (tmp_path / parent / "sql").mkdir(parents=True)
+        (tmp_path / parent / "sql" / "job.sql").write_text(script)
+    with pytest.raises(ScriptError):
+        run_scripts(database, f"{tmp_path}/a/sql")
+    assert_rows(run_scripts(database, f"{tmp_path}/b/sql"), [(3,)])
