@@ -1,9 +1,9 @@
-"""A whole database assignment: load grades under constraints, publish them, export a report."""
+"""The end of a term: grades loaded under constraints, their report and the grade sheet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.tables import load_checked, output_folder
+from tablewright.course.tables import load, load_checked, open_store, output_folder
 from tablewright.operators.ordering import desc
 from tablewright.operators.skew import salted_join
 from tablewright.operators.top import first_per_group
@@ -11,6 +11,8 @@ from tablewright.sources.csv_export import CsvExport
 from tablewright.storage.scratch import stage
 from tablewright.storage.store import Replace, TableStore
 
+COURSES = ("basics", "analytics", "modelling", "reporting", "tuning", "operations")
+
 
 def publish_gradebook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -99,3 +101,38 @@ SELECT course, coalesce(problem, if(n = 1, 'accepted', 'superseded')) AS outcome
 FROM ranked
 GROUP BY ALL
 """
+
+
+def grade_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each learner's best final points per exercise, summed in a column for each course."""
+    course, score = F.col("course"), F.col("score")
+    belongs = {name: course == name for name in COURSES} | {"other_courses": ~course.isin(*COURSES)}
+    cells = (
+        load(spark, data_dir, "gradebook")
+        .where("status = 'graded' AND points BETWEEN 0 AND 100")
+        .groupBy("learner_id", "exercise_id")
+        .agg(F.max("points").alias("score"))
+        .join(load(spark, data_dir, "exercises", "exercise_id", "course"), "exercise_id")
+        .groupBy("learner_id")
+        .agg(
+            *[F.sum(F.when(test, score)).alias(name) for name, test in belongs.items()],
+            F.sum(score).alias("total_points"),
+        )
+    )
+    learners = load(spark, data_dir, "learners", "learner_id", "login", "cohort")
+    store = open_store(spark, data_dir, output_dir)
+    return store.replace("grade_sheet", learners.join(cells, "learner_id", "left"))
+
+
+GRADE_SHEET_SQL = f"""
+SELECT learner_id, login, cohort,
+       {", ".join(f"(sum(score) FILTER (course = '{c}'))::BIGINT AS {c}" for c in COURSES)},
+       (sum(score) FILTER (course NOT IN {COURSES}))::BIGINT AS other_courses,
+       sum(score)::BIGINT AS total_points
+FROM learners
+LEFT JOIN (SELECT learner_id, exercise_id, course, max(points) AS score
+           FROM gradebook JOIN exercises USING (exercise_id)
+           WHERE status = 'graded' AND points BETWEEN 0 AND 100
+           GROUP BY ALL) USING (learner_id)
+GROUP BY ALL
+"""

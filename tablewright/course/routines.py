@@ -1,7 +1,8 @@
 """The course's grading rules as reusable routines.
 
 They are written in SQL or composed of built-ins, so Catalyst inlines them into the calling
-query and no row ever reaches Python.
+query and no row ever reaches Python. Functions stay in their job's database, where SQL in any
+later process can call them.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.tables import SQL_DIR, load, open_database
+from tablewright.course.tables import SQL_DIR, link_inputs, load, open_database
 from tablewright.functions.numbers import weighted_mean_without_worst
-from tablewright.plans.queries import named_tables
+from tablewright.plans.queries import named_tables, without_temporary_views
 
 STANDINGS_WANTED = (("basics", 60), ("basics", 85), ("analytics", 60), ("analytics", None))
 
@@ -22,17 +23,19 @@ def routine(name: str) -> str:
     return (SQL_DIR / "routines" / f"{name}.sql").read_text("utf-8")
 
 
-def hand_in_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hand_in_credit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The credit that ``late_credit`` leaves each hand-in, without and with 48 hours' grace."""
-    spark.sql(routine("late_credit"))
+    database = open_database(spark, "grading", output_dir)
+    database.define(routine("late_credit"))
+    late_credit = database.qualified("late_credit")
     return (
         load(spark, data_dir, "script_files")
         .join(load(spark, data_dir, "exercises"), "exercise_id", "left")
         .selectExpr(
             "file_id",
             "exercise_id",
-            "late_credit(pushed_at, due_at) AS credit_percent",
-            "late_credit(pushed_at, due_at + INTERVAL '48' HOUR) AS extended_percent",
+            f"{late_credit}(pushed_at, due_at) AS credit_percent",
+            f"{late_credit}(pushed_at, due_at + INTERVAL '48' HOUR) AS extended_percent",
         )
     )
 
@@ -49,21 +52,26 @@ FROM (SELECT *, (epoch_us(pushed_at) - epoch_us(due_at)) / 86400e6 AS late
 
 
 def standings(
-    spark: SparkSession, data_dir: str, wanted: Sequence[Sequence] = STANDINGS_WANTED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wanted: Sequence[Sequence] = STANDINGS_WANTED,
 ) -> DataFrame:
     """The table function ``course_standings`` for each wanted course and threshold."""
     call = """
         SELECT CAST(:course AS STRING) AS course, CAST(:min_points AS INT) AS min_points, *
         FROM course_standings(:course, :min_points)
     """
-    tables = {name: load(spark, data_dir, name) for name in ("gradebook", "exercises")}
-    with named_tables(spark, tables):
-        spark.sql(routine("course_standings"))
+    inputs = ("gradebook", "exercises")
+    database = open_database(spark, "grading", output_dir)
+    link_inputs(database, data_dir, *inputs)
+    with database.as_current(), without_temporary_views(spark, inputs):
+        database.define(routine("course_standings"))
         results = [
-            spark.sql(call, args={"course": course, "min_points": min_points})
+            database.sql(call, {"course": course, "min_points": min_points})
             for course, min_points in wanted
         ]
-        return reduce(DataFrame.union, results)
+    return reduce(DataFrame.union, results)
 
 
 STANDINGS_SQL = """
@@ -78,6 +86,40 @@ GROUP BY ALL
 """
 
 
+def bands_under_two_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pass_mark: int = 60,
+    new_pass_mark: int = 75,
+) -> DataFrame:
+    """What a stored report tells a new session before and after its banding rule is replaced."""
+    database = open_database(spark, "banding", output_dir)
+    if "gradebook" not in database:
+        database.save({"gradebook": load(spark, data_dir, "gradebook")})
+
+    def report(phase: str) -> DataFrame:
+        call = "SELECT :phase AS phase, * FROM bands_by_exercise('graded')"
+        return database.in_new_session().sql(call, {"phase": phase})
+
+    database.define(routine("grade_band").format(pass_mark=pass_mark))
+    database.define(routine("bands_by_exercise"))
+    before = report("reopened")
+    database.define(routine("grade_band").format(pass_mark=new_pass_mark))
+    return before.union(report("replaced"))
+
+
+BANDS_UNDER_TWO_RULES_SQL = """
+SELECT phase, exercise_id,
+       CASE WHEN points BETWEEN mark AND 100 THEN 'pass'
+            WHEN points >= 0 AND points < mark THEN 'fail' END AS band,
+       count(*) AS grades, count(DISTINCT learner_id) AS learner_count
+FROM (SELECT *, unnest(['reopened', 'replaced']) AS phase, unnest([60, 75]) AS mark FROM gradebook)
+WHERE status = 'graded'
+GROUP BY ALL
+"""
+
+
 def final_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's weighted mean of points, with their worst grade forgiven."""
     points, weight = F.col("points"), F.col("weight")

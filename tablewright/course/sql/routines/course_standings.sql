@@ -1,4 +1,4 @@
-CREATE OR REPLACE TEMPORARY FUNCTION course_standings(course STRING, min_points INT)
+CREATE OR REPLACE FUNCTION course_standings(course STRING, min_points INT)
 RETURNS TABLE (learner_id BIGINT, solved BIGINT, best_points INT)
 COMMENT 'Per learner, the exercises of a course that were solved with at least min_points'
 RETURN

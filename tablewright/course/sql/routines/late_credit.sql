@@ -1,4 +1,4 @@
-CREATE OR REPLACE TEMPORARY FUNCTION late_credit(handed_in TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ)
+CREATE OR REPLACE FUNCTION late_credit(handed_in TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ)
 RETURNS INT
 COMMENT 'Percent of credit left after taking 10 off for each started 24 hours of delay'
 RETURN CASE

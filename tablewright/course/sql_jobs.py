@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.course.tables import SQL_DIR, load, open_database, open_store, output_folder
+from tablewright.course.tables import SQL_DIR, link_inputs, load, open_database, open_store
 from tablewright.functions.times import moment
 from tablewright.plans.queries import query_folder
 from tablewright.plans.scripts import run_scripts
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
-from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database
 from tablewright.storage.increments import load_increment
 
@@ -70,7 +69,8 @@ def grade_ledger(
 
     After an error, a call with the same ``output_dir`` continues at the failed statement.
     """
-    return run_scripts(open_database(spark, "grade_ledger", output_dir), script_dir, data_dir)
+    database = open_database(spark, "grade_ledger", output_dir)
+    return run_scripts(database, script_dir, data_dir, job="grade_ledger")
 
 
 GRADE_LEDGER_SQL = """
@@ -84,7 +84,6 @@ GROUP BY ALL
 def database_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a practice database holds once loaded, when reopened elsewhere, and after a reset."""
     tables = ("learners", "gradebook", "statement_log")
-    location = str(output_folder(spark, None))
 
     def observe(phase: str, database: Database) -> list[Column]:
         counts = {table: database.read(table).count() for table in tables if table in database}
@@ -98,10 +97,10 @@ def database_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
             for table in tables
         ]
 
-    database = open_database(spark, "practice", location)
+    database = open_database(spark, "practice", None)
     database.save({table: load(spark, data_dir, table) for table in tables})
     observed = observe("loaded", database)
-    observed += observe("reopened", Database(spark.newSession(), database.name, location))
+    observed += observe("reopened", database.in_new_session())
     database.reset()
     observed += observe("reset", database)
     return spark.range(1).select(F.inline(F.array(*observed)))
@@ -121,9 +120,7 @@ FROM (
 def open_appeals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Appealed grades with their course, read through a lasting view that stores no rows."""
     database = open_database(spark, "appeals", output_dir)
-    paths = table_paths(spark, data_dir)
-    for table in ("gradebook", "exercises"):
-        database.link(table, paths[table])
+    link_inputs(database, data_dir, "gradebook", "exercises")
     spark.sql(f"""
         CREATE OR REPLACE VIEW {database.name}.open_appeals AS
         SELECT grade_id, learner_id, course, title, points

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.schemas import require_schema
-from tablewright.sources.parquet import table_path
+from tablewright.sources.parquet import table_path, table_paths
 from tablewright.storage.database import Database
 from tablewright.storage.files import SharedPath
 from tablewright.storage.scratch import work_folder
@@ -83,6 +83,14 @@ def open_database(spark: SparkSession, name: str, output_dir: str | None) -> Dat
     return Database(spark, f"{name}_{suffix}", folder)
 
 
+def link_inputs(database: Database, data_dir: str, *tables: str) -> None:
+    """Give input tables lasting names in a database, without copying them."""
+    paths = table_paths(database.spark, data_dir)
+    for table in tables:
+        database.link(table, paths[table])
+    database.record()
+
+
 def open_store(
     spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str
 ) -> TableStore:

@@ -38,4 +38,6 @@ def weighted_mean_without_worst(value: Column, weight: Column) -> Column:
     removal = F.when(F.count_if(usable) > 1, worst["removal"]).otherwise(0)
     weighted = F.sum(F.when(usable, value * weight)) + worst["value"] * removal
     weights = F.sum(F.when(usable, weight)) + removal
-    return weighted.cast("double") / weights.cast("double")
+    mean = weighted.cast("double") / weights.cast("double")
+    # Rounding in the division must not carry the mean past the values that it is made of.
+    return F.greatest(worst["value"], F.least(mean, F.max(F.when(usable, value))))

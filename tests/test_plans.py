@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tablewright.course import columns, histories, overlaps, routines, sql_jobs, summaries
-from tests.support import plan_of
+from tablewright.course import columns, histories, joins, overlaps, routines, sql_jobs, summaries
+from tablewright.operators.skew import SLICE_ROWS_SETTING
+from tests.support import plan_of, settings
 
 
 def scan_details(rows, label: str) -> str:
@@ -52,6 +53,20 @@ def test_number_of_shuffles(spark, small_dir, job, expected):
     assert shuffles(job(spark, small_dir)) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        (histories.statement_neighbours, 11),
+        (histories.running_time, 7),
+        (histories.trailing_hour_load, 6),
+        (joins.limits_in_force, 5),
+    ],
+)
+def test_number_of_shuffles_when_hot_groups_are_sliced(spark, awkward_dir, job, most):
+    with settings(spark, {SLICE_ROWS_SETTING: "4"}):
+        assert 2 < shuffles(job(spark, awkward_dir)) <= most
+
+
 def test_set_and_bag_answers_share_one_count(spark, small_dir):
     result = overlaps.practised_and_handed_in(spark, small_dir)
     result.collect()
