@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Java matches listed characters much faster than a class that holds \s.
+_SPACE = r" \t\n\x0B\f\r"
 # Words end at ASCII white space, and between an ASCII letter and a full stop or comma.
-WORD = r"\S[^\s.,]*+(?:(?<![A-Za-z])[.,][^\s.,]*+)*+"
+WORD = rf"[^{_SPACE}][^{_SPACE}.,]*+(?:[.,](?<![A-Za-z].)[^{_SPACE}.,]*+)*+"
 
 
 def split_words(texts: Sequence[bytes]) -> pa.ListArray:
