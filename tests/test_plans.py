@@ -63,7 +63,8 @@ def test_number_of_shuffles(spark, small_dir, job, expected):
     ],
 )
 def test_number_of_shuffles_when_hot_groups_are_sliced(spark, awkward_dir, job, most):
-    with settings(spark, {SLICE_ROWS_SETTING: "4"}):
+    # An adaptive plan does not show which exchanges are reused until it has run.
+    with settings(spark, {SLICE_ROWS_SETTING: "4", "spark.sql.adaptive.enabled": "false"}):
         assert 2 < shuffles(job(spark, awkward_dir)) <= most
 
 
