@@ -17,6 +17,9 @@ from tablewright.storage.scratch import Staged, stage
 # A closure doubles its reach while sources have at most this many longest paths on average.
 NARROW_FRONTIER = 8
 
+# Loose ends are stripped again if the last pass removed this share of the links.
+WORTHWHILE_TRIM = 0.05
+
 LINK = ("source", "target")
 
 
@@ -96,7 +99,7 @@ def find_cycles(links: DataFrame, source: str, target: str) -> DataFrame:
     between nodes that disagree are cut. Where both ids are the same, they name the cycle. What is
     left starts over. No table is ever larger than twice the nodes or the links.
     """
-    remaining = stage(_inner_links(links.select(source, target).toDF("source", "target")))
+    remaining = _trimmed(links.select(source, target).toDF(*LINK).dropna().distinct())
     members = [links.select(source, target).toDF("node", "cycle_id").limit(0)]
     while remaining.count:
         lowest = _lowest_reached(remaining)
@@ -108,7 +111,8 @@ def find_cycles(links: DataFrame, source: str, target: str) -> DataFrame:
         lowest.discard()
         closes = F.col("ends")[0] == F.col("ends")[1]
         members.append(uncut.rows.where(closes).select("source", F.col("ends")[0]))
-        remaining = _advance(remaining, _inner_links(uncut.rows.where(~closes).select(*LINK)), {})
+        remaining.discard()
+        remaining = _trimmed(uncut.rows.where(~closes).select(*LINK))
     remaining.discard()
     return reduce(DataFrame.union, members).distinct()
 
@@ -131,9 +135,16 @@ def topological_levels(links: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
+def _trimmed(links: DataFrame) -> Staged:
+    """Strip loose ends, which lie on no cycle, for as long as that shrinks the graph quickly."""
+    state, before = stage(_inner_links(links)), float("inf")
+    while 0 < state.count < before * (1 - WORTHWHILE_TRIM):
+        before, state = state.count, _advance(state, _inner_links(state.rows), {})
+    return state
+
+
 def _inner_links(links: DataFrame) -> DataFrame:
-    """The distinct links with one before and one after them; no others can lie on a cycle."""
-    links = links.dropna().distinct()
+    """The links that have one before and one after them."""
     inner = links
     for end, other in (LINK, reversed(LINK)):
         continued = links.select(F.col(other).alias(end)).distinct()
