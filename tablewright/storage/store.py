@@ -246,7 +246,7 @@ def _by_day(rows: DataFrame, day_column: str, rows_by_day: Mapping[date, int]) -
         lookup = F.map_from_arrays(F.lit(list(tasks)), F.lit(list(tasks.values())))
         lot = F.pmod(F.spark_partition_id(), F.try_element_at(lookup, day))
         return rows.withColumn("_lot", lot).hint("rebalance", day, F.col("_lot")).drop("_lot")
-    if is_small(rows):
+    if 0 < sum(rows_by_day.values()) <= per_task or is_small(rows):
         return rows.repartition(spark.sparkContext.defaultParallelism, day)
     return rows.hint("rebalance", day)
 
