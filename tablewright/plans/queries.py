@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import name_lock
+from tablewright.session import name_lock, without_temporary_views
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.store import TableStore
 
@@ -54,18 +54,3 @@ def named_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterat
         finally:
             for name in tables:
                 spark.catalog.dropTempView(name)
-
-
-@contextmanager
-def without_temporary_views(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
-    """Put the session's views of these names aside, as they would hide any other table."""
-    wanted = {name.lower() for name in names}
-    views = [view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary]
-    hidden = {name: spark.table(name) for name in views if name.lower() in wanted}
-    for name in hidden:
-        spark.catalog.dropTempView(name)
-    try:
-        yield
-    finally:
-        for name, rows in hidden.items():
-            rows.createOrReplaceTempView(name)

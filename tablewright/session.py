@@ -1,6 +1,6 @@
 """Spark sessions with the settings this library runs best under."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from threading import RLock
 from weakref import WeakKeyDictionary
@@ -50,6 +50,21 @@ def settings_restored(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+@contextmanager
+def without_temporary_views(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
+    """Put the session's views of these names aside, as they would hide any other table."""
+    wanted = {name.lower() for name in names}
+    views = [view.viewName for view in spark.sql("SHOW VIEWS").collect() if view.isTemporary]
+    hidden = {name: spark.table(name) for name in views if name.lower() in wanted}
+    for name in hidden:
+        spark.catalog.dropTempView(name)
+    try:
+        yield
+    finally:
+        for name, rows in hidden.items():
+            rows.createOrReplaceTempView(name)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether tasks run inside the application's own process and see its memory and disk."""
     master = spark.conf.get("spark.master")

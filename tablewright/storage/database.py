@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.parallel import run_together
 from tablewright.schemas import plain_name, require_schema
-from tablewright.session import name_lock
+from tablewright.session import name_lock, without_temporary_views
 from tablewright.storage.files import Location, SharedPath
 from tablewright.storage.integrity import Constraint, ConstraintError, count_violations
 from tablewright.storage.journal import Journal
@@ -71,7 +71,7 @@ class Database:
 
     def sql(self, text: str, parameters: Mapping | None = None) -> DataFrame:
         """A query in which the database's tables, views and routines need no prefix."""
-        with self.as_current():
+        with self.as_current(), without_temporary_views(self.spark, self.names()):
             return self.spark.sql(text, args=dict(parameters or {}))
 
     def qualified(self, name: str) -> str:

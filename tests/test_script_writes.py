@@ -2,6 +2,7 @@
 
 import pytest
 
+from tablewright.plans.queries import named_tables
 from tablewright.plans.scripts import ScriptError, run_scripts
 from tests.support import assert_rows, run_command
 
@@ -87,3 +88,11 @@ def test_dropped_routines_are_forgotten_and_a_reset_drops_all(database, run):
     database.reset()
     with pytest.raises(ScriptError, match="UNRESOLVED_ROUTINE"):
         run("SELECT b()")
+
+
+def test_a_routine_reads_its_databases_table_and_not_the_sessions_view(spark, database):
+    database.save({"t": spark.range(2)})
+    with named_tables(spark, {"t": spark.range(99)}):
+        database.define("CREATE FUNCTION f() RETURNS TABLE (n LONG) RETURN SELECT sum(id) FROM t")
+        assert_rows(database.sql("FROM f()"), [(1,)])
+        assert spark.table("t").count() == 99
