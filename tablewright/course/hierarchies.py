@@ -1,7 +1,6 @@
 """Following mentors between learners, and dependencies between database objects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.course.tables import load
 from tablewright.operators.recursion import (
