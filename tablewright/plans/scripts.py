@@ -8,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from tablewright.plans.outlines import COMMENT, TEXT
 from tablewright.plans.queries import mentioned
-from tablewright.plans.writes import COMMENT, TEXT, run_write
+from tablewright.plans.writes import run_write
 from tablewright.session import settings_restored, without_temporary_views
 from tablewright.sources.parquet import table_paths
 from tablewright.storage.database import Database

@@ -8,18 +8,17 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes
+from tablewright.plans import declarations
+from tablewright.plans.outlines import bare_name, listed, outline, own_name, parts_of
 from tablewright.plans.queries import mentioned
 from tablewright.storage.database import ROUTINE_HEAD, Database
-from tablewright.storage.integrity import Constraint
-
-COMMENT = r"--[^\n]*|/\*(?:/\*.*?\*/|.)*?\*/"
-TEXT = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
 
 _TABLE = r"(?P<table>[\w`.]++)"
+_ALIAS = r"(?:\s+(?:AS\s+)?(?!(?:SET|WHERE)\b)(?P<alias>[\w`]++))?"
 _WHERE = r"\s*(?:\bWHERE\b(?P<condition>.+))?"
 _MAY_WRITE = re.compile(
     r"\A(?:ALTER\s+TABLE|LOAD|EXECUTE|BEGIN)\b|\bINSERT\s+(?:INTO|OVERWRITE)\b", re.IGNORECASE
@@ -30,36 +29,39 @@ def run_write(database: Database, sql: str) -> bool:
     """Run a statement that needs the database's help. False leaves it for Spark to run.
 
     That covers ``UPDATE``, ``DELETE``, ``TRUNCATE``, ``INSERT`` under constraints or over its own
-    source, ``ALTER TABLE ... ADD`` and ``DROP CONSTRAINT``, ``NOT NULL`` columns and lasting
-    functions. Any other statement that might change a constrained table unchecked is refused.
+    source, the constraints of ``CREATE TABLE`` and ``ALTER TABLE``, and lasting functions. Any
+    other statement that might change a constrained table unchecked is refused.
     """
     if ROUTINE_HEAD.match(sql):
         database.define(sql)
         return True
-    outline = _outline(sql)
+    shown = outline(sql)
     for pattern, run in _FORMS.items():
-        if found := re.fullmatch(pattern, outline, re.IGNORECASE | re.DOTALL):
-            parts = {name: sql[slice(*found.span(name))].strip() for name in found.groupdict()}
-            if table := _own_name(database, parts.pop("table")):
+        if found := re.fullmatch(pattern, shown, re.IGNORECASE | re.DOTALL):
+            parts = parts_of(sql, found)
+            if table := own_name(database, parts.pop("table")):
                 return run(database, table, **parts)
-    if _MAY_WRITE.search(outline) and (at_risk := mentioned(_constrained(database), sql)):
+    if _MAY_WRITE.search(shown) and (at_risk := mentioned(_constrained(database), sql)):
         raise ValueError(f"the constraints of {at_risk} cannot be checked for such a statement")
     return False
 
 
-def _update(database: Database, table: str, assignments: str, condition: str) -> bool:
-    rows = database.read(table)
+def _update(database: Database, table: str, alias: str, assignments: str, condition: str) -> bool:
+    rows = _read_as(database, table, alias)
     spelling = {name.lower(): name for name in rows.columns}
     values = {}
-    for assignment in _listed(assignments):
-        column = _outline(assignment).partition("=")[0]
-        values[spelling.get(_name(column), column)] = F.expr(assignment[len(column) + 1 :])
+    for assignment in listed(assignments):
+        column = outline(assignment).partition("=")[0]
+        name = bare_name(column).removeprefix(f"{bare_name(alias) or table}.")
+        if (name := spelling.get(name, name)) in values:
+            raise ValueError(f"{name} is assigned twice")
+        values[name] = F.expr(assignment[len(column) + 1 :])
     database.replace(table, changes.update(rows, _holds(condition), values))
     return True
 
 
-def _delete(database: Database, table: str, condition: str) -> bool:
-    database.replace(table, changes.delete(database.read(table), _holds(condition)))
+def _delete(database: Database, table: str, alias: str, condition: str) -> bool:
+    database.replace(table, changes.delete(_read_as(database, table, alias), _holds(condition)))
     return True
 
 
@@ -68,7 +70,7 @@ def _truncate(database: Database, table: str, rest: str) -> bool:
         return False
     if rest:
         raise ValueError(f"{table} has constraints; delete from it instead")
-    return _delete(database, table, condition="")
+    return _delete(database, table, alias="", condition="")
 
 
 def _insert(database: Database, table: str, head: str, overwrites: str, source: str) -> bool:
@@ -86,95 +88,41 @@ def _insert(database: Database, table: str, head: str, overwrites: str, source:
     return True
 
 
-def _create(database: Database, table: str, statement: str, columns: str) -> bool:
-    """Spark accepts ``NOT NULL`` on a column of a Parquet table and then ignores it."""
-    is_required = re.compile(r"\s*(\S+)\s(?:[^<>]*|.*>\s*)NOT\s+NULL\b[^>]*", re.I | re.S).fullmatch
-    required = [_name(found[1]) for c in _listed(columns) if (found := is_required(_outline(c)))]
-    if not required or table in database:
-        return False
-    database.sql(statement)
-    database.add_constraint(Constraint(f"{table}_not_null", table, "not null", required))
-    return True
-
-
 def _drop(database: Database, table: str) -> bool:
     if children := {c.table for c in database.constraints() if c.parent == table} - {table}:
         raise ValueError(f"foreign keys of {sorted(children)} refer to {table}")
     return False
 
 
-def _add_constraint(
-    database: Database, table: str, name: str, kind: str, subject: str, parent: str, keys: str
-) -> bool:
-    kind = " ".join(kind.lower().split())
-    details = {"condition": subject} if kind == "check" else {"columns": _names(subject)}
-    if kind == "foreign key":
-        if not (parent := _own_name(database, parent)):
-            raise ValueError("a foreign key must name a table of its database and its columns")
-        details |= {"parent": parent, "parent_columns": _names(keys)}
-    database.add_constraint(Constraint(_name(name), table, kind, **details))
-    return True
-
-
 def _drop_constraint(database: Database, table: str, name: str) -> bool:
-    database.drop_constraint(table, _name(name))
+    database.drop_constraint(table, bare_name(name))
     return True
 
 
 _FORMS: dict[str, Callable[..., bool]] = {
-    rf"UPDATE\s+{_TABLE}\s+SET\b(?P<assignments>.+?){_WHERE}": _update,
-    rf"DELETE\s+FROM\s+{_TABLE}{_WHERE}": _delete,
+    rf"UPDATE\s+{_TABLE}{_ALIAS}\s+SET\b(?P<assignments>.+?){_WHERE}": _update,
+    rf"DELETE\s+FROM\s+{_TABLE}{_ALIAS}{_WHERE}": _delete,
     rf"TRUNCATE\s+TABLE\s+{_TABLE}\s*(?P<rest>.*)": _truncate,
     r"(?!BEGIN\b)(?P<head>(?:(?!\bINSERT\b).)*"
     r"INSERT\s+(?:INTO|(?P<overwrites>OVERWRITE))(?:\s+TABLE\b)?+)"
     rf"\s+(?!IDENTIFIER\b){_TABLE}(?P<source>(?:(?!\bINSERT\b).)*)": _insert,
-    r"(?P<statement>CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?"
-    rf"{_TABLE}\s*\((?P<columns>[^)]*)\).*)": _create,
+    r"(?P<head>CREATE\s+TABLE(?:\s+IF\s+NOT\s+EXISTS)?)"
+    rf"\s+{_TABLE}\s*\((?P<elements>[^)]*)\)(?P<tail>.*)": declarations.create_table,
     rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_TABLE}.*": _drop,
-    rf"ALTER\s+TABLE\s+{_TABLE}\s+ADD\s+CONSTRAINT\s+(?P<name>\S+)\s+"
-    r"(?P<kind>CHECK|UNIQUE|NOT\s+NULL|PRIMARY\s+KEY|FOREIGN\s+KEY)\s*\((?P<subject>[^)]*)\)\s*"
-    r"(?:REFERENCES\s+(?P<parent>[\w`.]+)\s*\((?P<keys>[^)]*)\)\s*)?": _add_constraint,
+    rf"ALTER\s+TABLE\s+{_TABLE}\s+ADD\s+"
+    r"(?P<clause>(?:CONSTRAINT|CHECK|UNIQUE|PRIMARY|FOREIGN)\b.*)": declarations.add_constraint,
     rf"ALTER\s+TABLE\s+{_TABLE}\s+DROP\s+CONSTRAINT\s+(?P<name>\S+)\s*": _drop_constraint,
 }
 
 
-def _outline(sql: str) -> str:
-    """The statement at its full length, with comments, texts and what is in parentheses hidden."""
-
-    def hide(found: re.Match) -> str:
-        return found["name"] or (" " if found["comment"] else "'") * len(found[0])
-
-    plain = re.sub(rf"(?P<comment>{COMMENT})|{TEXT}|(?P<name>`[^`]*`)", hide, sql, flags=re.DOTALL)
-    shown, depth = [], 0
-    for character in plain:
-        depth -= character == ")"
-        shown.append("_" if depth > 0 else character)
-        depth += character == "("
-    return "".join(shown)
-
-
-def _listed(items: str) -> list[str]:
-    return [items[slice(*item.span())] for item in re.finditer("[^,]+", _outline(items))]
+def _read_as(database: Database, table: str, alias: str) -> DataFrame:
+    rows = database.read(table)
+    return rows.alias(bare_name(alias)) if alias else rows
 
 
 def _holds(condition: str) -> Column:
     return F.expr(condition or "true")
 
 
-def _name(identifier: str) -> str:
-    return identifier.strip().replace("`", "").lower()
-
-
-def _names(identifiers: str) -> list[str]:
-    return list(map(_name, _outline(identifiers).split(",")))
-
-
-def _own_name(database: Database, identifier: str) -> str | None:
-    """A table's name without its prefix, unless it belongs to another database."""
-    *prefix, table = _name(identifier).split(".")
-    owner = prefix[-1] if prefix else database.spark.catalog.currentDatabase()
-    return table if owner == database.name else None
-
-
 def _constrained(database: Database) -> set[str]:
     return {name for c in database.constraints() for name in (c.table, c.parent) if name}

@@ -97,14 +97,19 @@ class Database:
     def constraints(self) -> list[Constraint]:
         return [Constraint(**fields) for fields in self._journal.record.get("constraints", [])]
 
-    def add_constraint(self, constraint: Constraint) -> None:
-        """Hold ``append``, ``replace`` and scripts to a constraint that the stored rows meet."""
+    def add_constraint(self, *constraints: Constraint) -> None:
+        """Hold ``append``, ``replace`` and scripts to constraints, if the stored rows meet all."""
         declared = self.constraints()
-        if constraint.name in (other.name for other in declared):
-            raise ValueError(f"{self.name} already has a constraint called {constraint.name}")
-        if violations := count_violations([constraint], self.read):
-            raise ConstraintError(constraint.table, violations)
-        self._commit(constraints=list(map(asdict, [*declared, constraint])))
+        for new in constraints:
+            if new.name in (other.name for other in declared):
+                raise ValueError(f"{self.name} already has a constraint called {new.name}")
+            keyed = {other.table for other in declared if other.kind == "primary key"}
+            if new.kind == "primary key" and new.table in keyed:
+                raise ValueError(f"{new.table} can have only one primary key")
+            declared.append(new)
+        if violations := count_violations(constraints, self.read):
+            raise ConstraintError(constraints[0].table, violations)
+        self._commit(constraints=list(map(asdict, declared)))
 
     def drop_constraint(self, table: str, name: str) -> None:
         kept = [c for c in self.constraints() if (c.table, c.name) != (table, name)]

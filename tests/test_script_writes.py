@@ -63,6 +63,64 @@ def test_a_refused_write_names_what_it_breaks_and_changes_nothing(database, run)
     assert_rows(database.read("pets"), [(1, 1, 4), (2, None, None)])
 
 
+def test_updates_and_deletes_take_an_alias(run):
+    result = run("""
+        CREATE TABLE t AS FROM VALUES (1, 10), (1, 20), (2, 5), (2, NULL) AS v(k, n);
+        DELETE FROM t low WHERE EXISTS (SELECT 1 FROM t WHERE t.k = low.k AND t.n > low.n);
+        UPDATE t AS x SET x.n = (SELECT max(n) FROM t WHERE t.k = x.k) + 1 WHERE x.n IS NULL;
+        FROM t
+    """)
+    assert_rows(result, [(1, 20), (2, 5), (2, 6)])
+    with pytest.raises(ScriptError, match="n is assigned twice"):
+        run("UPDATE t SET n = 1, t.N = 2")
+
+
+def test_create_table_declares_constraints_beside_and_after_its_columns(database, run):
+    run("""
+        CREATE TABLE staff (
+            id INT PRIMARY KEY, -- not UNIQUE, and no CHECK (false)
+            boss INT REFERENCES staff,
+            pay DECIMAL(6, 2) CONSTRAINT paid CHECK (pay > 0) DEFAULT 1 CHECK (pay < 100),
+            tags MAP<STRING, STRUCT<a: INT NOT NULL, b: INT>> NOT NULL COMMENT 'a, UNIQUE',
+            `unique` STRING NOT NULL,
+            UNIQUE (boss, `unique`),
+            CHECK (id != boss) -- nobody leads themselves
+        ) USING parquet;
+        CREATE TABLE IF NOT EXISTS staff (id INT CHECK (id > 5));
+        INSERT INTO staff (id, boss, tags, `unique`) VALUES (1, NULL, map(), 'a'), (2, 1, map(), 'a')
+    """)
+    assert {rule.name: rule.condition or rule.columns for rule in database.constraints()} == {
+        "staff_not_null": ["tags", "unique"],
+        "staff_primary_key": ["id"],
+        "staff_boss_foreign_key": ["boss"],
+        "paid": "pay > 0",
+        "staff_check": "pay < 100",
+        "staff_boss_unique_unique": ["boss", "unique"],
+        "staff_check_2": "id != boss",
+    }
+    broken = "paid .*staff_boss_foreign_key .*staff_not_null .*staff_primary_key"
+    with pytest.raises(ScriptError, match=broken):
+        run("INSERT INTO staff VALUES (2, 9, 0, NULL, 'b')")
+    assert_rows(database.read("staff").select("id", "pay"), [(1, 1), (2, 1)])
+
+
+def test_a_table_whose_constraints_cannot_hold_is_not_created(database, run):
+    run("CREATE TABLE loose (id INT)")
+    refused = {
+        "id INT REFERENCES loose": "loose has no primary key",
+        "id INT REFERENCES nowhere (id)": "nowhere",
+        "id INT, FOREIGN KEY (id) REFERENCES loose (id) ON DELETE CASCADE": "cannot act ON DELETE",
+        "id INT PRIMARY KEY, n INT PRIMARY KEY": "only one primary key",
+        "id INT UNIQUE, CHECK (unknown_column > 0)": "unknown_column",
+    }
+    for elements, reason in refused.items():
+        with pytest.raises(ScriptError, match=reason):
+            run(f"CREATE TABLE t ({elements})")
+    assert (database.names(), database.constraints()) == (["loose"], [])
+    run("ALTER TABLE loose ADD PRIMARY KEY (id); CREATE TABLE t (n INT REFERENCES loose)")
+    assert database.constraints()[-1].parent_columns == ["id"]
+
+
 def test_constraints_come_and_go(database, run):
     run(PETS)
     with pytest.raises(ScriptError, match="has_legs"):
