@@ -48,13 +48,14 @@ class SharedPath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
-    def create(self, text: str) -> None:
+    def create(self, text: str) -> OwnFile:
         """Write a small new file that appears whole or not at all; never replace one."""
         draft = SharedPath(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(str(self))
+        return OwnFile(self.spark, self)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -74,6 +75,13 @@ class SharedPath:
 Location = str | os.PathLike | SharedPath
 
 
+class OwnFile(SharedPath):
+    """A file made by ``create`` in this run."""
+
+    def remove(self) -> None:
+        self._system.delete(self._path, False)
+
+
 class OwnFolder(SharedPath):
     """A folder made by ``new_folder`` in this run: the only kind the library moves or removes."""
 

@@ -1,8 +1,12 @@
 """A small JSON record that outlives the session and changes atomically."""
 
 import json
+from collections import deque
 
-from tablewright.storage.files import SharedPath
+from tablewright.storage.files import OwnFile, SharedPath
+
+# A reader may be about to open a version that has just been superseded, so a few are kept.
+KEPT_VERSIONS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -12,20 +16,35 @@ class ConcurrentWriteError(RuntimeError):
 class Journal:
     """Numbered versions of one record; the highest number is current.
 
-    A version is a new file, so a crash leaves either the old record or the new one.
+    A version is a new file, so a crash leaves either the old record or the new one. A writer
+    that commits often, such as a stream, removes the older versions that it wrote itself.
     """
 
     def __init__(self, folder: SharedPath):
         self._folder = folder
-        files = [name for name in folder.names() if name.endswith(".json")]
-        self._version = int(files[-1].removesuffix(".json")) if files else 0
-        self.record: dict = json.loads((folder / files[-1]).read_text()) if files else {}
+        self._written: deque[OwnFile] = deque()
+        self._version = self._latest_version()
+        text = self._file(self._version).read_text() if self._version else "{}"
+        self.record: dict = json.loads(text)
 
     def commit(self, record: dict) -> None:
         """Make ``record`` current, unless another writer got there first."""
+        overtaken = ConcurrentWriteError(f"{self._folder} changed; open it again")
+        # The next number may be free only because a writer far ahead has removed it again.
+        if self._latest_version() != self._version:
+            raise overtaken
         try:
-            (self._folder / f"{self._version + 1:012d}.json").create(json.dumps(record, indent=1))
+            self._written.append(self._file(self._version + 1).create(json.dumps(record, indent=1)))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._folder} changed; open it again") from error
+            raise overtaken from error
         self._version += 1
         self.record = record
+        if len(self._written) > KEPT_VERSIONS:
+            self._written.popleft().remove()
+
+    def _file(self, version: int) -> SharedPath:
+        return self._folder / f"{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        files = [name for name in self._folder.names() if name.endswith(".json")]
+        return int(files[-1].removesuffix(".json")) if files else 0

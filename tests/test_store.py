@@ -13,8 +13,9 @@ from tablewright.operators.changes import delete, update
 from tablewright.plans.queries import query_store
 from tablewright.plans.views import create_materialized_view, refresh_materialized_view
 from tablewright.schemas import SchemaError
+from tablewright.storage.files import SharedPath
 from tablewright.storage.increments import load_increment
-from tablewright.storage.journal import ConcurrentWriteError
+from tablewright.storage.journal import KEPT_VERSIONS, ConcurrentWriteError, Journal
 from tablewright.storage.scratch import shared_folder, stage
 from tablewright.storage.store import Append, Replace, TableStore
 from tests.support import assert_rows, frame, local_path, settings
@@ -55,6 +56,19 @@ def test_a_writer_that_missed_a_change_is_refused(spark, store):
     assert reopened(store).read("t").count() == 1
 
 
+def test_a_journal_prunes_only_its_own_versions_and_still_refuses_a_stale_writer(spark, tmp_path):
+    folder = SharedPath(spark, tmp_path)
+    (tmp_path / "000000000001.json").write_text('{"batch": "of an earlier run"}')
+    stale, busy = Journal(folder), Journal(folder)
+    for batch in range(KEPT_VERSIONS + 3):
+        busy.commit({"batch": batch})
+    versions = sorted(int(file.stem) for file in tmp_path.glob("*.json"))
+    assert versions == [1, *range(5, KEPT_VERSIONS + 5)]
+    with pytest.raises(ConcurrentWriteError):
+        stale.commit({"batch": "would be lost"})
+    assert Journal(folder).record == {"batch": KEPT_VERSIONS + 2}
+
+
 def test_appends_match_columns_by_name_and_check_types(spark, store):
     store.append("t", frame(spark, "a int, b string", [(1, "x")]))
     store.append("t", frame(spark, "b string, a int", [("y", 2)]))
