@@ -29,12 +29,14 @@ def rows_to_insert(
     """Shape ``rows`` for appending to ``table``, matching columns by name.
 
     An omitted column takes its default, or null; a supplied null stays null. Rows whose
-    ``skip_existing`` key is in the table already are left out.
+    ``skip_existing`` key is in the table already are left out; for a small batch the table's
+    keys are scanned but not shuffled.
     """
     defaults = defaults or {}
     require_columns(table, [*rows.columns, *defaults])
     if skip_existing:
-        rows = rows.join(table.select(*skip_existing), list(skip_existing), "left_anti")
+        batch = stage(rows)
+        rows = without_known_keys(batch.rows, table, skip_existing, batch.count)
     omitted = [name for name in table.columns if name not in rows.columns]
     complete = rows.withColumns({name: F.lit(defaults.get(name)) for name in omitted})
     return complete.select([F.col(field.name).cast(field.dataType) for field in table.schema])

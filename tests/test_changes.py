@@ -58,6 +58,12 @@ def test_merging_a_small_batch_does_not_shuffle_a_large_table(spark):
     assert "hashpartitioning" not in plan_of(changes.merge(table, spark.range(3), ["id"], {}))
 
 
+def test_inserting_a_small_batch_does_not_shuffle_the_keys_of_a_large_table(spark):
+    new = changes.rows_to_insert(spark.range(10**10), spark.range(3), skip_existing=["id"])
+    plan = plan_of(new)
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
+
+
 def test_merge_refuses_two_source_rows_for_one_key(spark, accounts):
     source = frame(spark, "id int, v int", [(9, 1), (9, 2)])
     with pytest.raises(changes.AmbiguousMergeError, match="'id': 9"):
