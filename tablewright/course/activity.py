@@ -68,6 +68,30 @@ QUALIFY row_number() OVER (PARTITION BY open_date ORDER BY peak DESC, peak_at) =
 """
 
 
+def connected_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each learner had any connection open, so that time online is not counted twice."""
+    sessions = load(spark, data_dir, "db_sessions").dropna(subset=["learner_id"])
+    periods = timelines.united_periods(sessions, ["learner_id"], "opened_at", "closed_at")
+    return periods.withColumnRenamed("count", "sessions")
+
+
+CONNECTED_PERIODS_SQL = """
+WITH lasting AS (FROM db_sessions WHERE opened_at < closed_at), openings AS (
+    SELECT s.session_id, learner_id, s.opened_at, s.closed_at,
+           count(*) FILTER (o.closed_at > s.opened_at) AS open_now,
+           min(o.opened_at) = s.opened_at AS is_first
+    FROM lasting s JOIN lasting o USING (learner_id)
+    WHERE s.opened_at BETWEEN o.opened_at AND o.closed_at
+    GROUP BY s.session_id, learner_id, s.opened_at, s.closed_at
+)
+SELECT learner_id, since AS opened_at, max(closed_at) AS closed_at, count(*) AS sessions,
+       max(open_now) AS peak
+FROM (SELECT *, max(opened_at) FILTER (is_first)
+                OVER (PARTITION BY learner_id ORDER BY opened_at) AS since FROM openings)
+GROUP BY learner_id, since
+"""
+
+
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's unbroken runs of active days, and the gaps between them."""
     log = statements(spark, data_dir, "learner_id", "started_at").where("learner_id IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.times import floor_time
 from tablewright.operators.ordering import asc, desc
 from tablewright.operators.skew import find_hot_keys
-from tablewright.operators.slicing import ordered_groups, ordered_table, row_count, total
+from tablewright.operators.slicing import highest, ordered_groups, ordered_table, row_count, total
 from tablewright.operators.top import first_per_group
 from tablewright.storage.scratch import stage
 
@@ -98,6 +98,34 @@ def validity_periods(
     )
 
 
+def united_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The union of each key's half-open periods, as the fewest periods from ``start`` to ``end``.
+
+    Periods that overlap or touch become one, with their ``count`` and the ``peak`` open at once.
+    Those that are empty, reversed or lack an end cover nothing. A null key is a group of its own.
+    Openings and closings are netted per instant first, and no pairs of periods are formed.
+    """
+    lasting = periods.where(F.col(start) < F.col(end))
+    ends = F.array(
+        F.struct(F.col(start).alias("_at"), F.lit(1).alias("_change")),
+        F.struct(F.col(end).alias("_at"), F.lit(-1).alias("_change")),
+    )
+    change = F.col("_change")
+    instants = (
+        lasting.select(*keys, F.inline(ends))
+        .groupBy(*keys, "_at")
+        .agg(F.count_if(change > 0).alias("_opened"), F.sum(change).alias("_change"))
+    )
+    return (
+        ordered_groups(instants, keys, [asc("_at")], find_hot_keys(lasting, keys, [start, end]))
+        .with_running(_open=total(change))
+        .with_running(_since=highest(F.when(F.col("_open") == change, F.col("_at"))))
+        .rows()
+        .groupBy(*keys, F.col("_since").alias(start))
+        .agg(F.max("_at").alias(end), F.sum("_opened").alias("count"), F.max("_open").alias("peak"))
+    )
+
+
 def daily_peaks(periods: DataFrame, start: str, end: str) -> DataFrame:
     """For each ``day``, the ``peak`` of half-open periods open at once, first at ``peak_at``.
 

@@ -33,6 +33,24 @@ def run(spark, tmp_path):
     return lambda job, *more, **tables: job(spark, write_tables(tmp_path, tables), *more)
 
 
+def test_sessions_that_overlap_nest_or_touch_are_one_period_online(run, either_layout):
+    hours = [(1, 6), (2, 3), (2, 3), (5, 7), (7, 8), (9, 10), (10, 10), (12, 11), (13, 14)]
+    sessions = rows(
+        "session_id learner_id opened_at closed_at",
+        *[(n, 1, at(opened), at(closed)) for n, (opened, closed) in enumerate(hours)],
+        (20, 1, at(8), None),
+        (21, 2, at(8), at(9)),
+        (22, None, at(8), at(9)),
+    )
+    expected = [
+        (1, at(1), at(8), 5, 3),
+        (1, at(9), at(10), 1, 1),
+        (1, at(13), at(14), 1, 1),
+        (2, at(8), at(9), 1, 1),
+    ]
+    assert_rows(run(activity.connected_periods, db_sessions=sessions), expected)
+
+
 def test_all_four_outcomes_of_a_transaction(run, either_layout):
     script = "COMMIT BEGIN INSERT COMMIT BEGIN! BEGIN BEGIN ROLLBACK BEGIN UPDATE! COMMIT BEGIN SET"
     log = rows(
