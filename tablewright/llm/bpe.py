@@ -24,7 +24,7 @@ from tablewright.llm.batches import map_bytes, sized_batches, small_batches, tup
 from tablewright.llm.expressions import or_empty
 from tablewright.llm.rows import materialise, row_key
 from tablewright.llm.tokenizer import SharedTokenizer
-from tablewright.llm.words import WORD, in_place_of, split_words
+from tablewright.llm.words import in_place_of, split_words
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD = 128
@@ -74,8 +74,17 @@ def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
         encoder = tokenizer.encoder()
         return lambda word: (encoder.encode_word(word),)
 
-    words = F.explode(F.regexp_extract_all("text", F.lit(WORD), 0))
-    counts = docs.select(words.alias("word")).groupBy("word").count()
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, "text"):
+            counted = split_words(batch["text"].to_pylist()).values.value_counts()
+            yield pa.record_batch(counted.flatten(), ["word", "count"])
+
+    counts = (
+        docs.select(or_empty("text").cast("binary").alias("text"))
+        .mapInArrow(count_words, "word binary, count bigint")
+        .groupBy(F.col("word").cast("string").alias("word"))
+        .agg(F.sum("count").alias("count"))
+    )
     return map_bytes(counts.withColumn("spelling", F.col("word")), "spelling", setup, "ids binary")
 
 

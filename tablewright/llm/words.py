@@ -6,14 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Java matches listed characters much faster than a class that holds \s.
-_SPACE = r" \t\n\x0B\f\r"
-# Words end at ASCII white space, and between an ASCII letter and a full stop or comma.
-WORD = rf"[^{_SPACE}][^{_SPACE}.,]*+(?:[.,](?<![A-Za-z].)[^{_SPACE}.,]*+)*+"
-
 
 def split_words(texts: Sequence[bytes]) -> pa.ListArray:
-    """Each text's matches of ``WORD``, found without making a Python object of any word."""
+    """Each text's words, found without making a Python object of any.
+
+    Words end at ASCII white space, and between an ASCII letter and a full stop or comma.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     in_word = (data != ord(" ")) & ~_between(data, "\t", "\r")

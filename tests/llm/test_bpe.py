@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.llm import bpe, queries, tokenizer
 from tablewright.llm.tokenizer import WordEncoder, load_tokenizer
-from tablewright.llm.words import WORD, split_words
+from tablewright.llm.words import split_words
 from tests.llm.support import (
     assert_same,
     documents,
@@ -21,6 +21,10 @@ from tests.llm.support import (
 )
 from tests.support import frame, plan_of
 
+# What the vectorised splitter has to find, stated as a pattern.
+SPACE = r" \t\n\x0B\f\r"
+WORD = rf"[^{SPACE}][^{SPACE}.,]*+(?:[.,](?<![A-Za-z].)[^{SPACE}.,]*+)*+"
+
 
 @pytest.fixture(scope="module")
 def shared(spark):
