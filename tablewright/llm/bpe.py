@@ -147,7 +147,11 @@ def _join_common(
 
 
 def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
-    """For each ``key`` with rare words, the ``rare`` words' ids in order of position."""
+    """For each ``key`` with rare words, the ``rare`` words' ids in order of position.
+
+    The join scatters a text's words, so there is little to combine before they meet again. No key
+    is hot here: a mass of copies of a row makes all its words common.
+    """
 
     def unmatched(words: pa.ListArray, ids: pa.BinaryArray) -> pa.ListArray:
         places = np.flatnonzero(ids.is_null())
@@ -159,6 +163,7 @@ def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> Dat
         _join_common(texts, common, unmatched, "words array<string>")
         .select("key", F.posexplode("words").alias("position", "word"))
         .join(rare_words, "word")
+        .repartition("key")
         .groupBy("key")
         .agg(by_position["ids"].alias("rare"))
     )
