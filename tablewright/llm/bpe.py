@@ -60,11 +60,31 @@ def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """``decode`` after ``encode``, with one Python process for each task instead of two."""
+    fields = "ids array<int>, decoded string"
+    return map_round_trip(docs, tokenizer, lambda ids, decoded: [ids, decoded], fields)
+
+
+def map_round_trip(
+    docs: DataFrame,
+    tokenizer: SharedTokenizer,
+    derive: Callable[[pa.ListArray, pa.StringArray], list[pa.Array]],
+    fields: str,
+) -> DataFrame:
+    """Each row's ``doc_id``, and the ``fields`` that ``derive`` makes of its ids and decoded text.
+
+    Both together are about four times the text. ``derive`` gets them batch by batch where they
+    arise, so a caller that wants less does not pay for moving them. Odd rows are as in ``encode``.
+    """
     drafts = _drafts_with_rare_ids(docs, tokenizer, MAX_BROADCAST_BYTES)
     fill, spell = _filler(tokenizer), _speller(docs.sparkSession, tokenizer)
-    schema = _encoded_schema(docs).add("decoded", "string")
-    both = drafts.mapInArrow(lambda batches: spell(fill(batches)), schema)
-    return both.select("row.*", "decoded")
+    schema = StructType([drafts.schema["doc_id"], *StructType.fromDDL(fields)])
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in spell(fill(batches)):
+            doc_ids, ids = batch["row"].flatten()
+            yield pa.record_batch([doc_ids, *derive(ids, batch["decoded"])], schema.names)
+
+    return drafts.mapInArrow(round_trip, schema)
 
 
 def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:

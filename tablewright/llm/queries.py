@@ -4,7 +4,10 @@ Large outputs such as ids, texts and files appear as digests, so that two runs c
 """
 
 import os
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,15 +128,17 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
+
+    def hashed(texts: pa.StringArray) -> pa.StringArray:
+        return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
+
+    def digests(ids: pa.ListArray, decoded: pa.StringArray) -> list[pa.Array]:
+        spaced = pc.binary_join(ids.cast(pa.list_(pa.string())), " ")
+        return [ids.value_lengths().cast(pa.int64()), hashed(spaced), hashed(decoded)]
+
     docs = read_table(spark, data_dir, "documents")
-    # The JSON writer prints numbers without making a string of each.
-    spaced = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
-    return bpe.encode_and_decode(docs, word_tokenizer(spark)).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(spaced, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return bpe.map_round_trip(docs, word_tokenizer(spark), digests, fields)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
