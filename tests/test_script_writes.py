@@ -87,7 +87,8 @@ def test_create_table_declares_constraints_beside_and_after_its_columns(database
             CHECK (id != boss) -- nobody leads themselves
         ) USING parquet;
         CREATE TABLE IF NOT EXISTS staff (id INT CHECK (id > 5));
-        INSERT INTO staff (id, boss, tags, `unique`) VALUES (1, NULL, map(), 'a'), (2, 1, map(), 'a')
+        INSERT INTO staff (id, boss, tags, `unique`)
+        VALUES (1, NULL, map(), 'a'), (2, 1, map(), 'a')
     """)
     assert {rule.name: rule.condition or rule.columns for rule in database.constraints()} == {
         "staff_not_null": ["tags", "unique"],
