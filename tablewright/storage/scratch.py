@@ -1,6 +1,9 @@
 """Work folders and intermediate tables that survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 from tablewright.session import runs_on_one_machine
 from tablewright.storage.files import OwnFolder, SharedPath
 
+# The folders that the innermost ``temporary_tables`` block will free.
+_temporary: ContextVar[list[OwnFolder]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -54,6 +60,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "staged")
+    _temporary.get([]).append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("count"), *named)
@@ -61,3 +68,26 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     figures = observation.get
     copy = spark.read.schema(rows.schema).parquet(str(folder))
     return Staged(copy, figures.pop("count"), figures, folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[Staged], Staged]]:
+    """Free all that this thread stages within a ``with`` block when it ends, even by an error.
+
+    That includes the tables behind the DataFrames that other operators return, which their caller
+    cannot name. The block gets a function ``keep`` that hands a table on to the code around it.
+    """
+    outer, folders = _temporary.get([]), []
+
+    def keep(table: Staged) -> Staged:
+        folders.remove(table.folder)
+        outer.append(table.folder)
+        return table
+
+    entered = _temporary.set(folders)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(entered)
+        for folder in folders:
+            folder.remove()

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 import tablewright
 from tablewright.session import settings_restored
+from tablewright.storage.scratch import shared_folder
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -75,6 +76,11 @@ def local_path(location: object) -> Path:
     return Path(str(location).removeprefix("file:"))
 
 
+def work_folders(spark: SparkSession) -> set[Path]:
+    """The staged tables that are on shared storage now."""
+    return set(local_path(shared_folder(spark)).glob("staged_*"))
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as output:
         rows.explain("formatted")
