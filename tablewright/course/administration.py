@@ -38,6 +38,32 @@ LEFT JOIN (SELECT learner_id, exercise_id, count(*) AS hand_ins FROM script_file
 """
 
 
+def best_marks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each account's best mark per exercise by scripted upserts, then close inactive accounts.
+
+    Foreign keys delete a closed account's marks and clear it as a mentor. Returns the stored
+    accounts with their marks; one without any has a single row of nulls for them.
+    """
+    database = open_database(spark, "marks", output_dir)
+    return run_scripts(database, f"file:{SQL_DIR}/best_marks", data_dir, restart=True)
+
+
+BEST_MARKS_SQL = """
+WITH accounts AS (FROM learners WHERE is_active IS NOT false), marks AS (
+    SELECT learner_id, exercise_id, points, status = 'graded' AS is_final
+    FROM gradebook
+    WHERE status IN ('graded', 'draft', 'appealed') AND exercise_id IS NOT NULL
+      AND points BETWEEN 0 AND 100
+    QUALIFY row_number() OVER (
+        PARTITION BY learner_id, exercise_id ORDER BY points DESC, status = 'graded' DESC) = 1
+)
+SELECT own.learner_id, mentor.learner_id AS mentor_id, exercise_id, points, is_final
+FROM accounts own
+LEFT JOIN accounts mentor ON mentor.learner_id = own.mentor_id
+LEFT JOIN marks ON marks.learner_id = own.learner_id
+"""
+
+
 def guarded_writes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try five saved writes on a new table with constraints; tell what each broke or left."""
     database = open_database(spark, "guarded", output_dir)

@@ -5,12 +5,15 @@ Each function describes rows or a table's next state. ``TableStore`` publishes t
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import without_known_keys
 from tablewright.operators.ordering import Order
+from tablewright.operators.skew import salted_join
 from tablewright.operators.slicing import ordered_table, row_count
 from tablewright.schemas import SchemaError, require_columns, require_schema
 from tablewright.storage.scratch import stage
@@ -57,6 +60,50 @@ def delete(table: DataFrame, condition: Column) -> DataFrame:
     return table.where(~condition.eqNullSafe(True))
 
 
+def without_conflicts(
+    table: DataFrame, rows: DataFrame, unique_keys: Sequence[Sequence[str]]
+) -> DataFrame:
+    """The ``rows`` that ``INSERT ... ON CONFLICT DO NOTHING`` adds to a table with these keys.
+
+    Of new rows that share a key, their content picks one, key by key. A key that holds a null
+    conflicts with nothing.
+    """
+    for keys in unique_keys:
+        rows = salted_join(rows, table.select(*keys), keys, "left_anti").to(rows.schema)
+    for keys in unique_keys:
+        has_null = reduce(or_, map(F.isnull, keys))
+        packed = rows.where(~has_null).select(*keys, F.struct("*").alias("_row"))
+        chosen = packed.groupBy(*keys).agg(F.min_by("_row", F.to_json("_row")).alias("_row"))
+        rows = stage(rows.where(has_null).union(chosen.select("_row.*"))).rows
+    return rows
+
+
+def upsert(
+    table: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    assignments: Mapping[str, Column],
+    condition: Column,
+) -> DataFrame:
+    """``INSERT ... ON CONFLICT DO UPDATE``: add the ``rows`` with new keys, update by the others.
+
+    ``assignments`` and ``condition`` see the stored row, and the proposed one as ``excluded``.
+    A key that holds a null is always new. Two proposed rows for one key are refused.
+    """
+    _require_distinct_keys(rows, keys)
+    proposed = rows.select(*keys, F.struct("*").alias("excluded"))
+    paired = salted_join(table, proposed, keys, "left")
+    updated = update(paired, F.col("excluded").isNotNull() & condition, assignments)
+    added = salted_join(rows, table.select(*keys), keys, "left_anti")
+    return updated.drop("excluded").unionByName(added).to(table.schema)
+
+
+def _require_distinct_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    repeated = rows.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").first()
+    if repeated:
+        raise AmbiguousMergeError(f"the source of a merge repeats a key: {repeated.asDict()}")
+
+
 def merge(
     table: DataFrame,
     source: DataFrame,
@@ -79,9 +126,7 @@ def merge(
         )
     )
     keys = list(keys)
-    repeated = incoming.rows.dropna(subset=keys).groupBy(keys).count().where("count > 1").first()
-    if repeated:
-        raise AmbiguousMergeError(f"the source of a merge repeats a key: {repeated.asDict()}")
+    _require_distinct_keys(incoming.rows, keys)
 
     # Unlike a full join, a left join lets Spark broadcast a small source and not move the table.
     has_source = F.col("_deletes").isNotNull()

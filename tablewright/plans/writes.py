@@ -6,20 +6,23 @@ Spark parses and runs every expression and query in it.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators import changes
 from tablewright.plans import declarations
-from tablewright.plans.outlines import bare_name, listed, outline, own_name, parts_of
+from tablewright.plans.outlines import bare_name, bare_names, listed, outline, own_name, parts_of
 from tablewright.plans.queries import mentioned
 from tablewright.storage.database import ROUTINE_HEAD, Database
+from tablewright.storage.scratch import temporary_tables
 
 _TABLE = r"(?P<table>[\w`.]++)"
 _ALIAS = r"(?:\s+(?:AS\s+)?(?!(?:SET|WHERE)\b)(?P<alias>[\w`]++))?"
 _WHERE = r"\s*(?:\bWHERE\b(?P<condition>.+))?"
+_UP_TO_INSERT = r"(?!BEGIN\b)(?:(?!\bINSERT\b).)*INSERT\s+"
 _MAY_WRITE = re.compile(
     r"\A(?:ALTER\s+TABLE|LOAD|EXECUTE|BEGIN)\b|\bINSERT\s+(?:INTO|OVERWRITE)\b", re.IGNORECASE
 )
@@ -28,9 +31,10 @@ _MAY_WRITE = re.compile(
 def run_write(database: Database, sql: str) -> bool:
     """Run a statement that needs the database's help. False leaves it for Spark to run.
 
-    That covers ``UPDATE``, ``DELETE``, ``TRUNCATE``, ``INSERT`` under constraints or over its own
-    source, the constraints of ``CREATE TABLE`` and ``ALTER TABLE``, and lasting functions. Any
-    other statement that might change a constrained table unchecked is refused.
+    That covers ``UPDATE``, ``DELETE``, ``TRUNCATE``, ``INSERT`` under constraints, over its own
+    source or with ``ON CONFLICT``, the constraints of ``CREATE TABLE`` and ``ALTER TABLE``, and
+    lasting functions. Any other statement that might change a constrained table unchecked is
+    refused.
     """
     if ROUTINE_HEAD.match(sql):
         database.define(sql)
@@ -48,20 +52,13 @@ def run_write(database: Database, sql: str) -> bool:
 
 def _update(database: Database, table: str, alias: str, assignments: str, condition: str) -> bool:
     rows = _read_as(database, table, alias)
-    spelling = {name.lower(): name for name in rows.columns}
-    values = {}
-    for assignment in listed(assignments):
-        column = outline(assignment).partition("=")[0]
-        name = bare_name(column).removeprefix(f"{bare_name(alias) or table}.")
-        if (name := spelling.get(name, name)) in values:
-            raise ValueError(f"{name} is assigned twice")
-        values[name] = F.expr(assignment[len(column) + 1 :])
+    values = _assigned(rows, alias or table, assignments)
     database.replace(table, changes.update(rows, _holds(condition), values))
     return True
 
 
 def _delete(database: Database, table: str, alias: str, condition: str) -> bool:
-    database.replace(table, changes.delete(_read_as(database, table, alias), _holds(condition)))
+    database.keep_only(table, changes.delete(_read_as(database, table, alias), _holds(condition)))
     return True
 
 
@@ -70,21 +67,44 @@ def _truncate(database: Database, table: str, rest: str) -> bool:
         return False
     if rest:
         raise ValueError(f"{table} has constraints; delete from it instead")
-    return _delete(database, table, alias="", condition="")
+    # Unlike a deletion, truncating sets off no foreign key's action.
+    database.replace(table, database.read(table).limit(0))
+    return True
 
 
 def _insert(database: Database, table: str, head: str, overwrites: str, source: str) -> bool:
-    """Let Spark fill an empty twin of the table, so that the rows can be checked first."""
     reads_itself = overwrites and mentioned([table], f"{head} {source}")
     if table not in _constrained(database) and not reads_itself:
         return False
-    twin = f"incoming_{uuid.uuid4().hex}"
-    database.sql(f"CREATE TABLE {twin} LIKE {database.qualified(table)}")
-    try:
-        database.spark.sql(f"{head} {database.qualified(twin)} {source}")
-        (database.replace if overwrites else database.append)(table, database.read(twin))
-    finally:
-        database.sql(f"DROP TABLE {twin}")
+    with _proposed_rows(database, table, head, source) as rows:
+        (database.replace if overwrites else database.append)(table, rows)
+    return True
+
+
+def _upsert(
+    database: Database,
+    table: str,
+    head: str,
+    alias: str,
+    source: str,
+    key: str,
+    assignments: str,
+    condition: str,
+) -> bool:
+    own = [c for c in database.constraints() if c.table == table]
+    unique_keys = [c.columns for c in own if c.kind in ("unique", "primary key")]
+    if key or assignments:
+        unique_keys = [columns for columns in unique_keys if set(columns) == set(bare_names(key))]
+        if not unique_keys:
+            raise ValueError(f"ON CONFLICT must name a unique or primary key of {table}")
+    stored = _read_as(database, table, alias)
+    with _proposed_rows(database, table, head, source) as rows, temporary_tables():
+        if assignments:
+            values = _assigned(stored, alias or table, assignments)
+            merged = changes.upsert(stored, rows, unique_keys[0], values, _holds(condition))
+            database.replace(table, merged)
+        else:
+            database.append(table, changes.without_conflicts(stored, rows, unique_keys))
     return True
 
 
@@ -103,8 +123,10 @@ _FORMS: dict[str, Callable[..., bool]] = {
     rf"UPDATE\s+{_TABLE}{_ALIAS}\s+SET\b(?P<assignments>.+?){_WHERE}": _update,
     rf"DELETE\s+FROM\s+{_TABLE}{_ALIAS}{_WHERE}": _delete,
     rf"TRUNCATE\s+TABLE\s+{_TABLE}\s*(?P<rest>.*)": _truncate,
-    r"(?!BEGIN\b)(?P<head>(?:(?!\bINSERT\b).)*"
-    r"INSERT\s+(?:INTO|(?P<overwrites>OVERWRITE))(?:\s+TABLE\b)?+)"
+    rf"(?P<head>{_UP_TO_INSERT}INTO)\s+{_TABLE}(?:\s+AS\s+(?P<alias>[\w`]++))?(?P<source>.+?)"
+    r"\bON\s+CONFLICT\s*(?:\((?P<key>[^)]*)\)\s*)?"
+    rf"DO\s+(?:NOTHING\s*|UPDATE\s+SET\b(?P<assignments>.+?){_WHERE})": _upsert,
+    rf"(?P<head>{_UP_TO_INSERT}(?:INTO|(?P<overwrites>OVERWRITE))(?:\s+TABLE\b)?+)"
     rf"\s+(?!IDENTIFIER\b){_TABLE}(?P<source>(?:(?!\bINSERT\b).)*)": _insert,
     r"(?P<head>CREATE\s+TABLE(?:\s+IF\s+NOT\s+EXISTS)?)"
     rf"\s+{_TABLE}\s*\((?P<elements>[^)]*)\)(?P<tail>.*)": declarations.create_table,
@@ -115,6 +137,30 @@ _FORMS: dict[str, Callable[..., bool]] = {
 }
 
 
+@contextmanager
+def _proposed_rows(database: Database, table: str, head: str, source: str) -> Iterator[DataFrame]:
+    """Let Spark insert into an empty twin of the table, so that the rows can be checked first."""
+    twin = f"incoming_{uuid.uuid4().hex}"
+    database.sql(f"CREATE TABLE {twin} LIKE {database.qualified(table)}")
+    try:
+        database.spark.sql(f"{head} {database.qualified(twin)} {source}")
+        yield database.read(twin)
+    finally:
+        database.sql(f"DROP TABLE {twin}")
+
+
+def _assigned(rows: DataFrame, prefix: str, assignments: str) -> dict[str, Column]:
+    spelling = {name.lower(): name for name in rows.columns}
+    values = {}
+    for assignment in listed(assignments):
+        column = outline(assignment).partition("=")[0]
+        name = bare_name(column).removeprefix(f"{bare_name(prefix)}.")
+        if (name := spelling.get(name, name)) in values:
+            raise ValueError(f"{name} is assigned twice")
+        values[name] = F.expr(assignment[len(column) + 1 :])
+    return values
+
+
 def _read_as(database: Database, table: str, alias: str) -> DataFrame:
     rows = database.read(table)
     return rows.alias(bare_name(alias)) if alias else rows

@@ -16,8 +16,14 @@ from tablewright.parallel import run_together
 from tablewright.schemas import plain_name, require_schema
 from tablewright.session import name_lock, without_temporary_views
 from tablewright.storage.files import Location, SharedPath
-from tablewright.storage.integrity import Constraint, ConstraintError, count_violations
+from tablewright.storage.integrity import (
+    Constraint,
+    ConstraintError,
+    count_violations,
+    follow_deletion,
+)
 from tablewright.storage.journal import Journal
+from tablewright.storage.scratch import temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +137,7 @@ class Database:
         stored, name = self.read(table), table.lower()
         require_schema(rows.schema, stored.schema, table)
         at_risk = [constraint for constraint in self.constraints() if constraint.table == name]
-        self._require(at_risk, name, stored.unionByName(rows), added=rows)
+        self._require(at_risk, {name: stored.unionByName(rows)}, added=rows)
         rows.select(stored.columns).write.insertInto(self.qualified(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -141,22 +147,39 @@ class Database:
         table points to the new files only when they are complete and break no constraint, be it
         the table's own or a foreign key that refers to it.
         """
-        details = self.details(table)
-        is_plain = not details.get("partition_columns") and not details.get("num_buckets")
-        if details.get("provider", "").lower() != "parquet" or not is_plain:
-            raise ValueError(f"{table} is not a Parquet table without partitions or buckets")
-        require_schema(rows.schema, self.read(table).schema, table)
-        name = table.lower()
-        at_risk = [c for c in self.constraints() if name in (c.table, c.parent)]
-        folder = SharedPath(self.spark, self._run_folder()).new_folder("state_")
+        self.replace_all({table: rows})
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``replace`` several tables, which are checked together and recorded in one step."""
+        tables = {table.lower(): rows for table, rows in tables.items()}
+        for table, rows in tables.items():
+            self._require_replaceable(table, rows)
+        at_risk = [c for c in self.constraints() if c.table in tables or c.parent in tables]
+        run_folder = SharedPath(self.spark, self._run_folder())
+        folders = {table: run_folder.new_folder("state_") for table in tables}
+
+        def write(table: str) -> tuple[str, DataFrame]:
+            rows, folder = tables[table], str(folders[table])
+            rows.write.mode("append").parquet(folder)
+            return table, self.spark.read.schema(rows.schema).parquet(folder)
+
         try:
-            rows.write.mode("append").parquet(str(folder))
-            self._require(at_risk, name, self.spark.read.schema(rows.schema).parquet(str(folder)))
+            written = run_together(self.spark, [partial(write, table) for table in tables])
+            self._require(at_risk, dict(written))
         except Exception:
-            folder.remove()
+            for folder in folders.values():
+                folder.remove()
             raise
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_literal(str(folder))}")
-        self.record(unchanged=set(self.names()) - {name})
+        for table, folder in folders.items():
+            location = _literal(str(folder))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {location}")
+        self.record(unchanged=set(self.names()) - set(tables))
+
+    def keep_only(self, table: str, remaining: DataFrame) -> None:
+        """Delete all other rows of a table, and let foreign keys cascade or set null."""
+        with temporary_tables():
+            states = follow_deletion(self.constraints(), self.read, table.lower(), remaining)
+            self.replace_all(states)
 
     def link(self, table: str, path: str) -> None:
         """Show outside Parquet files under a name. As a view, no statement can alter them."""
@@ -246,15 +269,21 @@ class Database:
     def _require(
         self,
         constraints: Sequence[Constraint],
-        table: str,
-        next_state: DataFrame,
+        next_states: Mapping[str, DataFrame],
         added: DataFrame | None = None,
     ) -> None:
         def state_of(name: str) -> DataFrame:
-            return next_state if name == table else self.read(name)
+            return next_states[name] if name in next_states else self.read(name)
 
         if violations := count_violations(constraints, state_of, added):
-            raise ConstraintError(table, violations)
+            raise ConstraintError(", ".join(next_states), violations)
+
+    def _require_replaceable(self, table: str, rows: DataFrame) -> None:
+        details = self.details(table)
+        is_plain = not details.get("partition_columns") and not details.get("num_buckets")
+        if details.get("provider", "").lower() != "parquet" or not is_plain:
+            raise ValueError(f"{table} is not a Parquet table without partitions or buckets")
+        require_schema(rows.schema, self.read(table).schema, table)
 
     def _run_folder(self) -> str:
         location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)

@@ -9,6 +9,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.skew import salted_join
+from tablewright.storage.scratch import Staged, stage
+
 
 class ConstraintError(ValueError):
     """A write was refused. ``violations`` counts the offending rows by constraint name."""
@@ -24,7 +27,8 @@ class Constraint:
     """A rule for ``table``, with a ``name`` that is unique in its database.
 
     A 'check' has a SQL ``condition``, which unknown passes; the other kinds have ``columns``.
-    Keys that hold a null pass 'unique' and 'foreign key', and fail 'primary key'.
+    Keys that hold a null pass 'unique' and 'foreign key', and fail 'primary key'. A foreign key
+    without ``on_delete`` refuses the deletion of a row that others refer to.
     """
 
     name: str
@@ -34,6 +38,7 @@ class Constraint:
     condition: str | None = None
     parent: str | None = None
     parent_columns: Sequence[str] = ()
+    on_delete: Literal["cascade", "set null"] | None = None
 
 
 def count_violations(
@@ -57,8 +62,7 @@ def count_violations(
             if key.kind in ("unique", "primary key"):
                 offending = _key_counts(state_of(table), key).where("_rows > 1")
             elif key.kind == "foreign key":
-                known = state_of(key.parent).select(*key.parent_columns).toDF(*key.columns)
-                offending = _key_counts(suspects, key).join(known, known.columns, "left_anti")
+                offending = _without_parent(suspects, state_of(key.parent), key)
             else:
                 continue
             counts.append(offending.select(F.lit(key.name), "_rows"))
@@ -68,6 +72,62 @@ def count_violations(
     return dict(sorted(totals.collect()))
 
 
+def follow_deletion(
+    constraints: Sequence[Constraint],
+    stored: Callable[[str], DataFrame],
+    table: str,
+    remaining: DataFrame,
+) -> dict[str, DataFrame]:
+    """The next state of every table that changes when only ``remaining`` is left of ``table``.
+
+    Each foreign key with an action notes the values that have lost their parent, until none finds
+    more. Keys that form a cycle take a pass for each generation, which writes only such values.
+    """
+    # Cascades go first, so that a nulled column cannot hide a row from them.
+    acting = [c for action in ("cascade", "set null") for c in constraints if c.on_delete == action]
+    if not any(key.parent == table for key in acting):
+        return {table: remaining}
+    # All steps must see the same rows, even if a random condition chose them.
+    remaining = stage(remaining).rows
+    lost: dict[str, Staged] = {}
+
+    def before_actions(name: str) -> DataFrame:
+        return remaining if name == table else stored(name)
+
+    def next_state(name: str) -> DataFrame:
+        rows = before_actions(name)
+        for key in acting:
+            if key.table == name and key.name in lost:
+                rows = _act(rows, key, lost[key.name].rows)
+        return rows
+
+    changed, pending = {table}, {table}
+    while pending:
+        parent = pending.pop()
+        for key in (key for key in acting if key.parent == parent):
+            known = lost.get(key.name)
+            found = stage(_without_parent(before_actions(key.table), next_state(parent), key))
+            if found.count > (known.count if known else 0):
+                changed.add(key.table)
+                pending.add(key.table)
+            lost[key.name] = found
+            if known:
+                known.discard()
+    return {name: next_state(name) for name in sorted(changed)}
+
+
+def _act(rows: DataFrame, key: Constraint, lost: DataFrame) -> DataFrame:
+    if key.on_delete == "cascade":
+        return salted_join(rows, lost, key.columns, "left_anti").to(rows.schema)
+    nulled = {name: F.when(F.isnull("_rows"), F.col(name)) for name in key.columns}
+    return salted_join(rows, lost, key.columns, "left").withColumns(nulled).to(rows.schema)
+
+
+def _without_parent(children: DataFrame, parents: DataFrame, key: Constraint) -> DataFrame:
+    known = parents.select(*key.parent_columns).toDF(*key.columns)
+    return _key_counts(children, key).join(known, known.columns, "left_anti")
+
+
 def _fails(constraint: Constraint) -> Column:
     if constraint.kind == "check":
         return ~F.expr(constraint.condition)

@@ -110,7 +110,8 @@ def test_a_table_whose_constraints_cannot_hold_is_not_created(database, run):
     refused = {
         "id INT REFERENCES loose": "loose has no primary key",
         "id INT REFERENCES nowhere (id)": "nowhere",
-        "id INT, FOREIGN KEY (id) REFERENCES loose (id) ON DELETE CASCADE": "cannot act ON DELETE",
+        "id INT, FOREIGN KEY (id) REFERENCES loose (id) ON UPDATE CASCADE": "cannot act ON UPDATE",
+        "id INT REFERENCES loose (id) ON DELETE SET DEFAULT": "cannot act ON DELETE",
         "id INT PRIMARY KEY, n INT PRIMARY KEY": "only one primary key",
         "id INT UNIQUE, CHECK (unknown_column > 0)": "unknown_column",
     }
@@ -122,6 +123,59 @@ def test_a_table_whose_constraints_cannot_hold_is_not_created(database, run):
     assert database.constraints()[-1].parent_columns == ["id"]
 
 
+def test_a_deletion_follows_foreign_keys_as_a_whole_or_not_at_all(database, run, tiny_slices):
+    run("""
+        CREATE TABLE staff AS FROM VALUES (1, NULL), (2, 1), (3, 2), (4, NULL) AS v(id, boss);
+        CREATE TABLE desks AS FROM VALUES (7, 3), (7, 4) AS v(room, Holder);
+        CREATE TABLE visits AS SELECT id AS n, 7 AS room, if(id < 20, 3, 4) AS Host FROM range(21);
+        CREATE TABLE keys (
+            holder INT REFERENCES staff (id) ON UPDATE NO ACTION ON DELETE RESTRICT NOT NULL);
+        INSERT INTO keys VALUES (3);
+        ALTER TABLE staff ADD FOREIGN KEY (boss) REFERENCES staff (id) ON DELETE CASCADE;
+        ALTER TABLE desks ADD FOREIGN KEY (holder) REFERENCES staff (id) on delete cascade;
+        ALTER TABLE visits ADD FOREIGN KEY (host, room) REFERENCES desks (holder, room)
+            ON DELETE SET /* both */ NULL;
+    """)
+    with pytest.raises(ScriptError, match="break keys_holder_foreign_key"):
+        run("DELETE FROM staff WHERE id = 1")
+    with pytest.raises(ScriptError, match="break visits_host_room_foreign_key"):
+        run("TRUNCATE TABLE desks")
+    assert [database.read(table).count() for table in ("staff", "desks")] == [4, 2]
+
+    run("DROP TABLE keys; DELETE FROM staff WHERE id = 1")
+    assert_rows(database.read("staff"), [(4, None)])
+    assert_rows(database.read("desks"), [(7, 4)])
+    assert_rows(database.read("visits"), [*[(n, None, None) for n in range(20)], (20, 7, 4)])
+
+
+def test_an_insert_skips_or_updates_on_conflict(database, run):
+    result = run("""
+        CREATE TABLE stock (n INT DEFAULT 1, Id INT PRIMARY KEY, code STRING UNIQUE);
+        INSERT INTO stock VALUES (5, 1, 'a'), (5, 1, 'a'), (5, 2, NULL), (5, 3, NULL)
+        ON CONFLICT DO NOTHING;
+        INSERT INTO stock VALUES (9, 1, 'b'), (9, 4, 'a'), (9, 5, 'b') ON CONFLICT DO NOTHING;
+        WITH new AS (VALUES (1, 'x'), (2, 'y'), (6, 'ON CONFLICT DO NOTHING'))
+        INSERT INTO stock (id, code) SELECT * FROM new
+        ON CONFLICT (id) DO UPDATE SET n = stock.n + excluded.n, code = excluded.code
+        WHERE stock.code IS NOT NULL;
+        FROM stock
+    """)
+    expected = [(6, 1, "x"), (5, 2, None), (5, 3, None), (9, 5, "b")]
+    expected += [(1, 6, "ON CONFLICT DO NOTHING")]
+    assert_rows(result, expected)
+    refused = {
+        "(0, 7, 'c'), (0, 7, 'd') ON CONFLICT (id) DO UPDATE SET n = 0": "repeats a key",
+        "(0, 7, 'x') ON CONFLICT (id) DO NOTHING": "stock_code_unique",
+        "(0, 7, 'c') ON CONFLICT (n) DO NOTHING": "must name a unique",
+        "(0, 7, 'c') ON CONFLICT DO UPDATE SET n = 0": "must name a unique",
+    }
+    for rest, reason in refused.items():
+        with pytest.raises(ScriptError, match=reason):
+            run(f"INSERT INTO stock VALUES {rest}")
+    assert database.names() == ["stock"]
+    assert_rows(database.read("stock"), expected)
+
+
 def test_constraints_come_and_go(database, run):
     run(PETS)
     with pytest.raises(ScriptError, match="has_legs"):
