@@ -7,20 +7,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from hashlib import sha1
-from itertools import chain, count
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import arrow_schema, to_batch, tuples
+from tablewright.llm.batches import ROWS_AT_ONCE, arrow_schema, to_batch, tuples
 from tablewright.llm.expressions import or_empty
 from tablewright.llm.rows import materialise
 from tablewright.llm.task_files import empty_folder, open_file, part_name, publishing
-from tablewright.llm.warc_format import Record, read_records, serialise, start_file
-from tablewright.operators.skew import salted_join
-from tablewright.storage.files import Location
+from tablewright.llm.warc_format import Record, read_frames, read_records, serialise, start_file
+from tablewright.operators.skew import salted_join, spread
+from tablewright.storage.files import Location, SharedPath
+from tablewright.storage.scratch import temporary_tables
 
 SUFFIX = ".warc.zst"
 INDEX = "_index"
@@ -37,6 +39,8 @@ _HTTP_HEADER = (
 _HTTP_LENGTH = re.compile(rb"\ncontent-length: *(\d+)", re.IGNORECASE)
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _READ_BATCH_BYTES = 8 << 20
+# Wanted records are dealt to tasks in stretches of this many bytes of a file.
+_STRETCH_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -73,15 +77,18 @@ def write_warc(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = ((page[0], _record(*page, date)) for page in tuples(batches))
-        for number in count():
-            if not (entries := _write_file(records, target, part_name(number, SUFFIX), layout)):
-                return
-            yield to_batch(entries, schema)
+        entries = _write_files(records, target, layout)
+        while some := list(islice(entries, ROWS_AT_ONCE)):
+            yield to_batch(some, schema)
 
     # In a fixed order, every attempt at a task writes the same bytes under the same names.
     ordered = _with_originals(pages, layout).sortWithinPartitions("page_id", "url", "payload")
     ordered.mapInArrow(write, INDEX_FIELDS).write.parquet(f"{target}/{INDEX}")
-    return spark.read.schema(INDEX_FIELDS).parquet(f"{target}/{INDEX}/*.parquet")
+    return read_index(spark, target)
+
+
+def read_index(spark: SparkSession, folder: Location) -> DataFrame:
+    return spark.read.schema(INDEX_FIELDS).parquet(f"{folder}/{INDEX}/*.parquet")
 
 
 def read_warc(spark: SparkSession, folder: Location) -> DataFrame:
@@ -96,18 +103,65 @@ def read_warc(spark: SparkSession, folder: Location) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path,) in tuples(batches):
             with open_file(path) as file:
-                captures = (
-                    (_row(record), record.block)
-                    for record in read_records(file)
-                    if record.fields.get("warc-type") in ("response", "revisit")
-                )
-                while some := _take(captures, _READ_BATCH_BYTES):
-                    yield to_batch([row for row, _ in some], schema)
+                yield from _captures(read_records(file), schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(str(folder))
     return files.select("path").mapInArrow(read, RECORD_FIELDS)
 
 
+def fetch_pages(wanted: DataFrame, folder: Location) -> DataFrame:
+    """The rows of ``read_warc`` for each ``page_id`` in ``wanted``, revisits with their payload.
+
+    The index of ``write_warc`` leads straight to these records and to those that they refer to,
+    so the cost follows the pages asked for and not the size of the archives. Null and unknown
+    ids give nothing, and repeating an id changes nothing. Other columns are ignored.
+    """
+    link = ["refers_to", "payload_digest"]
+    with temporary_tables() as keep:
+        records = materialise(_indexed_records(wanted, "page_id", folder)).rows
+        originals = materialise(
+            _indexed_records(records, "refers_to", folder)
+            .where("record_type = 'response'")
+            .selectExpr("page_id AS refers_to", "payload_digest", "payload AS original")
+            .dropDuplicates(link)
+        ).rows
+        whole = salted_join(records, originals, link, "left").withColumn(
+            "payload", F.coalesce("payload", "original")
+        )
+        return keep(materialise(whole.select(records.columns))).rows
+
+
+def _indexed_records(wanted: DataFrame, id_column: str, folder: Location) -> DataFrame:
+    spark = wanted.sparkSession
+    source, schema = str(SharedPath(spark, folder)), arrow_schema(RECORD_FIELDS)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, entries in groupby(tuples(batches), itemgetter(0)):
+            with open_file(f"{source}/{name}") as file:
+                yield from _captures(read_frames(file, (entry[1:] for entry in entries)), schema)
+
+    ids = wanted.select(F.col(id_column).cast("bigint").alias("page_id")).distinct()
+    entries = salted_join(read_index(spark, source), ids, ["page_id"], "left_semi")
+    stretches = entries.withColumn("stretch", F.floor(F.col("offset") / _STRETCH_BYTES))
+    return (
+        spread(stretches, ["file", "stretch"])
+        .sortWithinPartitions("file", "offset")
+        .select("file", "offset", "length")
+        .mapInArrow(read, RECORD_FIELDS)
+    )
+
+
+def _captures(records: Iterator[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The responses and revisits among ``records``, in batches of bounded size."""
+    rows = (
+        (_row(record), record.block)
+        for record in records
+        if record.fields.get("warc-type") in ("response", "revisit")
+    )
+    while some := _take(rows, _READ_BATCH_BYTES):
+        yield to_batch([row for row, _ in some], schema)
+
+
 def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and, for a revisit, the ``original`` page's id and URL."""
     content = F.when(F.length("payload") >= layout.min_revisit_bytes, F.sha2("payload", 256))
@@ -127,24 +181,23 @@ def _with_originals(pages: DataFrame, layout: ArchiveLayout) -> DataFrame:
     )
 
 
-def _write_file(
-    records: Iterator[tuple[int, bytes]], folder: str, name: str, layout: ArchiveLayout
-) -> list[tuple]:
-    """Fill one file from ``records`` and return its index entries; none if they have run out."""
-    first = _take(records, layout.training_bytes)
-    if not first:
-        return []
-    dictionary, compressor = start_file([record for _, record in first], layout.level)
-    entries = []
-    with publishing(folder, name) as file:
-        offset = file.write(dictionary)
-        for page_id, record in chain(first, records):
-            length = file.write(compressor.compress(record))
-            entries.append((page_id, name, offset, length))
-            offset += length
-            if offset >= layout.file_bytes and len(entries) >= len(first):
-                break
-    return entries
+def _write_files(
+    records: Iterator[tuple[int, bytes]], folder: str, layout: ArchiveLayout
+) -> Iterator[tuple]:
+    """Fill files until ``records`` run out, and yield each record's index entry on the way."""
+    for number in count():
+        if not (first := _take(records, layout.training_bytes)):
+            return
+        name = part_name(number, SUFFIX)
+        dictionary, compressor = start_file([record for _, record in first], layout.level)
+        with publishing(folder, name) as file:
+            offset = file.write(dictionary)
+            for written, (page_id, record) in enumerate(chain(first, records), 1):
+                length = file.write(compressor.compress(record))
+                yield page_id, name, offset, length
+                offset += length
+                if offset >= layout.file_bytes and written >= len(first):
+                    break
 
 
 def _take(pairs: Iterator[tuple[object, bytes]], budget: int) -> list[tuple[object, bytes]]:

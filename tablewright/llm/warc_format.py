@@ -6,7 +6,7 @@ its own, so it can be read alone and still shares headers and markup with the ot
 
 import io
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -55,17 +55,29 @@ def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:
         file.seek(offset)
     frames = decompressor.stream_reader(file, read_across_frames=True, closefd=False)
     with io.BufferedReader(frames) as stream:
-        while version := stream.readline():
-            if not version.startswith(b"WARC/"):
-                raise ValueError(f"expected a WARC record, found {version[:40]!r}")
-            fields = {}
-            while line := stream.readline().rstrip(b"\r\n"):
-                name, _, value = line.decode(errors="replace").partition(":")
-                fields[name.lower()] = value.strip()
-            block = stream.read(int(fields.get("content-length", 0)))
-            if stream.read(4) != b"\r\n\r\n":
-                raise ValueError("a WARC record is cut short")
-            yield Record(fields, block)
+        yield from _parse(stream)
+
+
+def read_frames(file: BinaryIO, frames: Iterable[tuple[int, int]]) -> Iterator[Record]:
+    """The records in the frames of these offsets and lengths; no other frame is read."""
+    decompressor = zstandard.ZstdDecompressor(_read_dictionary(file))
+    for offset, length in frames:
+        file.seek(offset)
+        yield from _parse(io.BytesIO(decompressor.decompress(file.read(length))))
+
+
+def _parse(stream: BinaryIO) -> Iterator[Record]:
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"expected a WARC record, found {version[:40]!r}")
+        fields = {}
+        while line := stream.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode(errors="replace").partition(":")
+            fields[name.lower()] = value.strip()
+        block = stream.read(int(fields.get("content-length", 0)))
+        if stream.read(4) != b"\r\n\r\n":
+            raise ValueError("a WARC record is cut short")
+        yield Record(fields, block)
 
 
 def _read_dictionary(file: BinaryIO) -> zstandard.ZstdCompressionDict | None:

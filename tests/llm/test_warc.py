@@ -9,7 +9,7 @@ import pytest
 import zstandard
 
 from tablewright.llm import queries
-from tablewright.llm.warc import ArchiveLayout, read_warc, write_warc
+from tablewright.llm.warc import ArchiveLayout, fetch_pages, read_warc, write_warc
 from tablewright.llm.warc_format import read_records, serialise
 from tests.llm.support import assert_same, text_of, with_clashing_columns
 from tests.support import assert_matches_sql, frame
@@ -69,6 +69,25 @@ def test_each_file_has_a_dictionary_and_each_record_a_frame(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.glob("*.zst")) < 0.5 * without_dictionary
 
 
+def test_fetching_resolves_revisits_and_reads_no_other_record(spark, tmp_path, either_layout):
+    hot, other = text_of(0, 400), text_of(1, 400)
+    rows = [(n, None, hot) for n in range(40)] + [(39, None, other), (20, None, other)]
+    rows += [(50, None, None), (51, None, "small"), (52, None, text_of(2, 400)), (None, None, hot)]
+    ids = [*range(30), 50, 51]
+    for page_id, name, offset, length in write_warc(frame(spark, SCHEMA, rows), tmp_path).collect():
+        if page_id not in (*ids, 39):
+            # Records that are not needed are corrupted on purpose.
+            with open(tmp_path / name, "r+b") as file:
+                file.seek(offset)
+                file.write(bytes(length))
+
+    wanted = frame(spark, "page_id int", [(n,) for n in [*ids, 0, None, 999]])
+    found = fetch_pages(with_clashing_columns(wanted, "file", "offset", "payload"), tmp_path)
+    assert found.dtypes == read_warc(spark, tmp_path).dtypes
+    expected = [(n, (html or "").encode()) for n, _, html in rows if n in ids]
+    assert_same(found.select("page_id", "payload").collect(), expected)
+
+
 def test_damage_is_noticed(spark, tmp_path):
     # Both records are corrupted on purpose.
     fields = {"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{sha1(b'a').hexdigest()}"}
@@ -83,6 +102,7 @@ def test_damage_is_noticed(spark, tmp_path):
 def test_empty_table_and_used_folder(spark, tmp_path):
     assert write_warc(frame(spark, SCHEMA, []), tmp_path).isEmpty()
     assert read_warc(spark, tmp_path).isEmpty()
+    assert fetch_pages(frame(spark, "page_id bigint", [(1,)]), tmp_path).isEmpty()
     with pytest.raises(FileExistsError):
         write_warc(frame(spark, SCHEMA, []), tmp_path)
 
