@@ -1,6 +1,6 @@
 """From raw documents to training tokens, in five stages.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 
 Each stage takes all that the one before it kept, and its result is written as Parquet before the
 next reads it. Every stage but the last returns the columns it was given, extra ones included.
@@ -8,6 +8,7 @@ An empty table passes through all of them.
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tablewright.llm.quality import drop_low_quality
 from tablewright.llm.queries import read_table, word_tokenizer
 from tablewright.session import build_session
 from tablewright.storage.files import Location, SharedPath
-from tablewright.storage.scratch import work_folder
+from tablewright.storage.scratch import temporary_tables, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,23 +59,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: Location | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: Location | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder and return the last one's result.
 
     Results go to new, numbered folders in ``output_dir``, by default inside the shared folder.
+    A stage's intermediate tables are freed as soon as its result is written.
+
+    ``resume`` continues a run over the same input that broke off: whole results are taken as they
+    are, and a half-written one is left alone and made again beside it. Without ``resume``, an
+    ``output_dir`` that holds anything is refused.
     """
     output = SharedPath(spark, output_dir) if output_dir else work_folder(spark, "pipeline")
+    if output.names() and not resume:
+        raise FileExistsError(f"{output} is not empty; resume its run or choose another folder")
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        folder = str(output / f"{number}_{name}")
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        folder = _result_folder(output, f"{number}_{name}", resume)
+        if not folder.exists():
+            # Older results of later stages do not follow from the one that is made now.
+            resume = False
+            with temporary_tables():
+                stage(spark, docs, sf_dir).write.parquet(str(folder))
+        docs = spark.read.parquet(str(folder))
     return docs
 
 
+def _result_folder(output: SharedPath, name: str, resume: bool) -> SharedPath:
+    """A new folder for a stage, or when resuming that of its last attempt if it was committed."""
+    last = None
+    for attempt in count(1):
+        folder = output / (name if attempt == 1 else f"{name}_attempt_{attempt}")
+        if not folder.exists():
+            return last if resume and last and (last / "_SUCCESS").exists() else folder
+        last = folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one folder for each stage's result")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are done")
+    given = parser.parse_args()
+    run(build_session("corpus-pipeline"), given.data_dir, given.output_dir, given.resume)

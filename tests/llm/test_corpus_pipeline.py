@@ -1,10 +1,11 @@
 """Every stage's decisions reach the end of the pipeline. The address in here is made up."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import assert_same, library_tokenizer, odd_rows, text_of
-from tests.support import arrow_table
+from tests.support import arrow_table, work_folders
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string"
 QUESTION = text_of(500, 20)
@@ -28,7 +29,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (53, f"{text_of(53, 100)} someone@example.org"),
     ]
     data_dir = data_folder(tmp_path / "in", [*clean, *planted, *odd_rows(text_of(60, 100))])
+    staged_before = work_folders(spark)
     result = corpus_pipeline.run(spark, data_dir, tmp_path / "out").collect()
+    assert work_folders(spark) == staged_before
 
     stages = [pq.read_table(folder) for folder in sorted((tmp_path / "out").iterdir())]
     left = [set(stage["doc_id"].to_pylist()) & {50, 51, 52, 53} for stage in stages]
@@ -43,6 +46,31 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert_same(result, [(n, ids, len(ids), library.decode(ids, False)) for n, ids in encoded])
 
 
+def test_a_resumed_run_repeats_only_the_unfinished_stages(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(docs["doc_id"] != doc_id)
+
+        return f"drop_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2), dropping(3)])
+    data_dir, out = data_folder(tmp_path / "in", [(n, "text") for n in range(5)]), tmp_path / "out"
+    corpus_pipeline.run(spark, data_dir, out)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, out)
+
+    (out / "2_drop_2" / "_SUCCESS").unlink()
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, data_dir, out, resume=True)
+        assert_same(result.select("doc_id").collect(), [(0,), (4,)])
+        assert started == [1, 2, 3, 2, 3]
+        assert all("3_drop_3_attempt_2" in file for file in result.inputFiles())
+    assert list((out / "2_drop_2").glob("*.parquet"))
+
+
 def test_empty_corpus(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path / "in", []))
     assert result.columns == ["doc_id", "ids", "n_tokens", "decoded"]
