@@ -27,7 +27,7 @@ from tablewright.llm.minhash import CirculantMinHash, Similarity, link_labels, s
 from tablewright.llm.rows import discard, materialise, probably_in, row_key
 from tablewright.operators.recursion import connected_groups
 from tablewright.operators.skew import salted_join, spread
-from tablewright.storage.scratch import Staged
+from tablewright.storage.scratch import Staged, temporary_tables
 
 # A block holds about this many shingles, and at most about this many nodes.
 BLOCK_SHINGLES = 500_000
@@ -79,24 +79,21 @@ def _memberships(docs: DataFrame, similarity: Similarity, block_shingles: int) -
     """Each row's ``key`` and ``n_shingles``, and the ``first`` key of its component."""
     texts = docs.select(row_key(docs).alias("key"), "text")
     first_key = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    signed = materialise(_signed(texts, similarity))
-    nodes = materialise(
-        signed.rows.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles")
-        .agg(first_key.alias("key"), F.first("buckets").alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    components = _components(nodes.rows, texts, similarity, block_shingles)
-    labelled = _with_component(nodes.rows.select("node", "digest", "key"), components.rows)
-    classes = _with_totals(labelled, "component", first=first_key).select("digest", "first")
-    rows = signed.rows.select("key", "n_shingles", "digest")
-    members = materialise(
-        salted_join(rows, classes, ["digest"], "left").select(
+    with temporary_tables() as keep:
+        signed = materialise(_signed(texts, similarity)).rows
+        nodes = materialise(
+            signed.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles")
+            .agg(first_key.alias("key"), F.first("buckets").alias("buckets"))
+            .withColumn("node", F.monotonically_increasing_id())
+        ).rows
+        components = _components(nodes, texts, similarity, block_shingles)
+        labelled = _with_component(nodes.select("node", "digest", "key"), components.rows)
+        classes = _with_totals(labelled, "component", first=first_key).select("digest", "first")
+        members = salted_join(signed.drop("buckets"), classes, ["digest"], "left").select(
             "key", "n_shingles", F.coalesce("first", "key").alias("first")
         )
-    )
-    discard(signed, nodes, components)
-    return members.rows
+        return keep(materialise(members)).rows
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,13 +116,14 @@ def _components(
     nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
 ) -> Staged:
     """The ``component`` of each ``node`` that has a link."""
-    clusters = _with_totals(
-        _clusters(nodes),
-        "leader",
-        blocks=_blocks(F.lit(True), block_shingles),
-        smallest=F.min("n_shingles"),
-    )
-    members = materialise(clusters, most_blocks=F.max("blocks"))
+    with temporary_tables() as keep:
+        clusters = _with_totals(
+            _clusters(nodes),
+            "leader",
+            blocks=_blocks(F.lit(True), block_shingles),
+            smallest=F.min("n_shingles"),
+        )
+        members = keep(materialise(clusters, most_blocks=F.max("blocks")))
     suspects = materialise(nodes.select("node", "key").join(members.rows, "node", "left_semi"))
     node_texts = materialise(
         probably_in(texts, suspects.rows, "key")
@@ -240,11 +238,9 @@ def _links(
 
 
 def _connect(links: DataFrame) -> Staged:
-    edges = materialise(links)
-    groups = connected_groups(edges.rows, "node", "component")
-    components = materialise(groups.select("node", F.col("group_id").alias("component")))
-    edges.discard()
-    return components
+    with temporary_tables() as keep:
+        groups = connected_groups(materialise(links).rows, "node", "component")
+        return keep(materialise(groups.select("node", F.col("group_id").alias("component"))))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tests.llm.support import (
     text_of,
     with_clashing_columns,
 )
+from tests.support import work_folders
 
 STRICT = Similarity(percent=85)
 
@@ -121,4 +122,6 @@ def test_empty_table(spark):
 
 def test_report_matches_all_pairs(spark, small_dir):
     rows = stored(small_dir, "documents", "doc_id", "text")
+    staged_before = work_folders(spark)
     assert_same(queries.near_copies(spark, small_dir).collect(), brute_force(rows))
+    assert len(work_folders(spark) - staged_before) == 1
