@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.batches import map_bytes, sized_batches, small_batches, tuples
+from tablewright.llm.batches import (
+    BatchStep,
+    map_batches,
+    map_bytes,
+    sized_batches,
+    small_batches,
+    tuples,
+)
 from tablewright.llm.expressions import or_empty
 from tablewright.llm.rows import materialise, row_key
 from tablewright.llm.tokenizer import SharedTokenizer
@@ -30,8 +37,6 @@ MAX_BROADCAST_BYTES = 64 << 20
 _BROADCAST_ROW_OVERHEAD = 128
 _IDS = pa.list_(pa.int32())
 
-_BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
 
 def encode(
     docs: DataFrame, tokenizer: SharedTokenizer, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
@@ -43,7 +48,7 @@ def encode(
     its own text. Other columns are ignored. A tokenizer that encodes white space is refused.
     """
     drafts = _drafts_with_rare_ids(docs, tokenizer, max_broadcast_bytes)
-    return drafts.mapInArrow(_filler(tokenizer), _encoded_schema(docs)).select("row.*")
+    return map_batches(drafts, _filler(tokenizer), _encoded_schema(docs)).select("row.*")
 
 
 def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -55,7 +60,7 @@ def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     rows = encoded.drop("decoded").select(F.struct("*").alias("row"))
     schema = StructType([*rows.schema]).add("decoded", "string")
     spell = _speller(encoded.sparkSession, tokenizer)
-    return rows.mapInArrow(spell, schema).select("row.*", "decoded")
+    return map_batches(rows, spell, schema).select("row.*", "decoded")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -84,7 +89,7 @@ def map_round_trip(
             doc_ids, ids = batch["row"].flatten()
             yield pa.record_batch([doc_ids, *derive(ids, batch["decoded"])], schema.names)
 
-    return drafts.mapInArrow(round_trip, schema)
+    return map_batches(drafts, round_trip, schema)
 
 
 def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
@@ -99,9 +104,9 @@ def word_table(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
             counted = split_words(batch["text"].to_pylist()).values.value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
+    texts = docs.select(or_empty("text").cast("binary").alias("text"))
     counts = (
-        docs.select(or_empty("text").cast("binary").alias("text"))
-        .mapInArrow(count_words, "word binary, count bigint")
+        map_batches(texts, count_words, "word binary, count bigint")
         .groupBy(F.col("word").cast("string").alias("word"))
         .agg(F.sum("count").alias("count"))
     )
@@ -159,11 +164,21 @@ def _join_common(
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, "text"):
             words = split_words(batch["text"].to_pylist())
-            ids = common.value["ids"].take(pc.index_in(words.values, common.value["word"]))
-            summary = summarise(words, ids.combine_chunks())
+            summary = summarise(words, _look_up(words.values, common.value))
             yield pa.record_batch([batch["key"], summary], schema.names)
 
-    return texts.withColumn("text", or_empty("text").cast("binary")).mapInArrow(join, schema)
+    return map_batches(texts.withColumn("text", or_empty("text").cast("binary")), join, schema)
+
+
+def _look_up(words: pa.BinaryArray, table: pa.Table) -> pa.BinaryArray:
+    """The ``ids`` of each of ``words`` in ``table``, or null.
+
+    The hash table is built over the batch's distinct words, which are by far the smaller side.
+    """
+    distinct = words.dictionary_encode()
+    present = table.filter(pc.is_in(table["word"], distinct.dictionary))
+    ids = present["ids"].take(pc.index_in(distinct.dictionary, present["word"]))
+    return ids.combine_chunks().take(distinct.indices)
 
 
 def _rare_ids(texts: DataFrame, common: Broadcast, rare_words: DataFrame) -> DataFrame:
@@ -204,7 +219,7 @@ def _encoded_schema(docs: DataFrame) -> StructType:
     return StructType.fromDDL(f"row struct<doc_id: {id_type}, ids: array<int>>")
 
 
-def _filler(tokenizer: SharedTokenizer) -> _BatchStep:
+def _filler(tokenizer: SharedTokenizer) -> BatchStep:
     """The step from drafts and their rare ids to a ``row`` of ``doc_id`` and ``ids``."""
     id_type = np.dtype(tokenizer.encoder().id_type)
 
@@ -221,7 +236,7 @@ def _filler(tokenizer: SharedTokenizer) -> _BatchStep:
     return fill
 
 
-def _speller(spark: SparkSession, tokenizer: SharedTokenizer) -> _BatchStep:
+def _speller(spark: SparkSession, tokenizer: SharedTokenizer) -> BatchStep:
     """The step that adds ``decoded`` beside a ``row`` with ``ids``."""
     library = tokenizer.encoder().tokenizer
     by_id = {token_id: piece for piece, token_id in library.get_vocab().items()}
@@ -235,7 +250,7 @@ def _speller(spark: SparkSession, tokenizer: SharedTokenizer) -> _BatchStep:
             if decoder is None:
                 texts = pc.binary_join(found, " ")
             else:
-                texts = pa.array(map(decoder.decode, found.to_pylist()), pa.string())
+                texts = pa.array((decoder.decode(text.as_py()) for text in found), pa.string())
             yield batch.append_column("decoded", texts)
 
     return spell

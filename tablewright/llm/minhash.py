@@ -62,9 +62,13 @@ class CirculantMinHash:
     def __init__(self, similarity: Similarity):
         self.shape = (similarity.bands, similarity.band_rows)
         length = similarity.bands * similarity.band_rows
-        random, points = np.random.default_rng(SEED), np.arange(1 << UNIVERSE_BITS, dtype=np.int32)
-        self.scattered, second = random.permutation(points), random.permutation(points)
-        self.shifted = sliding_window_view(np.concatenate((second, second[: length - 1])), length)
+        random, points = np.random.default_rng(SEED), 1 << UNIVERSE_BITS
+        self.scattered = np.arange(points, dtype=np.int32)
+        second = np.arange(points + length - 1, dtype=np.int32)
+        random.shuffle(self.scattered)
+        random.shuffle(second[:points])
+        second[points:] = second[: length - 1]
+        self.shifted = sliding_window_view(second, length)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         points = self.scattered[shingles >> np.uint64(64 - UNIVERSE_BITS)]

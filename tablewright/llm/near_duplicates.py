@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewright.llm.batches import map_bytes, tuples
+from tablewright.llm.batches import map_batches, map_bytes, tuples
 from tablewright.llm.minhash import CirculantMinHash, Similarity, link_labels, shingle_set
 from tablewright.llm.rows import discard, materialise, probably_in, row_key
 from tablewright.operators.recursion import connected_groups
@@ -230,11 +230,8 @@ def _links(
     dealt = members.join(texts, "node").select(
         "leader", F.explode(tiles).alias("tile"), "node", F.col("text").cast("binary")
     )
-    return (
-        spread(dealt, ["leader", "tile"])
-        .sortWithinPartitions("leader", "tile", "node")
-        .mapInArrow(verify, "node bigint, component bigint")
-    )
+    ordered = spread(dealt, ["leader", "tile"]).sortWithinPartitions("leader", "tile", "node")
+    return map_batches(ordered, verify, "node bigint, component bigint")
 
 
 def _connect(links: DataFrame) -> Staged:

@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import bpe, queries, tokenizer
@@ -58,6 +59,21 @@ def test_each_distinct_word_is_in_the_table_once(spark, shared):
     assert_same(counts, {"to": 2, "be": 3, ",": 1, ".": 1, "or": 1, "not": 1}.items())
 
 
+def test_looking_up_a_batch_does_not_index_all_common_words(monkeypatch):
+    indexed = []
+
+    def recording(function):
+        return lambda probes, values: indexed.append(len(values)) or function(probes, values)
+
+    for name in ("index_in", "is_in"):
+        monkeypatch.setattr(bpe.pc, name, recording(getattr(bpe.pc, name)))
+    numbers = [b"%d" % n for n in range(10_000)]
+    table = pa.table({"word": numbers, "ids": numbers[::-1]})
+    found = bpe._look_up(pa.array([b"7", b"rare", b"0", b"7"]), table)
+    assert found.to_pylist() == [b"9992", None, b"9999", b"9992"]
+    assert max(indexed) == 3
+
+
 def test_decoding_odd_arrays_without_a_shuffle(spark, shared):
     library = library_tokenizer()
     arrays = [None, [], [49407, 0, 49406], [5, None, 10**6, 7], list(range(30_000))]

@@ -4,12 +4,15 @@ import re
 from itertools import accumulate
 from operator import add
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm.batches import TRANSFER_SETTING, map_batches
 from tablewright.llm.expressions import locate_all, merge_spans, running, with_cutter
 from tablewright.llm.rows import probably_in, row_key
 from tests.llm.support import assert_same
-from tests.support import frame
+from tests.support import frame, settings
 
 
 def test_running_totals_of_every_length(spark):
@@ -49,3 +52,19 @@ def test_row_keys_tell_where_the_nulls_are(spark):
     values = [(1, None, "x"), (1, "x", None), (1, "", "x"), (None, "x", None)]
     rows = frame(spark, "doc_id bigint, text string, lang string", values)
     assert rows.select(row_key(rows, "lang")).distinct().count() == 4
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, 2 << 20), (5_000_000, 5_000_000)])
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark, chosen, expected):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    texts = spark.range(1_000, numPartitions=1).selectExpr("lpad(id, 20000, 'x') AS text")
+    with settings(spark, {TRANSFER_SETTING: chosen or 1}):
+        if chosen is None:
+            spark.conf.unset(TRANSFER_SETTING)
+        found = map_batches(texts, sizes, "rows bigint, bytes bigint")
+        rows, largest = found.agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 1_000
+    assert largest == pytest.approx(expected, abs=25_000)

@@ -1,13 +1,14 @@
 """Groups of near copies equal those that comparing all pairs gives."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tablewright.llm import near_duplicates, queries
-from tablewright.llm.minhash import UNIVERSE_BITS, CirculantMinHash, Similarity, shingle_set
+from tablewright.llm.minhash import SEED, UNIVERSE_BITS, CirculantMinHash, Similarity, shingle_set
 from tablewright.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
     assert_same,
@@ -125,3 +126,18 @@ def test_report_matches_all_pairs(spark, small_dir):
     staged_before = work_folders(spark)
     assert_same(queries.near_copies(spark, small_dir).collect(), brute_force(rows))
     assert len(work_folders(spark) - staged_before) == 1
+
+
+def test_the_permutations_are_drawn_without_copies():
+    chance = np.random.default_rng(SEED)
+    first, second = (chance.permutation(1 << UNIVERSE_BITS).astype(np.int32) for _ in range(2))
+    tracemalloc.start()
+    try:
+        minhash = CirculantMinHash(STRICT)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(minhash.scattered, first)
+    assert np.array_equal(minhash.shifted[:, 0], second)
+    assert np.array_equal(minhash.shifted[-1], np.roll(second, 1)[: minhash.shifted.shape[1]])
+    assert peak < 1.1 * (first.nbytes + second.nbytes)
