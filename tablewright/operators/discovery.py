@@ -7,7 +7,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.skew import find_hot_keys
 from tablewright.schemas import require_columns
+from tablewright.storage.scratch import stage, temporary_tables
+
+PAIRS_PER_TASK = 1_000_000
+
+# Columns travel as their numbers and get their names back in the report.
+_SIDES = ("determinant", "dependent")
+_PAIR = ("determinant", "value", "dependent", "dependent_value")
 
 
 def foreign_key_candidates(tables: Mapping[str, DataFrame], min_percent: int = 90) -> DataFrame:
@@ -56,7 +64,9 @@ def foreign_key_candidates(tables: Mapping[str, DataFrame], min_percent: int = 9
     )
 
 
-def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def functional_dependencies(
+    rows: DataFrame, columns: Sequence[str], pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """How nearly each of ``columns``, as ``determinant``, fixes each other one, the ``dependent``.
 
     The ``checked_rows`` have a determinant and form ``groups`` by it; ``broken_groups`` disagree
@@ -65,35 +75,72 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
     nothing and is not listed as doing so. Values are compared by their text.
 
     One scan serves all columns, and each pair of them is counted once for both directions.
+    Spark would size tasks by the bytes of the narrow rows, before each becomes many pairs of
+    values. So every step works in lots of about ``pairs_per_task``, which changes no result.
     """
     require_columns(rows, columns)
     if len(set(columns)) < max(2, len(columns)):
         raise ValueError("name two or more columns, each once")
 
-    def cell(name: str) -> Column:
-        return F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value"))
+    texts = {f"value_{n}": F.col(name).cast("string") for n, name in enumerate(columns)}
+    variety = {name: F.approx_count_distinct(name) for name in texts}
+    cells = [(F.lit(n), F.col(name)) for n, name in enumerate(texts)]
+    pairs = [_pair(*one, *other) for one, other in combinations(cells, 2)]
+    numbered = rows.select(*texts.values(), F.monotonically_increasing_id()).toDF(*texts, "row")
+    with temporary_tables() as keep:
+        values = stage(numbered, **variety)
+        lots = max(
+            values.count * len(pairs) // pairs_per_task + 1,
+            rows.sparkSession.sparkContext.defaultParallelism,
+        )
+        # Rows that agree in the most varied column share most pairs, which then combine early.
+        finest = max(texts, key=values.measures.get)
+        hot = find_hot_keys(values.rows, [finest], ["row"], values.count)
+        salt = [F.when(hot.contain([finest]), F.col("row"))] if hot else []
+        paired = _deal(values.rows, lots, finest, *salt).select("lot", F.inline(F.array(*pairs)))
+        sides = [F.lit([*columns])[F.col(side)].alias(side) for side in _SIDES]
+        report = (
+            _groups(paired, lots)
+            .groupBy(*sides)
+            .agg(
+                F.sum("size").alias("checked_rows"),
+                F.count("*").alias("groups"),
+                F.count_if(F.col("agreeing") < F.col("size")).alias("broken_groups"),
+                F.sum(F.col("size") - F.col("agreeing")).alias("violating_rows"),
+            )
+        )
+        return keep(stage(report)).rows
 
-    def pair(one: Column, other: Column) -> Column:
-        return F.struct(one.alias("one"), other.alias("other"))
 
-    one, other = F.col("one"), F.col("other")
-    pairs = F.array(*[pair(cell(a), cell(b)) for a, b in combinations(columns, 2)])
-    return (
-        rows.select(F.inline(pairs))
-        .groupBy(one, other)
-        .count()
-        .select(F.inline(F.array(pair(one, other), pair(other, one))), "count")
-        .where(one["value"].isNotNull())
-        .groupBy(one["name"].alias("determinant"), other["name"].alias("dependent"), one["value"])
-        .agg(F.sum("count").alias("size"), F.max("count").alias("agreeing"))
-        .groupBy("determinant", "dependent")
-        .agg(
-            F.sum("size").alias("checked_rows"),
-            F.count("*").alias("groups"),
-            F.count_if(F.col("agreeing") < F.col("size")).alias("broken_groups"),
-            F.sum(F.col("size") - F.col("agreeing")).alias("violating_rows"),
-        )
+def _groups(pairs: DataFrame, lots: int) -> DataFrame:
+    """The ``size`` of each group of either direction, and its most ``agreeing`` rows.
+
+    Each total is first taken within the lots, so a frequent value leaves a lot as one row.
+    """
+    group = [*_SIDES, "value"]
+    size, agreeing = F.sum("size").alias("size"), F.max("agreeing").alias("agreeing")
+    fields = [*map(F.col, _PAIR)]
+    both_ways = F.inline(F.array(_pair(*fields), _pair(*fields[2:], *fields[:2])))
+    counted = pairs.groupBy("lot", *_PAIR).agg(F.count("*").alias("size"))
+    parts = (
+        _deal(counted, lots, *_PAIR)
+        .groupBy("lot", *_PAIR)
+        .agg(size)
+        .select("lot", both_ways, "size", F.col("size").alias("agreeing"))
+        .where(F.col("value").isNotNull())
+        .groupBy("lot", *group)
+        .agg(size, agreeing)
     )
+    return _deal(parts, lots, *group).groupBy("lot", *group).agg(size, agreeing)
+
+
+def _pair(*fields: Column) -> Column:
+    return F.struct(*[field.alias(name) for field, name in zip(fields, _PAIR)])
+
+
+def _deal(rows: DataFrame, lots: int, *by: Column | str) -> DataFrame:
+    """Give each ``lot`` a task of its own, in which it is grouped without another shuffle."""
+    return rows.withColumn("lot", F.pmod(F.hash(*by), F.lit(lots))).repartitionById(lots, "lot")
 
 
 def _cells(table: str, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,28 @@ def test_a_dependency_is_broken_by_the_rows_outside_each_groups_majority(spark):
     assert_rows(found, [("zip", "town", 5, 2, 1, 2), ("town", "zip", 6, 3, 1, 1)])
 
 
+def test_more_pairs_make_more_tasks_and_the_same_dependencies(spark, either_layout, request):
+    rows = spark.range(1_200).selectExpr("greatest(id, 600) AS lot", "id % 2 AS row", "1 AS size")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    try:
+        found = functional_dependencies(rows, rows.columns, pairs_per_task=100)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    expected = [
+        ("lot", "row", 1_200, 600, 1, 300),
+        ("lot", "size", 1_200, 600, 0, 0),
+        ("row", "lot", 1_200, 2, 2, 599),
+        ("row", "size", 1_200, 2, 0, 0),
+        ("size", "lot", 1_200, 1, 1, 599),
+        ("size", "row", 1_200, 1, 1, 600),
+    ]
+    assert_rows(found, expected)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert sum(stage.numCompletedTasks >= 36 for stage in stages if stage) >= 3
+
+
 @pytest.mark.parametrize("columns", [["id"], ["id", "id"]])
 def test_dependencies_need_different_columns(spark, columns):
     with pytest.raises(ValueError, match="two or more"):
